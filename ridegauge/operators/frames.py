@@ -1,0 +1,110 @@
+"""Small DataFrame steps that most jobs share."""
+
+import json
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridegauge.functions.literals import listed
+
+
+def derive(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add or replace columns, each given as a SQL expression."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def derive_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add columns that are costly to compute, such as parsed text.
+
+    Spark copies an ordinary column's expression into every later filter that mentions it. It does
+    not do so for the output of a generator, so each expression here runs once per row.
+    """
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
+    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
+
+
+def project(rows: DataFrame, *kept: str, **expressions: str) -> DataFrame:
+    """The ``kept`` columns, then one column per named SQL expression."""
+    return rows.selectExpr(*kept, *(f"{sql} AS `{name}`" for name, sql in expressions.items()))
+
+
+def summarise(rows: DataFrame, keys: Sequence[str | Column], **aggregates: str) -> DataFrame:
+    """One row per ``keys`` with the named SQL aggregates."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
+
+
+def small_frame(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
+    """A handful of records, such as a model's scores, as a DataFrame with a DDL ``schema``."""
+    parsed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def stacked(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda top, next_: top.unionByName(next_, allowMissingColumns=True), frames)
+
+
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """One row with the columns of several frames of at most one row each."""
+    rows = stacked(*single_rows)
+    return summarise(rows, [], **{name: f"any_value({name}, true)" for name in rows.columns})
+
+
+def long_form(
+    rows: DataFrame, kept: Sequence[str], values: Mapping[str, str], name: str = "column_name"
+) -> DataFrame:
+    """One row per input row and entry of ``values``: ``kept``, the entry's name and ``value``.
+
+    In this form a single aggregation serves any number of columns.
+    """
+    wide = project(rows, *(f"{column} AS _kept_{column}" for column in kept), **values)
+    long = wide.unpivot([f"_kept_{column}" for column in kept], list(values), name, "value")
+    return long.toDF(*kept, name, "value")
+
+
+def for_each_of(rows: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
+    """Every row once for each of a fixed list of texts."""
+    return rows.selectExpr("*", f"explode(array({listed(values)})) AS {name}")
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str
+) -> DataFrame:
+    """Each group's first ``limit`` rows in ``order``, numbered from 1 in the column ``rank``.
+
+    Spark applies a limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` before the
+    shuffle too, so a large group sends at most ``limit`` rows per map task.
+    """
+    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    return derive(rows, **{rank: number}).where(f"{rank} <= {limit}")
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each group's first row in ``order``."""
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join rows to a table with one row per key, when one key may hold many of the rows.
+
+    Adaptive execution broadcasts the summary if it measures small, and otherwise splits the
+    oversized partitions of ``rows``. It can only split a join whose sides both come straight from a
+    shuffle, which a summary grouped by the same keys does not until it is rebalanced.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
+    """Every row as often as its column ``times`` says; large counts are shared among tasks."""
+    columns = [name for name in rows.columns if name != times]
+    chunks = rows.where(f"{times} > 0").selectExpr(
+        *columns, f"explode(sequence({times}, 1L, -{chunk}L)) AS _left"
+    )
+    copies = chunks.hint("rebalance").selectExpr(
+        *columns, f"explode(sequence(1L, least(_left, {chunk}L))) AS _copy"
+    )
+    return copies.drop("_copy")

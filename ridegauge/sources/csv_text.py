@@ -1,0 +1,64 @@
+"""CSV files that are stored as text in a column, each with a header of its own.
+
+Spark's CSV reader maps cells by position and knows no line numbers, so these files are split with
+expressions instead. Quoting follows RFC 4180; text without a quote takes a faster path.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from ridegauge.functions.literals import quoted
+from ridegauge.operators.frames import derive_once, project
+
+_QUOTED = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED}"?)?+[^,\n]*+'
+_LINE = rf"{_CELL}(?:,{_CELL})*+"
+
+
+def with_lines(files: DataFrame) -> DataFrame:
+    """Add the ``header`` names and the data ``lines`` of each file's ``content``.
+
+    A byte-order mark, a CR that ends a line and blank lines are left out.
+    """
+    text = r"replace(concat(trim(LEADING '﻿' FROM coalesce(content, '')), '\n'), '\r\n', '\n')"
+    lines = (
+        f"IF(contains(content, '\"'), regexp_extract_all({text}, {quoted(_LINE)}, 0), "
+        rf"split({text}, '\n'))"
+    )
+    split = derive_once(files, _lines=rf"filter({lines}, line -> line RLIKE r'\S')")
+    return derive_once(
+        split,
+        header=f"coalesce({cells('get(_lines, 0)')}, array())",
+        lines="slice(_lines, 2, size(_lines))",
+    ).drop("_lines")
+
+
+def cells(line: str) -> str:
+    """The unquoted cells of one line."""
+    parts = quoted(rf'(?s)\A"({_QUOTED})"?(.*)')
+    unquoted = (
+        f"concat(replace(regexp_extract(cell, {parts}, 1), '\"\"', '\"'), "
+        f"regexp_extract(cell, {parts}, 2))"
+    )
+    raw = f"regexp_extract_all(concat(',', {line}), {quoted(f',({_CELL})')}, 1)"
+    careful = f"transform({raw}, cell -> IF(startswith(cell, '\"'), {unquoted}, cell))"
+    return f"IF(contains({line}, '\"'), {careful}, split({line}, ','))"
+
+
+def named_cells(files: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per data line of :func:`with_lines`, with the text of each wanted column.
+
+    A column is found by the first header cell of its name and is null if the file lacks it.
+    ``line_no`` counts from 1, and ``ragged`` marks lines that are not as wide as the header.
+    """
+    places = {f"_at_{name}": f"int(array_position(header, {quoted(name)})) - 1" for name in columns}
+    located = project(files, *kept, "lines", width="size(header)", **places)
+    lines = located.selectExpr(*kept, "width", *places, "posexplode(lines) AS (index, line)")
+    return project(
+        derive_once(lines, cells=cells("line")),
+        *kept,
+        line_no="index + 1",
+        ragged="size(cells) != width",
+        **{name: f"get(cells, _at_{name})" for name in columns},
+    )

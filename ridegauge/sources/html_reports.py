@@ -1,0 +1,57 @@
+"""The counters that an HTML drift report embeds as JSON in an iframe."""
+
+import html
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ridegauge.functions.literals import quoted
+from ridegauge.functions.text import trimmed
+from ridegauge.functions.variants import json_list, json_text, json_type, member
+from ridegauge.operators.frames import derive_once
+from ridegauge.sources.json_text import with_document
+
+_STRING = r""""[^"]*+"|'[^']*+'"""
+# Comments and scripts are matched too, so that a tag spelled inside one is passed over.
+_IFRAME = rf"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|<iframe(\s(?:{_STRING}|[^>\"'])*+)>"
+_SRCDOC = rf"(?is)\A(?:(?!\ssrcdoc\s*=)(?:{_STRING}|.))*+\ssrcdoc\s*=\s*({_STRING}|\S++)"
+_QUOTES = r"""(?s)\A(["'])(.*)\1\z"""
+# The two script statements between which a report holds its data.
+_PAYLOAD = r"(?s)var\s+report_dashboard_[^=]*=\s*(\{.*?\})\s*;\s*var\s+additional_graphs_"
+
+
+def with_counters(pages: DataFrame) -> DataFrame:
+    """Add ``counters``, the (label, value) pairs of each page in order; null if it has no payload."""
+    attribute = f"regexp_replace(regexp_extract(tag, {quoted(_SRCDOC)}, 1), {quoted(_QUOTES)}, '$2')"
+    srcdocs = f"transform(regexp_extract_all(content, {quoted(_IFRAME)}, 1), tag -> {attribute})"
+    scripts = pages.withColumn("script", _decoded_twice(F.expr(f"get(array_remove({srcdocs}, ''), 0)")))
+    payloads = derive_once(scripts, payload=f"regexp_extract(script, {quoted(_PAYLOAD)}, 1)")
+
+    lists = f"transform({json_list('doc', '$.widgets')}, w -> {json_list('w', '$.params.counters')})"
+    label = json_text("counter", "$.label")
+    is_shown = f"{json_type('counter', '$.value')} IN ('STRING', 'BIGINT')"
+    value = f"IF({is_shown}, {member('counter', '$.value', 'string')}, '')"
+    pairs = (
+        f"transform(coalesce(flatten(array_compact({lists})), array()), "
+        f"counter -> named_struct('label', {trimmed(label)}, 'value', {trimmed(value)}))"
+    )
+    counters = f"IF(doc IS NULL, NULL, filter({pairs}, counter -> counter.label != ''))"
+    return derive_once(with_document(payloads, "payload"), counters=counters)
+
+
+def counter_value(wording: str) -> str:
+    """The last value of the first label that contains ``wording``, ignoring case."""
+    wanted = f"contains(lower(next.label), {quoted(wording.lower())})"
+    step = f"IF(IF(found IS NULL, {wanted}, next.label = found.label), next, found)"
+    return f"aggregate(counters, get(counters, -1), (found, next) -> {step}).value"
+
+
+def _decoded_twice(attribute: Column) -> Column:
+    """Undo the escaping of the attribute and then that of the page inside it."""
+
+    @F.pandas_udf("string")
+    def decode(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: html.unescape(html.unescape(text)), na_action="ignore")
+
+    return decode(attribute)

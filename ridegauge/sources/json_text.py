@@ -1,0 +1,20 @@
+"""JSON documents that are stored as text in a column."""
+
+from pyspark.sql import DataFrame
+
+from ridegauge.functions.variants import member
+from ridegauge.operators.frames import derive_once
+
+
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add the variant ``doc``: the column's text if it is one well-formed JSON object, else null.
+
+    Of members with the same name the last counts, which is a session option that this turns on.
+    Spark's parser ignores whatever follows the first value, so the text is parsed inside a list,
+    followed by its own hash: only if that comes second was there nothing else.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    sealed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
+    parsed = derive_once(rows, _sealed=rf"IF({text} RLIKE r'\A\s*\{{', {sealed}, NULL)")
+    intact = f"{member('_sealed', '$[1]', 'bigint')} = xxhash64({text})"
+    return derive_once(parsed, doc=f"IF({intact}, {member('_sealed', '$[0]')}, NULL)").drop("_sealed")

@@ -1,0 +1,60 @@
+"""The samples on scraped metrics pages: lines such as ``name{label="text"} 1.5``."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from ridegauge.functions.literals import listed, quoted
+from ridegauge.functions.numbers import DECIMAL, finite
+from ridegauge.functions.text import matches, trimmed
+from ridegauge.operators.frames import derive_once, project
+
+_LABEL_NAME = r"[A-Za-z_][A-Za-z0-9_]*+"
+_LABEL_TEXT = r'(?:[^"\\]++|\\.)*+'
+_LABEL = rf'{_LABEL_NAME}="{_LABEL_TEXT}"'
+_SAMPLE = (
+    rf"[A-Za-z_:][A-Za-z0-9_:]*+(?:\{{(?:{_LABEL}(?:,|(?=\}})))*+\}})? ++(?:{DECIMAL}|NaN|[+-]Inf)"
+)
+
+METRIC_NAME = "substring_index(substring_index(line, ' ', 1), '{', 1)"
+
+
+def page_lines(scrapes: DataFrame, where: str = "true") -> DataFrame:
+    """One row per trimmed ``line`` that is no comment, with its ``line_no`` from 1.
+
+    ``where`` is a cheap test of the untrimmed ``raw`` line, made before anything else.
+    """
+    lines = scrapes.selectExpr("instance", "scraped_at", r"posexplode(split(body, '\n')) AS (i, raw)")
+    wanted = derive_once(lines.where(where), line_no="i + 1", line=trimmed("raw"))
+    return wanted.where("NOT startswith(line, '#')").drop("i", "raw")
+
+
+def samples(scrapes: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
+    """The lines that are samples, of all or of the named ``metrics``; ``value`` is finite or null."""
+    mentioned = " OR ".join(f"contains(raw, {quoted(name)})" for name in metrics)
+    parsed = project(
+        page_lines(scrapes, mentioned or "true").where(matches("line", _SAMPLE)),
+        "*",
+        metric=METRIC_NAME,
+        value=finite("try_cast(substring_index(line, ' ', -1) AS double)"),
+    )
+    return parsed.where(f"metric IN ({listed(metrics)})") if metrics else parsed
+
+
+def sample_labels() -> str:
+    """A sample's labels as texts ``<label>=<text>`` in line order, with escapes resolved."""
+    bare = """concat(substring_index(pair, '"', 1), substr(pair, instr(pair, '"') + 1))"""
+    pieces = rf"""transform(split({bare}, r'\\\\'), piece -> replace(replace(piece, '\\n', '\n'), '\\"', '"'))"""
+    resolved = rf"IF(contains(pair, '\\'), array_join({pieces}, '\\'), {bare})"
+    unclosed = quoted(rf'[{{,]({_LABEL_NAME}="{_LABEL_TEXT})"')
+    return f"transform(regexp_extract_all(line, {unclosed}, 1), pair -> {resolved})"
+
+
+def with_labels(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add a column with the text of each named label to samples; '' where it is missing."""
+    texts = {
+        name: f"coalesce(substr(try_element_at(filter(labels, pair -> startswith(pair, '{name}=')), -1), "
+        f"{len(name) + 2}), '')"
+        for name in names
+    }
+    return project(derive_once(rows, labels=sample_labels()), *rows.columns, **texts)
