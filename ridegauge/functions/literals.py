@@ -4,8 +4,9 @@ from collections.abc import Iterable
 
 
 def quoted(text: str) -> str:
-    """A string literal that holds exactly ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal that holds exactly ``text``; Spark would expand an unescaped ``${...}``."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def double(value: float) -> str:

@@ -1,6 +1,6 @@
 """Declarative checks on columns and rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,11 +30,11 @@ RENTAL_CHECKS = (
 )
 
 
-def require_columns(rows: DataFrame, expected: Sequence[str], closed: bool = False) -> None:
+def require_columns(present: Collection[str], expected: Sequence[str], closed: bool = False) -> None:
     """Fail, naming them, if columns are missing or, for a ``closed`` set, unknown."""
     faults = {
-        "missing": set(expected) - set(rows.columns),
-        "unknown": set(rows.columns) - set(expected) if closed else set(),
+        "missing": set(expected) - set(present),
+        "unknown": set(present) - set(expected) if closed else set(),
     }
     found = [f"{kind} columns: {', '.join(sorted(names))}" for kind, names in faults.items() if names]
     if found:

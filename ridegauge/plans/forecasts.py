@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.functions.times import hour_timestamp
 from ridegauge.functions.text import first_label
+from ridegauge.functions.times import hour_timestamp
 from ridegauge.operators.accuracy import regression_metrics
 from ridegauge.operators.baselines import (
     CALENDAR_GROUP,
@@ -87,10 +87,11 @@ def baseline_report(
     train = rows.where("split = 'train'")
     test = with_week_ago(rows.where("split = 'test'"), rows.where("split IN ('train', 'test')"))
     test = with_overall_mean(with_group_mean(test, train, CALENDAR_GROUP, "usual"), train)
+    held_out = read_scored_hours(spark, data_dir, "yr").where("yr = 0")
     forecasters = {
         "persistence": regression_metrics(test, [], TARGET, "coalesce(week_ago, overall_mean)"),
         "hourly_mean": regression_metrics(test, [], TARGET, "coalesce(usual, overall_mean)"),
-        "model": regression_metrics(read_scored_hours(spark, data_dir), [], "target"),
+        "model": regression_metrics(held_out, [], "target"),
     }
     table = summarise(
         stacked(*(derive(row, forecaster=f"'{name}'") for name, row in forecasters.items())),

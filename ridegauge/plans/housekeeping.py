@@ -1,6 +1,7 @@
 """Tidying the run table and exporting it."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,13 +65,12 @@ def export_experiment_log(
     # Keys that differ only in case are different columns.
     with session_options(spark, {"spark.sql.caseSensitive": "true"}):
         write_csv(runs.selectExpr(*cells.values()).toDF(*cells), path, quote_all=True)
-        written = read_csv(spark, path)
-        _verify_log(written)
-        header = written.columns
-        positional = written.toDF(*(f"cell_{index}" for index in range(len(header))))
+    written, columns = read_csv(spark, path)
+    _verify_log(written, columns)
 
-    pairs = f"map_from_arrays(array({listed(header[1:])}), array({', '.join(positional.columns[1:])}))"
-    long = positional.selectExpr("cell_0 AS run_id", f"explode({pairs}) AS (column_name, cell)")
+    run_id = columns.pop("run_id")
+    pairs = f"map_from_arrays(array({listed(columns)}), array({', '.join(columns.values())}))"
+    long = written.selectExpr(f"{run_id} AS run_id", f"explode({pairs}) AS (column_name, cell)")
     is_metric = "startswith(column_name, 'metrics.')"
     return project(
         long.where("cell != ''"),
@@ -96,8 +96,8 @@ def _map_cells(runs: DataFrame) -> dict[str, str]:
     return cells
 
 
-def _verify_log(written: DataFrame) -> None:
-    found = {header.partition(".")[0] for header in written.columns}
+def _verify_log(written: DataFrame, headers: Iterable[str]) -> None:
+    found = {header.partition(".")[0] for header in headers}
     lacking = sorted({"run_id", "experiment_id", "status", "params", "metrics"} - found)
     if lacking or written.isEmpty():
         raise VerificationError(f"the experiment log has no {', '.join(lacking) or 'rows'}")

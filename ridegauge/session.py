@@ -1,6 +1,5 @@
 """Session set-up, and helpers for jobs that run several Spark actions."""
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping

@@ -21,7 +21,7 @@ def with_lines(files: DataFrame) -> DataFrame:
 
     A byte-order mark, a CR that ends a line and blank lines are left out.
     """
-    text = r"replace(concat(trim(LEADING '﻿' FROM coalesce(content, '')), '\n'), '\r\n', '\n')"
+    text = r"replace(concat(trim(LEADING '\uFEFF' FROM coalesce(content, '')), '\n'), '\r\n', '\n')"
     lines = (
         f"IF(contains(content, '\"'), regexp_extract_all({text}, {quoted(_LINE)}, 0), "
         rf"split({text}, '\n'))"

@@ -35,11 +35,14 @@ def write_csv(rows: DataFrame, path: str, quote_all: bool = False) -> None:
     rows.write.csv(path, mode="overwrite", quoteAll=quote_all, **CSV_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by :func:`write_csv` as text, under the names in its header."""
-    return spark.read.csv(
-        path, multiLine=True, mode="FAILFAST", maxColumns=MAX_CSV_COLUMNS, **CSV_DIALECT
-    )
+def read_csv(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, str]]:
+    """Read a CSV table as text, with the name of the column that holds each header's cells.
+
+    The columns are named by position, since headers may hold any character or differ only in case.
+    """
+    options = {**CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", "maxColumns": MAX_CSV_COLUMNS}
+    lines = spark.read.csv(path, **{**options, "header": False})
+    return spark.read.csv(path, lines.schema, **options), dict(zip(lines.first() or (), lines.columns))
 
 
 @dataclass(frozen=True)

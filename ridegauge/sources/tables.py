@@ -101,7 +101,7 @@ def read_strict_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw observations, after checking that the files hold exactly the expected columns."""
     require_tables(spark, data_dir, "hourly_rentals")
     stored = spark.read.parquet(table_path(data_dir, "hourly_rentals"))
-    require_columns(stored, RENTAL_COLUMNS, closed=True)
+    require_columns(stored.columns, RENTAL_COLUMNS, closed=True)
     return read_table(spark, data_dir, "hourly_rentals")
 
 

@@ -5,18 +5,24 @@ an underscore is a fragment, which the others include as ``{{name}}``.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 
 def sql_definitions() -> dict[str, str]:
     """The complete statement for each job that has one, over views named like the tables."""
-    texts = {
+    return {name: expand_sql(text) for name, text in sorted(_texts().items()) if not name.startswith("_")}
+
+
+def expand_sql(statement: str) -> str:
+    """The statement with each ``{{name}}`` replaced by that fragment as a subquery."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expand_sql(_texts()['_' + match[1]])})", statement)
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {
         path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
         for package in ("plans", "streaming")
         for path in (files("ridegauge") / package / "sql").iterdir()
     }
-
-    def expanded(text: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expanded(texts['_' + match[1]])})", text)
-
-    return {name: expanded(texts[name]) for name in sorted(texts) if not name.startswith("_")}
