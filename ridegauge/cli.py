@@ -31,7 +31,7 @@ PRE_APPROVED = (releases.promote_to_production, flow.approved_retraining_flow)
 PARAMETERS = {
     "data_dir": "folder of the input tables (default: paths.data_dir)",
     "out_dir": "folder for the outputs (default: paths.out_dir, else a new one in spark.checkpoint.dir)",
-    "model_dir": "folder of a saved model",
+    "model_dir": "folder of a saved model, or of a registry whose Production version to use",
     "source": "file, folder or pattern to import",
     "city_id": "city that the imported data belongs to",
     "station_id": "station that the imported data belongs to",
@@ -43,15 +43,18 @@ PARAMETERS = {
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that takes a session and the folder of tables."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_job = list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-                if is_job and job.__module__ == found.name and name[0] != "_" and _is_runnable(job):
-                    jobs[name] = job
-    return jobs
+    """The jobs by name: the public functions from a session and a folder of tables to a DataFrame."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -94,9 +97,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _is_runnable(job: Job) -> bool:
-    names = set(inspect.signature(job).parameters) - {"spark", "settings"}
-    return names <= PARAMETERS.keys() and job not in PRE_APPROVED
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    reads_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    has_options = set(signature.parameters) <= {"spark", "settings", *PARAMETERS}
+    is_query = reads_tables and has_options and signature.return_annotation is DataFrame
+    return is_query and function not in PRE_APPROVED
 
 
 def _add_command(commands, name: str, job: Job) -> None:

@@ -1,6 +1,6 @@
 """Python values as Spark SQL literals."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def quoted(text: str) -> str:
@@ -17,3 +17,17 @@ def double(value: float) -> str:
 def listed(texts: Iterable[str]) -> str:
     """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
     return ", ".join(map(quoted, texts))
+
+
+def named_struct(fields: Mapping[str, str]) -> str:
+    """A struct of the named SQL expressions."""
+    return f"named_struct({_pairs(fields)})"
+
+
+def named_map(entries: Mapping[str, str]) -> str:
+    """A map from fixed keys to SQL expressions."""
+    return f"map({_pairs(entries)})"
+
+
+def _pairs(entries: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)}, {sql}" for name, sql in entries.items())

@@ -1,13 +1,19 @@
 """Dates and UTC times. No result depends on the session's time zone."""
 
-from ridegauge.functions.text import matches
 from ridegauge.schema import FIRST_YEAR
 
 
 def is_date(text: str) -> str:
-    """Whether the text is a real date written exactly yyyy-MM-dd; null for null."""
-    shape = matches(text, "[0-9]{4}-[0-9]{2}-[0-9]{2}")
-    return f"({shape} AND ({text} IS NULL OR (try_cast({text} AS date) >= DATE'0001-01-01') IS TRUE))"
+    """Whether the text is a real date written exactly yyyy-MM-dd; false for null.
+
+    The cast also accepts short fields and trailing text. Fixing the length, the dashes and the last
+    digit rules those out at a fraction of the cost of a pattern.
+    """
+    shape = (
+        f"octet_length({text}) = 10 AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-' "
+        f"AND contains('0123456789', substr({text}, 10, 1))"
+    )
+    return f"(({shape} AND try_cast({text} AS date) >= DATE'0001-01-01') IS TRUE)"
 
 
 def epoch_hour(day: str, hour: str) -> str:

@@ -11,36 +11,41 @@ from ridegauge.functions.numbers import finite
 from ridegauge.ml.encoding import indicator_name, numeric_inputs, numeric_name
 from ridegauge.ml.moments import CONSTANT_BELOW, Moments, cell_sums, collect_cells
 from ridegauge.operators.distributions import count_values, describe
-from ridegauge.operators.frames import derive, long_form, project
+from ridegauge.operators.frames import derive, project
 from ridegauge.schema import CATEGORICAL
 from ridegauge.session import cached
 from ridegauge.settings import Features
 from ridegauge.sources.files import read_document, write_document
 
+# The statistic behind each way of filling numeric gaps.
+NUMERIC_FILLS = {"median": "median", "mean": "mean_value", "most_frequent": "top_value"}
 
-def column_statistics(rows: DataFrame, cyclic: bool) -> DataFrame:
+
+def column_statistics(rows: DataFrame, features: Features) -> DataFrame:
     """What the preprocessor learns about each input column, from rows that may have gaps.
 
-    A numeric column is filled with its exact median, then centred and divided by its population
-    standard deviation. A categorical one is filled with its most frequent value. Codes must be
-    valid or null, which bounds the lists of categories.
+    A numeric column is filled, by default with its exact median, then centred and divided by its
+    population standard deviation. A categorical one is filled with its most frequent value. Codes must
+    be valid or null, which bounds the lists of categories.
     """
-    inputs = {**numeric_inputs(cyclic), **{name: name for name in CATEGORICAL}}
-    values = long_form(rows, [], {name: finite(sql) for name, sql in inputs.items()})
+    if features.numeric_fill not in NUMERIC_FILLS:
+        raise ValueError(f"numeric_fill must be one of {sorted(NUMERIC_FILLS)}")
+    fill = NUMERIC_FILLS[features.numeric_fill]
+    inputs = {**numeric_inputs(features.cyclic), **{name: name for name in CATEGORICAL}}
     is_code = f"column_name IN ({listed(CATEGORICAL)})"
     described = describe(
-        count_values(values, ["column_name"]),
+        count_values(rows, [], inputs),
         ["column_name"],
         {"median": 0.5},
         seen=f"sort_array(collect_list(IF({is_code}, int(value), NULL)))",
     )
-    total, shift = "(n + n_missing)", "(median - mean_value)"
+    total, shift = "(n + n_missing)", f"({fill} - mean_value)"
     spread = f"sqrt((squares + pow({shift}, 2) * n * n_missing / {total}) / {total})"
     return project(
         described,
         "column_name",
         "n_missing",
-        fill_value=f"IF({is_code}, top_value, median)",
+        fill_value=f"IF({is_code}, top_value, {fill})",
         mean_value=f"IF({is_code}, NULL, mean_value + {shift} * n_missing / {total})",
         scale=f"IF({is_code}, NULL, IF({spread} < {double(CONSTANT_BELOW)}, 1D, {spread}))",
         categories=f"IF({is_code} AND n > 0, seen, NULL)",
@@ -64,7 +69,7 @@ class Preprocessor:
     @classmethod
     def fit_encoding(cls, train: DataFrame, features: Features) -> "Preprocessor":
         """Learn filling, scaling and categories, without ranking the features."""
-        statistics = column_statistics(train, features.cyclic).collect()
+        statistics = column_statistics(train, features).collect()
         if not statistics or any(row.fill_value is None for row in statistics):
             raise InputError("cannot fit the preprocessor: a feature has no training values")
         columns = {row.column_name: row.asDict() for row in sorted(statistics)}

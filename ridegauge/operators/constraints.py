@@ -26,7 +26,7 @@ RENTAL_CHECKS = (
         for name in SOURCE_COLUMNS
     ),
     *(Check(name, "in_range", f"NOT {in_range(name)} AND NOT isnan({name})") for name in RANGES),
-    Check("dteday", "is_date", f"NOT {is_date('dteday')}"),
+    Check("dteday", "is_date", f"dteday IS NOT NULL AND NOT {is_date('dteday')}"),
 )
 
 

@@ -4,17 +4,29 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from ridegauge.functions.literals import double
+from ridegauge.functions.literals import double, listed
 from ridegauge.functions.numbers import finite
-from ridegauge.operators.frames import derive, join_summary, long_form, project, summarise
+from ridegauge.operators.frames import derive, join_summary, project, summarise
 from ridegauge.operators.ordered import accumulate, magnitude_slice
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def count_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``weight``, or number of rows, of each ``value`` within ``keys``."""
-    return summarise(rows, [*keys, "value"], weight="count(*)")
+def count_values(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str] | Mapping[str, str], **counts: str
+) -> DataFrame:
+    """The ``weight``, or number of rows, of each ``column_name`` and ``value`` within ``keys``.
+
+    ``columns`` are names, or SQL by name, and ``counts`` may replace the weight by other aggregates.
+    Values that are not finite count as null. All columns share one shuffle, which carries only what
+    differs after the map side has counted.
+    """
+    sources = columns if isinstance(columns, Mapping) else {name: name for name in columns}
+    values = ", ".join(f"double({sql})" for sql in sources.values())
+    cells = derive(rows.selectExpr("*", f"posexplode(array({values})) AS (_place, _cell)"), value=finite("_cell"))
+    counts = counts or {"weight": "count(*)"}
+    counted = summarise(cells, [*keys, "_place", "value"], **counts)
+    return counted.selectExpr(*keys, f"array({listed(sources)})[_place] AS column_name", "value", *counts)
 
 
 def describe(
@@ -29,7 +41,7 @@ def describe(
         derive(counts, present="IF(value IS NULL, 0L, weight)"),
         keys,
         "value",
-        [magnitude_slice("value")],
+        [magnitude_slice(counts, "value")],
         seen=("sum", "present"),
         mass=("sum", "double(value) * weight"),
     )
@@ -57,15 +69,12 @@ def describe(
     )
 
 
-def profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The data-quality profile of each column within ``keys``, over its finite values."""
+def profile(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The data-quality profile of each column of :func:`count_values`, over its finite values."""
     group = [*keys, "column_name"]
-    values = long_form(rows, keys, {name: finite(name) for name in columns})
-    return describe(count_values(values, group), group, QUARTILES).select(
-        *group,
-        *("n", "n_missing", "n_distinct", "mean_value", "std_value", "min_value"),
-        *QUARTILES,
-        *("max_value", "top_value", "top_count"),
+    sizes, moments = ("n", "n_missing", "n_distinct"), ("mean_value", "std_value")
+    return describe(counts, group, QUARTILES).select(
+        *group, *sizes, *moments, "min_value", *QUARTILES, "max_value", "top_value", "top_count"
     )
 
 
@@ -102,8 +111,17 @@ def equal_width_histogram(counts: DataFrame, keys: Sequence[str], bins: int) ->
 
 
 def correlation(first: str, second: str) -> str:
-    """Pearson's correlation as an aggregate; null for a constant, where ``corr`` would fail."""
-    return f"try_divide(covar_pop({first}, {second}), sqrt(var_pop({first}) * var_pop({second})))"
+    """Pearson's correlation of two columns without gaps, as an aggregate; null for a constant.
+
+    ``corr`` fails on a constant, and keeps a state per pair where these plain sums are shared.
+    """
+
+    def scatter(a: str, b: str) -> str:
+        return f"(sum(double({a}) * {b}) - sum(double({a})) * sum(double({b})) / count(*))"
+
+    varies = f"min({first}) < max({first}) AND min({second}) < max({second})"
+    spreads = f"sqrt({scatter(first, first)} * {scatter(second, second)})"
+    return f"IF({varies}, try_divide({scatter(first, second)}, {spreads}), NULL)"
 
 
 def _quantile(share: float) -> str:

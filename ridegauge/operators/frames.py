@@ -1,13 +1,13 @@
 """Small DataFrame steps that most jobs share."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge.functions.literals import listed
+from ridegauge.functions.literals import listed, named_struct
 
 
 def derive(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -21,8 +21,7 @@ def derive_once(rows: DataFrame, **expressions: str) -> DataFrame:
     Spark copies an ordinary column's expression into every later filter that mentions it. It does
     not do so for the output of a generator, so each expression here runs once per row.
     """
-    fields = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
+    return rows.selectExpr("*", f"inline(array({named_struct(expressions)}))")
 
 
 def project(rows: DataFrame, *kept: str, **expressions: str) -> DataFrame:
@@ -53,15 +52,10 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 
 
 def long_form(
-    rows: DataFrame, kept: Sequence[str], values: Mapping[str, str], name: str = "column_name"
+    rows: DataFrame, kept: Sequence[str], columns: Iterable[str], name: str = "column_name"
 ) -> DataFrame:
-    """One row per input row and entry of ``values``: ``kept``, the entry's name and ``value``.
-
-    In this form a single aggregation serves any number of columns.
-    """
-    wide = project(rows, *(f"{column} AS _kept_{column}" for column in kept), **values)
-    long = wide.unpivot([f"_kept_{column}" for column in kept], list(values), name, "value")
-    return long.toDF(*kept, name, "value")
+    """One row per input row and each of ``columns``: ``kept``, the column's name and its ``value``."""
+    return rows.unpivot(list(kept), list(columns), name, "value")
 
 
 def for_each_of(rows: DataFrame, name: str, values: Sequence[str]) -> DataFrame:

@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame
 
 from ridegauge.operators.frames import derive, project, summarise
 
-SLICES_PER_DOUBLING = 256
 LAG_BLOCK_ROWS = 100_000
 
 _CARRY = {"sum": "coalesce({before}, 0) + {within}", "min": "least({before}, {within})"}
 
 
-def magnitude_slice(value: str) -> str:
-    """Slices for finite numbers of unknown scale, each about 0.3% wide; nulls come first."""
+def magnitude_slice(rows: DataFrame, value: str) -> str:
+    """Slices for finite numbers of unknown scale, needing no look at the data; nulls come first.
+
+    Every doubling of the value is cut into as many slices as the session has shuffle partitions, so
+    the slices grow finer with the cluster while their number stays bounded.
+    """
+    per_doubling = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # No double lies below 2 ** -1074, so the offset keeps the logarithm positive.
-    size = f"floor((log2(abs({value})) + 1100) * {SLICES_PER_DOUBLING})"
-    return (
-        f"CASE WHEN {value} > 0 THEN {size} WHEN {value} < 0 THEN -{size} "
-        f"WHEN {value} = 0 THEN 0 ELSE {-(2**62)}L END"
-    )
+    size = f"floor((log2(abs({value})) + 1100) * {per_doubling})"
+    return f"coalesce(bigint(sign({value})) * {size}, IF({value} = 0, 0L, {-(2**62)}L))"
 
 
 def accumulate(

@@ -5,7 +5,7 @@ Every step handles all models at once.
 
 from pyspark.sql import DataFrame
 
-from ridegauge.functions.literals import double, listed, quoted
+from ridegauge.functions.literals import double, listed, named_map, quoted
 from ridegauge.functions.numbers import number
 from ridegauge.functions.text import all_labels, first_label, matches, trimmed
 from ridegauge.functions.times import iso_seconds
@@ -26,7 +26,7 @@ PROMOTING_STATUSES = (
     "candidate_ties_r2_and_improves_rmse",
 )
 
-_IS_PRODUCTION = f"current_stage = '{PRODUCTION}'"
+IS_PRODUCTION = f"current_stage = '{PRODUCTION}'"
 _NOW = "unix_millis(current_timestamp())"
 _VERSION_NUMBER = (
     f"coalesce(IF({matches(trimmed('version'), '[+-]?[0-9]+')}, "
@@ -71,7 +71,7 @@ def production_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
     tagged = ", ".join(f"{_tagged_metric(name)} AS {name}" for name in COMPARED_METRICS)
     ranked = f"struct({_VERSION_NUMBER} AS number, version, run_id, {tagged})"
     models = summarise(
-        project(versions, "model_name", serving=f"IF({_IS_PRODUCTION}, {ranked}, NULL)"),
+        project(versions, "model_name", serving=f"IF({IS_PRODUCTION}, {ranked}, NULL)"),
         ["model_name"],
         n_versions="count(*)",
         n_production="count(serving)",
@@ -108,7 +108,7 @@ def registrations(
 
 def with_new_versions(versions: DataFrame, registered: DataFrame) -> DataFrame:
     """Add the versions that registrations call for, flagged ``created`` and tagged from their runs."""
-    own = ", ".join(f"'{name}', string({name})" for name in ("run_id", *COMPARED_METRICS))
+    own = {"source_run_id": "run_id", **{name: f"string({name})" for name in ("run_id", *COMPARED_METRICS)}}
     copied = ", ".join(
         f"transform_keys(coalesce({values}, map()), (key, value) -> concat('{prefix}.', key))"
         for prefix, values in (("metric", "CAST(metrics AS map<string,string>)"), ("param", "params"))
@@ -119,7 +119,7 @@ def with_new_versions(versions: DataFrame, registered: DataFrame) -> DataFrame:
         source="concat('runs:/', run_id, '/model')",
         current_stage="'None'",
         creation_time=_NOW,
-        tags=f"map_concat(map('source_run_id', run_id, {own}), {copied})",
+        tags=f"map_concat({named_map(own)}, {copied})",
         created="true",
     )
     return derive(versions, created="false").unionByName(created)
@@ -181,12 +181,11 @@ def promotions(decided: DataFrame) -> DataFrame:
         "production.test_r2": "production_r2",
         "production.test_rmse": "production_rmse",
     }
-    entries = ", ".join(f"'promotion.{key}', string({sql})" for key, sql in audit.items())
     return project(
         decided.where("should_promote AND version IS NOT NULL"),
         "model_name",
         promoted_version="version",
-        audit=f"map({entries})",
+        audit=named_map({f"promotion.{key}": f"string({sql})" for key, sql in audit.items()}),
     )
 
 
@@ -195,7 +194,7 @@ def apply_promotions(versions: DataFrame, approved: DataFrame) -> DataFrame:
     marked = derive(
         join_summary(versions, approved, ["model_name"]), promoted="version <=> promoted_version"
     )
-    moves = {PRODUCTION: "promoted", "Archived": f"promoted_version IS NOT NULL AND {_IS_PRODUCTION}"}
+    moves = {PRODUCTION: "promoted", "Archived": f"promoted_version IS NOT NULL AND {IS_PRODUCTION}"}
     staged = derive(
         marked,
         current_stage=f"coalesce({first_label(moves)}, current_stage)",

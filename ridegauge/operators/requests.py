@@ -6,11 +6,10 @@ steps serve batch jobs and streams.
 
 from pyspark.sql import DataFrame
 
-from ridegauge.functions.literals import listed, quoted
+from ridegauge.functions.literals import listed, named_struct, quoted
 from ridegauge.functions.numbers import decimal_value, in_range
 from ridegauge.functions.text import all_labels, first_label
-from ridegauge.functions.variants import json_list, json_object, member
-from ridegauge.operators.frames import derive_once, project
+from ridegauge.operators.frames import derive, derive_once, project
 from ridegauge.schema import CATEGORICAL, FEATURES, NUMERIC, SOURCE_TYPES, WEATHER
 from ridegauge.settings import Serving
 from ridegauge.sources.json_text import with_document
@@ -24,45 +23,26 @@ ENDPOINTS = (*PREDICT_ENDPOINTS, *SCENARIO_FIELDS)
 
 def check_requests(requests: DataFrame, limits: Serving) -> DataFrame:
     """Add each request's ``verdict``, ``n_records``, ``bad_fields`` and, if it is ok, ``records``."""
-    refusal = first_label(
-        {
-            "too_large": f"octet_length(body) > {limits.max_body_bytes}",
-            "unknown_endpoint": f"endpoint NOT IN ({listed(ENDPOINTS)})",
-        }
-    )
-    admitted = derive_once(requests, refusal=refusal, text=f"IF({refusal} IS NULL, body, NULL)")
-    batch = f"IF(size({json_object('doc')}) = 1, {json_list('doc', '$.records')}, NULL)"
-    items = f"IF(endpoint = {quoted(BATCH_ENDPOINT)}, {batch}, array(doc))"
-    shaped = derive_once(
-        with_document(admitted, "text"), sent=f"transform({items}, item -> {json_object('item')})"
-    )
-
-    numbers = {name: decimal_value(member(f"item['{name}']", "$", "string")) for name in FEATURES}
-    read = derive_once(
-        shaped,
-        n_records="IF(forall(sent, item -> item IS NOT NULL), size(sent), NULL)",
-        numbers=f"transform(sent, item -> {_struct(numbers)})",
-    )
-    illegal = all_labels({name: f"({_is_legal(name)}) IS NOT TRUE" for name in FEATURES})
-    unknown = f"array_except(flatten(transform(sent, item -> map_keys(item))), array({listed(FEATURES)}))"
-    checked = derive_once(
-        read, faults=f"array_union({unknown}, flatten(transform(numbers, record -> {illegal})))"
-    )
-
-    outcomes = {
+    refusals = {
+        "too_large": f"octet_length(body) > {limits.max_body_bytes}",
+        "unknown_endpoint": f"endpoint NOT IN ({listed(ENDPOINTS)})",
+    }
+    faults = {
         "malformed": "n_records IS NULL",
         "bad_batch_size": f"n_records NOT BETWEEN 1 AND {limits.max_batch}",
         "bad_record": "size(faults) > 0",
     }
+    admitted = derive_once(requests, text=f"IF({' OR '.join(refusals.values())}, NULL, body)")
+    checked = derive(_with_faults(_with_sent_records(admitted)), verdict=first_label(refusals | faults, "ok"))
     # Legal values are not negative, so abs only turns -0.0 into 0.0.
     typed = {name: f"CAST(abs(record.{name}) AS {SOURCE_TYPES[name]})" for name in FEATURES}
     return project(
-        project(checked, "*", verdict=f"coalesce(refusal, {first_label(outcomes, 'ok')})"),
+        checked,
         *requests.columns,
         "verdict",
         "n_records",
         bad_fields="IF(verdict = 'bad_record', sort_array(faults), array())",
-        records=f"IF(verdict = 'ok', transform(numbers, record -> {_struct(typed)}), NULL)",
+        records=f"IF(verdict = 'ok', transform(numbers, record -> {named_struct(typed)}), NULL)",
     )
 
 
@@ -83,10 +63,32 @@ def feature_hash(records: str) -> str:
     return rf"sha2(concat('[', regexp_replace({padded}, r'(\.\d+?)0+,', '$1,'), ']'), 256)"
 
 
+def _with_sent_records(requests: DataFrame) -> DataFrame:
+    """Add ``sent``: the members of each record as text, and null for whatever is no object.
+
+    Reading the checked document back as maps is much faster than taking its members one by one.
+    """
+    listed_records = "from_json(to_json(doc), 'records array<map<string,string>>').records"
+    batch = f"IF(array_distinct(json_object_keys(text)) = array('records'), {listed_records}, NULL)"
+    single = "array(from_json(to_json(doc), 'map<string,string>'))"
+    sent = f"IF(endpoint = {quoted(BATCH_ENDPOINT)}, {batch}, {single})"
+    return derive_once(with_document(requests, "text"), sent=sent)
+
+
+def _with_faults(requests: DataFrame) -> DataFrame:
+    """Add ``n_records``, the records' features as ``numbers``, and the names at fault in any record."""
+    numbers = {name: decimal_value(f"item['{name}']") for name in FEATURES}
+    converted = derive_once(
+        requests,
+        n_records="IF(forall(sent, item -> item IS NOT NULL), size(sent), NULL)",
+        numbers=f"transform(sent, item -> {named_struct(numbers)})",
+    )
+    illegal = all_labels({name: f"({_is_legal(name)}) IS NOT TRUE" for name in FEATURES})
+    unknown = f"array_except(flatten(transform(sent, item -> map_keys(item))), array({listed(FEATURES)}))"
+    faults = f"array_union({unknown}, flatten(transform(numbers, record -> {illegal})))"
+    return derive_once(converted, faults=faults)
+
+
 def _is_legal(name: str) -> str:
     value = f"record.{name}"
     return in_range(name, value) + ("" if name in WEATHER else f" AND {value} % 1 = 0")
-
-
-def _struct(fields: dict[str, str]) -> str:
-    return f"named_struct({', '.join(f'{quoted(name)}, {sql}' for name, sql in fields.items())})"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ridegauge.functions.literals import listed, quoted
+from ridegauge.functions.literals import listed, named_map, named_struct, quoted
 from ridegauge.functions.numbers import finite
 from ridegauge.functions.text import first_label, first_non_empty, matches, trimmed
 from ridegauge.functions.times import short_hour
@@ -75,7 +75,7 @@ def with_cleanup(runs: DataFrame) -> DataFrame:
     """Add what tidying would make of each run.
 
     That is ``renamed``, ``new_name``, a column per required tag, ``note``, the resulting
-    ``new_tags`` and whether anything ``changed``.
+    ``new_tags`` and the list of ``changes``.
     """
     hashes = ("tags['dataset_hash']", "params['dataset_hash']", "tags['data_hash']", "'unknown'")
     plain_name = f"lower({trimmed('run_name')})"
@@ -87,14 +87,19 @@ def with_cleanup(runs: DataFrame) -> DataFrame:
         git_commit=first_non_empty("tags['git_commit']", "params['git_commit']", "'unknown'"),
         note=_note(),
     )
-    entries = ", ".join(f"'{name}', {name}" for name in (*REQUIRED_TAGS, "note"))
+    managed = (*REQUIRED_TAGS, "note")
     merged = derive(
         proposed,
         new_name=f"IF(renamed, concat_ws('__', stage, algo, {short_hour('start_time')}), run_name)",
-        new_tags=merged_tags("tags", f"map({entries})"),
+        new_tags=merged_tags("tags", named_map({name: name for name in managed})),
     )
-    retagged = " OR ".join(f"NOT tags['{name}'] <=> {name}" for name in (*REQUIRED_TAGS, "note"))
-    return derive(merged, changed=f"NOT new_name <=> run_name OR {retagged}")
+    fields = {"run_name": ("run_name", "new_name")}
+    fields |= {f"tags.{name}": (f"tags['{name}']", name) for name in managed}
+    pairs = ", ".join(
+        named_struct({"field": quoted(field), "old_value": old, "new_value": new})
+        for field, (old, new) in fields.items()
+    )
+    return derive(merged, changes=f"filter(array({pairs}), pair -> NOT pair.old_value <=> pair.new_value)")
 
 
 def _note() -> str:

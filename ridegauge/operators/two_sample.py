@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from ridegauge.functions.feature_names import feature_group
 from ridegauge.functions.literals import double, listed
-from ridegauge.functions.numbers import finite
 from ridegauge.functions.p_values import chi_square_tail
+from ridegauge.operators.distributions import count_values
 from ridegauge.operators.frames import derive, join_summary, long_form, project, summarise
 from ridegauge.operators.ordered import accumulate, magnitude_slice
 from ridegauge.settings import Drift
@@ -49,18 +49,8 @@ def side_counts(
     is_current: str = "is_current",
 ) -> DataFrame:
     """Count each finite ``value`` of each column: ``in_reference`` and ``in_current``."""
-    sources = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    values = long_form(
-        derive(rows, is_current=is_current),
-        [*keys, "is_current"],
-        {name: finite(source) for name, source in sources.items()},
-    )
-    return summarise(
-        values.where("value IS NOT NULL"),
-        [*keys, "column_name", "value"],
-        in_reference="count_if(NOT is_current)",
-        in_current="count_if(is_current)",
-    )
+    sides = {"in_reference": f"count_if(NOT ({is_current}))", "in_current": f"count_if({is_current})"}
+    return count_values(rows, keys, columns, **sides).where("value IS NOT NULL")
 
 
 def compare(counts: DataFrame, keys: Sequence[str], few_values: bool = False) -> DataFrame:
@@ -73,7 +63,7 @@ def compare(counts: DataFrame, keys: Sequence[str], few_values: bool = False) ->
         counts,
         group,
         "value",
-        [] if few_values else [magnitude_slice("value")],
+        [] if few_values else [magnitude_slice(counts, "value")],
         reference=("sum", "in_reference"),
         current=("sum", "in_current"),
         mass=("sum", "value * in_reference"),
@@ -110,7 +100,7 @@ def compare_windows(
     and the values that a window lacks add to chi-square in closed form.
     """
     column, point = [*keys, "column_name"], [*keys, "column_name", "value"]
-    slices = [magnitude_slice("value")]
+    slices = [magnitude_slice(windows, "value")]
     points = project(reference, *point, "weight").unionByName(project(windows, *point, weight="0L"))
     curve = accumulate(
         summarise(points, point, in_reference="sum(weight)"),
@@ -151,7 +141,7 @@ def sketched_ks(
     sketches = {name: f"percentile_approx(double({name}), {shares}, {SKETCH_ACCURACY})" for name in columns}
     sides = summarise(derive(rows, step=f"IF({is_current}, -1, 1)"), [*keys, "step"], n="count(*)", **sketches)
     merged = summarise(
-        long_form(sides, [*keys, "step", "n"], {name: name for name in columns}),
+        long_form(sides, [*keys, "step", "n"], columns),
         [*keys, "column_name"],
         n_reference="max(IF(step > 0, n, NULL))",
         n_current="max(IF(step < 0, n, NULL))",

@@ -173,10 +173,11 @@ def synthetic_drift_drill(
     The perturbed readings exist only inside this job, whose sole output is ``drill_report``.
     """
     out_dir = output_folder(spark, out_dir, "synthetic_drift_drill")
-    perturbed = perturbed_weather(wind_noise("instant", settings.drill), settings.drill)
+    perturbed = perturbed_weather("noise", settings.drill)
     columns = {name: name for name in FEATURES}
     columns |= {f"drill_{name}": f"IF({_IS_PRODUCTION}, {sql}, {name})" for name, sql in perturbed.items()}
-    rows = read_clean_rentals(spark, data_dir, "yr", *FEATURES)
+    clean = read_clean_rentals(spark, data_dir, "yr", *FEATURES)
+    rows = derive(clean, noise=wind_noise("instant", settings.drill))
     flags = derive(
         judge_by_distance(compare(side_counts(rows, [], columns, _IS_PRODUCTION), []), settings.drift),
         feature="replace(column_name, 'drill_', '')",

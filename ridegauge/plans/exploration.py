@@ -83,27 +83,26 @@ def eda_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe hourly rentals by exact moments and upper quantiles, per city and for 'all'."""
     rows = read_clean_rentals(spark, data_dir, "city_id", TARGET)
-    scoped = project(rows, value=TARGET, scope="explode(array(string(city_id), 'all'))")
-    return describe(count_values(scoped, ["scope"]), ["scope"], UPPER_QUANTILES).selectExpr(
-        "scope",
-        "n",
-        *(f"{name}_value AS {name}_cnt" for name in ("min", "max", "mean", "std")),
-        "skew",
-        *UPPER_QUANTILES,
+    scoped = derive(rows, scope="explode(array(string(city_id), 'all'))")
+    return project(
+        describe(count_values(scoped, ["scope"], [TARGET]), ["scope"], UPPER_QUANTILES),
+        *("scope", "n", "bigint(min_value) AS min_cnt", "bigint(max_value) AS max_cnt"),
+        *("mean_value AS mean_cnt", "std_value AS std_cnt", "skew", *UPPER_QUANTILES),
     )
 
 
 def demand_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin hourly rentals on the plain and the log1p scale, to show how much the log evens them out."""
-    rows = read_clean_rentals(spark, data_dir, TARGET)
-    values = long_form(rows, [], {"cnt": "double(cnt)", "log1p": "log1p(cnt)"}, "scale")
-    return equal_width_histogram(count_values(values, ["scale"]), ["scale"], DEMAND_BINS).drop("density")
+    scales = {"cnt": "cnt", "log1p": "log1p(cnt)"}
+    counts = count_values(read_clean_rentals(spark, data_dir, TARGET), [], scales)
+    histograms = equal_width_histogram(counts, ["column_name"], DEMAND_BINS)
+    return histograms.withColumnRenamed("column_name", "scale").drop("density")
 
 
 def temp_density_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin each year's temperatures as densities, so that years of unequal size can be overlaid."""
-    values = read_clean_rentals(spark, data_dir, "yr", "temp").withColumnRenamed("temp", "value")
-    return equal_width_histogram(count_values(values, ["yr"]), ["yr"], TEMP_BINS)
+    counts = count_values(read_clean_rentals(spark, data_dir, "yr", "temp"), ["yr"], ["temp"])
+    return equal_width_histogram(counts, ["yr"], TEMP_BINS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +120,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count hours and average their rentals by hour, weekday, month, season and year."""
     rows = read_clean_rentals(spark, data_dir, *CALENDAR_FIELDS, TARGET)
-    codes = long_form(rows, [TARGET], {name: name for name in CALENDAR_FIELDS}, "field")
+    codes = long_form(rows, [TARGET], CALENDAR_FIELDS, "field")
     groups = summarise(codes, ["field", "value"], n="count(*)", total="sum(cnt)")
     # Whole-number arithmetic rounds an exact half up, which a double cannot promise.
     hundredths = "(CAST(total AS decimal(19, 0)) * 200 + n) DIV (2 * n)"
@@ -155,7 +154,7 @@ def weather_in_physical_units(
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each feature and the target per year, exactly, on the raw rows with all their faults."""
     rows = read_table(spark, data_dir, "hourly_rentals").where("yr IN (0, 1)")
-    return profile(rows, ["yr"], (*FEATURES, TARGET))
+    return profile(count_values(rows, ["yr"], (*FEATURES, TARGET)), ["yr"])
 
 
 def data_quality_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,11 +163,11 @@ def data_quality_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame
     Distinct counts and quantiles come from mergeable sketches, so only sketches are shuffled.
     """
     rows = read_table(spark, data_dir, "scored_hours").where("yr IN (0, 1)")
-    columns = {name: finite(name) for name in (*WEATHER, "target", "prediction")}
+    cells = long_form(rows, ["city_id", "yr"], (*WEATHER, "target", "prediction"))
     group, shares = ["city_id", "yr", "column_name"], ", ".join(map(double, UPPER_QUANTILES.values()))
     sketch = f"hll_sketch_agg(IF(value IS NULL, NULL, xxhash64(value)), {DISTINCT_SKETCH_BITS})"
     sketched = summarise(
-        long_form(rows, ["city_id", "yr"], columns),
+        derive(cells, value=finite("value")),
         group,
         n="count(value)",
         n_missing="count_if(value IS NULL)",

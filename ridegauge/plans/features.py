@@ -42,7 +42,7 @@ def fit_preprocessor_statistics(
     of range counts as a gap and the rest of its row is still used."""
     rows = read_table(spark, data_dir, "hourly_rentals").where("yr = 0").distinct()
     usable = project(rows, **{name: valid(name) for name in FEATURES})
-    return column_statistics(usable, settings.features.cyclic)
+    return column_statistics(usable, settings.features)
 
 
 def transform_logged_features(

@@ -14,6 +14,7 @@ from ridegauge.errors import JobError
 from ridegauge.ml.evaluation import evaluate
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.preprocessor import Preprocessor
+from ridegauge.ml.store import MODEL_DIR_PARAM
 from ridegauge.ml.tracking import Run, run_rows
 from ridegauge.operators import registry
 from ridegauge.operators.frames import small_frame
@@ -143,7 +144,7 @@ def _register(
     spark, min_r2 = table.spark, settings.gate.min_r2
     run_id = trained.folder.rpartition("/")[2]
     run = Run("retraining_flow", asdict(settings.trees), artifact_uri=trained.folder, run_id=run_id)
-    run.params["model_dir"] = f"{trained.folder}/model"
+    run.params[MODEL_DIR_PARAM] = f"{trained.folder}/model"
     run.log_test(files.read_document(spark, f"{tested.folder}/metrics.json")["test"], passed=True)
     runs = write_table(run_rows(spark, [run]), table_path(folder, "tracking_runs"))
     experiment = {"experiment_id": run.experiment_id, "model_name": settings.model_name}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegauge.errors import InputError, VerificationError
 from ridegauge.functions.literals import listed, quoted
 from ridegauge.functions.text import portable_uri
-from ridegauge.operators.frames import derive, project
+from ridegauge.operators.frames import derive, project, summarise
 from ridegauge.operators.runs import REQUIRED_TAGS, metric, with_cleanup, with_stage_and_algo
 from ridegauge.session import output_folder, session_options
 from ridegauge.sources.files import write_document
@@ -32,20 +32,23 @@ def cleanup_run_records(
 ) -> DataFrame:
     """Give automatically named runs a telling name, fill the required tags and add a note.
 
-    By default this is a dry run, which returns every run as it would become, logs how many would
-    change and writes nothing. With ``apply`` the changes are merged into a copy of the run table in
-    ``runs``, and ``cleanup.json`` holds their number.
+    Returns every run as it is afterwards. By default this is a dry run that writes nothing and logs how
+    many runs would change; :func:`list_run_changes` shows how. With ``apply`` the changes are merged
+    into a copy of the run table in ``runs``, and ``cleanup.json`` holds their number.
     """
-    runs = read_table(spark, data_dir, "tracking_runs")
-    proposed = with_cleanup(runs)
-    n_changed = proposed.where("changed").count()
-    log.info("%d runs %s", n_changed, "change" if apply else "would change")
-    cleaned = derive(proposed, run_name="new_name", tags="new_tags")
-    if apply:
-        out_dir = output_folder(spark, out_dir, "cleanup_run_records")
-        SnapshotTable(spark, f"{out_dir}/runs").write(cleaned.select(*runs.columns))
-        write_document(spark, f"{out_dir}/cleanup.json", {"runs_changed": n_changed})
-    return cleaned.select("run_id", "run_name", "renamed", *REQUIRED_TAGS, "note")
+    proposed = _clean_up(spark, data_dir, out_dir, apply)
+    return proposed.selectExpr("run_id", "new_name AS run_name", "renamed", *REQUIRED_TAGS, "note")
+
+
+def list_run_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, apply: bool = False
+) -> DataFrame:
+    """List each name and tag that :func:`cleanup_run_records` changes, with its old and its new value.
+
+    It writes nothing either, unless ``apply`` is given.
+    """
+    changes = _clean_up(spark, data_dir, out_dir, apply).selectExpr("run_id", "inline_outer(changes)")
+    return changes.where("field IS NOT NULL")
 
 
 def export_experiment_log(
@@ -81,6 +84,19 @@ def export_experiment_log(
     )
 
 
+def _clean_up(spark: SparkSession, data_dir: str, out_dir: str | None, apply: bool) -> DataFrame:
+    runs = read_table(spark, data_dir, "tracking_runs")
+    proposed = with_cleanup(runs)
+    n_changed = summarise(proposed, [], n="count_if(size(changes) > 0)").first().n
+    log.info("%d runs %s", n_changed, "change" if apply else "would change")
+    if apply:
+        out_dir = output_folder(spark, out_dir, "cleanup_run_records")
+        cleaned = derive(proposed, run_name="new_name", tags="new_tags")
+        SnapshotTable(spark, f"{out_dir}/runs").write(cleaned.select(*runs.columns))
+        write_document(spark, f"{out_dir}/cleanup.json", {"runs_changed": n_changed})
+    return proposed
+
+
 def _map_cells(runs: DataFrame) -> dict[str, str]:
     """The header and the value of a column for each map key that occurs in any run."""
     names = ", ".join(

@@ -1,20 +1,20 @@
 """The two operational drift checks: the batch monitor and the check of the latest served records."""
 
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.errors import InputError
-from ridegauge.functions.literals import quoted
+from ridegauge.functions.literals import named_map, quoted
 from ridegauge.functions.numbers import is_finite
 from ridegauge.functions.text import first_label
 from ridegauge.functions.times import iso_seconds
 from ridegauge.ml.model import DemandModel
+from ridegauge.ml.store import load_model
 from ridegauge.ml.tracking import append_runs, now_millis
 from ridegauge.operators.accuracy import error_profile
 from ridegauge.operators.alerts import NOT_INPUTS, dataset_verdict, drift_alerts
-from ridegauge.operators.distributions import profile
+from ridegauge.operators.distributions import count_values, profile
 from ridegauge.operators.frames import (
     derive,
     join_summary,
@@ -34,9 +34,9 @@ from ridegauge.operators.two_sample import (
     side_counts,
 )
 from ridegauge.schema import CODES, FEATURES, TARGET, WEATHER
-from ridegauge.session import cached, concurrently, output_folder
+from ridegauge.session import cached, checkpointed, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Drift, Settings
-from ridegauge.sources.files import write_document
+from ridegauge.sources.files import exists, write_document
 from ridegauge.sources.reports import DRIFT_SUMMARY, input_weights, read_scores
 from ridegauge.sources.sinks import write_json_lines, write_table
 from ridegauge.sources.tables import (
@@ -47,6 +47,7 @@ from ridegauge.sources.tables import (
 )
 
 _LOGGED = (*CODES, *WEATHER, "prediction")
+_COMPARED = "side IN ('reference', 'current')"
 _SUMMARY_SCHEMA = (
     "n_reference bigint, n_current bigint, skipped boolean, drifted_features array<string>, "
     "unweighted_share double, drift_share double, alert boolean, severity string"
@@ -72,27 +73,27 @@ def monitor_batch_drift(
     out_dir = output_folder(spark, out_dir, "monitor_batch_drift")
     summary_path = f"{out_dir}/{DRIFT_SUMMARY}"
     missing = missing_tables(spark, data_dir, "hourly_rentals", "report_files")
-    if model_dir and not DemandModel.is_saved(spark, model_dir):
+    if model_dir and not exists(spark, model_dir):
         missing.append(model_dir)
     if missing:
         write_document(spark, summary_path, {"skipped": True, "missing_inputs": missing})
         raise InputError(f"monitoring skipped, missing inputs: {', '.join(missing)}")
 
-    sides = {"current": "yr = 1", "reference": is_reference(settings.split, Fraction(1, 2))}
-    labelled = derive(read_learning_rows(spark, data_dir, settings.split), side=first_label(sides))
-    with cached(labelled) as rows:
-        sizes = {f"n_{side}": f"count_if(side = '{side}')" for side in sides}
-        summary = summarise(rows, [], **sizes).first().asDict()
+    halves = {"reference": is_reference(settings.split, Fraction(1, 2)), "other_half": "split = 'reference'"}
+    side = first_label({"current": "yr = 1", **halves})
+    with cached(derive(read_learning_rows(spark, data_dir, settings.split), side=side)) as rows:
+        counts = checkpointed(count_values(rows.where("side IS NOT NULL"), ["side"], (*FEATURES, TARGET)))
+        sizes = {f"n_{name}": _weight_of(name) for name in ("reference", "current")}
+        summary = summarise(counts.where(f"column_name = '{TARGET}'"), [], **sizes).first().asDict()
         summary["skipped"] = not all(summary.values())
         if not summary["skipped"]:
-            compared, halves = rows.where("side IS NOT NULL"), rows.where("split = 'reference'")
             newest = read_scores(spark, data_dir).orderBy("report_id", ascending=False).limit(1)
             verdict, *_ = concurrently(
                 spark,
-                partial(_alert, compared, input_weights(newest), settings.drift, out_dir),
-                partial(_write_drift, halves, settings.drift, f"{out_dir}/baseline"),
-                partial(_write_profile, compared, out_dir),
-                partial(_write_model_quality, rows, settings, model_dir, out_dir),
+                lambda: _alert(counts, input_weights(newest), settings.drift, out_dir),
+                lambda: _write_drift(counts, "other_half", settings.drift, f"{out_dir}/baseline"),
+                lambda: write_table(profile(counts.where(_COMPARED), ["side"]), f"{out_dir}/data_quality"),
+                lambda: _write_model_quality(rows, settings, model_dir, out_dir),
             )
             summary |= verdict
     write_document(spark, summary_path, _summary_document(summary, settings.drift))
@@ -115,11 +116,7 @@ def usable_drift_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     cities = summarise(rows, ["city_id"], **tallies)
     testable = " OR ".join(f"least({name}.*) > 0" for name in (*CODES, *WEATHER))
-    columns = long_form(
-        derive(cities, city_testable=testable),
-        ["city_id", "city_testable"],
-        {name: name for name in tallies},
-    )
+    columns = long_form(derive(cities, city_testable=testable), ["city_id", "city_testable"], tallies)
     return columns.selectExpr(
         "city_id", "column_name", "value.*", "least(value.*) > 0 AS usable", "city_testable"
     )
@@ -160,33 +157,36 @@ def online_drift_check(
     return verdicts
 
 
-def _write_drift(rows: DataFrame, drift: Drift, path: str) -> DataFrame:
-    """Write each feature's distance from the reference window to the other ``rows``."""
-    counts = side_counts(rows, [], FEATURES, "NOT side <=> 'reference'")
-    flags = judge_by_distance(compare(counts, []), drift)
+def _weight_of(side: str) -> str:
+    return f"coalesce(sum(weight) FILTER (WHERE side = '{side}'), 0)"
+
+
+def _write_drift(counts: DataFrame, side: str, drift: Drift, path: str) -> DataFrame:
+    """Write each feature's distance from the reference window to another side."""
+    paired = summarise(
+        counts.where(f"side IN ('reference', '{side}') AND column_name != '{TARGET}'"),
+        ["column_name", "value"],
+        in_reference=_weight_of("reference"),
+        in_current=_weight_of(side),
+    )
+    flags = judge_by_distance(compare(paired, []), drift)
     columns = ("column_name", "kind", "n_reference", "n_current", "distance", "drifted")
     return write_table(project(flags, *columns, flag="int(drifted)"), path)
 
 
-def _alert(compared: DataFrame, weights: DataFrame, drift: Drift, out_dir: str) -> dict:
-    flags = _write_drift(compared, drift, f"{out_dir}/drift").join(weights, "column_name", "left")
+def _alert(counts: DataFrame, weights: DataFrame, drift: Drift, out_dir: str) -> dict:
+    flags = _write_drift(counts, "current", drift, f"{out_dir}/drift").join(weights, "column_name", "left")
     return drift_alerts(flags, [], drift, "weight").first().asDict()
 
 
-def _write_profile(compared: DataFrame, out_dir: str) -> None:
-    write_table(profile(compared, ["side"], (*FEATURES, TARGET)), f"{out_dir}/data_quality")
-
-
-def _write_model_quality(
-    rows: DataFrame, settings: Settings, model_dir: str | None, out_dir: str
-) -> None:
+def _write_model_quality(rows: DataFrame, settings: Settings, model_dir: str | None, out_dir: str) -> None:
     spark = rows.sparkSession
     if model_dir is None:
         model_dir, train = f"{out_dir}/model", rows.where("split = 'train'")
         if train.isEmpty():
             return
         DemandModel.fit_ridge(train, settings.features, settings.ridge_alpha).save(spark, model_dir)
-    scored = DemandModel.load(spark, model_dir).predict(rows.where("side IS NOT NULL"))
+    scored = load_model(spark, model_dir, settings.model_name).predict(rows.where(_COMPARED))
     write_table(error_profile(scored, ["side"], TARGET), f"{out_dir}/regression_quality")
 
 
@@ -233,7 +233,7 @@ def _drift_runs(verdicts: DataFrame, out_dir: str) -> DataFrame:
         start_time=now,
         end_time=now,
         artifact_uri=quoted(f"{out_dir}/column_report"),
-        metrics=f"map({', '.join(f'{quoted(name)}, double({name})' for name in figures)})",
-        params="map('city_id', string(city_id), 'n_current', string(n_current))",
-        tags=f"map('dataset_drift', string(dataset_drift), 'generated_at', {iso_seconds(now)})",
+        metrics=named_map({name: f"double({name})" for name in figures}),
+        params=named_map({name: f"string({name})" for name in ("city_id", "n_current")}),
+        tags=named_map({"dataset_drift": "string(dataset_drift)", "generated_at": iso_seconds(now)}),
     )

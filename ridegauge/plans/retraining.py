@@ -69,7 +69,7 @@ def retrain_after_drift(
         scored = write_table(both, f"{out_dir}/predictions")
 
     predictions = {"old": "old_prediction", "new": "new_prediction"}
-    by_model = long_form(scored, [*SUBGROUP_FIELDS, TARGET], predictions, "model")
+    by_model = long_form(derive(scored, **predictions), [*SUBGROUP_FIELDS, TARGET], predictions, "model")
     metrics = subgroup_metrics(
         by_model.withColumnRenamed("value", "prediction"),
         ["model"],

@@ -90,7 +90,7 @@ def tuning_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None
         trials,
         ["parent_run_id"],
         order,
-        [magnitude_slice("trial")],
+        [magnitude_slice(trials, "trial")],
         best=("min", "cv_rmse"),
         winner=("min", f"struct(cv_rmse, {order})"),
     )

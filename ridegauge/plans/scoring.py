@@ -1,35 +1,26 @@
 """Using a saved model: scoring production, and answering what-if requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.functions.literals import listed, quoted
 from ridegauge.functions.text import first_label
 from ridegauge.ml.model import DemandModel
+from ridegauge.ml.store import load_model, saved_once
 from ridegauge.operators.frames import derive
 from ridegauge.operators.requests import SCENARIO_FIELDS, check_requests, legal_records
-from ridegauge.schema import FEATURES, RANGES
+from ridegauge.schema import FEATURES, RANGES, TARGET
 from ridegauge.session import output_folder
-from ridegauge.settings import DEFAULTS, Settings, Trees
+from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.sinks import write_table
-from ridegauge.sources.tables import read_distinct, read_learning_rows
-
-
-def fit_on_train_set(
-    spark: SparkSession, data_dir: str, settings: Settings, trees: Trees
-) -> DemandModel:
-    """Fit a preprocessor and an ensemble on the train set, without a search."""
-    train = read_learning_rows(spark, data_dir, settings.split).where("split = 'train'")
-    return DemandModel.fit(train, settings.features, trees)
+from ridegauge.sources.tables import read_clean_rentals, read_distinct, read_learning_rows
 
 
-def ensure_model(
-    spark: SparkSession, data_dir: str, out_dir: str, settings: Settings, trees: Trees
-) -> str:
-    """The folder of a job's own model, which the job's first run fits and saves."""
-    model_dir = f"{out_dir}/model"
-    if not DemandModel.is_saved(spark, model_dir):
-        fit_on_train_set(spark, data_dir, settings, trees).save(spark, model_dir)
-    return model_dir
+def fit_stand_in(spark: SparkSession, data_dir: str, settings: Settings) -> DemandModel:
+    """Fit the ensemble that answers requests when no saved model is named, on the whole first year."""
+    first_year = read_clean_rentals(spark, data_dir, "yr", *FEATURES, TARGET).where("yr = 0")
+    return DemandModel.fit(first_year, settings.features, settings.stand_in)
 
 
 def score_production_year(
@@ -39,12 +30,15 @@ def score_production_year(
     settings: Settings = DEFAULTS,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Score every production hour with the saved model and write ``scored`` for monitoring."""
+    """Score every production hour with a saved model and write ``scored`` for monitoring.
+
+    ``model_dir`` is a model or a registry. Without it, a model is fitted on the train set and saved first.
+    """
     out_dir = output_folder(spark, out_dir, "score_production_year")
-    model_dir = model_dir or ensure_model(spark, data_dir, out_dir, settings, settings.trees)
-    model = DemandModel.load(spark, model_dir)
-    production = read_learning_rows(spark, data_dir, settings.split, "city_id").where("yr = 1")
-    hours = production.selectExpr("instant", "city_id", *FEATURES, "cnt AS target")
+    rows = read_learning_rows(spark, data_dir, settings.split, "city_id")
+    fit = partial(DemandModel.fit, rows.where("split = 'train'"), settings.features, settings.trees)
+    model = load_model(spark, model_dir or saved_once(spark, f"{out_dir}/model", fit), settings.model_name)
+    hours = rows.where("yr = 1").selectExpr("instant", "city_id", *FEATURES, "cnt AS target")
     return write_table(model.predict(hours), f"{out_dir}/scored")
 
 
@@ -56,9 +50,9 @@ def scenario_curves(
     ``base_prediction`` is for the record as sent. Without a ``model_dir``, a model is fitted first.
     """
     if model_dir:
-        model = DemandModel.load(spark, model_dir)
+        model = load_model(spark, model_dir, settings.model_name)
     else:
-        model = fit_on_train_set(spark, data_dir, settings, settings.stand_in)
+        model = fit_stand_in(spark, data_dir, settings)
     asked = f"endpoint IN ({listed(SCENARIO_FIELDS)})"
     requests = read_distinct(spark, data_dir, "predict_requests", "endpoint", "body", where=asked)
     records = legal_records(check_requests(requests, settings.serving), "request_id", "endpoint")

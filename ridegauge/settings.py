@@ -32,10 +32,12 @@ class Split:
 
 @dataclass(frozen=True)
 class Features:
-    """How many encoded features stay, and whether hour and month become sines and cosines."""
+    """How many encoded features stay, whether hour and month become sines and cosines, and whether
+    numeric gaps take the "median", "mean" or "most_frequent" value."""
 
     k: int = 14
     cyclic: bool = True
+    numeric_fill: str = "median"
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,7 @@ class Streams:
 
     interval: str | None = None
     horizon: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     late_minutes: int = 10
 
 

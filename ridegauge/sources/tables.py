@@ -123,16 +123,11 @@ def read_scored_hours(spark: SparkSession, data_dir: str, *columns: str) -> Data
     )
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A table as a stream of arriving files, under its declared schema."""
     require_tables(spark, data_dir, name)
     path = table_path(data_dir, name)
     if not files.is_folder(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

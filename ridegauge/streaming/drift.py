@@ -11,11 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridegauge.functions.numbers import finite
 from ridegauge.functions.times import window_start
 from ridegauge.operators.alerts import drift_alerts, with_streaks
 from ridegauge.operators.distributions import count_values
-from ridegauge.operators.frames import derive, long_form, summarise
+from ridegauge.operators.frames import derive, summarise
 from ridegauge.operators.two_sample import compare_windows, judge_by_test
 from ridegauge.schema import CODES, FEATURES, WEATHER
 from ridegauge.session import cached, output_folder
@@ -127,6 +126,5 @@ def _run(
 
 
 def _value_counts(rows: DataFrame, keys: Sequence[str], watch: _Watch) -> DataFrame:
-    values = {_RECORDS: "0D", **{name: finite(name) for name in watch.columns}}
-    present = long_form(rows, keys, values).where("value IS NOT NULL")
-    return count_values(present, [*keys, "column_name"])
+    values = {_RECORDS: "0", **{name: name for name in watch.columns}}
+    return count_values(rows, keys, values).where("value IS NOT NULL")

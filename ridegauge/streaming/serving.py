@@ -1,13 +1,16 @@
 """Serving prediction requests as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.functions.bands import demand_class
 from ridegauge.functions.literals import listed, quoted
 from ridegauge.ml.model import DemandModel
+from ridegauge.ml.store import load_model, saved_once
 from ridegauge.operators.frames import project
 from ridegauge.operators.requests import PREDICT_ENDPOINTS, check_requests, legal_records
-from ridegauge.plans.scoring import ensure_model
+from ridegauge.plans.scoring import fit_stand_in
 from ridegauge.schema import FEATURES
 from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
@@ -25,11 +28,12 @@ def serve_request_stream(
     """Score the records of each legal request with the saved model, exactly once.
 
     Predictions are appended to ``prediction_log`` with their time, features and model version.
-    Illegal requests go to ``quarantine`` with their verdict; one bad record rejects a whole batch.
+    Illegal requests go to ``quarantine`` with their verdict; one bad record rejects a whole request.
+    ``model_dir`` is a model or a registry. Without it, the first run fits and saves a small forest.
     """
     out_dir = output_folder(spark, out_dir, "serve_request_stream")
-    model_dir = model_dir or ensure_model(spark, data_dir, out_dir, settings, settings.stand_in)
-    model = DemandModel.load(spark, model_dir)
+    fit = partial(fit_stand_in, spark, data_dir, settings)
+    model = load_model(spark, model_dir or saved_once(spark, f"{out_dir}/model", fit), settings.model_name)
     requests = distinct_stream(spark, data_dir, "predict_requests", settings.streams)
     checked = check_requests(requests, settings.serving)
     predictions = AppendTable(f"{out_dir}/prediction_log", _served(checked, model).schema)

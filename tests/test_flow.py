@@ -3,6 +3,7 @@
 import pytest
 
 from ridegauge.errors import InputError
+from ridegauge.ml.store import load_model
 from ridegauge.plans import flow
 from ridegauge.settings import DEFAULTS
 from ridegauge.sources.files import listing_digest
@@ -57,8 +58,11 @@ def test_flow_resumes_and_redoes_only_what_changed(spark, small, out, started, m
     assert [report[name]["n_rows"] for name in STAGES] == expected
     assert report["evaluate"]["test_r2"] >= 0.7
 
+    with pytest.raises(InputError, match="Production"):
+        load_model(spark, f"{out}/registry", QUICK.model_name)
     assert run(approve=True) == report and started == ["register"] and registry(2) == [("1", "Production")]
     assert run(approve=True) == report and started == []
+    assert load_model(spark, f"{out}/registry", QUICK.model_name).version == "1"
 
     missed = run(QUICK.updated(gate={"min_r2": 0.999}), approve=True)
     assert started == ["evaluate"]

@@ -32,8 +32,10 @@ CASES = {
     "date": (
         times.is_date("x"),
         "string",
-        {"2024-02-29": True, None: None}
-        | dict.fromkeys(["2023-02-29", "2024-2-29", "2024-02-29\n", "0000-01-01", ""], False),
+        {"2024-02-29": True}
+        | dict.fromkeys(["2023-02-29", "2024-2-29", "2024-02-29\n", "0000-01-01", "", None], False)
+        | dict.fromkeys(["2024-02-2T", "2024-02-2 ", "+024-02-02", " 024-02-02", "2024-2 -02"], False)
+        | dict.fromkeys(["2024-02- 2", "2024-02-+2", "2024-02-T2", "2024-02-é", "2024-+2-02"], False),
     ),
     "clip": (
         numbers.clipped(numbers.finite("x")),

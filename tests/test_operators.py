@@ -46,7 +46,8 @@ def test_running_aggregates_carry_across_slices(rows, sample):
         least_so_far=ids.cummin(),
         least_overall=ids.transform("min"),
     )
-    found = accumulate(rows, ["key"], "value, id", [magnitude_slice("value")], total=("sum", "id"), least=("min", "id"))
+    slices = [magnitude_slice(rows, "value")]
+    found = accumulate(rows, ["key"], "value, id", slices, total=("sum", "id"), least=("min", "id"))
     assert_same_rows(found, expected)
 
 
@@ -58,7 +59,8 @@ def test_lag_reaches_across_blocks(rows, sample):
 
 
 def test_description_is_exact(rows, sample):
-    described = by("key", describe(count_values(rows, ["key"]), ["key"], {"low": 0.0, "p37": 0.37, "high": 1.0}))
+    counts = count_values(rows, ["key"], {"x": "value"})
+    described = by("key", describe(counts, ["key"], {"low": 0.0, "p37": 0.37, "high": 1.0}))
     for key, values in sample.groupby("key").value:
         found = [described[key][name] for name in ("low", "p37", "high", "std_value", "skew", "top_value")]
         assert found == pytest.approx([*values.quantile([0, 0.37, 1]), values.std(), values.skew(), 2.5])
@@ -73,9 +75,8 @@ def test_two_sample_statistics_are_exact(rows, sample):
 
 
 def test_windows_are_compared_with_the_whole_reference(rows, sample):
-    named = rows.selectExpr("*", "'x' AS column_name")
-    reference = count_values(named.where("NOT is_current"), ["column_name"])
-    windows = count_values(named.where("is_current"), ["key", "column_name"])
+    reference = count_values(rows.where("NOT is_current"), [], {"x": "value"})
+    windows = count_values(rows.where("is_current"), ["key"], {"x": "value"})
     compared = by("key", compare_windows(reference, windows, [], "key"))
     for key, values in sample[sample.is_current].groupby("key").value:
         assert compared[key]["ks"] == pytest.approx(ks_gap(sample.value[~sample.is_current], values), abs=1e-12)

@@ -50,9 +50,9 @@ def test_an_unknown_model_type_is_an_error(spark, small, out):
 
 @pytest.mark.parametrize("trees", [QUICK.forest, QUICK.boosting], ids=lambda trees: trees.model_type)
 def test_members_are_what_the_trees_predict(spark, small, out, trees):
-    fitted = scoring.fit_on_train_set(spark, small.dir, QUICK, trees)
+    rows = read_learning_rows(spark, small.dir, QUICK.split)
+    fitted, test = DemandModel.fit(rows.where("yr = 0"), QUICK.features, trees), rows.where("yr = 1")
     fitted.save(spark, out)
-    test = read_learning_rows(spark, small.dir, QUICK.split).where("split = 'test'")
     scored = DemandModel.load(spark, out).predict_with_confidence(fitted.predict(test, "direct"))
     for row in with_feature_vector(scored, fitted.preprocessor).take(10):
         outputs = np.array([tree.predict(row.features) for tree in fitted.regressor.trees])
