@@ -64,29 +64,36 @@ def feature_hash(records: str) -> str:
 
 
 def _with_sent_records(requests: DataFrame) -> DataFrame:
-    """Add ``sent``: the members of each record as text, and null for whatever is no object.
+    """Add ``sent``: each record's member ``names`` and ``texts``, both null if it is no object.
 
-    Reading the checked document back as maps is much faster than taking its members one by one.
+    Members are listed last first, because of two with one name the last counts. Reading a well-formed
+    body again as maps is much faster than taking the members out of its variant one by one.
     """
-    listed_records = "from_json(to_json(doc), 'records array<map<string,string>>').records"
-    batch = f"IF(array_distinct(json_object_keys(text)) = array('records'), {listed_records}, NULL)"
-    single = "array(from_json(to_json(doc), 'map<string,string>'))"
-    sent = f"IF(endpoint = {quoted(BATCH_ENDPOINT)}, {batch}, {single})"
+    envelope = (
+        "CASE WHEN json_object_keys(text) = array('records') THEN text "
+        "WHEN json_object_keys(to_json(doc)) = array('records') THEN to_json(doc) END"
+    )
+    batch = f"from_json({envelope}, 'records array<map<string,string>>').records"
+    items = f"IF(endpoint = {quoted(BATCH_ENDPOINT)}, {batch}, array(from_json(text, 'map<string,string>')))"
+    members = named_struct({"names": "reverse(map_keys(item))", "texts": "reverse(map_values(item))"})
+    sent = f"IF(doc IS NULL, NULL, transform({items}, item -> {members}))"
     return derive_once(with_document(requests, "text"), sent=sent)
 
 
 def _with_faults(requests: DataFrame) -> DataFrame:
     """Add ``n_records``, the records' features as ``numbers``, and the names at fault in any record."""
-    numbers = {name: decimal_value(f"item['{name}']") for name in FEATURES}
+    numbers = {
+        name: decimal_value(f"get(item.texts, int(array_position(item.names, '{name}')) - 1)")
+        for name in FEATURES
+    }
     converted = derive_once(
         requests,
-        n_records="IF(forall(sent, item -> item IS NOT NULL), size(sent), NULL)",
+        n_records="IF(forall(sent, item -> item.names IS NOT NULL), size(sent), NULL)",
         numbers=f"transform(sent, item -> {named_struct(numbers)})",
+        unknown=f"array_except(flatten(sent.names), array({listed(FEATURES)}))",
     )
     illegal = all_labels({name: f"({_is_legal(name)}) IS NOT TRUE" for name in FEATURES})
-    unknown = f"array_except(flatten(transform(sent, item -> map_keys(item))), array({listed(FEATURES)}))"
-    faults = f"array_union({unknown}, flatten(transform(numbers, record -> {illegal})))"
-    return derive_once(converted, faults=faults)
+    return derive_once(converted, faults=f"array_union(unknown, flatten(transform(numbers, record -> {illegal})))")
 
 
 def _is_legal(name: str) -> str:

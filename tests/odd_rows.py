@@ -170,6 +170,9 @@ def _requests() -> list[dict]:
         *({"records": [RECORD] * size} for size in (0, 1, 100, 101)),
         *({"records": records} for records in (None, RECORD, [RECORD, None], [RECORD, 3], [{}] * 101, "[]")),
         {"records": [RECORD], "other": None},
+        *({"records": [odd, RECORD]} for odd in ("", [], [RECORD], plain, True)),
+        *(f'{{"records": {first}, "records": [{plain}]}}' for first in ("3", "[]", "{}", "[3, {}]")),
+        *(f'{{"records": [{plain}], "records": {last}}}' for last in ("3", "[]", "null", "[3]")),
         {"records": [{**RECORD, "hum": 2}, RECORD, {**RECORD, "season": 0, "extra": 1}]},
     ]
     return [
@@ -181,7 +184,8 @@ def _requests() -> list[dict]:
 
 def _reports() -> list[dict]:
     ids = count(9_000_000)
-    table = drift_document(zeta=True, hum=True, alpha=False, wind_dir=True, yr=True)["metrics"][0]
+    ordered = drift_document(zeta=True, hum=True, alpha=False, wind_dir=True, yr=True)
+    table = ordered["metrics"][0]
     verdict = {"dataset_drift": "true", "number_of_columns": 3.5, "share_of_drifted_columns": 0.0625}
     drift_reports = [
         {"metrics": [3, None, {"metric": ["DataDriftTable"]}, table, *drift_document(later=True)["metrics"]]},
@@ -190,7 +194,9 @@ def _reports() -> list[dict]:
         {"metrics": table},
         drift_document(temp="true", hum=1, **{"a.b'c": True, "": None}),
         json.dumps(drift_document(temp=True, hum=True, again=False)).replace("again", "temp"),
-        '{"metrics": [], ' + json.dumps(drift_document(hr=True))[1:],
+        *(f'{{"metrics": {first}, ' + json.dumps(ordered)[1:] for first in ("[]", "3", '{"a": [1]}')),
+        json.dumps(ordered).replace('"result"', '"result": 3, "result"'),
+        json.dumps(ordered).replace("}}}}", '}}, "drift_by_columns": null}}'),
         {"metrics": [{"metric": "DataDriftTable", "result": {"drift_by_columns": '{"temp": {}}'}}]},
         {"metrics": [{"metric": "DataDriftTable", "result": {"drift_by_columns": {"hr": 3, "temp": {}}}}]},
         json.dumps(drift_document(temp=True)) + "{}",
