@@ -8,8 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import derive_once, project
 from ridegauge.functions.literals import quoted
-from ridegauge.operators.frames import derive_once, project
+from ridegauge.functions.numbers import number, whole_number
+from ridegauge.functions.times import is_date
+from ridegauge.schema import SOURCE_TYPES
 
 _QUOTED = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED}"?)?+[^,\n]*+'
@@ -51,14 +54,23 @@ def named_cells(files: DataFrame, kept: Sequence[str], columns: Sequence[str]) -
 
     A column is found by the first header cell of its name and is null if the file lacks it.
     ``line_no`` counts from 1, and ``ragged`` marks lines that are not as wide as the header.
+    Lines are rebalanced before their cells are read, so that many tasks share a very long file.
     """
     places = {f"_at_{name}": f"int(array_position(header, {quoted(name)})) - 1" for name in columns}
     located = project(files, *kept, "lines", width="size(header)", **places)
     lines = located.selectExpr(*kept, "width", *places, "posexplode(lines) AS (index, line)")
     return project(
-        derive_once(lines, cells=cells("line")),
+        derive_once(lines.hint("rebalance"), cells=cells("line")),
         *kept,
         line_no="index + 1",
         ragged="size(cells) != width",
         **{name: f"get(cells, _at_{name})" for name in columns},
     )
+
+
+def converted_cell(column: str) -> str:
+    """A source column's text as its declared type; null if it does not convert."""
+    data_type = SOURCE_TYPES[column]
+    if data_type == "date":
+        return f"IF({is_date(column)}, try_cast({column} AS date), NULL)"
+    return number(column) if data_type == "double" else whole_number(column, data_type)

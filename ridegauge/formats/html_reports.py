@@ -6,11 +6,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge.formats.json_text import with_document
+from ridegauge.frames import derive_once
 from ridegauge.functions.literals import quoted
 from ridegauge.functions.text import trimmed
 from ridegauge.functions.variants import json_list, json_text, json_type, member
-from ridegauge.operators.frames import derive_once
-from ridegauge.sources.json_text import with_document
 
 _STRING = r""""[^"]*+"|'[^']*+'"""
 # Comments and scripts are matched too, so that a tag spelled inside one is passed over.

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import derive_once
 from ridegauge.functions.variants import member
-from ridegauge.operators.frames import derive_once
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:

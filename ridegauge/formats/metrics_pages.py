@@ -4,17 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import derive_once, project
 from ridegauge.functions.literals import listed, quoted
 from ridegauge.functions.numbers import DECIMAL, finite
 from ridegauge.functions.text import matches, trimmed
-from ridegauge.operators.frames import derive_once, project
 
 _LABEL_NAME = r"[A-Za-z_][A-Za-z0-9_]*+"
 _LABEL_TEXT = r'(?:[^"\\]++|\\.)*+'
 _LABEL = rf'{_LABEL_NAME}="{_LABEL_TEXT}"'
-_SAMPLE = (
-    rf"[A-Za-z_:][A-Za-z0-9_:]*+(?:\{{(?:{_LABEL}(?:,|(?=\}})))*+\}})? ++(?:{DECIMAL}|NaN|[+-]Inf)"
-)
+_SAMPLE = rf"[A-Za-z_:][A-Za-z0-9_:]*+(?:\{{(?:{_LABEL}(?:,|(?=\}})))*+\}})? ++(?:{DECIMAL}|NaN|[+-]Inf)"
 
 METRIC_NAME = "substring_index(substring_index(line, ' ', 1), '{', 1)"
 

@@ -51,9 +51,7 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     return summarise(rows, [], **{name: f"any_value({name}, true)" for name in rows.columns})
 
 
-def long_form(
-    rows: DataFrame, kept: Sequence[str], columns: Iterable[str], name: str = "column_name"
-) -> DataFrame:
+def long_form(rows: DataFrame, kept: Sequence[str], columns: Iterable[str], name: str = "column_name") -> DataFrame:
     """One row per input row and each of ``columns``: ``kept``, the column's name and its ``value``."""
     return rows.unpivot(list(kept), list(columns), name, "value")
 
@@ -63,9 +61,7 @@ def for_each_of(rows: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({listed(values)})) AS {name}")
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:
     """Each group's first ``limit`` rows in ``order``, numbered from 1 in the column ``rank``.
 
     Spark applies a limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` before the
@@ -80,9 +76,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key, when one key may hold many of the rows.
 
     Adaptive execution broadcasts the summary if it measures small, and otherwise splits the
@@ -95,10 +89,6 @@ def join_summary(
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
     """Every row as often as its column ``times`` says; large counts are shared among tasks."""
     columns = [name for name in rows.columns if name != times]
-    chunks = rows.where(f"{times} > 0").selectExpr(
-        *columns, f"explode(sequence({times}, 1L, -{chunk}L)) AS _left"
-    )
-    copies = chunks.hint("rebalance").selectExpr(
-        *columns, f"explode(sequence(1L, least(_left, {chunk}L))) AS _copy"
-    )
+    chunks = rows.where(f"{times} > 0").selectExpr(*columns, f"explode(sequence({times}, 1L, -{chunk}L)) AS _left")
+    copies = chunks.hint("rebalance").selectExpr(*columns, f"explode(sequence(1L, least(_left, {chunk}L))) AS _copy")
     return copies.drop("_copy")

@@ -6,17 +6,15 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import derive, join_summary
 from ridegauge.ml import encoding, moments
 from ridegauge.ml.encoding import indicator_name, numeric_inputs, numeric_name
 from ridegauge.ml.moments import Moments, cell_sums
-from ridegauge.operators.frames import derive, join_summary
 from ridegauge.schema import CATEGORICAL, RANGES
 from ridegauge.settings import Features
 
 
-def fit_per_group(
-    train: DataFrame, keys: Sequence[str], features: Features, alpha: float
-) -> DataFrame:
+def fit_per_group(train: DataFrame, keys: Sequence[str], features: Features, alpha: float) -> DataFrame:
     """Each group's ``n_train``, ``intercept`` and ``weights``, from rows that are all valid.
 
     The rows are summed in the JVM. Python receives only a group's few hundred cells and solves one
@@ -39,9 +37,7 @@ def fit_per_group(
     return cells.applyInPandas(solve, f"{schema}, n_train bigint, intercept double, weights array<double>")
 
 
-def predict_per_group(
-    rows: DataFrame, models: DataFrame, keys: Sequence[str], features: Features
-) -> DataFrame:
+def predict_per_group(rows: DataFrame, models: DataFrame, keys: Sequence[str], features: Features) -> DataFrame:
     """Add ``prediction`` and ``n_train`` to the rows whose group has a model."""
     terms = (f"weights[{index}] * {sql}" for index, sql in enumerate(_terms(features.cyclic).values()))
     matched = join_summary(rows, models, keys, "inner")

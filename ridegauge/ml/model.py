@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.errors import InputError
+from ridegauge.frames import derive
 from ridegauge.functions.literals import double
 from ridegauge.ml.moments import LinearFit
 from ridegauge.ml.preprocessor import Preprocessor
@@ -17,7 +18,6 @@ from ridegauge.ml.trees import (
     with_feature_vector,
     with_member_predictions,
 )
-from ridegauge.operators.frames import derive
 from ridegauge.session import cached
 from ridegauge.settings import Features, Trees
 from ridegauge.sources.files import exists, read_document, write_document

@@ -14,8 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import project, summarise
 from ridegauge.ml.encoding import indicator_name, numeric_name
-from ridegauge.operators.frames import project, summarise
 from ridegauge.schema import CATEGORICAL, TARGET
 
 # A column that varies by less than this is constant.

@@ -6,12 +6,13 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.errors import InputError
+from ridegauge.formats.report_documents import FEATURE_SCORES, RANKING
+from ridegauge.frames import derive, project
 from ridegauge.functions.literals import double, listed
 from ridegauge.functions.numbers import finite
 from ridegauge.ml.encoding import indicator_name, numeric_inputs, numeric_name
 from ridegauge.ml.moments import CONSTANT_BELOW, Moments, cell_sums, collect_cells
 from ridegauge.operators.distributions import count_values, describe
-from ridegauge.operators.frames import derive, project
 from ridegauge.schema import CATEGORICAL
 from ridegauge.session import cached
 from ridegauge.settings import Features
@@ -127,8 +128,8 @@ class Preprocessor:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the preprocessor, and the ranked scores in the form that monitoring reads."""
         ranked = [{"feature": name, "f_score": score} for name, score in self.scores.items()]
-        scores = {"k_selected": len(self.selected), "all_features_ranked_by_f_score": ranked}
-        write_document(spark, f"{folder}/feature_scores.json", scores)
+        scores = {"k_selected": len(self.selected), RANKING: ranked}
+        write_document(spark, f"{folder}/{FEATURE_SCORES}", scores)
         write_document(spark, f"{folder}/preprocessor.json", asdict(self))
 
     @classmethod

@@ -14,8 +14,8 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridegauge.frames import derive_once
 from ridegauge.ml.preprocessor import Preprocessor
-from ridegauge.operators.frames import derive_once
 from ridegauge.schema import TARGET
 from ridegauge.session import checkpointed
 from ridegauge.settings import Trees

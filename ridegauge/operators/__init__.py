@@ -1 +1 @@
-"""Reusable DataFrame-to-DataFrame steps. Nothing here reads or writes a path."""
+"""Reusable steps from DataFrames to DataFrames, which know no input or output path."""

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import derive, join_summary, summarise
 from ridegauge.functions.times import epoch_hour
-from ridegauge.operators.frames import derive, join_summary, summarise
 
 WEEK_HOURS = 168
 CALENDAR_GROUP = ("hr", "weekday", "season")
@@ -21,9 +21,7 @@ def with_overall_mean(rows: DataFrame, history: DataFrame) -> DataFrame:
     return rows.withColumn("overall_mean", summarise(history, [], mean="avg(cnt)").scalar())
 
 
-def with_group_mean(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], name: str
-) -> DataFrame:
+def with_group_mean(rows: DataFrame, history: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the mean count of the ``history`` rows with the same keys; null if there are none."""
     return join_summary(rows, summarise(history, keys, **{name: "avg(cnt)"}), keys)
 

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import derive, join_summary, project, repeat_rows, summarise
 from ridegauge.functions.numbers import in_range
 from ridegauge.functions.text import all_labels, first_label
 from ridegauge.functions.times import is_date
-from ridegauge.operators.frames import derive, join_summary, project, repeat_rows, summarise
 from ridegauge.schema import RANGES, RENTAL_COLUMNS
 
 _VALID_CELL = {

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ridegauge.errors import InputError
+from ridegauge.frames import derive, summarise
 from ridegauge.functions.numbers import in_range
 from ridegauge.functions.times import is_date
-from ridegauge.operators.frames import derive, summarise
 from ridegauge.schema import RANGES, SOURCE_COLUMNS, WEATHER
 
 

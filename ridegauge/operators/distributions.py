@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import derive, join_summary, project, summarise
 from ridegauge.functions.literals import double, listed
 from ridegauge.functions.numbers import finite
-from ridegauge.operators.frames import derive, join_summary, project, summarise
 from ridegauge.operators.ordered import accumulate, magnitude_slice
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -29,9 +29,7 @@ def count_values(
     return counted.selectExpr(*keys, f"array({listed(sources)})[_place] AS column_name", "value", *counts)
 
 
-def describe(
-    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], **extra: str
-) -> DataFrame:
+def describe(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], **extra: str) -> DataFrame:
     """Describe each group of :func:`count_values`; a null value counts as missing.
 
     Quantiles are exact, interpolated linearly at position q * (n - 1). ``extra`` aggregates may use

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.operators.frames import project
+from ridegauge.frames import project
 
 
-def with_label(
-    rows: DataFrame, labels: DataFrame, field: str, code: str, name: str = "label"
-) -> DataFrame:
+def with_label(rows: DataFrame, labels: DataFrame, field: str, code: str, name: str = "label") -> DataFrame:
     """Add the label for the SQL expressions ``field`` and ``code``; null if there is none.
 
     The label table has one row per known code, so Spark finds it small enough to broadcast.

@@ -5,11 +5,14 @@ order: the window runs inside each slice, and a second one over a single summary
 carries the result across.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ridegauge.operators.frames import derive, project, summarise
+from ridegauge.frames import derive, project, summarise
+from ridegauge.session import checkpointed
 
 LAG_BLOCK_ROWS = 100_000
 
@@ -22,12 +25,26 @@ def magnitude_slice(rows: DataFrame, value: str) -> str:
     Every doubling of the value is cut into as many slices as the session has shuffle partitions, so
     the slices grow finer with the cluster while their number stays bounded.
     """
-    per_doubling = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # No double lies below 2 ** -1074, so the offset keeps the logarithm positive.
-    size = f"floor((log2(abs({value})) + 1100) * {per_doubling})"
+    size = f"floor((log2(abs({value})) + 1100) * {_shuffle_partitions(rows)})"
     return f"coalesce(bigint(sign({value})) * {size}, IF({value} = 0, 0L, {-(2**62)}L))"
 
 
+def digest_slice(rows: DataFrame, digest: str) -> str:
+    """Slices for hexadecimal digests, which are even by nature: several for each shuffle partition."""
+    return f"left({digest}, {math.ceil(math.log(_shuffle_partitions(rows), 16)) + 1})"
+
+
+def with_range_slice(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Add ``range_slice``, which cuts any ``order`` without ties into even slices, and ``range_row``,
+    which rises by one from row to row inside a slice.
+
+    Spark picks the cuts from a sample, so the rows are checkpointed to keep them from moving.
+    """
+    placed = derive(rows.orderBy(*order), range_slice="spark_partition_id()", range_row="monotonically_increasing_id()")
+    return checkpointed(placed)
+
+
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -66,32 +83,39 @@ def accumulate(
     return joined.drop(*cuts, *(f"_{name}_before" for name in aggregates))
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: str, slices: Sequence[str]
-) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    counted = accumulate(rows, keys, order, slices, n_rows=("sum", "1L"))
-    return counted.withColumnsRenamed({"n_rows_so_far": "position", "n_rows_overall": "group_size"})
+def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Add each row's ``position`` in an ``order`` without ties, from 1."""
+    placed = with_range_slice(rows, *order)
+    sizes = summarise(placed, ["range_slice"], n="count(*)", last_row="max(range_row)")
+    shifts = project(sizes, "range_slice", shift="sum(n) OVER (ORDER BY range_slice) - last_row")
+    # There is at most one slice per shuffle partition.
+    return project(placed.join(F.broadcast(shifts), "range_slice"), *rows.columns, position="range_row + shift")
 
 
 def lag_rows(
-    numbered: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
+    order: Sequence[str],
     places: int,
     lagged: Mapping[str, str],
     block_rows: int = LAG_BLOCK_ROWS,
 ) -> DataFrame:
-    """Add the ``lagged`` values of the row ``places`` earlier to the result of ``number_rows``.
+    """Add the ``lagged`` values of the row that comes ``places`` earlier in its group.
 
-    A group is processed in blocks of equal size. The last rows of a block are also lent to the
-    next one, so that no lag has to reach outside its task.
+    The sorted rows are processed in blocks of equal size, whatever the sizes of the groups. The last
+    rows of a block are also lent to the next one, so that no lag has to reach outside its task.
     """
+    numbered = number_rows(rows, *keys, *order)
     size = max(block_rows, places)
     own, next_served = f"position DIV {size}", f"(position + {places}) DIV {size}"
     blocks = numbered.selectExpr("*", f"explode(sequence({own}, {next_served})) AS _block")
     over = f"OVER (PARTITION BY {', '.join([*keys, '_block'])} ORDER BY position)"
     lags = {name: f"lag({value}, {places}) {over}" for name, value in lagged.items()}
-    return derive(blocks, **lags).where(f"_block = {own}").drop("_block")
+    return derive(blocks, **lags).where(f"_block = {own}").drop("_block", "position")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _over(keys: Sequence[str], order: str, until: str = "UNBOUNDED FOLLOWING") -> str:

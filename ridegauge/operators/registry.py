@@ -5,17 +5,11 @@ Every step handles all models at once.
 
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import derive, first_per_group, join_summary, project, summarise
 from ridegauge.functions.literals import double, listed, named_map, quoted
 from ridegauge.functions.numbers import number
 from ridegauge.functions.text import all_labels, first_label, matches, trimmed
 from ridegauge.functions.times import iso_seconds
-from ridegauge.operators.frames import (
-    derive,
-    first_per_group,
-    join_summary,
-    project,
-    summarise,
-)
 from ridegauge.operators.runs import BEST_FIRST, merged_tags, metric, with_eligibility
 
 PRODUCTION = "Production"
@@ -55,12 +49,8 @@ def held_runs(versions: DataFrame) -> DataFrame:
     """
     from_source = r"IF(source LIKE 'runs:/%/model', substr(source, 7, length(source) - 12), NULL)"
     names = f"array(run_id, tags['run_id'], tags['source_run_id'], {from_source})"
-    links = project(
-        versions, "model_name", "version", run_id=f"explode(array_distinct(array_compact({names})))"
-    )
-    return summarise(
-        links, ["model_name", "run_id"], n_versions="count(*)", first_version="min(version)"
-    )
+    links = project(versions, "model_name", "version", run_id=f"explode(array_distinct(array_compact({names})))")
+    return summarise(links, ["model_name", "run_id"], n_versions="count(*)", first_version="min(version)")
 
 
 def production_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -81,14 +71,16 @@ def production_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
     complete = " AND ".join(f"{name} IS NOT NULL" for name in COMPARED_METRICS)
     return project(
         models.join(logged, "run_id", "left"),
-        *("model_name", "n_versions", "n_production", "version", "run_id"),
+        "model_name",
+        "n_versions",
+        "n_production",
+        "version",
+        "run_id",
         **{name: f"IF({complete}, {name}, coalesce(logged_{name}, {name}))" for name in COMPARED_METRICS},
     )
 
 
-def registrations(
-    best: DataFrame, versions: DataFrame, artifacts: DataFrame, min_r2: float
-) -> DataFrame:
+def registrations(best: DataFrame, versions: DataFrame, artifacts: DataFrame, min_r2: float) -> DataFrame:
     """Add the ``action`` and ``version`` that register each best run which passes the gate."""
     stored = artifacts.where("startswith(path, 'model/')")
     known = (
@@ -115,7 +107,9 @@ def with_new_versions(versions: DataFrame, registered: DataFrame) -> DataFrame:
     )
     created = project(
         registered.where("action = 'created'"),
-        *("model_name", "version", "run_id"),
+        "model_name",
+        "version",
+        "run_id",
         source="concat('runs:/', run_id, '/model')",
         current_stage="'None'",
         creation_time=_NOW,
@@ -191,9 +185,7 @@ def promotions(decided: DataFrame) -> DataFrame:
 
 def apply_promotions(versions: DataFrame, approved: DataFrame) -> DataFrame:
     """Stage the ``approved`` promotions, archive what they replace, and add the flag ``promoted``."""
-    marked = derive(
-        join_summary(versions, approved, ["model_name"]), promoted="version <=> promoted_version"
-    )
+    marked = derive(join_summary(versions, approved, ["model_name"]), promoted="version <=> promoted_version")
     moves = {PRODUCTION: "promoted", "Archived": f"promoted_version IS NOT NULL AND {IS_PRODUCTION}"}
     staged = derive(
         marked,

@@ -6,13 +6,13 @@ steps serve batch jobs and streams.
 
 from pyspark.sql import DataFrame
 
+from ridegauge.formats.json_text import with_document
+from ridegauge.frames import derive, derive_once, project
 from ridegauge.functions.literals import listed, named_struct, quoted
 from ridegauge.functions.numbers import decimal_value, in_range
 from ridegauge.functions.text import all_labels, first_label
-from ridegauge.operators.frames import derive, derive_once, project
 from ridegauge.schema import CATEGORICAL, FEATURES, NUMERIC, SOURCE_TYPES, WEATHER
 from ridegauge.settings import Serving
-from ridegauge.sources.json_text import with_document
 
 BATCH_ENDPOINT = "/predict/batch"
 PREDICT_ENDPOINTS = ("/predict", BATCH_ENDPOINT)

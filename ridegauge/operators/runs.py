@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import derive
 from ridegauge.functions.literals import listed, named_map, named_struct, quoted
 from ridegauge.functions.numbers import finite
 from ridegauge.functions.text import first_label, first_non_empty, matches, trimmed
 from ridegauge.functions.times import short_hour
-from ridegauge.operators.frames import derive
 
 BEST_FIRST = "test_r2 DESC, test_rmse, run_id"
 

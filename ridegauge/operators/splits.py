@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from ridegauge.errors import VerificationError
+from ridegauge.frames import derive, project, summarise
 from ridegauge.functions.draws import draw, is_below
 from ridegauge.functions.text import first_label
-from ridegauge.operators.frames import derive, project, summarise
-from ridegauge.operators.ordered import number_rows
+from ridegauge.operators.ordered import accumulate, digest_slice
 from ridegauge.settings import Split
 
 
@@ -40,7 +40,8 @@ def stable_split(rows: DataFrame, split: Split) -> DataFrame:
 def shuffled(rows: DataFrame, seed: int) -> DataFrame:
     """Add each row's ``position`` in its year, in the order of the draws, and the ``group_size``."""
     drawn = derive(rows, _draw=draw("instant", seed))
-    return number_rows(drawn, ["yr"], "_draw, instant", ["left(_draw, 4)"]).drop("_draw")
+    counted = accumulate(drawn, ["yr"], "_draw, instant", [digest_slice(rows, "_draw")], seen=("sum", "1L"))
+    return project(counted, *rows.columns, position="seen_so_far", group_size="seen_overall")
 
 
 def exact_split(rows: DataFrame, split: Split) -> DataFrame:
@@ -60,9 +61,7 @@ def exact_split(rows: DataFrame, split: Split) -> DataFrame:
 
 def verify_partition(rows: DataFrame, sets: DataFrame) -> None:
     """Fail unless every instant of ``rows`` is in ``sets`` exactly once, and no other is."""
-    both = project(rows, "instant", given="1", placed="0").unionByName(
-        project(sets, "instant", given="0", placed="1")
-    )
+    both = project(rows, "instant", given="1", placed="0").unionByName(project(sets, "instant", given="0", placed="1"))
     tally = summarise(both, ["instant"], given="sum(given)", placed="sum(placed)")
     misplaced = tally.where("given != 1 OR placed != 1").count()
     if misplaced:

@@ -8,11 +8,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from ridegauge.frames import derive, join_summary, long_form, project, summarise
 from ridegauge.functions.feature_names import feature_group
 from ridegauge.functions.literals import double, listed
 from ridegauge.functions.p_values import chi_square_tail
 from ridegauge.operators.distributions import count_values
-from ridegauge.operators.frames import derive, join_summary, long_form, project, summarise
 from ridegauge.operators.ordered import accumulate, magnitude_slice
 from ridegauge.settings import Drift
 
@@ -30,9 +30,7 @@ _GAP_BELOW = (
     f"abs((reference_so_far - in_reference) * {_M} - (current_so_far - in_current) * {_N})"
     f" / ({_N} * {_M})"
 )
-_CHI_SQUARE_TERM = (
-    f"pow(in_reference * {_M} - in_current * {_N}, 2) / ({_N} * {_M} * (in_reference + in_current))"
-)
+_CHI_SQUARE_TERM = f"pow(in_reference * {_M} - in_current * {_N}, 2) / ({_N} * {_M} * (in_reference + in_current))"
 
 
 def both_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
@@ -89,9 +87,7 @@ def compare(counts: DataFrame, keys: Sequence[str], few_values: bool = False) ->
     )
 
 
-def compare_windows(
-    reference: DataFrame, windows: DataFrame, keys: Sequence[str], window: str
-) -> DataFrame:
+def compare_windows(reference: DataFrame, windows: DataFrame, keys: Sequence[str], window: str) -> DataFrame:
     """Kolmogorov-Smirnov and chi-square statistics of many windows against one reference.
 
     Both inputs hold a ``weight`` per keys, column_name and value; ``windows`` also per ``window``.
@@ -129,9 +125,7 @@ def compare_windows(
     )
 
 
-def sketched_ks(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], is_current: str
-) -> DataFrame:
+def sketched_ks(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], is_current: str) -> DataFrame:
     """An approximate Kolmogorov-Smirnov gap for columns without gaps, shuffling only sketches.
 
     Each side is reduced to evenly spaced quantiles. Walking through both lists in order of value,

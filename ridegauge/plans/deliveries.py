@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.formats.csv_text import cells, converted_cell, named_cells, with_lines
+from ridegauge.frames import derive_once, project, summarise
 from ridegauge.functions.literals import listed
-from ridegauge.functions.numbers import in_range, number, whole_number
+from ridegauge.functions.numbers import in_range
 from ridegauge.functions.text import first_label
-from ridegauge.functions.times import is_date
-from ridegauge.operators.frames import derive_once, project, summarise
-from ridegauge.schema import CODES, RANGES, SOURCE_COLUMNS, SOURCE_TYPES, WEATHER
+from ridegauge.schema import CODES, RANGES, SOURCE_COLUMNS, WEATHER
 from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
-from ridegauge.sources.csv_text import cells, named_cells, with_lines
 from ridegauge.sources.sinks import write_table
 from ridegauge.sources.tables import read_table
 
@@ -54,28 +53,16 @@ def prepare_rental_files(
     """
     out_dir = output_folder(spark, out_dir, "prepare_rental_files")
     refusals = {"checksum": f"NOT {_CHECKSUM_OK}", "columns": f"sort_array(header) != {_EXPECTED}"}
-    files = derive_once(
-        with_lines(read_table(spark, data_dir, "rental_files")), reason=first_label(refusals)
-    )
+    files = derive_once(with_lines(read_table(spark, data_dir, "rental_files")), reason=first_label(refusals))
     texts = named_cells(files.where("reason IS NULL"), ["file_id"], SOURCE_COLUMNS)
     converted = {name: converted_cell(name) for name in SOURCE_COLUMNS}
     with cached(project(texts, "file_id", "line_no", "ragged", **converted)) as lines:
-        verdicts = files.select("file_id", "reason").unionByName(
-            _line_verdicts(lines), allowMissingColumns=True
-        )
+        verdicts = files.select("file_id", "reason").unionByName(_line_verdicts(lines), allowMissingColumns=True)
         rejected = write_table(verdicts.where("reason IS NOT NULL"), f"{out_dir}/rejected")
         accepted = lines.join(rejected, "file_id", "left_anti")
         return write_table(accepted.drop("ragged", *settings.ingest.drop_columns), f"{out_dir}/clean")
 
 
-def converted_cell(column: str) -> str:
-    """A source column's text as its declared type; null if it does not convert."""
-    data_type = SOURCE_TYPES[column]
-    if data_type == "date":
-        return f"IF({is_date(column)}, try_cast({column} AS date), NULL)"
-    return number(column) if data_type == "double" else whole_number(column, data_type)
-
-
 def _line_verdicts(lines: DataFrame) -> DataFrame:
     """Per file: the ``reason`` that its lines give to reject it, if any, and the first bad line."""
     valid = " AND ".join(["instant IS NOT NULL", "dteday IS NOT NULL", *map(in_range, RANGES)])

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import derive, project, summarise
 from ridegauge.functions.literals import double
 from ridegauge.functions.numbers import in_range, valid
 from ridegauge.functions.p_values import chi_square_tail, kolmogorov_tail
 from ridegauge.operators.alerts import dataset_verdict, drift_alerts, with_streaks
-from ridegauge.operators.frames import derive, project, summarise
 from ridegauge.operators.perturbation import perturbed_weather, wind_noise
 from ridegauge.operators.splits import is_reference, shuffled
 from ridegauge.operators.two_sample import (
@@ -41,7 +41,9 @@ def ks_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     )
     tests = project(
         statistics,
-        *("column_name", "n_reference", "n_current"),
+        "column_name",
+        "n_reference",
+        "n_current",
         statistic="ks",
         p_value=kolmogorov_tail("scaled"),
     )
@@ -62,9 +64,7 @@ def chi_square_drift(spark: SparkSession, data_dir: str, settings: Settings = DE
     return _with_verdict(tests, SMALLEST_CHI_SQUARE_P, settings)
 
 
-def ks_drift_by_city_approx(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def ks_drift_by_city_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen each city's weather and demand for drift from quantile sketches, within 0.01."""
     columns = (*WEATHER, TARGET)
     rows = read_clean_rentals(spark, data_dir, "city_id", "yr", *columns)
@@ -85,9 +85,7 @@ def binned_drift_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def column_drift_by_city(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def column_drift_by_city(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Judge each city's features by the distance between its two years, and the city by their share.
 
     On samples this large a significance test would flag every feature, however small its shift.
@@ -96,15 +94,17 @@ def column_drift_by_city(
     statistics = compare(side_counts(rows, ["city_id"], FEATURES, _IS_PRODUCTION), ["city_id"])
     features = project(
         judge_by_distance(statistics, settings.drift),
-        *("city_id", "column_name AS feature", "kind", "distance", "drifted"),
+        "city_id",
+        "column_name AS feature",
+        "kind",
+        "distance",
+        "drifted",
         n_drifted="int(count_if(drifted) OVER (PARTITION BY city_id))",
     )
     return derive(features, **dataset_verdict("n_drifted", str(len(FEATURES)), settings.drift))
 
 
-def target_prediction_drift(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def target_prediction_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test per model version whether true demand and predictions shifted in production.
 
     Demand that moves while predictions do not is the mark of a model gone stale.
@@ -113,16 +113,19 @@ def target_prediction_drift(
     rows = read_distinct(spark, data_dir, "scored_hours", *keys, "yr", *columns, where="yr IN (0, 1)")
     return project(
         compare(side_counts(rows, keys, columns, _IS_PRODUCTION), keys),
-        *(*keys, "column_name", "n_reference", "n_current", "mean_reference", "mean_current"),
+        *keys,
+        "column_name",
+        "n_reference",
+        "n_current",
+        "mean_reference",
+        "mean_current",
         ks_statistic="ks",
         wasserstein="wasserstein",
         drifted=f"ks > {ks_critical_value(settings.drift)}",
     )
 
 
-def reference_halves_check(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def reference_halves_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test one random half of the reference set against the other: any drift is a false alarm."""
     rows = read_clean_rentals(spark, data_dir, "yr", *FEATURES)
     reference = rows.where(f"yr = 0 AND {is_reference(settings.split)}")
@@ -139,9 +142,7 @@ def reference_halves_check(
     )
 
 
-def monthly_drift_backfill(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def monthly_drift_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monitor each production month against the same month a year earlier, all in one pass, and
     mark where alerts in adjoining months would have called for retraining."""
     drift = settings.drift
@@ -151,14 +152,17 @@ def monthly_drift_backfill(
     months = drift_alerts(flags, ["mnth", "n_reference", "n_current"], drift)
     return project(
         with_streaks(months, [], "mnth"),
-        *("mnth", "n_reference", "n_current", "drifted_features", "drift_share", "alert"),
+        "mnth",
+        "n_reference",
+        "n_current",
+        "drifted_features",
+        "drift_share",
+        "alert",
         retrain=f"streak >= {drift.retrain_streak}",
     )
 
 
-def inject_synthetic_drift(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def inject_synthetic_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Copy the archived production weather, made warmer, drier and gustier, for a monitoring drill."""
     rows = read_distinct(spark, data_dir, "scored_hours", "temp", "hum", "windspeed", where="yr = 1")
     noisy = derive(rows, noise=wind_noise("score_id", settings.drill))

@@ -2,14 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import derive, summarise
 from ridegauge.functions.literals import double
-from ridegauge.operators.accuracy import (
-    SUBGROUP_FIELDS,
-    error_profile,
-    regression_metrics,
-    subgroup_metrics,
-)
-from ridegauge.operators.frames import derive, summarise
+from ridegauge.operators.accuracy import SUBGROUP_FIELDS, error_profile, regression_metrics, subgroup_metrics
 from ridegauge.operators.labels import with_label
 from ridegauge.session import output_folder
 from ridegauge.settings import DEFAULTS, Settings
@@ -29,9 +24,7 @@ def subgroup_metrics_report(
     groups = subgroup_metrics(scored, [], "target", settings.gate.min_subgroup_rows)
     labels = read_table(spark, data_dir, "code_labels")
     labelled = with_label(groups, labels, "field", "try_cast(value AS int)")
-    table = write_table(
-        labelled.select("field", "value", "label", "n", "rmse", "mae", "r2"), f"{out_dir}/subgroups"
-    )
+    table = write_table(labelled.select("field", "value", "label", "n", "rmse", "mae", "r2"), f"{out_dir}/subgroups")
     entry = "struct(try_cast(value AS int) AS value, label, n, rmse, mae, r2)"
     fields = ", ".join(
         f"sort_array(collect_list({entry}) FILTER (WHERE field = '{name}')) AS {name}"
@@ -43,9 +36,7 @@ def subgroup_metrics_report(
     return table
 
 
-def model_quality_gates(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def model_quality_gates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply the R2 gate and the RMSE ceiling to each model version per city and year."""
     keys = ["city_id", "model_version", "yr"]
     scored = read_scored_hours(spark, data_dir, *keys).where("yr IS NOT NULL")

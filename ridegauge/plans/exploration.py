@@ -5,23 +5,10 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import derive, long_form, project, side_by_side, summarise, top_per_group
 from ridegauge.functions.literals import double
 from ridegauge.functions.numbers import finite
-from ridegauge.operators.distributions import (
-    correlation,
-    count_values,
-    describe,
-    equal_width_histogram,
-    profile,
-)
-from ridegauge.operators.frames import (
-    derive,
-    long_form,
-    project,
-    side_by_side,
-    summarise,
-    top_per_group,
-)
+from ridegauge.operators.distributions import correlation, count_values, describe, equal_width_histogram, profile
 from ridegauge.operators.labels import with_label
 from ridegauge.operators.two_sample import compare, side_counts
 from ridegauge.schema import COUNTS, FEATURES, NUMERIC, RENTAL_COLUMNS, TARGET, WEATHER
@@ -70,13 +57,20 @@ def eda_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         counts_add_up="bool_and(casual = cnt - registered)",
     )
     hours = summarise(rows, ["hr"], quietness="-avg(cnt)").orderBy("quietness", "hr")
-    peaks = summarise(
-        hours.limit(PEAK_HOURS), [], peak_hours="sort_array(collect_list((quietness, hr))).hr"
-    )
+    peaks = summarise(hours.limit(PEAK_HOURS), [], peak_hours="sort_array(collect_list((quietness, hr))).hr")
     drift = project(compare(side_counts(rows, [], ["temp"], "yr = 1"), []), temp_ks="ks")
     return side_by_side(completeness, moments, peaks, drift).select(
-        *("total_rows", "missing_cells", "cnt_skew", "temp_atemp_corr", "peak_hours"),
-        *("rows_yr0", "rows_yr1", "mean_temp_yr0", "mean_temp_yr1", "temp_ks", "counts_add_up"),
+        "total_rows",
+        "missing_cells",
+        "cnt_skew",
+        "temp_atemp_corr",
+        "peak_hours",
+        "rows_yr0",
+        "rows_yr1",
+        "mean_temp_yr0",
+        "mean_temp_yr1",
+        "temp_ks",
+        "counts_add_up",
     )
 
 
@@ -86,8 +80,14 @@ def demand_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     scoped = derive(rows, scope="explode(array(string(city_id), 'all'))")
     return project(
         describe(count_values(scoped, ["scope"], [TARGET]), ["scope"], UPPER_QUANTILES),
-        *("scope", "n", "bigint(min_value) AS min_cnt", "bigint(max_value) AS max_cnt"),
-        *("mean_value AS mean_cnt", "std_value AS std_cnt", "skew", *UPPER_QUANTILES),
+        "scope",
+        "n",
+        "bigint(min_value) AS min_cnt",
+        "bigint(max_value) AS max_cnt",
+        "mean_value AS mean_cnt",
+        "std_value AS std_cnt",
+        "skew",
+        *UPPER_QUANTILES,
     )
 
 
@@ -136,9 +136,7 @@ def peak_hours_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.select("city_id", "hour_rank", "hr", "n", "mean_cnt")
 
 
-def weather_in_physical_units(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def weather_in_physical_units(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the clean rows for people: weather in degrees, percent and km/h, and codes as labels."""
     rows = read_clean_rentals(spark, data_dir, *WEATHER, *LABEL_COLUMNS, TARGET)
     labels = read_table(spark, data_dir, "code_labels")

@@ -2,18 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import project, small_frame
 from ridegauge.functions.numbers import valid
 from ridegauge.ml.preprocessor import Preprocessor, column_statistics
-from ridegauge.operators.frames import project, small_frame
 from ridegauge.schema import FEATURES
 from ridegauge.session import output_folder
 from ridegauge.settings import DEFAULTS, Settings
-from ridegauge.sources.tables import (
-    read_clean_rentals,
-    read_distinct,
-    read_learning_rows,
-    read_table,
-)
+from ridegauge.sources.tables import read_clean_rentals, read_distinct, read_learning_rows, read_table
 
 
 def featurize_train_split(
@@ -35,9 +30,7 @@ def featurize_train_split(
     return small_frame(spark, ranking, "feature string, f_score double, score_rank int, selected boolean")
 
 
-def fit_preprocessor_statistics(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def fit_preprocessor_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn fill values, scaling and categories from the raw first year, where a value that is out
     of range counts as a gap and the rest of its row is still used."""
     rows = read_table(spark, data_dir, "hourly_rentals").where("yr = 0").distinct()
@@ -45,9 +38,7 @@ def fit_preprocessor_statistics(
     return column_statistics(usable, settings.features)
 
 
-def transform_logged_features(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def transform_logged_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Encode each served record as a model fitted on the clean first year would see it.
 
     Gaps are filled, and ``indicators`` names the categories that are set; an unseen one sets none.

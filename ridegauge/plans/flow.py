@@ -11,13 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.errors import JobError
+from ridegauge.frames import small_frame
 from ridegauge.ml.evaluation import evaluate
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.preprocessor import Preprocessor
 from ridegauge.ml.store import MODEL_DIR_PARAM
 from ridegauge.ml.tracking import Run, run_rows
 from ridegauge.operators import registry
-from ridegauge.operators.frames import small_frame
 from ridegauge.operators.splits import stable_split
 from ridegauge.plans.validation import quarantine_rental_rows
 from ridegauge.schema import CODES, TARGET, WEATHER
@@ -69,9 +69,7 @@ def retraining_flow(
     require_tables(spark, data_dir, "hourly_rentals")
     source = files.listing_digest(spark, table_path(data_dir, "hourly_rentals"))
     clean = stage("validate", partial(_validate, spark, data_dir), source)
-    sets = stage(
-        "preprocess", partial(_preprocess, spark, clean, settings), clean, settings.split, settings.features
-    )
+    sets = stage("preprocess", partial(_preprocess, spark, clean, settings), clean, settings.split, settings.features)
     model = stage("train", partial(_train, spark, sets, settings), sets, settings.trees)
     test = stage("evaluate", partial(_evaluate, spark, sets, model, settings), model, settings.gate)
     if test.status == "done":
@@ -124,9 +122,7 @@ def _train(spark: SparkSession, sets: _Outcome, settings: Settings, folder: str)
     return _Outcome(folder, preprocessor.n_rows)
 
 
-def _evaluate(
-    spark: SparkSession, sets: _Outcome, trained: _Outcome, settings: Settings, folder: str
-) -> _Outcome:
+def _evaluate(spark: SparkSession, sets: _Outcome, trained: _Outcome, settings: Settings, folder: str) -> _Outcome:
     model = DemandModel.load(spark, f"{trained.folder}/model")
     test = evaluate(model, _read_set(spark, sets, "test"), settings.gate, folder)
     return _Outcome(folder, test.metrics["n"], "done" if test.passed else "failed", test.metrics["r2"])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import derive, project, stacked, summarise
 from ridegauge.functions.text import first_label
 from ridegauge.functions.times import hour_timestamp
 from ridegauge.operators.accuracy import regression_metrics
@@ -13,8 +14,7 @@ from ridegauge.operators.baselines import (
     with_overall_mean,
     with_week_ago,
 )
-from ridegauge.operators.frames import derive, project, stacked, summarise
-from ridegauge.operators.ordered import lag_rows, number_rows
+from ridegauge.operators.ordered import lag_rows
 from ridegauge.operators.splits import stable_split
 from ridegauge.schema import TARGET
 from ridegauge.session import output_folder
@@ -37,7 +37,9 @@ def group_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = with_overall_mean(with_group_mean(hours, history, ["station_id"], "local"), history)
     return project(
         hours,
-        *("instant", "station_id", TARGET),
+        "instant",
+        "station_id",
+        TARGET,
         prediction="coalesce(usual, local, overall_mean)",
         basis=first_label({"group": "usual IS NOT NULL", "station": "local IS NOT NULL"}, "overall"),
     )
@@ -63,11 +65,13 @@ def row_lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     That is a week only where no hour is missing; ``hours_back`` shows how far it really was.
     """
     rows = with_hour(read_clean_rentals(spark, data_dir, *_TIMELINE))
-    numbered = number_rows(rows, ["station_id"], "hour, instant", [f"hour DIV {WEEK_HOURS}"])
-    lagged = lag_rows(numbered, ["station_id"], WEEK_HOURS, {"then_cnt": TARGET, "then_hour": "hour"})
+    timeline = with_overall_mean(rows, rows.where("yr = 0")).drop("dteday", "hr", "yr")
+    lagged = {"then_cnt": TARGET, "then_hour": "hour"}
     return project(
-        with_overall_mean(lagged, rows.where("yr = 0")),
-        *("instant", "station_id", TARGET),
+        lag_rows(timeline, ["station_id"], ["hour", "instant"], WEEK_HOURS, lagged),
+        "instant",
+        "station_id",
+        TARGET,
         prediction="coalesce(double(then_cnt), overall_mean)",
         hours_back="hour - then_hour",
     )

@@ -6,9 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.errors import InputError, VerificationError
+from ridegauge.frames import derive, project, summarise
 from ridegauge.functions.literals import listed, quoted
 from ridegauge.functions.text import portable_uri
-from ridegauge.operators.frames import derive, project, summarise
 from ridegauge.operators.runs import REQUIRED_TAGS, metric, with_cleanup, with_stage_and_algo
 from ridegauge.session import output_folder, session_options
 from ridegauge.sources.files import write_document
@@ -40,9 +40,7 @@ def cleanup_run_records(
     return proposed.selectExpr("run_id", "new_name AS run_name", "renamed", *REQUIRED_TAGS, "note")
 
 
-def list_run_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, apply: bool = False
-) -> DataFrame:
+def list_run_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None, apply: bool = False) -> DataFrame:
     """List each name and tag that :func:`cleanup_run_records` changes, with its old and its new value.
 
     It writes nothing either, unless ``apply`` is given.
@@ -51,9 +49,7 @@ def list_run_changes(
     return changes.where("field IS NOT NULL")
 
 
-def export_experiment_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def export_experiment_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the runs as the flat CSV ``experiment_log``, with a column per metric, param and tag.
 
     Artifact locations lose their machine-specific part. The written log is verified, and returned
@@ -99,9 +95,7 @@ def _clean_up(spark: SparkSession, data_dir: str, out_dir: str | None, apply: bo
 
 def _map_cells(runs: DataFrame) -> dict[str, str]:
     """The header and the value of a column for each map key that occurs in any run."""
-    names = ", ".join(
-        f"transform(map_keys(coalesce({name}, map())), key -> concat('{name}.', key))" for name in _MAPS
-    )
+    names = ", ".join(f"transform(map_keys(coalesce({name}, map())), key -> concat('{name}.', key))" for name in _MAPS)
     keys = runs.selectExpr(f"explode(concat({names}))").distinct().take(MAX_CSV_COLUMNS)
     if len(keys) + len(_RUN_FIELDS) >= MAX_CSV_COLUMNS:
         raise InputError(f"the runs have too many keys for a log of {MAX_CSV_COLUMNS} columns")

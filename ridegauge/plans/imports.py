@@ -7,11 +7,11 @@ exact repeats, which the other jobs count once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ridegauge.formats.csv_text import converted_cell
+from ridegauge.frames import derive, project
 from ridegauge.functions.literals import quoted
 from ridegauge.functions.numbers import number, whole_number
 from ridegauge.operators.constraints import require_columns
-from ridegauge.operators.frames import derive, project
-from ridegauge.plans.deliveries import converted_cell
 from ridegauge.schema import SOURCE_COLUMNS
 from ridegauge.sources.sinks import read_csv
 from ridegauge.sources.tables import SCHEMAS, missing_tables, read_table, table_path
@@ -22,9 +22,7 @@ INSTANTS_PER_STATION = 10**9
 _FILE_NAME = "substring_index(path, '/', -1)"
 
 
-def import_rentals(
-    spark: SparkSession, data_dir: str, source: str, city_id: int = 0, station_id: int = 0
-) -> DataFrame:
+def import_rentals(spark: SparkSession, data_dir: str, source: str, city_id: int = 0, station_id: int = 0) -> DataFrame:
     """Append one station's CSV history, of any size, to ``hourly_rentals``.
 
     The header must name exactly the source columns. A cell that does not convert becomes a null, so

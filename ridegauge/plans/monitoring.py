@@ -5,6 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.errors import InputError
+from ridegauge.formats.report_documents import DRIFT_SUMMARY
+from ridegauge.frames import derive, join_summary, long_form, project, small_frame, summarise, top_per_group
 from ridegauge.functions.literals import named_map, quoted
 from ridegauge.functions.numbers import is_finite
 from ridegauge.functions.text import first_label
@@ -13,40 +15,20 @@ from ridegauge.ml.model import DemandModel
 from ridegauge.ml.store import load_model
 from ridegauge.ml.tracking import append_runs, now_millis
 from ridegauge.operators.accuracy import error_profile
-from ridegauge.operators.alerts import NOT_INPUTS, dataset_verdict, drift_alerts
+from ridegauge.operators.alerts import NOT_INPUTS, dataset_verdict, drift_alerts, input_weights
 from ridegauge.operators.distributions import count_values, profile
-from ridegauge.operators.frames import (
-    derive,
-    join_summary,
-    long_form,
-    project,
-    small_frame,
-    summarise,
-    top_per_group,
-)
 from ridegauge.operators.splits import is_reference
 from ridegauge.operators.telemetry import NEWEST_FIRST
-from ridegauge.operators.two_sample import (
-    both_sides,
-    compare,
-    judge_by_distance,
-    judge_by_test,
-    side_counts,
-)
-from ridegauge.schema import CODES, FEATURES, TARGET, WEATHER
+from ridegauge.operators.two_sample import both_sides, compare, judge_by_distance, judge_by_test, side_counts
+from ridegauge.schema import CODES, CONTINUOUS, FEATURES, TARGET, WEATHER
 from ridegauge.session import cached, checkpointed, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Drift, Settings
 from ridegauge.sources.files import exists, write_document
-from ridegauge.sources.reports import DRIFT_SUMMARY, input_weights, read_scores
+from ridegauge.sources.reports import read_scores
 from ridegauge.sources.sinks import write_json_lines, write_table
-from ridegauge.sources.tables import (
-    missing_tables,
-    read_distinct,
-    read_learning_rows,
-    require_tables,
-)
+from ridegauge.sources.tables import missing_tables, read_distinct, read_learning_rows, require_tables
 
-_LOGGED = (*CODES, *WEATHER, "prediction")
+_LOGGED = (*CODES, *CONTINUOUS)
 _COMPARED = "side IN ('reference', 'current')"
 _SUMMARY_SCHEMA = (
     "n_reference bigint, n_current bigint, skipped boolean, drifted_features array<string>, "
@@ -105,9 +87,7 @@ def usable_drift_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only those can be tested, and a city is testable only if a model input is among them.
     """
-    reference = read_distinct(
-        spark, data_dir, "scored_hours", "city_id", *_LOGGED, "target", where="yr = 0"
-    )
+    reference = read_distinct(spark, data_dir, "scored_hours", "city_id", *_LOGGED, "target", where="yr = 0")
     rows = both_sides(reference, read_distinct(spark, data_dir, "prediction_log", "city_id", *_LOGGED))
     tallies = {
         name: f"struct(count_if(NOT is_current AND {is_finite(name)}) AS n_reference, "
@@ -117,9 +97,7 @@ def usable_drift_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = summarise(rows, ["city_id"], **tallies)
     testable = " OR ".join(f"least({name}.*) > 0" for name in (*CODES, *WEATHER))
     columns = long_form(derive(cities, city_testable=testable), ["city_id", "city_testable"], tallies)
-    return columns.selectExpr(
-        "city_id", "column_name", "value.*", "least(value.*) > 0 AS usable", "city_testable"
-    )
+    return columns.selectExpr("city_id", "column_name", "value.*", "least(value.*) > 0 AS usable", "city_testable")
 
 
 def online_drift_check(
@@ -136,9 +114,7 @@ def online_drift_check(
     log = read_distinct(spark, data_dir, "prediction_log", "city_id", "logged_at", *_LOGGED)
     latest = top_per_group(log, ["city_id"], NEWEST_FIRST, drift.log_tail, "recency")
     reference = read_distinct(spark, data_dir, "scored_hours", "city_id", *_LOGGED, where="yr = 0")
-    sides = project(
-        both_sides(reference, latest), "city_id", "is_current", *_LOGGED, scored=is_finite("prediction")
-    )
+    sides = project(both_sides(reference, latest), "city_id", "is_current", *_LOGGED, scored=is_finite("prediction"))
     with cached(sides) as rows:
         cities = summarise(
             rows,
@@ -148,7 +124,7 @@ def online_drift_check(
         ).where("n_current > 0")
         checked = join_summary(rows, cities.where(f"n_current >= {drift.min_rows}"), ["city_id"], "inner")
         counts = side_counts(checked.where("scored OR NOT both_scored"), ["city_id"], _LOGGED)
-        tests = judge_by_test(compare(counts, ["city_id"]), (*WEATHER, "prediction"), drift).select(
+        tests = judge_by_test(compare(counts, ["city_id"]), CONTINUOUS, drift).select(
             "city_id", "column_name", "test", "n_reference", "n_current", "statistic", "drifted"
         )
         report = write_json_lines(tests, f"{out_dir}/column_report")
@@ -215,7 +191,9 @@ def _city_verdicts(cities: DataFrame, tests: DataFrame, drift: Drift) -> DataFra
         cities.join(tallies, "city_id", "left"),
         "city_id",
         f"{first_label(statuses, 'no_overlap')} AS status",
-        *("n_current", "total_features", "drifted_features"),
+        "n_current",
+        "total_features",
+        "drifted_features",
         **dataset_verdict("drifted_features", "total_features", drift),
     )
 

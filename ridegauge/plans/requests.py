@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import derive_once, join_summary, summarise
 from ridegauge.functions.literals import listed
-from ridegauge.operators.frames import derive_once, join_summary, summarise
 from ridegauge.operators.requests import PREDICT_ENDPOINTS, check_requests, feature_hash
 from ridegauge.session import checkpointed
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.tables import read_distinct
 
 
-def validate_requests(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def validate_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each request its verdict, and name the fields at fault in its records.
 
     The first that applies counts: 'too_large', 'unknown_endpoint', 'malformed', 'bad_batch_size',
@@ -23,9 +21,7 @@ def validate_requests(
     return checked.select("request_id", "verdict", "n_records", "bad_fields")
 
 
-def request_feature_hashes(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def request_feature_hashes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fingerprint each legal request's records, so that equal inputs show without being kept.
 
     ``n_same`` counts the requests that share the fingerprint, this one included.

@@ -5,18 +5,17 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegauge.frames import derive, long_form, small_frame, summarise
 from ridegauge.ml.evaluation import should_replace
 from ridegauge.ml.model import DemandModel
 from ridegauge.operators.accuracy import SUBGROUP_FIELDS, overall_metrics, subgroup_metrics
-from ridegauge.operators.alerts import drift_alerts
-from ridegauge.operators.frames import derive, long_form, small_frame, summarise
+from ridegauge.operators.alerts import drift_alerts, input_weights
 from ridegauge.operators.splits import is_held_out
 from ridegauge.operators.two_sample import both_sides, compare, judge_by_distance, side_counts
 from ridegauge.schema import FEATURES, TARGET
 from ridegauge.session import cached, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.files import write_document
-from ridegauge.sources.reports import input_weights
 from ridegauge.sources.sinks import write_table
 from ridegauge.sources.tables import read_learning_rows
 
@@ -82,7 +81,9 @@ def retrain_after_drift(
     if should_promote:
         new.save(spark, f"{out_dir}/model")
     return scored.select(
-        *("instant", TARGET, *predictions.values()),
+        "instant",
+        TARGET,
+        *predictions.values(),
         *(F.lit(r2.get(model)).cast("double").alias(f"{model}_r2") for model in predictions),
         F.lit(should_promote).alias("should_promote"),
     )
@@ -140,18 +141,14 @@ def _fit(train: DataFrame, settings: Settings) -> DemandModel:
     return DemandModel.fit(train, settings.features, settings.trees)
 
 
-def _put_in_service(
-    spark: SparkSession, model: DemandModel, version: int, out_dir: str
-) -> DemandModel:
+def _put_in_service(spark: SparkSession, model: DemandModel, version: int, out_dir: str) -> DemandModel:
     versioned, folder = replace(model, version=str(version)), f"{out_dir}/models/{version}"
     versioned.save(spark, folder)
     write_document(spark, f"{out_dir}/production.json", {"version": version, "model_dir": folder})
     return versioned
 
 
-def _watch(
-    model: DemandModel, reference: DataFrame, current: DataFrame, month: int, settings: Settings
-) -> _Window:
+def _watch(model: DemandModel, reference: DataFrame, current: DataFrame, month: int, settings: Settings) -> _Window:
     """Measure a window's error, and its drift weighted by the model's own feature scores."""
     spark, drift = current.sparkSession, settings.drift
     scores = [{"feature": name, "f_score": score} for name, score in model.preprocessor.scores.items()]

@@ -1,15 +1,16 @@
 """Views of the tracked runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridegauge.frames import derive, first_per_group, project, summarise, top_per_group
 from ridegauge.functions.literals import double
 from ridegauge.functions.text import first_non_empty, matches, trimmed
 from ridegauge.functions.times import iso_seconds
 from ridegauge.ml.tracking import TRIAL_PREFIX
-from ridegauge.operators.frames import derive, first_per_group, project, summarise, top_per_group
-from ridegauge.operators.ordered import accumulate, magnitude_slice, number_rows
+from ridegauge.operators.ordered import accumulate, number_rows, with_range_slice
 from ridegauge.operators.runs import metric, with_eligibility
-from ridegauge.session import checkpointed, output_folder
+from ridegauge.session import output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.sinks import write_csv
 from ridegauge.sources.tables import read_table
@@ -17,9 +18,7 @@ from ridegauge.sources.tables import read_table
 LATEST_RUNS = 10
 
 
-def best_run_per_experiment(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def best_run_per_experiment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pick each experiment's best run that may be registered, and count those left by each filter.
 
     Best is the highest test R2, then the lowest RMSE, then the lowest run_id.
@@ -37,7 +36,9 @@ def best_run_per_experiment(
     return experiments.selectExpr(
         "experiment_id",
         *(f"coalesce({name}, 0) AS {name}" for name in counts),
-        *("best.run_id", "best.test_r2", "best.test_rmse"),
+        "best.run_id",
+        "best.test_r2",
+        "best.test_rmse",
     )
 
 
@@ -45,7 +46,9 @@ def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each experiment's ten newest runs with their duration and test metrics."""
     runs = project(
         read_table(spark, data_dir, "tracking_runs"),
-        *("experiment_id", "run_id", "status"),
+        "experiment_id",
+        "run_id",
+        "status",
         started_at="timestamp_millis(start_time)",
         duration_ms="nullif(end_time, 0) - start_time",
         **{name: metric(f"test_{name}") for name in ("rmse", "mae", "r2")},
@@ -58,7 +61,9 @@ def latest_drift_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the newest run of each drift experiment; figures that it lacks are false or 0."""
     runs = project(
         read_table(spark, data_dir, "tracking_runs"),
-        *("experiment_id", "start_time", "run_id"),
+        "experiment_id",
+        "start_time",
+        "run_id",
         dataset_drift="lower(tags['dataset_drift']) <=> 'true'",
         drifted_features=f"coalesce(try_cast({metric('drifted_features')} AS bigint), 0)",
         total_features=f"coalesce(try_cast({metric('total_features')} AS bigint), 0)",
@@ -81,21 +86,23 @@ def tuning_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None
     is_trial = matches("run_name", f"{TRIAL_PREFIX}[0-9]{{1,9}}")
     trials = project(
         read_table(spark, data_dir, "tracking_runs").where(f"parent_run_id IS NOT NULL AND {is_trial}"),
-        *("run_id", "parent_run_id", "start_time"),
+        "run_id",
+        "parent_run_id",
+        "start_time",
         trial=f"try_cast(substr(run_name, {len(TRIAL_PREFIX) + 1}) AS int)",
         cv_rmse=metric("cv_rmse"),
     ).where("cv_rmse IS NOT NULL")
-    order = "trial, start_time, run_id"
+    order = ("trial", "start_time", "run_id")
     running = accumulate(
-        trials,
+        with_range_slice(trials, "parent_run_id", *order),
         ["parent_run_id"],
-        order,
-        [magnitude_slice(trials, "trial")],
+        "range_row",
+        ["range_slice"],
         best=("min", "cv_rmse"),
-        winner=("min", f"struct(cv_rmse, {order})"),
+        winner=("min", "struct(cv_rmse, range_row)"),
     )
     columns = ("run_id", "parent_run_id", "trial", "cv_rmse", "best_so_far")
-    curves = checkpointed(project(running, *columns, is_best="run_id = winner_overall.run_id"))
+    curves = project(running, *columns, is_best="range_row = winner_overall.range_row")
     write_csv(curves, f"{out_dir}/curves")
     return curves
 
@@ -109,7 +116,6 @@ def runs_per_author(spark: SparkSession, data_dir: str, out_dir: str | None = No
         author=first_non_empty(f"lower({name})", "'unknown'"),
     )
     authors = summarise(runs, ["author"], n_runs="count(*)", n_experiments="count(DISTINCT experiment_id)")
-    ranked = number_rows(authors, [], "n_runs DESC, author", ["-n_runs", "left(author, 2)"])
-    ranking = checkpointed(project(ranked, *authors.columns, author_rank="position"))
-    write_csv(ranking.orderBy("author_rank"), f"{out_dir}/ranking")
+    ranking = number_rows(authors, F.desc("n_runs"), "author").withColumnRenamed("position", "author_rank")
+    write_csv(ranking, f"{out_dir}/ranking")
     return ranking

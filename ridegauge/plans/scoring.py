@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import derive
 from ridegauge.functions.literals import listed, quoted
 from ridegauge.functions.text import first_label
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.store import load_model, saved_once
-from ridegauge.operators.frames import derive
 from ridegauge.operators.requests import SCENARIO_FIELDS, check_requests, legal_records
 from ridegauge.schema import FEATURES, RANGES, TARGET
 from ridegauge.session import output_folder
@@ -66,6 +66,4 @@ def scenario_curves(
         is_base=" OR ".join(f"{test} AND value = {name}" for name, test in varies.items()),
         **{name: f"IF({test}, value, {name})" for name, test in varies.items()},
     )
-    return model.predict(variants).select(
-        "request_id", "field", "value", "is_base", "prediction", "base_prediction"
-    )
+    return model.predict(variants).select("request_id", "field", "value", "is_base", "prediction", "base_prediction")

@@ -2,22 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.formats.metrics_pages import METRIC_NAME, page_lines, sample_labels, samples, with_labels
+from ridegauge.frames import derive, for_each_of, project, stacked, summarise, top_per_group
 from ridegauge.functions.times import window_start
-from ridegauge.operators.frames import (
-    derive,
-    for_each_of,
-    project,
-    stacked,
-    summarise,
-    top_per_group,
-)
-from ridegauge.sources.metrics_pages import (
-    METRIC_NAME,
-    page_lines,
-    sample_labels,
-    samples,
-    with_labels,
-)
 from ridegauge.sources.tables import read_distinct, read_table
 
 # What a well-instrumented instance has metrics about.
@@ -35,7 +22,10 @@ def parse_scrape_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every page into its samples, passing over comments, junk and lines that were cut."""
     return project(
         samples(read_distinct(spark, data_dir, "metric_scrapes", "body", where="body IS NOT NULL")),
-        *("instance", "scraped_at", "line_no", "metric"),
+        "instance",
+        "scraped_at",
+        "line_no",
+        "metric",
         labels=f"sort_array({sample_labels()})",
         value="value",
     )

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import derive, project, summarise, top_per_group
 from ridegauge.functions.bands import confidence_band
 from ridegauge.functions.literals import double
 from ridegauge.functions.numbers import finite, is_finite
 from ridegauge.functions.times import window_start
-from ridegauge.operators.frames import derive, project, summarise, top_per_group
 from ridegauge.operators.telemetry import (
     EDGES,
     MODEL_VERSION,
@@ -53,9 +53,7 @@ def telemetry_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram_rows(versions, ["model_version"])
 
 
-def recent_predictions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def recent_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each city's last predictions with a confidence band, and their 95th-percentile latency."""
     shown = ("request_id", "record_no", "logged_at", "season", "mnth", "hr", "weathersit", "prediction")
     columns = ("city_id", *shown, "confidence", "latency_ms")
@@ -64,15 +62,15 @@ def recent_predictions(
     latencies = f"collect_list(coalesce({finite('latency_ms')}, 0D)) OVER (PARTITION BY city_id)"
     return project(
         derive(recent, latencies=f"sort_array({latencies})"),
-        *("city_id", "recency", *shown),
+        "city_id",
+        "recency",
+        *shown,
         confidence_band=confidence_band(finite("confidence")),
         p95_latency_ms="latencies[int(0.95 * (size(latencies) - 1))]",
     )
 
 
-def latency_objective_approx(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def latency_objective_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track per hour and endpoint whether the sketched 99th-percentile latency meets the objective."""
     columns, objective = ("logged_at", "endpoint", "latency_ms"), settings.serving.latency_objective_ms
     records = read_distinct(spark, data_dir, "prediction_log", *columns, where=is_finite("latency_ms"))

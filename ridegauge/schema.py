@@ -27,6 +27,8 @@ TARGET = "cnt"
 NUMERIC = (*WEATHER, "hr", "mnth")
 CATEGORICAL = ("season", "holiday", "workingday", "weathersit", "weekday")
 FEATURES = tuple(name for name in (*CODES, *WEATHER) if name != "yr")
+# The columns of a served record that are measured instead of coded.
+CONTINUOUS = (*WEATHER, "prediction")
 
 # What a sender delivers, with the type that each cell must convert to.
 SOURCE_TYPES = {

@@ -22,9 +22,7 @@ SESSION_OPTIONS = {
 MAX_CONCURRENT_ACTIONS = 12
 
 
-def build_session(
-    master: str | None = None, options: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended options; ``spark-submit`` supplies the master if it is None."""
     builder = SparkSession.builder.appName("ridegauge")
     if master:

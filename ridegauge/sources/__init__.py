@@ -1 +1 @@
-"""Readers and writers: declared tables, documents and the text formats stored inside tables."""
+"""Readers and writers of tables and small documents."""

@@ -26,9 +26,7 @@ SCHEMAS = {
         f"score_id bigint, city_id bigint, model_version string, {_CONDITIONS}, "
         "target bigint, prediction double"
     ),
-    "predict_requests": (
-        "request_id string, city_id bigint, received_at timestamp, endpoint string, body string"
-    ),
+    "predict_requests": "request_id string, city_id bigint, received_at timestamp, endpoint string, body string",
     "prediction_log": (
         "request_id string, record_no int, city_id bigint, logged_at timestamp, "
         f"arrived_at timestamp, endpoint string, model_version string, {_CONDITIONS}, "
@@ -85,9 +83,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_distinct(
-    spark: SparkSession, data_dir: str, name: str, *columns: str, where: str = "true"
-) -> DataFrame:
+def read_distinct(spark: SparkSession, data_dir: str, name: str, *columns: str, where: str = "true") -> DataFrame:
     """The delivery key and ``columns`` of a table, with every row once.
 
     Filtering and projecting come first, so only what the caller needs is shuffled, and copies
@@ -118,9 +114,7 @@ def read_learning_rows(spark: SparkSession, data_dir: str, split: Split, *column
 def read_scored_hours(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``columns``, target and prediction of the archived hours that have both, each hour once."""
     comparable = f"target IS NOT NULL AND {is_finite('prediction')}"
-    return read_distinct(
-        spark, data_dir, "scored_hours", *columns, "target", "prediction", where=comparable
-    )
+    return read_distinct(spark, data_dir, "scored_hours", *columns, "target", "prediction", where=comparable)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

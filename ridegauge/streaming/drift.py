@@ -11,23 +11,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ridegauge.frames import derive, project
 from ridegauge.functions.times import window_start
 from ridegauge.operators.alerts import drift_alerts, with_streaks
 from ridegauge.operators.distributions import count_values
-from ridegauge.operators.frames import derive, summarise
 from ridegauge.operators.two_sample import compare_windows, judge_by_test
-from ridegauge.schema import CODES, FEATURES, WEATHER
+from ridegauge.schema import CODES, CONTINUOUS, FEATURES
 from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
+from ridegauge.sources.files import exists
 from ridegauge.sources.sinks import write_table
 from ridegauge.sources.tables import read_distinct
 from ridegauge.streaming.runner import distinct_stream, run_stream
-from ridegauge.streaming.tables import AppendTable, UpsertTable
+from ridegauge.streaming.tables import TallyTable, UpsertTable
 
 HOUR = 3600
 
 # A constant column, counted like the others, whose weight is the number of records.
 _RECORDS = "records"
+_IS_SIZE = f"column_name = '{_RECORDS}'"
 _TESTS = (
     "window_start timestamp, column_name string, test string, n_current bigint, "
     "statistic double, drifted boolean"
@@ -53,7 +55,7 @@ def stream_window_drift(
     """
     out_dir = output_folder(spark, out_dir, "stream_window_drift")
     table = UpsertTable(f"{out_dir}/drift", StructType.fromDDL(_TESTS), ("window_start", "column_name"))
-    watch = _Watch((), HOUR, (*CODES, *WEATHER, "prediction"))
+    watch = _Watch((), HOUR, (*CODES, *CONTINUOUS))
     _run(spark, data_dir, out_dir, settings, watch, lambda _, tests, batch: table.write(tests, batch))
     return table.read(spark)
 
@@ -75,8 +77,8 @@ def stream_drift_escalation(
 
     def escalate(windows: DataFrame, tests: DataFrame, batch: int) -> None:
         flags = windows.join(tests.drop("n_current"), list(keys), "left")
-        revised = alerts.write(drift_alerts(flags, [*keys, "n_current"], drift), batch)
-        verdicts = alerts.read(tests.sparkSession).join(revised, "city_id", "left_semi")
+        alerts.write(drift_alerts(flags, [*keys, "n_current"], drift), batch)
+        verdicts = alerts.read(tests.sparkSession).join(windows, "city_id", "left_semi")
         streaks = with_streaks(verdicts, ["city_id"], f"unix_seconds(window_start) DIV {watch.seconds}")
         history.write(derive(streaks, retrain=f"streak >= {drift.retrain_streak}"), batch)
 
@@ -93,38 +95,45 @@ def _run(
     on_tests: Callable[[DataFrame, DataFrame, int], object],
 ) -> None:
     """Run the stream, passing each batch's testable windows and their tests to ``on_tests``."""
-    columns, window = (*watch.keys, *watch.columns), [*watch.keys, "window_start"]
-    archive = read_distinct(spark, data_dir, "scored_hours", *columns, where="yr = 0")
-    reference = write_table(_value_counts(archive, watch.keys, watch), f"{out_dir}/reference")
+    window, drift = [*watch.keys, "window_start"], settings.drift
+    reference = _fixed_reference(spark, data_dir, f"{out_dir}/reference", watch)
     records = derive(
-        distinct_stream(spark, data_dir, "prediction_log", settings.streams, columns),
+        distinct_stream(spark, data_dir, "prediction_log", settings.streams, (*watch.keys, *watch.columns)),
         window_start=window_start("logged_at", watch.seconds),
     )
-    counts = AppendTable(f"{out_dir}/counts", _value_counts(records, window, watch).schema)
-    is_size = f"column_name = '{_RECORDS}'"
+    schema = _value_counts(records, window, watch).schema
+    tallies = TallyTable(f"{out_dir}/counts", schema, (*window, "column_name", "value"))
 
     def retest(rows: DataFrame, batch: int) -> None:
-        touched = counts.write(_value_counts(rows, window, watch), batch).where(is_size)
-        earliest = touched.selectExpr("coalesce(min(unix_seconds(window_start)), 0)").first()[0]
-        # The bound lets the scan skip the files of windows that were settled long ago.
-        recent = counts.read(rows.sparkSession).where(f"window_start >= timestamp_seconds({earliest})")
-        reopened = recent.join(touched, window, "left_semi")
-        merged = summarise(reopened, [*window, "column_name", "value"], weight="sum(weight)")
-        with cached(merged) as totals:
-            sizes = totals.where(f"{is_size} AND weight >= {settings.drift.min_rows}")
-            windows = sizes.join(reference, [*watch.keys, "column_name"], "left_semi")
-            values = totals.where(f"NOT {is_size}")
-            statistics = compare_windows(reference, values, watch.keys, "window_start")
-            tests = judge_by_test(statistics, (*WEATHER, "prediction"), settings.drift)
-            on_tests(
-                windows.selectExpr(*window, "weight AS n_current"),
-                tests.join(windows, window, "left_semi"),
-                batch,
-            )
+        with cached(_value_counts(rows, window, watch)) as arrived:
+            tallies.write(arrived, batch)
+            with cached(_reopened(tallies, arrived, window)) as totals:
+                sizes = totals.where(f"{_IS_SIZE} AND weight >= {drift.min_rows}")
+                windows = sizes.join(reference, [*watch.keys, "column_name"], "left_semi")
+                statistics = compare_windows(reference, totals.where(f"NOT {_IS_SIZE}"), watch.keys, "window_start")
+                tests = judge_by_test(statistics.join(windows, window, "left_semi"), CONTINUOUS, drift)
+                on_tests(project(windows, *window, n_current="weight"), tests, batch)
 
     run_stream(records, retest, out_dir, settings.streams)
 
 
+def _fixed_reference(spark: SparkSession, data_dir: str, path: str, watch: _Watch) -> DataFrame:
+    """The reference's counts as of the stream's first start, so that all its windows are comparable."""
+    archive = read_distinct(spark, data_dir, "scored_hours", *watch.keys, *watch.columns, where="yr = 0")
+    counts = _value_counts(archive, watch.keys, watch)
+    if exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.schema(counts.schema).parquet(path)
+    return write_table(counts, path)
+
+
+def _reopened(tallies: TallyTable, arrived: DataFrame, window: list[str]) -> DataFrame:
+    """All counts of the windows that a batch touched. The scan skips files that hold only older ones."""
+    touched = arrived.where(_IS_SIZE)
+    earliest = touched.selectExpr("coalesce(min(unix_seconds(window_start)), 0)").first()[0]
+    recent = tallies.read(arrived.sparkSession).where(f"window_start >= timestamp_seconds({earliest})")
+    return recent.join(touched, window, "left_semi")
+
+
 def _value_counts(rows: DataFrame, keys: Sequence[str], watch: _Watch) -> DataFrame:
     values = {_RECORDS: "0", **{name: name for name in watch.columns}}
     return count_values(rows, keys, values).where("value IS NOT NULL")

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.operators.frames import join_summary, summarise
+from ridegauge.formats.metrics_pages import samples, with_labels
+from ridegauge.frames import join_summary, summarise
 from ridegauge.session import output_folder
 from ridegauge.settings import DEFAULTS, Settings
-from ridegauge.sources.metrics_pages import samples, with_labels
 from ridegauge.sources.tables import stream_table
 from ridegauge.streaming.runner import distinct_stream, maintain_table, per_window
 
@@ -25,9 +25,7 @@ def stream_latest_gauges(
     pages = stream_table(spark, data_dir, "metric_scrapes", streams.files_per_batch)
     flags = with_labels(samples(pages, FLAG_GAUGES).where("value IS NOT NULL"), ["feature"])
     gauge, latest = ["metric", "feature"], "max(struct(scraped_at, line_no, value))"
-    updates = summarise(
-        flags, ["instance", *gauge], value=f"{latest}.value", scraped_at=f"{latest}.scraped_at"
-    )
+    updates = summarise(flags, ["instance", *gauge], value=f"{latest}.value", scraped_at=f"{latest}.scraped_at")
     gauges = maintain_table(updates, ["instance", *gauge], out_dir, streams)
     fleet = summarise(gauges, gauge, fleet_max="max(value)")
     return join_summary(gauges, fleet, gauge).select(*gauges.columns, "fleet_max")

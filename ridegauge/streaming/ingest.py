@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import derive, stacked
 from ridegauge.functions.numbers import in_range, is_finite
 from ridegauge.functions.text import all_labels, first_label
-from ridegauge.operators.frames import derive, stacked
 from ridegauge.schema import FEATURES
 from ridegauge.session import cached, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Settings
@@ -34,9 +34,7 @@ def stream_log_ingest(
         "late": f"unix_micros(arrived_at) - unix_micros(logged_at) > {streams.late_minutes} * 6e7",
     }
     records = distinct_stream(spark, data_dir, "prediction_log", streams)
-    routed = derive(
-        derive(records, bad_columns=all_labels(faults)), destination=first_label(routes, "accepted")
-    )
+    routed = derive(derive(records, bad_columns=all_labels(faults)), destination=first_label(routes, "accepted"))
     tables = {name: AppendTable(f"{out_dir}/{name}", routed.schema) for name in DESTINATIONS}
 
     def deliver(rows: DataFrame, batch: int) -> None:

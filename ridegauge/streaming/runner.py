@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge.operators.frames import summarise
+from ridegauge.frames import summarise
 from ridegauge.session import session_options
 from ridegauge.settings import Streams
 from ridegauge.sources.tables import DELIVERY_KEYS, stream_table
@@ -17,13 +17,15 @@ EVENT_TIMES = {
     "metric_scrapes": "scraped_at",
 }
 
-# State lives on disk instead of the heap, and a batch uploads only what it changed.
-STATE_OPTIONS = {
+STREAM_OPTIONS = {
+    # State lives on disk instead of the heap, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Unlike the default type, this one has the statistics by which a reader skips old windows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -62,9 +64,7 @@ def per_window(
     return windows.selectExpr("window.start AS window_start", *keys, *aggregates)
 
 
-def run_stream(
-    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], out_dir: str, streams: Streams
-) -> None:
+def run_stream(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], out_dir: str, streams: Streams) -> None:
     """Hand each micro-batch of new or changed rows to ``on_batch`` until the stream ends.
 
     Progress and state are kept in ``<out_dir>/checkpoint``. After a stop the last batch may be handed
@@ -72,7 +72,7 @@ def run_stream(
     """
     trigger = {"processingTime": streams.interval} if streams.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with session_options(stream.sparkSession, STATE_OPTIONS):
+    with session_options(stream.sparkSession, STREAM_OPTIONS):
         query = writer.start(checkpointLocation=f"{out_dir}/checkpoint")
     try:
         query.awaitTermination()
@@ -80,9 +80,7 @@ def run_stream(
         query.stop()
 
 
-def maintain_table(
-    updates: DataFrame, keys: Sequence[str], out_dir: str, streams: Streams
-) -> DataFrame:
+def maintain_table(updates: DataFrame, keys: Sequence[str], out_dir: str, streams: Streams) -> DataFrame:
     """Upsert a streaming aggregate into ``<out_dir>/table`` and return the table's final state."""
     table = UpsertTable(f"{out_dir}/table", updates.schema, tuple(keys))
     run_stream(updates, table.write, out_dir, streams)

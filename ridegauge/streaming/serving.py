@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import project
 from ridegauge.functions.bands import demand_class
 from ridegauge.functions.literals import listed, quoted
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.store import load_model, saved_once
-from ridegauge.operators.frames import project
 from ridegauge.operators.requests import PREDICT_ENDPOINTS, check_requests, legal_records
 from ridegauge.plans.scoring import fit_stand_in
 from ridegauge.schema import FEATURES
@@ -55,7 +55,9 @@ def _served(checked: DataFrame, model: DemandModel) -> DataFrame:
     records = legal_records(asked, "request_id", "city_id", "received_at", "endpoint")
     return project(
         model.predict_with_confidence(records),
-        *(*records.columns, "prediction", "confidence"),
+        *records.columns,
+        "prediction",
+        "confidence",
         output_class=demand_class("prediction"),
         model_version=quoted(model.version),
     )

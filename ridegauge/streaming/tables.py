@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ridegauge.operators.frames import first_per_group
+from ridegauge.frames import first_per_group, small_frame, summarise
 from ridegauge.sources.files import finished_parts
 from ridegauge.sources.sinks import write_table
 
@@ -21,9 +21,9 @@ class AppendTable:
     folder: str
     schema: StructType
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Write one batch and return it as read back."""
-        return write_table(rows.select(*self.schema.names), f"{self.folder}/batch={batch}")
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Write the table's columns of one batch."""
+        write_table(rows.select(*self.schema.names), f"{self.folder}/batch={batch}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
@@ -35,7 +35,7 @@ class AppendTable:
     def _scan(self, spark: SparkSession, batches: list[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch", LongType())])
         if not batches:
-            return spark.createDataFrame([], schema)
+            return small_frame(spark, [], schema.toDDL())
         paths = (f"{self.folder}/batch={batch}" for batch in batches)
         return spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
@@ -51,22 +51,29 @@ class UpsertTable(AppendTable):
     keys: tuple[str, ...]
     merge_every: int = 50
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+    def write(self, rows: DataFrame, batch: int) -> None:
         if batch and batch % self.merge_every == 0:
             spark = rows.sparkSession
             earlier = self._since_merge([done for done in self._batches(spark) if done < batch])
             numbered = rows.selectExpr(*self.schema.names, f"{batch}L AS batch")
-            rows = self._newest(self._scan(spark, earlier).unionByName(numbered))
-        return super().write(rows, batch)
+            rows = self._merged(self._scan(spark, earlier).unionByName(numbered))
+        super().write(rows, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         batches = self._since_merge(self._batches(spark))
         rows = self._scan(spark, batches)
-        return (self._newest(rows) if len(batches) > 1 else rows).drop("batch")
+        return (self._merged(rows) if len(batches) > 1 else rows).select(*self.schema.names)
 
     def _since_merge(self, batches: list[int]) -> list[int]:
         merged = max((batch for batch in batches if batch % self.merge_every == 0), default=0)
         return [batch for batch in batches if batch >= merged]
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, "batch DESC")
+
+
+class TallyTable(UpsertTable):
+    """A table in which a batch's ``weight`` adds to the earlier one with the same ``keys``."""
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return summarise(rows, self.keys, weight="sum(weight)")

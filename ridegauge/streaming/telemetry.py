@@ -2,17 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegauge.frames import derive, summarise
 from ridegauge.functions.bands import demand_class
 from ridegauge.functions.literals import quoted
 from ridegauge.functions.numbers import is_finite
-from ridegauge.operators.frames import derive, summarise
 from ridegauge.operators.requests import BATCH_ENDPOINT
-from ridegauge.operators.telemetry import (
-    MODEL_VERSION,
-    finite_metrics,
-    histogram_aggregate,
-    histogram_rows,
-)
+from ridegauge.operators.telemetry import MODEL_VERSION, finite_metrics, histogram_aggregate, histogram_rows
 from ridegauge.session import output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.streaming.runner import distinct_stream, maintain_table, per_window

@@ -136,10 +136,16 @@ def _scrapes() -> list[dict]:
     awkward = [
         r'escapes{path="C:\\new",say="a \"b\", c=\"d\"} 1",lines="x\ny",empty=""} -1.5e-3',
         "\tmodel:padded +Inf \r",
-        *("no_value", 'cut{label="x', 'unquoted{a=b} 1', "9starts_with_digit 1", "two_values 1 2", "typed 1d"),
+        "no_value",
+        'cut{label="x',
+        'unquoted{a=b} 1',
+        "9starts_with_digit 1",
+        "two_values 1 2",
+        "typed 1d",
         *(f"DRIFT_{letter} 1" for letter in "hgfedcbZ"),
         'rental_inference_total_created{endpoint="/predict"} 5',
-        *("data_drift_flag 0", "data_drift_flag 1"),
+        "data_drift_flag 0",
+        "data_drift_flag 1",
     ]
     return [
         scrape("odd:1", 0, "\n".join([counter(5), counter(10), *awkward])),
@@ -164,7 +170,11 @@ def _requests() -> list[dict]:
         *({**RECORD, "hr": value} for value in (" 8.0 ", 8.5, True, "8d", 1e1, None, [8], "\u00a08")),
         *({**RECORD, "temp": value} for value in (0.123456785, 4e-9, 0.999999996, "1e-5", 1)),
         {**RECORD, "Temp": 0.5, "yr": None, "it's.odd": 1},
-        *({}, [], "null", "", {"records": [RECORD]}),
+        {},
+        [],
+        "null",
+        "",
+        {"records": [RECORD]},
     ]
     batches = [
         *({"records": [RECORD] * size} for size in (0, 1, 100, 101)),
@@ -200,7 +210,8 @@ def _reports() -> list[dict]:
         {"metrics": [{"metric": "DataDriftTable", "result": {"drift_by_columns": '{"temp": {}}'}}]},
         {"metrics": [{"metric": "DataDriftTable", "result": {"drift_by_columns": {"hr": 3, "temp": {}}}}]},
         json.dumps(drift_document(temp=True)) + "{}",
-        *({}, []),
+        {},
+        [],
     ]
     scores = [
         score_document(num__hum=-4, cat__wind_dir_3=50, num__x_cos_sin=7, NUM__hr=1, other__season_2=150, gone="9"),
@@ -216,8 +227,12 @@ def _reports() -> list[dict]:
         {"alert": "yes", "drift_share_inputs_only": 0.19, "drifted_features": ["season", "novel", "hum"]},
     ]
     counters = [
-        *({"label": "Drifted Columns", "value": 3}, "loose", {"label": " ", "value": "x"}, {"value": 1}),
-        *({"label": "Columns", "value": 9}, {"label": " Drifted Columns", "value": " 4 "}),
+        {"label": "Drifted Columns", "value": 3},
+        "loose",
+        {"label": " ", "value": "x"},
+        {"value": 1},
+        {"label": "Columns", "value": 9},
+        {"label": " Drifted Columns", "value": " 4 "},
         {"label": "dataset DRIFT é &hearts;", "value": 0.5},
     ]
     payload = {"widgets": [None, {"params": {"counters": "none"}}, {"params": {"counters": counters}}]}
@@ -226,7 +241,9 @@ def _reports() -> list[dict]:
         page(payload, "<iframe srcdoc=''></iframe><IFRAME title='a > srcdoc=\"b\"' SRCDOC = '{}'>", escapes=2),
         page(payload, '<!-- <iframe srcdoc="{}"> -->'),
         page(payload, '<iframe data-srcdoc="{}"></iframe>'),
-        *(page({}), page("{broken}"), page(payload)[:200]),
+        page({}),
+        page("{broken}"),
+        page(payload)[:200],
     ]
     return [
         *(report(next(ids), "drift_report.json", content, 900) for content in drift_reports),
@@ -246,7 +263,9 @@ def _tracking() -> dict[str, list[dict]]:
     return {
         "experiments": [
             *(experiment(number, f"odd_{number}") for number in range(901, 906)),
-            *(experiment(906, None, "drift"), experiment(907, None, "drift"), experiment(908, "odd_901")),
+            experiment(906, None, "drift"),
+            experiment(907, None, "drift"),
+            experiment(908, "odd_901"),
         ],
         "tracking_runs": [
             own("odd-a", 0.9, status=None, params={"gate_passed": None, "Validation.Passed": "TRUE"}),

@@ -6,9 +6,9 @@ from fractions import Fraction
 
 import pytest
 
+from ridegauge.frames import small_frame
 from ridegauge.functions import bands, draws, feature_names, numbers, p_values, text, times
 from ridegauge.functions.literals import quoted
-from ridegauge.operators.frames import small_frame
 
 
 def evaluate(spark, expression: str, data_type: str, values) -> list:

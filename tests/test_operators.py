@@ -7,10 +7,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from ridegauge.frames import join_summary, repeat_rows, small_frame, summarise, top_per_group
 from ridegauge.operators.alerts import drift_alerts
 from ridegauge.operators.distributions import count_values, describe
-from ridegauge.operators.frames import join_summary, repeat_rows, small_frame, summarise, top_per_group
-from ridegauge.operators.ordered import accumulate, lag_rows, magnitude_slice, number_rows
+from ridegauge.operators.ordered import accumulate, lag_rows, magnitude_slice
 from ridegauge.operators.two_sample import compare, compare_windows, side_counts
 from ridegauge.session import session_options
 from ridegauge.settings import Drift
@@ -51,9 +51,9 @@ def test_running_aggregates_carry_across_slices(rows, sample):
     assert_same_rows(found, expected)
 
 
-def test_lag_reaches_across_blocks(rows, sample):
-    numbered = number_rows(rows, ["key"], "id", ["id DIV 97"])
-    lagged = by("id", lag_rows(numbered, ["key"], 168, {"before": "id"}, block_rows=200))
+def test_lag_reaches_across_slices_and_blocks(spark, rows, sample):
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lagged = by("id", lag_rows(rows, ["key"], ["id"], 168, {"before": "id"}, block_rows=200))
     expected = sample.groupby("key").id.shift(168, fill_value=-1)
     assert [lagged[row]["before"] for row in sample.id] == [None if row < 0 else row for row in expected]
 

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from ridegauge.cli import all_jobs
-from ridegauge.operators.frames import small_frame
+from ridegauge.frames import small_frame
 from ridegauge.settings import DEFAULTS
 from ridegauge.sql_definitions import sql_definitions
 from ridegauge.streaming.serving import serve_request_stream
