@@ -106,7 +106,7 @@ def _is_job(function: Callable) -> bool:
 
 
 def _add_command(commands, name: str, job: Job) -> None:
-    description = inspect.getdoc(job)
+    description = inspect.getdoc(job).replace(":func:", "").replace("`", "")
     command = commands.add_parser(name, help=description.partition("\n\n")[0], description=description)
     command.set_defaults(job=job)
     for parameter in inspect.signature(job).parameters.values():

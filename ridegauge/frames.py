@@ -79,11 +79,16 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFra
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key, when one key may hold many of the rows.
 
-    Adaptive execution broadcasts the summary if it measures small, and otherwise splits the
-    oversized partitions of ``rows``. It can only split a join whose sides both come straight from a
-    shuffle, which a summary grouped by the same keys does not until it is rebalanced.
+    Adaptive execution broadcasts the summary if it measures small, and otherwise splits the oversized
+    partitions of ``rows``. It only splits a join whose sides both come straight from a shuffle, so
+    ``coalesce``, which moves nothing here, makes it forget that the summary is already grouped by the keys.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.coalesce(shuffle_partitions(rows)), list(keys), how)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle has in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:

@@ -1,7 +1,5 @@
 """Dates and UTC times. No result depends on the session's time zone."""
 
-from ridegauge.schema import FIRST_YEAR
-
 
 def is_date(text: str) -> str:
     """Whether the text is a real date written exactly yyyy-MM-dd; false for null.
@@ -43,10 +41,10 @@ def short_hour(millis: str) -> str:
     return f"translate(substr({iso_seconds(millis)}, 3, 11), '-T', '')"
 
 
-def calendar_codes(day: str, holiday: str) -> dict[str, str]:
+def calendar_codes(day: str, holiday: str, first_year: int) -> dict[str, str]:
     """The codes that follow from a date; weekday 0 is Sunday."""
     return {
-        "yr": f"year({day}) - {FIRST_YEAR}",
+        "yr": f"year({day}) - {first_year}",
         "mnth": f"month({day})",
         "weekday": f"dayofweek({day}) - 1",
         "workingday": f"int(weekday({day}) < 5 AND {holiday} = 0)",

@@ -18,14 +18,13 @@ from ridegauge.ml.trees import (
     with_feature_vector,
     with_member_predictions,
 )
-from ridegauge.session import cached
 from ridegauge.settings import Features, Trees
 from ridegauge.sources.files import exists, read_document, write_document
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Predicts hourly rentals from the raw features."""
+    """Predicts hourly rentals from the raw features. Fitting reads its rows a few times, so cache them."""
 
     model_type: str
     preprocessor: Preprocessor
@@ -42,15 +41,13 @@ class DemandModel:
     def fit(cls, train: DataFrame, features: Features, trees: Trees) -> "DemandModel":
         """Fit a preprocessor and an ensemble."""
         require_model_type(trees.model_type)
-        with cached(train):
-            return cls.fit_trees(train, Preprocessor.fit(train, features), trees)
+        return cls.fit_trees(train, Preprocessor.fit(train, features), trees)
 
     @classmethod
     def fit_ridge(cls, train: DataFrame, features: Features, alpha: float) -> "DemandModel":
         """Fit a preprocessor and the linear baseline, which needs no further pass over the rows."""
-        with cached(train):
-            encoding = Preprocessor.fit_encoding(train, features)
-            moments = encoding.moments(train)
+        encoding = Preprocessor.fit_encoding(train, features)
+        moments = encoding.moments(train)
         return cls("ridge", encoding.ranked_by(moments), moments.ridge(features.k, alpha))
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:

@@ -14,7 +14,6 @@ from ridegauge.ml.encoding import indicator_name, numeric_inputs, numeric_name
 from ridegauge.ml.moments import CONSTANT_BELOW, Moments, cell_sums, collect_cells
 from ridegauge.operators.distributions import count_values, describe
 from ridegauge.schema import CATEGORICAL
-from ridegauge.session import cached
 from ridegauge.settings import Features
 from ridegauge.sources.files import read_document, write_document
 
@@ -78,10 +77,9 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Features) -> "Preprocessor":
-        """Learn the encoding and rank the encoded features against the target."""
-        with cached(train):
-            encoding = cls.fit_encoding(train, features)
-            return encoding.ranked_by(encoding.moments(train))
+        """Learn the encoding and rank the encoded features against the target, in two passes over ``train``."""
+        encoding = cls.fit_encoding(train, features)
+        return encoding.ranked_by(encoding.moments(train))
 
     def moments(self, rows: DataFrame) -> Moments:
         """Means and covariances of the filled, unscaled features and the target."""
@@ -98,6 +96,10 @@ class Preprocessor:
         """The ``k`` best encoded features, best first."""
         return list(self.scores)[: self.k]
 
+    def ranking(self) -> list[dict]:
+        """Each ``feature`` with its ``f_score``, best first."""
+        return [{"feature": name, "f_score": score} for name, score in self.scores.items()]
+
     def scaled_numeric(self) -> dict[str, str]:
         """SQL for each filled and standardised numeric input."""
         return {
@@ -127,8 +129,7 @@ class Preprocessor:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the preprocessor, and the ranked scores in the form that monitoring reads."""
-        ranked = [{"feature": name, "f_score": score} for name, score in self.scores.items()]
-        scores = {"k_selected": len(self.selected), RANKING: ranked}
+        scores = {"k_selected": len(self.selected), RANKING: self.ranking()}
         write_document(spark, f"{folder}/{FEATURE_SCORES}", scores)
         write_document(spark, f"{folder}/preprocessor.json", asdict(self))
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.frames import derive, project, summarise
+from ridegauge.frames import derive, project, shuffle_partitions, summarise
 from ridegauge.session import checkpointed
 
 LAG_BLOCK_ROWS = 100_000
@@ -26,13 +26,13 @@ def magnitude_slice(rows: DataFrame, value: str) -> str:
     the slices grow finer with the cluster while their number stays bounded.
     """
     # No double lies below 2 ** -1074, so the offset keeps the logarithm positive.
-    size = f"floor((log2(abs({value})) + 1100) * {_shuffle_partitions(rows)})"
+    size = f"floor((log2(abs({value})) + 1100) * {shuffle_partitions(rows)})"
     return f"coalesce(bigint(sign({value})) * {size}, IF({value} = 0, 0L, {-(2**62)}L))"
 
 
 def digest_slice(rows: DataFrame, digest: str) -> str:
     """Slices for hexadecimal digests, which are even by nature: several for each shuffle partition."""
-    return f"left({digest}, {math.ceil(math.log(_shuffle_partitions(rows), 16)) + 1})"
+    return f"left({digest}, {math.ceil(math.log(shuffle_partitions(rows), 16)) + 1})"
 
 
 def with_range_slice(rows: DataFrame, *order: str | Column) -> DataFrame:
@@ -114,10 +114,6 @@ def lag_rows(
     return derive(blocks, **lags).where(f"_block = {own}").drop("_block", "position")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _over(keys: Sequence[str], order: str, until: str = "UNBOUNDED FOLLOWING") -> str:
     partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
     return f"OVER ({partition}ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {until})"

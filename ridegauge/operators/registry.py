@@ -5,7 +5,7 @@ Every step handles all models at once.
 
 from pyspark.sql import DataFrame
 
-from ridegauge.frames import derive, first_per_group, join_summary, project, summarise
+from ridegauge.frames import derive, first_per_group, join_summary, project, summarise, top_per_group
 from ridegauge.functions.literals import double, listed, named_map, quoted
 from ridegauge.functions.numbers import number
 from ridegauge.functions.text import all_labels, first_label, matches, trimmed
@@ -53,6 +53,12 @@ def held_runs(versions: DataFrame) -> DataFrame:
     return summarise(links, ["model_name", "run_id"], n_versions="count(*)", first_version="min(version)")
 
 
+def newest_versions(versions: DataFrame, limit: int) -> DataFrame:
+    """Each model's highest-numbered versions, ranked by ``recency``, with the test metrics in their tags."""
+    newest = top_per_group(versions, ["model_name"], f"{_VERSION_NUMBER} DESC, version DESC", limit, "recency")
+    return derive(newest, **{name: _tagged_metric(name) for name in COMPARED_METRICS})
+
+
 def production_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """Each model's version counts and its highest Production version with that one's test metrics.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.formats.csv_text import cells, converted_cell, named_cells, with_lines
-from ridegauge.frames import derive_once, project, summarise
+from ridegauge.frames import derive, derive_once, project, summarise
 from ridegauge.functions.literals import listed
 from ridegauge.functions.numbers import in_range
 from ridegauge.functions.text import first_label
@@ -53,18 +53,18 @@ def prepare_rental_files(
     """
     out_dir = output_folder(spark, out_dir, "prepare_rental_files")
     refusals = {"checksum": f"NOT {_CHECKSUM_OK}", "columns": f"sort_array(header) != {_EXPECTED}"}
-    files = derive_once(with_lines(read_table(spark, data_dir, "rental_files")), reason=first_label(refusals))
-    texts = named_cells(files.where("reason IS NULL"), ["file_id"], SOURCE_COLUMNS)
-    converted = {name: converted_cell(name) for name in SOURCE_COLUMNS}
-    with cached(project(texts, "file_id", "line_no", "ragged", **converted)) as lines:
-        verdicts = files.select("file_id", "reason").unionByName(_line_verdicts(lines), allowMissingColumns=True)
-        rejected = write_table(verdicts.where("reason IS NOT NULL"), f"{out_dir}/rejected")
+    files = derive_once(with_lines(read_table(spark, data_dir, "rental_files")), refusal=first_label(refusals))
+    # A refused file keeps one empty line, which carries its refusal to the verdicts.
+    admitted = derive(files, lines="IF(refusal IS NULL, lines, array(''))")
+    texts = named_cells(admitted, ["file_id", "refusal"], SOURCE_COLUMNS)
+    with cached(derive(texts, **{name: converted_cell(name) for name in SOURCE_COLUMNS})) as lines:
+        rejected = write_table(_rejections(lines), f"{out_dir}/rejected")
         accepted = lines.join(rejected, "file_id", "left_anti")
-        return write_table(accepted.drop("ragged", *settings.ingest.drop_columns), f"{out_dir}/clean")
+        return write_table(accepted.drop("refusal", "ragged", *settings.ingest.drop_columns), f"{out_dir}/clean")
 
 
-def _line_verdicts(lines: DataFrame) -> DataFrame:
-    """Per file: the ``reason`` that its lines give to reject it, if any, and the first bad line."""
+def _rejections(lines: DataFrame) -> DataFrame:
+    """The files to reject, with the ``reason`` and, if a line is to blame, the first such line."""
     valid = " AND ".join(["instant IS NOT NULL", "dteday IS NOT NULL", *map(in_range, RANGES)])
     marked = project(lines, "*", invalid=f"({valid}) IS NOT TRUE")
     faults = {
@@ -72,9 +72,10 @@ def _line_verdicts(lines: DataFrame) -> DataFrame:
         "invalid_cell": "bool_or(invalid)",
         "repeated_instant": "count(DISTINCT instant) < count(*)",
     }
-    return summarise(
+    verdicts = summarise(
         marked,
-        ["file_id"],
-        reason=first_label(faults),
-        first_bad_line="min(IF(ragged OR invalid, line_no, NULL))",
+        ["file_id", "refusal"],
+        reason=f"coalesce(refusal, {first_label(faults)})",
+        first_bad_line="min(line_no) FILTER (WHERE refusal IS NULL AND (ragged OR invalid))",
     )
+    return verdicts.where("reason IS NOT NULL").drop("refusal")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.frames import derive, summarise
+from ridegauge.frames import derive, small_frame, stacked, summarise
 from ridegauge.functions.literals import double
 from ridegauge.operators.accuracy import SUBGROUP_FIELDS, error_profile, regression_metrics, subgroup_metrics
 from ridegauge.operators.labels import with_label
@@ -21,7 +21,9 @@ def subgroup_metrics_report(
     """
     out_dir = output_folder(spark, out_dir, "subgroup_metrics_report")
     scored = read_scored_hours(spark, data_dir, *SUBGROUP_FIELDS)
-    groups = subgroup_metrics(scored, [], "target", settings.gate.min_subgroup_rows)
+    # A row without values counts nowhere, but keeps the overall group there when nothing was scored.
+    padded = stacked(scored, small_frame(spark, [{}], "target bigint"))
+    groups = subgroup_metrics(padded, [], "target", settings.gate.min_subgroup_rows)
     labels = read_table(spark, data_dir, "code_labels")
     labelled = with_label(groups, labels, "field", "try_cast(value AS int)")
     table = write_table(labelled.select("field", "value", "label", "n", "rmse", "mae", "r2"), f"{out_dir}/subgroups")

@@ -6,9 +6,9 @@ from ridegauge.frames import project, small_frame
 from ridegauge.functions.numbers import valid
 from ridegauge.ml.preprocessor import Preprocessor, column_statistics
 from ridegauge.schema import FEATURES
-from ridegauge.session import output_folder
+from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
-from ridegauge.sources.tables import read_clean_rentals, read_distinct, read_learning_rows, read_table
+from ridegauge.sources.tables import read_clean_rentals, read_distinct, read_table, read_train_set
 
 
 def featurize_train_split(
@@ -20,12 +20,12 @@ def featurize_train_split(
     ``feature_scores.json``, from which monitoring weighs drifted features.
     """
     out_dir = output_folder(spark, out_dir, "featurize_train_split")
-    train = read_learning_rows(spark, data_dir, settings.split).where("split = 'train'")
-    preprocessor = Preprocessor.fit(train, settings.features)
+    with cached(read_train_set(spark, data_dir, settings.split)) as train:
+        preprocessor = Preprocessor.fit(train, settings.features)
     preprocessor.save(spark, f"{out_dir}/preprocessor")
     ranking = [
-        {"feature": name, "f_score": score, "score_rank": rank, "selected": rank <= preprocessor.k}
-        for rank, (name, score) in enumerate(preprocessor.scores.items(), start=1)
+        {**entry, "score_rank": rank, "selected": rank <= preprocessor.k}
+        for rank, entry in enumerate(preprocessor.ranking(), start=1)
     ]
     return small_frame(spark, ranking, "feature string, f_score double, score_rank int, selected boolean")
 

@@ -1,51 +1,22 @@
-"""Retraining after drift: once on the latest data, or as a replay of the production year."""
+"""Retraining on the latest data after drift."""
 
-from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge.frames import derive, long_form, small_frame, summarise
+from ridegauge.frames import derive, stacked
 from ridegauge.ml.evaluation import should_replace
 from ridegauge.ml.model import DemandModel
-from ridegauge.operators.accuracy import SUBGROUP_FIELDS, overall_metrics, subgroup_metrics
-from ridegauge.operators.alerts import drift_alerts, input_weights
+from ridegauge.operators.accuracy import SUBGROUP_FIELDS, subgroup_metrics
 from ridegauge.operators.splits import is_held_out
-from ridegauge.operators.two_sample import both_sides, compare, judge_by_distance, side_counts
 from ridegauge.schema import FEATURES, TARGET
 from ridegauge.session import cached, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Settings
-from ridegauge.sources.files import write_document
 from ridegauge.sources.sinks import write_table
-from ridegauge.sources.tables import read_learning_rows
+from ridegauge.sources.tables import read_clean_rentals
 
-# A window is a stretch of the calendar, so its month and season always differ from the reference.
-WATCHED_FEATURES = tuple(name for name in FEATURES if name not in ("mnth", "season"))
-
-_HISTORY_SCHEMA = (
-    "first_month int, n_rows bigint, model_version int, rmse double, r2 double, "
-    "drifted_features array<string>, drift_share double, alert boolean, streak int, "
-    "retrained boolean, old_r2 double, new_r2 double, promoted boolean"
-)
-
-
-@dataclass
-class _Window:
-    """What happened in one window of the replay."""
-
-    first_month: int
-    n_rows: int
-    model_version: int
-    rmse: float
-    r2: float | None
-    drifted_features: list[str]
-    drift_share: float
-    alert: bool
-    streak: int = 0
-    retrained: bool = False
-    old_r2: float | None = None
-    new_r2: float | None = None
-    promoted: bool = False
+_MODELS = ("old", "new")
 
 
 def retrain_after_drift(
@@ -57,118 +28,21 @@ def retrain_after_drift(
     saved only if it passes the gate and is no worse than the old one.
     """
     out_dir = output_folder(spark, out_dir, "retrain_after_drift")
-    with cached(_with_holdout(spark, data_dir, settings)) as rows:
-        old, new = concurrently(
-            spark,
-            lambda: _fit(rows.where("NOT held_out AND yr = 0"), settings),
-            lambda: _fit(rows.where("NOT held_out"), settings),
-        )
-        unseen = rows.where("held_out AND yr = 1")
+    clean = read_clean_rentals(spark, data_dir, "yr", *FEATURES, TARGET)
+    with cached(derive(clean, held_out=is_held_out(settings.split))) as rows:
+        known, unseen = rows.where("NOT held_out"), rows.where("held_out AND yr = 1")
+        fit = partial(DemandModel.fit, features=settings.features, trees=settings.trees)
+        old, new = concurrently(spark, lambda: fit(known.where("yr = 0")), lambda: fit(known))
         both = new.predict(old.predict(unseen, "old_prediction"), "new_prediction")
-        scored = write_table(both, f"{out_dir}/predictions")
+        columns = ("instant", TARGET, "old_prediction", "new_prediction")
+        scored = write_table(both.select(*columns, *SUBGROUP_FIELDS), f"{out_dir}/predictions")
 
-    predictions = {"old": "old_prediction", "new": "new_prediction"}
-    by_model = long_form(derive(scored, **predictions), [*SUBGROUP_FIELDS, TARGET], predictions, "model")
-    metrics = subgroup_metrics(
-        by_model.withColumnRenamed("value", "prediction"),
-        ["model"],
-        TARGET,
-        settings.gate.min_subgroup_rows,
-    )
+    by_model = stacked(*(derive(scored, model=f"'{name}'", prediction=f"{name}_prediction") for name in _MODELS))
+    metrics = subgroup_metrics(by_model, ["model"], TARGET, settings.gate.min_subgroup_rows)
     overall = write_table(metrics, f"{out_dir}/subgroups").where("field = 'overall'")
-    r2 = dict(overall.select("model", "r2").collect())
-    should_promote = should_replace(r2.get("old"), r2.get("new"), settings.gate)
+    r2 = dict.fromkeys(_MODELS) | dict(overall.select("model", "r2").collect())
+    should_promote = should_replace(r2["old"], r2["new"], settings.gate)
     if should_promote:
         new.save(spark, f"{out_dir}/model")
-    return scored.select(
-        "instant",
-        TARGET,
-        *predictions.values(),
-        *(F.lit(r2.get(model)).cast("double").alias(f"{model}_r2") for model in predictions),
-        F.lit(should_promote).alias("should_promote"),
-    )
-
-
-def drift_retraining_loop(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Replay the production year window by window under the escalation policy.
-
-    Each window is scored by the model in service and compared with that model's training rows of
-    the same seasons. After enough alerts in a row, a new model learns from all data up to then. It
-    takes over, and its training rows become the reference, if it passes the gate and is no worse on
-    the window's held-out hours. No step sees a later window.
-
-    Models go to ``models/<version>``, ``production.json`` names the last one in service, and
-    ``history`` has one row per window.
-    """
-    out_dir = output_folder(spark, out_dir, "drift_retraining_loop")
-    months, history = settings.drift.replay_months, []
-    first_month = f"IF(yr = 0, 0, mnth - (mnth - 1) % {months})"
-    with cached(derive(_with_holdout(spark, data_dir, settings), first_month=first_month)) as rows:
-        reference = rows.where("NOT held_out AND yr = 0")
-        model = _put_in_service(spark, _fit(reference, settings), 1, out_dir)
-        calendar = summarise(rows.where("yr = 1"), ["first_month"], seasons="collect_set(season)")
-        for month, seasons in sorted(calendar.collect()):
-            current = rows.where(f"first_month = {month}")
-            window = _watch(model, reference.where(F.col("season").isin(seasons)), current, month, settings)
-            last = history[-1] if history else None
-            follows = last and last.first_month == month - months and not last.promoted
-            window.streak = window.alert * (1 + (last.streak if follows else 0))
-            history.append(window)
-            if window.streak < settings.drift.retrain_streak:
-                continue
-            known = rows.where(f"NOT held_out AND first_month <= {month}")
-            challenger, unseen = _fit(known, settings), current.where("held_out")
-            window.retrained = True
-            window.old_r2 = overall_metrics(model.predict(unseen), TARGET)["r2"]
-            window.new_r2 = overall_metrics(challenger.predict(unseen), TARGET)["r2"]
-            window.promoted = should_replace(window.old_r2, window.new_r2, settings.gate)
-            if window.promoted:
-                model = _put_in_service(spark, challenger, window.model_version + 1, out_dir)
-                reference = known
-    records = small_frame(spark, [asdict(window) for window in history], _HISTORY_SCHEMA)
-    return write_table(records, f"{out_dir}/history")
-
-
-def _with_holdout(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The learning rows, with ``held_out`` marking in both years those that no model trains on."""
-    rows = read_learning_rows(spark, data_dir, settings.split).drop("split")
-    return derive(rows, held_out=is_held_out(settings.split))
-
-
-def _fit(train: DataFrame, settings: Settings) -> DemandModel:
-    return DemandModel.fit(train, settings.features, settings.trees)
-
-
-def _put_in_service(spark: SparkSession, model: DemandModel, version: int, out_dir: str) -> DemandModel:
-    versioned, folder = replace(model, version=str(version)), f"{out_dir}/models/{version}"
-    versioned.save(spark, folder)
-    write_document(spark, f"{out_dir}/production.json", {"version": version, "model_dir": folder})
-    return versioned
-
-
-def _watch(model: DemandModel, reference: DataFrame, current: DataFrame, month: int, settings: Settings) -> _Window:
-    """Measure a window's error, and its drift weighted by the model's own feature scores."""
-    spark, drift = current.sparkSession, settings.drift
-    scores = [{"feature": name, "f_score": score} for name, score in model.preprocessor.scores.items()]
-    weights = input_weights(
-        small_frame(spark, [{"scores": scores}], "scores array<struct<feature string, f_score double>>")
-    )
-    counts = side_counts(both_sides(reference, current), [], WATCHED_FEATURES)
-    flags = judge_by_distance(compare(counts, []), drift).join(weights, "column_name", "left")
-    verdict, error = concurrently(
-        spark,
-        drift_alerts(flags, [], drift, "weight").first,
-        lambda: overall_metrics(model.predict(current), TARGET),
-    )
-    return _Window(
-        first_month=month,
-        n_rows=error["n"],
-        model_version=int(model.version),
-        rmse=error["rmse"],
-        r2=error["r2"],
-        drifted_features=verdict.drifted_features,
-        drift_share=verdict.drift_share,
-        alert=verdict.alert and error["n"] >= drift.min_rows,
-    )
+    figures = {f"{name}_r2": F.lit(r2[name]).cast("double") for name in _MODELS}
+    return scored.select(*columns).withColumns({**figures, "should_promote": F.lit(should_promote)})

@@ -1,26 +1,24 @@
 """Using a saved model: scoring production, and answering what-if requests."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.frames import derive
+from ridegauge.frames import derive, project
 from ridegauge.functions.literals import listed, quoted
 from ridegauge.functions.text import first_label
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.store import load_model, saved_once
 from ridegauge.operators.requests import SCENARIO_FIELDS, check_requests, legal_records
 from ridegauge.schema import FEATURES, RANGES, TARGET
-from ridegauge.session import output_folder
+from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.sinks import write_table
-from ridegauge.sources.tables import read_clean_rentals, read_distinct, read_learning_rows
+from ridegauge.sources.tables import read_clean_rentals, read_distinct, read_train_set
 
 
 def fit_stand_in(spark: SparkSession, data_dir: str, settings: Settings) -> DemandModel:
     """Fit the ensemble that answers requests when no saved model is named, on the whole first year."""
-    first_year = read_clean_rentals(spark, data_dir, "yr", *FEATURES, TARGET).where("yr = 0")
-    return DemandModel.fit(first_year, settings.features, settings.stand_in)
+    with cached(read_clean_rentals(spark, data_dir, "yr", *FEATURES, TARGET).where("yr = 0")) as first_year:
+        return DemandModel.fit(first_year, settings.features, settings.stand_in)
 
 
 def score_production_year(
@@ -35,10 +33,14 @@ def score_production_year(
     ``model_dir`` is a model or a registry. Without it, a model is fitted on the train set and saved first.
     """
     out_dir = output_folder(spark, out_dir, "score_production_year")
-    rows = read_learning_rows(spark, data_dir, settings.split, "city_id")
-    fit = partial(DemandModel.fit, rows.where("split = 'train'"), settings.features, settings.trees)
+
+    def fit() -> DemandModel:
+        with cached(read_train_set(spark, data_dir, settings.split)) as train:
+            return DemandModel.fit(train, settings.features, settings.trees)
+
     model = load_model(spark, model_dir or saved_once(spark, f"{out_dir}/model", fit), settings.model_name)
-    hours = rows.where("yr = 1").selectExpr("instant", "city_id", *FEATURES, "cnt AS target")
+    production = read_clean_rentals(spark, data_dir, "city_id", "yr", *FEATURES, TARGET).where("yr = 1")
+    hours = project(production, "instant", "city_id", *FEATURES, target=TARGET)
     return write_table(model.predict(hours), f"{out_dir}/scored")
 
 

@@ -40,6 +40,3 @@ SOURCE_TYPES = {
 }
 SOURCE_COLUMNS = tuple(SOURCE_TYPES)
 RENTAL_COLUMNS = ("instant", "city_id", "station_id", *SOURCE_COLUMNS[1:])
-
-# The calendar year that yr = 0 stands for.
-FIRST_YEAR = 2023

@@ -1,6 +1,7 @@
 """Session set-up, and helpers for jobs that run several Spark actions."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.errors import InputError
+from ridegauge.sources.files import qualified
 
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -21,6 +23,8 @@ SESSION_OPTIONS = {
 }
 MAX_CONCURRENT_ACTIONS = 12
 
+_OPTIONS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended options; ``spark-submit`` supplies the master if it is None."""
@@ -44,8 +48,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """``out_dir`` if it is given, else a new folder for this run inside the shared folder."""
-    return out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    """The full address of ``out_dir``, or else of a new folder for this run inside the shared folder."""
+    return qualified(spark, out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -57,10 +61,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""
-    level = rows.storageLevel
-    if level.useMemory or level.useDisk:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows
@@ -70,18 +70,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL options inside the block and put the caller's values back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply SQL options inside the block, one thread at a time, and put the caller's values back afterwards."""
+    with _OPTIONS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in options}
+        try:
+            for key, value in options.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

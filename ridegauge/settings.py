@@ -16,9 +16,13 @@ class Paths:
 
 @dataclass(frozen=True)
 class Ingest:
-    """Identifiers, and the two counts that add up to the target, stay out of the clean table."""
+    """Identifiers, and the two counts that add up to the target, stay out of the clean table.
+
+    ``first_year`` is the calendar year that yr = 0 stands for.
+    """
 
     drop_columns: tuple[str, ...] = ("instant", "dteday", "casual", "registered")
+    first_year: int = 2023
 
 
 @dataclass(frozen=True)

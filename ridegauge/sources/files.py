@@ -4,12 +4,14 @@ import json
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it can be stored and used from anywhere."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -65,3 +67,9 @@ def read_document(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for the path, and the path as Hadoop's type."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

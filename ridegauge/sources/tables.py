@@ -6,7 +6,7 @@ from ridegauge.errors import InputError
 from ridegauge.functions.numbers import is_finite
 from ridegauge.operators.cleaning import clean_rows
 from ridegauge.operators.constraints import require_columns
-from ridegauge.operators.splits import stable_split
+from ridegauge.operators.splits import is_held_out, stable_split
 from ridegauge.schema import CODES, RENTAL_COLUMNS, SOURCE_TYPES, TARGET, WEATHER
 from ridegauge.settings import Split
 from ridegauge.sources import files
@@ -80,6 +80,7 @@ def require_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema; a column that the files lack is all null."""
+    require_tables(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -95,10 +96,10 @@ def read_distinct(spark: SparkSession, data_dir: str, name: str, *columns: str,
 
 def read_strict_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw observations, after checking that the files hold exactly the expected columns."""
-    require_tables(spark, data_dir, "hourly_rentals")
-    stored = spark.read.parquet(table_path(data_dir, "hourly_rentals"))
+    rows = read_table(spark, data_dir, "hourly_rentals")
+    stored = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, "hourly_rentals"))
     require_columns(stored.columns, RENTAL_COLUMNS, closed=True)
-    return read_table(spark, data_dir, "hourly_rentals")
+    return rows
 
 
 def read_clean_rentals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -111,6 +112,12 @@ def read_learning_rows(spark: SparkSession, data_dir: str, split: Split, *column
     return stable_split(read_clean_rentals(spark, data_dir, *CODES, *WEATHER, TARGET, *columns), split)
 
 
+def read_train_set(spark: SparkSession, data_dir: str, split: Split) -> DataFrame:
+    """The train rows alone. Instants that are held out are dropped before the shuffle."""
+    rows = read_clean_rentals(spark, data_dir, *CODES, *WEATHER, TARGET)
+    return rows.where(f"yr = 0 AND NOT {is_held_out(split)}")
+
+
 def read_scored_hours(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``columns``, target and prediction of the archived hours that have both, each hour once."""
     comparable = f"target IS NOT NULL AND {is_finite('prediction')}"

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridegauge.frames import derive, project
+from ridegauge.frames import derive, project, summarise
 from ridegauge.functions.times import window_start
 from ridegauge.operators.alerts import drift_alerts, with_streaks
 from ridegauge.operators.distributions import count_values
@@ -78,9 +78,11 @@ def stream_drift_escalation(
     def escalate(windows: DataFrame, tests: DataFrame, batch: int) -> None:
         flags = windows.join(tests.drop("n_current"), list(keys), "left")
         alerts.write(drift_alerts(flags, [*keys, "n_current"], drift), batch)
-        verdicts = alerts.read(tests.sparkSession).join(windows, "city_id", "left_semi")
+        revisions = summarise(windows, ["city_id"], revised_from="min(window_start)")
+        verdicts = alerts.read(tests.sparkSession).join(revisions, "city_id")
         streaks = with_streaks(verdicts, ["city_id"], f"unix_seconds(window_start) DIV {watch.seconds}")
-        history.write(derive(streaks, retrain=f"streak >= {drift.retrain_streak}"), batch)
+        affected = streaks.where("window_start >= revised_from")
+        history.write(derive(affected, retrain=f"streak >= {drift.retrain_streak}"), batch)
 
     _run(spark, data_dir, out_dir, settings, watch, escalate)
     return history.read(spark)

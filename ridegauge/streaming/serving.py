@@ -14,6 +14,7 @@ from ridegauge.plans.scoring import fit_stand_in
 from ridegauge.schema import FEATURES
 from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
+from ridegauge.sources.tables import table_path
 from ridegauge.streaming.runner import distinct_stream, run_stream
 from ridegauge.streaming.tables import AppendTable
 
@@ -27,8 +28,10 @@ def serve_request_stream(
 ) -> DataFrame:
     """Score the records of each legal request with the saved model, exactly once.
 
-    Predictions are appended to ``prediction_log`` with their time, features and model version.
-    Illegal requests go to ``quarantine`` with their verdict; one bad record rejects a whole request.
+    Predictions are appended with their time, features and model version to a ``prediction_log`` table that
+    the monitoring jobs can read. Illegal requests go to ``quarantine`` with their verdict; one bad record
+    rejects a whole request.
+
     ``model_dir`` is a model or a registry. Without it, the first run fits and saves a small forest.
     """
     out_dir = output_folder(spark, out_dir, "serve_request_stream")
@@ -36,7 +39,7 @@ def serve_request_stream(
     model = load_model(spark, model_dir or saved_once(spark, f"{out_dir}/model", fit), settings.model_name)
     requests = distinct_stream(spark, data_dir, "predict_requests", settings.streams)
     checked = check_requests(requests, settings.serving)
-    predictions = AppendTable(f"{out_dir}/prediction_log", _served(checked, model).schema)
+    predictions = AppendTable(table_path(out_dir, "prediction_log"), _served(checked, model).schema)
     quarantine = AppendTable(f"{out_dir}/quarantine", checked.drop("records").schema)
 
     def serve(rows: DataFrame, batch: int) -> None:
@@ -60,4 +63,6 @@ def _served(checked: DataFrame, model: DemandModel) -> DataFrame:
         "confidence",
         output_class=demand_class("prediction"),
         model_version=quoted(model.version),
+        logged_at="received_at",
+        arrived_at="current_timestamp()",
     )

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from ridegauge.cli import all_jobs
 from ridegauge.frames import small_frame
+from ridegauge.plans.telemetry import recent_predictions
 from ridegauge.settings import DEFAULTS
 from ridegauge.sql_definitions import sql_definitions
 from ridegauge.streaming.serving import serve_request_stream
@@ -69,6 +70,7 @@ def test_requests_are_served_exactly_once(spark, small, tables, out, monkeypatch
     assert log[1] | {"request_id": "night", "record_no": 0} == log[2] and 0 < log[1]["confidence"] < 1
     rejected = sorted((row["request_id"], row["verdict"], *row["bad_fields"]) for row in stored(f"{out}/quarantine"))
     assert rejected == [("cut", "malformed"), ("mixed", "bad_record", "hum")]
+    assert recent_predictions(spark, out).count() == 3
 
 
 def test_a_horizon_ignores_only_rows_beyond_it(spark, tables, out):

@@ -11,7 +11,7 @@ from ridegauge.errors import GateError
 from ridegauge.ml import search
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.trees import sampled_stages, tree_depth, with_feature_vector
-from ridegauge.plans import retraining, scoring, training
+from ridegauge.plans import replay, retraining, scoring, training
 from ridegauge.plans.runs import tuning_curves
 from ridegauge.settings import DEFAULTS, Trees
 from ridegauge.sources.tables import read_learning_rows
@@ -160,7 +160,7 @@ def test_replay_retrains_after_two_alerts_in_a_row(spark, small, tables, out):
     )
     tables.add("hourly_rentals", records(pd.concat([first_year, second_year])))
     settings = QUICK.updated(drift={"replay_months": 3, "distance": 0.8})
-    history = frame(retraining.drift_retraining_loop(spark, tables.dir, out, settings)).sort_values("first_month")
+    history = frame(replay.drift_retraining_loop(spark, tables.dir, out, settings)).sort_values("first_month")
 
     assert history.alert.tolist()[:3] == [False, True, True]
     assert history.retrained.tolist() == history.promoted.tolist() == [False, False, True, False]
