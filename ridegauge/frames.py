@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ridegauge.functions.literals import listed, named_struct
 
+# More partitions than any DataFrame has.
+_ANY_NUMBER = 2**30
+
 
 def derive(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression."""
@@ -80,15 +83,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     """Join rows to a table with one row per key, when one key may hold many of the rows.
 
     Adaptive execution broadcasts the summary if it measures small, and otherwise splits the oversized
-    partitions of ``rows``. It only splits a join whose sides both come straight from a shuffle, so
-    ``coalesce``, which moves nothing here, makes it forget that the summary is already grouped by the keys.
+    partitions of ``rows``. It will not split a join that shares its partitioning with an aggregation before
+    or after it, so on both sides a ``coalesce`` that merges nothing makes it forget that partitioning.
     """
-    return rows.join(summary.coalesce(shuffle_partitions(rows)), list(keys), how)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions a shuffle has in the session of ``rows``."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.join(summary.coalesce(_ANY_NUMBER), list(keys), how).coalesce(_ANY_NUMBER)
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:

@@ -30,6 +30,12 @@ _BAD_COLUMNS = all_labels({name: f"faults & {bit} > 0" for name, bit in _FAULT_B
 _FINGERPRINT = f"xxhash64({', '.join(RENTAL_COLUMNS)})"
 
 
+def without_repeats(raw: DataFrame, *kept: str, **expressions: str) -> DataFrame:
+    """Columns of the raw rows, valid or not, with exact repeats once. The rest of a row is not shuffled."""
+    rows = project(raw, "instant", *kept, fingerprint=_FINGERPRINT, **expressions)
+    return rows.distinct().drop("fingerprint")
+
+
 def clean_rows(raw: DataFrame, columns: Sequence[str] = RENTAL_COLUMNS) -> DataFrame:
     """``instant`` and ``columns`` of the clean rows, with dteday as a date.
 

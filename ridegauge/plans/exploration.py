@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.frames import derive, long_form, project, side_by_side, summarise, top_per_group
-from ridegauge.functions.literals import double
+from ridegauge.functions.literals import double, named_struct
 from ridegauge.functions.numbers import finite
 from ridegauge.operators.distributions import correlation, count_values, describe, equal_width_histogram, profile
 from ridegauge.operators.labels import with_label
@@ -161,16 +161,18 @@ def data_quality_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame
     Distinct counts and quantiles come from mergeable sketches, so only sketches are shuffled.
     """
     rows = read_table(spark, data_dir, "scored_hours").where("yr IN (0, 1)")
-    cells = long_form(rows, ["city_id", "yr"], (*WEATHER, "target", "prediction"))
-    group, shares = ["city_id", "yr", "column_name"], ", ".join(map(double, UPPER_QUANTILES.values()))
-    sketch = f"hll_sketch_agg(IF(value IS NULL, NULL, xxhash64(value)), {DISTINCT_SKETCH_BITS})"
-    sketched = summarise(
-        derive(cells, value=finite("value")),
-        group,
-        n="count(value)",
-        n_missing="count_if(value IS NULL)",
-        n_distinct=f"hll_sketch_estimate({sketch})",
-        quantiles=f"percentile_approx(value, array({shares}), {QUANTILE_ACCURACY})",
-    )
-    quantiles = {name: f"quantiles[{index}]" for index, name in enumerate(UPPER_QUANTILES)}
-    return derive(sketched.where("n > 0"), **quantiles).drop("quantiles")
+    columns, shares = (*WEATHER, "target", "prediction"), ", ".join(map(double, UPPER_QUANTILES.values()))
+
+    def sketches(name: str) -> dict[str, str]:
+        hashed = f"IF({name} IS NULL, NULL, xxhash64({name}))"
+        quantiles = f"percentile_approx({name}, array({shares}), {QUANTILE_ACCURACY})"
+        return {
+            "n": f"count({name})",
+            "n_missing": f"count(*) - count({name})",
+            "n_distinct": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))",
+            **{label: f"{quantiles}[{index}]" for index, label in enumerate(UPPER_QUANTILES)},
+        }
+
+    values = derive(rows, **{name: finite(name) for name in columns})
+    groups = summarise(values, ["city_id", "yr"], **{name: named_struct(sketches(name)) for name in columns})
+    return long_form(groups, ["city_id", "yr"], columns).select("*", "value.*").drop("value").where("n > 0")

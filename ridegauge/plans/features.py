@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegauge.frames import project, small_frame
 from ridegauge.functions.numbers import valid
 from ridegauge.ml.preprocessor import Preprocessor, column_statistics
+from ridegauge.operators.cleaning import without_repeats
 from ridegauge.schema import FEATURES
 from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
@@ -33,8 +34,8 @@ def featurize_train_split(
 def fit_preprocessor_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn fill values, scaling and categories from the raw first year, where a value that is out
     of range counts as a gap and the rest of its row is still used."""
-    rows = read_table(spark, data_dir, "hourly_rentals").where("yr = 0").distinct()
-    usable = project(rows, **{name: valid(name) for name in FEATURES})
+    rows = read_table(spark, data_dir, "hourly_rentals").where("yr = 0")
+    usable = without_repeats(rows, **{name: valid(name) for name in FEATURES})
     return column_statistics(usable, settings.features)
 
 

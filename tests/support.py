@@ -37,7 +37,10 @@ class Tables:
         table = self.folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(rows, schema), table / f"{len(list(table.iterdir()))}.parquet")
+        # A running stream must not see the file before it is whole.
+        draft = table / f"_{len(list(table.iterdir()))}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema), draft)
+        draft.rename(table / draft.name.removeprefix("_"))
         return self
 
     def rows(self, name: str) -> list[dict]:
@@ -78,6 +81,10 @@ def records(result: DataFrame | pa.Table | pd.DataFrame | list[dict]) -> list[di
     return result.to_pylist(maps_as_pydicts="strict") if isinstance(result, pa.Table) else result
 
 
+def executed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def by(key: str, result) -> dict:
     return {row[key]: row for row in records(result)}
 

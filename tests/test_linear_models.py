@@ -8,12 +8,12 @@ from ridegauge.errors import InputError
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.moments import rank_features
 from ridegauge.ml.preprocessor import Preprocessor
-from ridegauge.plans.features import featurize_train_split
+from ridegauge.plans.features import featurize_train_split, fit_preprocessor_statistics
 from ridegauge.plans.linear_models import cross_validate_time_encoding, ridge_per_city, train_ridge_baseline
 from ridegauge.settings import DEFAULTS
 from ridegauge.sources.tables import read_learning_rows, read_table
 from tests.brute_force import r2, ridge_predictions
-from tests.support import assert_same_rows, document, logged, records, rental, stored
+from tests.support import assert_same_rows, by, document, logged, records, rental, stored
 
 
 def errors(actual: pd.Series, predicted: np.ndarray) -> dict:
@@ -39,6 +39,15 @@ def test_saved_preprocessor_fills_gaps_and_ignores_unseen_categories(spark, smal
     assert [row[f"cat__season_{code}"] for code in range(1, 5)] == [0] * 4 and row["cat__holiday_0"] == 1
 
 
+@pytest.mark.parametrize(("strategy", "fill"), [("mean", 0.4), ("most_frequent", 0.1)])
+def test_other_ways_to_fill_gaps(spark, tables, strategy, fill):
+    readings = [0.1, 0.1, 0.5, 0.9, None]
+    tables.add("hourly_rentals", [rental(key, temp=temp) for key, temp in enumerate(readings)])
+    settings = DEFAULTS.updated(features={"numeric_fill": strategy})
+    temp = by("column_name", fit_preprocessor_statistics(spark, tables.dir, settings))["temp"]
+    assert (temp["fill_value"], temp["scale"]) == pytest.approx((fill, np.std([*readings[:4], fill])))
+
+
 def test_nothing_to_learn_from_is_an_error(spark, tables, out):
     with pytest.raises(InputError):
         featurize_train_split(spark, tables.add("hourly_rentals", [rental(1, yr=1)]).dir, out)

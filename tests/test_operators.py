@@ -15,7 +15,7 @@ from ridegauge.operators.two_sample import compare, compare_windows, side_counts
 from ridegauge.session import session_options
 from ridegauge.settings import Drift
 from tests.brute_force import ks_gap, wasserstein
-from tests.support import assert_same_rows, by, records
+from tests.support import assert_same_rows, by, executed_plan, records
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def rows(spark, sample):
 
 def final_plan(result) -> str:
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return executed_plan(result).partition("== Initial Plan ==")[0]
 
 
 def test_running_aggregates_carry_across_slices(rows, sample):
@@ -92,7 +92,7 @@ def test_a_frequent_key_is_split_when_the_summary_is_too_big_to_broadcast(spark)
     facts = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS key")
     with session_options(spark, options):
         joined = join_summary(facts, summarise(facts, ["key"], n="count(*)"), ["key"])
-        assert "skew=true" in final_plan(joined)
+        assert "skew=true" in final_plan(summarise(joined, ["key"], share="max(id / n)"))
 
 
 def test_top_rows_are_cut_before_the_shuffle(rows):

@@ -1,6 +1,8 @@
 """Streams give the same result however they are cut into batches, stopped and restarted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,10 +13,11 @@ from ridegauge.frames import small_frame
 from ridegauge.plans.telemetry import recent_predictions
 from ridegauge.settings import DEFAULTS
 from ridegauge.sql_definitions import sql_definitions
+from ridegauge.streaming.drift import stream_drift_escalation
 from ridegauge.streaming.serving import serve_request_stream
 from ridegauge.streaming.tables import AppendTable, UpsertTable
-from ridegauge.streaming.telemetry import stream_inference_counts
-from tests.support import RECORD, assert_same_rows, logged, records, request, stored
+from ridegauge.streaming.telemetry import stream_inference_counts, stream_window_averages
+from tests.support import RECORD, assert_same_rows, logged, records, request, scored_hour, stored
 
 SOURCES = {
     "stream_log_ingest": "prediction_log",
@@ -51,6 +54,40 @@ def test_restart_with_late_and_repeated_rows(spark, small, tables, out, monkeypa
     assert_same_rows(job(spark, tables.dir, out), small.sql(sql_definitions()[name]))
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, small, tables, out):
+    settings, rows = DEFAULTS.updated(streams={"interval": "1 second"}), small.rows("prediction_log")
+    tables.add("prediction_log", rows[::2])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_window_averages, spark, tables.dir, out, settings)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            tables.add("prediction_log", rows)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), small.sql(sql_definitions()["stream_window_averages"]))
+
+
+def test_late_records_overturn_a_verdict_and_the_streaks_after_it(spark, tables, out):
+    def window(number: int, name: str, size: int, **changes) -> list[dict]:
+        return [logged(f"{name}-{n}", 360 * number, **changes) for n in range(size)]
+
+    def streaks() -> list[int]:
+        history = stream_drift_escalation(spark, tables.dir, out, DEFAULTS.updated(streams={"files_per_batch": 1}))
+        return [row.streak for row in history.orderBy("window_start").collect()]
+
+    storm = {"temp": 0.9, "hum": 0.9, "windspeed": 0.9}
+    tables.add("scored_hours", [scored_hour(key) for key in range(40)])
+    tables.add("prediction_log", window(2, "c", 30, **storm))
+    tables.add("prediction_log", window(0, "a", 30, **storm) + window(1, "b", 30, **storm))
+    assert streaks() == [1, 2, 3]
+    tables.add("prediction_log", window(1, "late", 600))
+    assert streaks() == [1, 0, 1]
+
+
 def test_requests_are_served_exactly_once(spark, small, tables, out, monkeypatch):
     night, rush = {**RECORD, "hr": 3}, {**RECORD, "hr": "17"}
     first = [request("night", night), request("mixed", {"records": [rush, {**rush, "hum": 2}]}, "/predict/batch")]
