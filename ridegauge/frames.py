@@ -89,9 +89,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.coalesce(_ANY_NUMBER), list(keys), how).coalesce(_ANY_NUMBER)
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
     """Every row as often as its column ``times`` says; large counts are shared among tasks."""
     columns = [name for name in rows.columns if name != times]
     chunks = rows.where(f"{times} > 0").selectExpr(*columns, f"explode(sequence({times}, 1L, -{chunk}L)) AS _left")
-    copies = chunks.hint("rebalance").selectExpr(*columns, f"explode(sequence(1L, least(_left, {chunk}L))) AS _copy")
-    return copies.drop("_copy")
+    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return spread.selectExpr(*columns, f"explode(sequence(1L, least(_left, {chunk}L))) AS _copy").drop("_copy")

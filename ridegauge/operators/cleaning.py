@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ridegauge.frames import derive, join_summary, project, repeat_rows, summarise
+from ridegauge.functions.literals import named_struct
 from ridegauge.functions.numbers import in_range
 from ridegauge.functions.text import all_labels, first_label
 from ridegauge.functions.times import is_date
@@ -54,42 +55,50 @@ def clean_rows(raw: DataFrame, columns: Sequence[str] = RENTAL_COLUMNS) -> DataF
     return merged.where("agreed").drop("agreed").dropna()
 
 
-def troubled_instants(raw: DataFrame) -> DataFrame:
-    """Account for the rows of every instant that has an invalid row or more than one row."""
-    marked = project(raw, "instant", faults=_FAULTS, fingerprint=_FINGERPRINT)
-    versions = summarise(marked, marked.columns, copies="count(*)")
+def triage(raw: DataFrame) -> DataFrame:
+    """Each different raw row once, with its number of ``copies``, its ``faults`` and whether one is ``kept``.
+
+    Where its instant has an invalid row or more than one row, ``account`` tallies all rows of that instant.
+    """
+    # A struct is never null, so Spark adds no filter to one side of the join and both sides share one scan.
+    versions = derive(summarise(raw, RENTAL_COLUMNS, copies="count(*)"), faults=_FAULTS, key="struct(instant)")
     instants = summarise(
         versions,
-        ["instant"],
+        ["key"],
         n_rows="sum(copies)",
         n_invalid="sum(IF(faults > 0, copies, 0))",
         n_versions="count_if(faults = 0)",
         faults="bit_or(faults)",
     )
-    return project(
-        instants.where("n_rows > 1 OR n_invalid > 0"),
-        "instant",
-        "n_rows",
-        "n_invalid",
-        n_repeats="n_rows - n_invalid - n_versions",
-        n_conflicting="IF(n_versions = 1, 0L, n_versions)",
-        n_kept="bigint(n_versions = 1)",
-        bad_columns=_BAD_COLUMNS,
-    )
+    account = {
+        "n_rows": "n_rows",
+        "n_invalid": "n_invalid",
+        "n_repeats": "n_rows - n_invalid - n_versions",
+        "n_conflicting": "IF(n_versions = 1, 0L, n_versions)",
+        "n_kept": "bigint(n_versions = 1)",
+        "bad_columns": _BAD_COLUMNS,
+    }
+    troubled = project(instants.where("n_rows > 1 OR n_invalid > 0"), "key", account=named_struct(account))
+    return derive(join_summary(versions, troubled, ["key"]), kept="faults = 0 AND NOT account.n_kept <=> 0")
 
 
-def quarantined_rows(raw: DataFrame, troubled: DataFrame) -> DataFrame:
-    """Every row that is not clean, unchanged, with its ``reason`` and ``bad_columns``.
+def kept_rows(triaged: DataFrame) -> DataFrame:
+    """The same rows as :func:`clean_rows`, from the result of :func:`triage`."""
+    return derive(triaged.where("kept").select(*RENTAL_COLUMNS), dteday="try_cast(dteday AS date)")
 
-    ``troubled`` is the result of :func:`troubled_instants`.
-    """
-    marked = derive(raw, faults=_FAULTS)
-    shared = troubled.where("n_repeats + n_conflicting > 0").select("instant", "n_kept")
-    rivals = join_summary(marked.where("faults = 0"), shared, ["instant"], "inner")
-    surplus = repeat_rows(summarise(rivals, rivals.columns, extra="count(*) - n_kept"), "extra")
-    return project(
-        marked.where("faults > 0").unionByName(surplus, allowMissingColumns=True),
-        *raw.columns,
-        reason=first_label({"invalid": "faults > 0", "repeat": "n_kept = 1"}, "conflict"),
+
+def quarantined_rows(triaged: DataFrame) -> DataFrame:
+    """Every raw row that is not kept, unchanged, with its ``reason`` and ``bad_columns``."""
+    surplus = project(
+        triaged,
+        *RENTAL_COLUMNS,
+        reason=first_label({"invalid": "faults > 0", "repeat": "kept"}, "conflict"),
         bad_columns=_BAD_COLUMNS,
+        times="copies - int(kept)",
     )
+    return repeat_rows(surplus, "times")
+
+
+def ledger(triaged: DataFrame) -> DataFrame:
+    """The account of each instant that had a row set aside."""
+    return triaged.where("account IS NOT NULL").select("instant", "account.*").distinct()

@@ -3,8 +3,9 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ridegauge.frames import derive, join_summary, project, summarise
+from ridegauge.frames import derive, project, summarise
 from ridegauge.functions.literals import double, listed
 from ridegauge.functions.numbers import finite
 from ridegauge.operators.ordered import accumulate, magnitude_slice
@@ -39,7 +40,7 @@ def describe(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, flo
         derive(counts, present="IF(value IS NULL, 0L, weight)"),
         keys,
         "value",
-        [magnitude_slice(counts, "value")],
+        magnitude_slice(counts, "value"),
         seen=("sum", "present"),
         mass=("sum", "double(value) * weight"),
     )
@@ -79,7 +80,8 @@ def profile(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def equal_width_histogram(counts: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """``bins`` equal bins from each group's smallest to its largest value, empty ones included.
 
-    A value on an edge goes to the upper bin, and the largest value to the last.
+    A value on an edge goes to the upper bin, and the largest value to the last. The groups' spans are
+    broadcast, so ``keys`` must have a fixed number of values, as years and column names do.
     """
     padding = "IF(min(value) = max(value), 0.5D, 0D)"
     spans = summarise(
@@ -90,7 +92,7 @@ def equal_width_histogram(counts: DataFrame, keys: Sequence[str], bins: int) ->
         total="sum(weight)",
     )
     binned = derive(
-        join_summary(counts, spans, keys, "inner"),
+        counts.join(F.broadcast(spans), list(keys)),
         bin=f"int(least(floor(({bins} * (value - low)) / (high - low)), {bins - 1}))",
     )
     filled = summarise(binned, [*spans.columns, "bin"], n="sum(weight)")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ridegauge.frames import derive, project, summarise
 from ridegauge.session import checkpointed
 
-LAG_BLOCK_ROWS = 100_000
+LAG_BLOCK_ROWS = 10_000
+# Slices are hashed to partitions, so it takes several for each to fill them evenly.
+SLICES_PER_PARTITION = 4
 
 _CARRY = {"sum": "coalesce({before}, 0) + {within}", "min": "least({before}, {within})"}
 
@@ -22,17 +24,18 @@ _CARRY = {"sum": "coalesce({before}, 0) + {within}", "min": "least({before}, {wi
 def magnitude_slice(rows: DataFrame, value: str) -> str:
     """Slices for finite numbers of unknown scale, needing no look at the data; nulls come first.
 
-    Every doubling of the value is cut into as many slices as the session has shuffle partitions, so
+    Every doubling of the value is cut into enough slices to fill the session's shuffle partitions, so
     the slices grow finer with the cluster while their number stays bounded.
     """
     # No double lies below 2 ** -1074, so the offset keeps the logarithm positive.
-    size = f"floor((log2(abs({value})) + 1100) * {_shuffle_partitions(rows)})"
+    size = f"floor((log2(abs({value})) + 1100) * {_slice_count(rows)})"
     return f"coalesce(bigint(sign({value})) * {size}, IF({value} = 0, 0L, {-(2**62)}L))"
 
 
 def digest_slice(rows: DataFrame, digest: str) -> str:
-    """Slices for hexadecimal digests, which are even by nature: several for each shuffle partition."""
-    return f"left({digest}, {math.ceil(math.log(_shuffle_partitions(rows), 16)) + 1})"
+    """Slices for hexadecimal digests, which are even by nature."""
+    digits = math.ceil(math.log(_slice_count(rows), 16))
+    return f"coalesce(left({digest}, {digits}), '')"
 
 
 def with_range_slice(rows: DataFrame, *order: str | Column) -> DataFrame:
@@ -46,41 +49,32 @@ def with_range_slice(rows: DataFrame, *order: str | Column) -> DataFrame:
 
 
 def accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    slices: Sequence[str],
-    **aggregates: tuple[str, str],
+    rows: DataFrame, keys: Sequence[str], order: str, slices: str | None, **aggregates: tuple[str, str]
 ) -> DataFrame:
     """Add running and whole-group aggregates.
 
-    Each ``name=(function, expression)``, with function "sum" or "min", adds ``name_so_far`` (up to
-    and including the row) and ``name_overall``. ``keys`` and ``slices`` must not be null, and
-    sorting by ``slices`` must agree with ``order``. Pass no slices only where a group is known to
-    be small.
+    Each ``name=(function, expression)``, with function "sum" or "min", adds ``name_so_far`` (up to and
+    including the row) and ``name_overall``. ``keys`` and ``slices`` must not be null, and sorting by
+    ``slices`` must agree with ``order``. Pass no slices only where groups are known to be small.
     """
-    cuts = {f"_slice_{index}": sql for index, sql in enumerate(slices)}
-    within = _over([*keys, *cuts], order, "CURRENT ROW")
-    if not cuts:
+    if slices is None:
         columns = {}
         for name, (function, value) in aggregates.items():
-            columns[f"{name}_so_far"] = f"{function}({value}) {within}"
+            columns[f"{name}_so_far"] = f"{function}({value}) {_over(keys, order, 'CURRENT ROW')}"
             columns[f"{name}_overall"] = f"{function}({value}) {_over(keys, order)}"
         return derive(rows, **columns)
 
-    slice_order = ", ".join(cuts)
+    sliced, in_slice = derive(rows, _slice=slices), [*keys, "_slice"]
     per_slice, carried, running = {}, {}, {}
     for name, (function, value) in aggregates.items():
         per_slice[name] = f"{function}({value})"
-        carried[f"_{name}_before"] = f"{function}({name}) {_over(keys, slice_order, '1 PRECEDING')}"
-        carried[f"{name}_overall"] = f"{function}({name}) {_over(keys, slice_order)}"
-        running[f"{name}_so_far"] = _CARRY[function].format(
-            before=f"_{name}_before", within=f"{function}({value}) {within}"
-        )
-    sliced = derive(rows, **cuts)
-    carries = project(summarise(sliced, [*keys, *cuts], **per_slice), *keys, *cuts, **carried)
-    joined = derive(sliced.join(carries, [*keys, *cuts]), **running)
-    return joined.drop(*cuts, *(f"_{name}_before" for name in aggregates))
+        carried[f"_{name}_before"] = f"{function}({name}) {_over(keys, '_slice', '1 PRECEDING')}"
+        carried[f"{name}_overall"] = f"{function}({name}) {_over(keys, '_slice')}"
+        within = f"{function}({value}) {_over(in_slice, order, 'CURRENT ROW')}"
+        running[f"{name}_so_far"] = _CARRY[function].format(before=f"_{name}_before", within=within)
+    carries = project(summarise(sliced, in_slice, **per_slice), *in_slice, **carried)
+    joined = derive(sliced.join(carries, in_slice), **running)
+    return joined.drop("_slice", *(f"_{name}_before" for name in aggregates))
 
 
 def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
@@ -114,8 +108,8 @@ def lag_rows(
     return derive(blocks, **lags).where(f"_block = {own}").drop("_block", "position")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _slice_count(rows: DataFrame) -> int:
+    return SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _over(keys: Sequence[str], order: str, until: str = "UNBOUNDED FOLLOWING") -> str:

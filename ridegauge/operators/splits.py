@@ -40,7 +40,7 @@ def stable_split(rows: DataFrame, split: Split) -> DataFrame:
 def shuffled(rows: DataFrame, seed: int) -> DataFrame:
     """Add each row's ``position`` in its year, in the order of the draws, and the ``group_size``."""
     drawn = derive(rows, _draw=draw("instant", seed))
-    counted = accumulate(drawn, ["yr"], "_draw, instant", [digest_slice(rows, "_draw")], seen=("sum", "1L"))
+    counted = accumulate(drawn, ["yr"], "_draw, instant", digest_slice(rows, "_draw"), seen=("sum", "1L"))
     return project(counted, *rows.columns, position="seen_so_far", group_size="seen_overall")
 
 

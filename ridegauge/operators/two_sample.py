@@ -61,7 +61,7 @@ def compare(counts: DataFrame, keys: Sequence[str], few_values: bool = False) ->
         counts,
         group,
         "value",
-        [] if few_values else [magnitude_slice(counts, "value")],
+        None if few_values else magnitude_slice(counts, "value"),
         reference=("sum", "in_reference"),
         current=("sum", "in_current"),
         mass=("sum", "value * in_reference"),
@@ -96,7 +96,7 @@ def compare_windows(reference: DataFrame, windows: DataFrame, keys: Sequence[str
     and the values that a window lacks add to chi-square in closed form.
     """
     column, point = [*keys, "column_name"], [*keys, "column_name", "value"]
-    slices = [magnitude_slice(windows, "value")]
+    slices = magnitude_slice(windows, "value")
     points = project(reference, *point, "weight").unionByName(project(windows, *point, weight="0L"))
     curve = accumulate(
         summarise(points, point, in_reference="sum(weight)"),

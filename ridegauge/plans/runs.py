@@ -97,7 +97,7 @@ def tuning_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None
         with_range_slice(trials, "parent_run_id", *order),
         ["parent_run_id"],
         "range_row",
-        ["range_slice"],
+        "range_slice",
         best=("min", "cv_rmse"),
         winner=("min", "struct(cv_rmse, range_row)"),
     )

@@ -46,7 +46,7 @@ def test_running_aggregates_carry_across_slices(rows, sample):
         least_so_far=ids.cummin(),
         least_overall=ids.transform("min"),
     )
-    slices = [magnitude_slice(rows, "value")]
+    slices = magnitude_slice(rows, "value")
     found = accumulate(rows, ["key"], "value, id", slices, total=("sum", "id"), least=("min", "id"))
     assert_same_rows(found, expected)
 
