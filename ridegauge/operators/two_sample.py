@@ -155,7 +155,7 @@ def ks_critical_value(drift: Drift) -> str:
     return f"{double(drift.ks_coefficient)} * sqrt({sizes})"
 
 
-def judge_by_test(statistics: DataFrame, continuous: Sequence[str], drift: Drift) -> DataFrame:
+def flag_by_test(statistics: DataFrame, continuous: Sequence[str], drift: Drift) -> DataFrame:
     """Add ``test``, ``statistic`` and ``drifted`` by significance, which suits small samples.
 
     ``continuous`` columns get the Kolmogorov-Smirnov test and all others the chi-square test.
@@ -170,7 +170,7 @@ def judge_by_test(statistics: DataFrame, continuous: Sequence[str], drift: Drift
     )
 
 
-def judge_by_distance(statistics: DataFrame, drift: Drift) -> DataFrame:
+def flag_by_distance(statistics: DataFrame, drift: Drift) -> DataFrame:
     """Add ``kind``, ``distance`` and ``drifted`` by effect size, which suits large samples.
 
     A categorical feature gets the Jensen-Shannon distance, any other column the Wasserstein

@@ -12,8 +12,8 @@ from ridegauge.operators.splits import is_reference, shuffled
 from ridegauge.operators.two_sample import (
     both_sides,
     compare,
-    judge_by_distance,
-    judge_by_test,
+    flag_by_distance,
+    flag_by_test,
     ks_critical_value,
     side_counts,
     sketched_ks,
@@ -93,7 +93,7 @@ def column_drift_by_city(spark: SparkSession, data_dir: str, settings: Settings
     rows = read_clean_rentals(spark, data_dir, "city_id", "yr", *FEATURES)
     statistics = compare(side_counts(rows, ["city_id"], FEATURES, _IS_PRODUCTION), ["city_id"])
     features = project(
-        judge_by_distance(statistics, settings.drift),
+        flag_by_distance(statistics, settings.drift),
         "city_id",
         "column_name AS feature",
         "kind",
@@ -132,7 +132,7 @@ def reference_halves_check(spark: SparkSession, data_dir: str, settings: Setting
     ordered = shuffled(reference, settings.split.seed)
     statistics = compare(side_counts(ordered, [], FEATURES, "position > group_size DIV 2"), [])
     return project(
-        judge_by_test(statistics, NUMERIC, settings.drift),
+        flag_by_test(statistics, NUMERIC, settings.drift),
         feature="column_name",
         test="test",
         n_first="n_reference",
@@ -148,7 +148,7 @@ def monthly_drift_backfill(spark: SparkSession, data_dir: str, settings: Setting
     drift = settings.drift
     rows = read_clean_rentals(spark, data_dir, "yr", *FEATURES)
     statistics = compare(side_counts(rows, ["mnth"], FEATURES, _IS_PRODUCTION), ["mnth"])
-    flags = judge_by_distance(statistics.where(f"least(n_reference, n_current) >= {drift.min_rows}"), drift)
+    flags = flag_by_distance(statistics.where(f"least(n_reference, n_current) >= {drift.min_rows}"), drift)
     months = drift_alerts(flags, ["mnth", "n_reference", "n_current"], drift)
     return project(
         with_streaks(months, [], "mnth"),
@@ -183,7 +183,7 @@ def synthetic_drift_drill(
     clean = read_clean_rentals(spark, data_dir, "yr", *FEATURES)
     rows = derive(clean, noise=wind_noise("instant", settings.drill))
     flags = derive(
-        judge_by_distance(compare(side_counts(rows, [], columns, _IS_PRODUCTION), []), settings.drift),
+        flag_by_distance(compare(side_counts(rows, [], columns, _IS_PRODUCTION), []), settings.drift),
         feature="replace(column_name, 'drill_', '')",
         is_drill="startswith(column_name, 'drill_')",
     )

@@ -19,7 +19,7 @@ from ridegauge.operators.alerts import NOT_INPUTS, dataset_verdict, drift_alerts
 from ridegauge.operators.distributions import count_values, profile
 from ridegauge.operators.splits import is_reference
 from ridegauge.operators.telemetry import NEWEST_FIRST
-from ridegauge.operators.two_sample import both_sides, compare, judge_by_distance, judge_by_test, side_counts
+from ridegauge.operators.two_sample import both_sides, compare, flag_by_distance, flag_by_test, side_counts
 from ridegauge.schema import CODES, CONTINUOUS, FEATURES, TARGET, WEATHER
 from ridegauge.session import cached, checkpointed, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Drift, Settings
@@ -124,7 +124,7 @@ def online_drift_check(
         ).where("n_current > 0")
         checked = join_summary(rows, cities.where(f"n_current >= {drift.min_rows}"), ["city_id"], "inner")
         counts = side_counts(checked.where("scored OR NOT both_scored"), ["city_id"], _LOGGED)
-        tests = judge_by_test(compare(counts, ["city_id"]), CONTINUOUS, drift).select(
+        tests = flag_by_test(compare(counts, ["city_id"]), CONTINUOUS, drift).select(
             "city_id", "column_name", "test", "n_reference", "n_current", "statistic", "drifted"
         )
         report = write_json_lines(tests, f"{out_dir}/column_report")
@@ -145,7 +145,7 @@ def _write_drift(counts: DataFrame, side: str, drift: Drift, path: str) -> DataF
         in_reference=_weight_of("reference"),
         in_current=_weight_of(side),
     )
-    flags = judge_by_distance(compare(paired, []), drift)
+    flags = flag_by_distance(compare(paired, []), drift)
     columns = ("column_name", "kind", "n_reference", "n_current", "distance", "drifted")
     return write_table(project(flags, *columns, flag="int(drifted)"), path)
 

@@ -11,7 +11,7 @@ from ridegauge.ml.model import DemandModel
 from ridegauge.operators.accuracy import overall_metrics
 from ridegauge.operators.alerts import drift_alerts, input_weights
 from ridegauge.operators.splits import is_held_out
-from ridegauge.operators.two_sample import both_sides, compare, judge_by_distance, side_counts
+from ridegauge.operators.two_sample import both_sides, compare, flag_by_distance, side_counts
 from ridegauge.schema import FEATURES, TARGET
 from ridegauge.session import cached, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Settings
@@ -75,7 +75,7 @@ class _Service:
         """A window's error, and its drift weighted by the model's own feature scores."""
         drift, current = self._settings.drift, self._rows.where(f"first_month = {month}")
         sides = both_sides(self._reference.where(F.col("season").isin(seasons)), current)
-        flags = judge_by_distance(compare(side_counts(sides, [], WATCHED_FEATURES), []), drift)
+        flags = flag_by_distance(compare(side_counts(sides, [], WATCHED_FEATURES), []), drift)
         alerts = drift_alerts(flags.join(self._weights(), "column_name", "left"), [], drift, "weight")
         verdict, error = concurrently(self._spark, alerts.first, lambda: _metrics(self._model, current))
         alert = verdict.alert and error["n"] >= drift.min_rows

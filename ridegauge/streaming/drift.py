@@ -15,7 +15,7 @@ from ridegauge.frames import derive, project, summarise
 from ridegauge.functions.times import window_start
 from ridegauge.operators.alerts import drift_alerts, with_streaks
 from ridegauge.operators.distributions import count_values
-from ridegauge.operators.two_sample import compare_windows, judge_by_test
+from ridegauge.operators.two_sample import compare_windows, flag_by_test
 from ridegauge.schema import CODES, CONTINUOUS, FEATURES
 from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
@@ -113,7 +113,7 @@ def _run(
                 sizes = totals.where(f"{_IS_SIZE} AND weight >= {drift.min_rows}")
                 windows = sizes.join(reference, [*watch.keys, "column_name"], "left_semi")
                 statistics = compare_windows(reference, totals.where(f"NOT {_IS_SIZE}"), watch.keys, "window_start")
-                tests = judge_by_test(statistics.join(windows, window, "left_semi"), CONTINUOUS, drift)
+                tests = flag_by_test(statistics.join(windows, window, "left_semi"), CONTINUOUS, drift)
                 on_tests(project(windows, *window, n_current="weight"), tests, batch)
 
     run_stream(records, retest, out_dir, settings.streams)

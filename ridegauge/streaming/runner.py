@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.frames import summarise
-from ridegauge.session import session_options
+from ridegauge.session import is_local, session_options
 from ridegauge.settings import Streams
 from ridegauge.sources.tables import DELIVERY_KEYS, stream_table
 from ridegauge.streaming.tables import UpsertTable
@@ -72,7 +72,7 @@ def run_stream(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], ou
     """
     trigger = {"processingTime": streams.interval} if streams.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with session_options(stream.sparkSession, STREAM_OPTIONS):
+    with session_options(stream.sparkSession, _start_options(stream.sparkSession)):
         query = writer.start(checkpointLocation=f"{out_dir}/checkpoint")
     try:
         query.awaitTermination()
@@ -85,3 +85,11 @@ def maintain_table(updates: DataFrame, keys: Sequence[str], out_dir: str, stream
     table = UpsertTable(f"{out_dir}/table", updates.schema, tuple(keys))
     run_stream(updates, table.write, out_dir, streams)
     return table.read(updates.sparkSession)
+
+
+def _start_options(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens a state store, and one machine gains nothing from more of them than cores."""
+    if not is_local(spark):
+        return STREAM_OPTIONS
+    key = "spark.sql.shuffle.partitions"
+    return {**STREAM_OPTIONS, key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}
