@@ -65,3 +65,10 @@ def with_facts(
     key = names["document"]
     joined = join_summary(docs.withColumn(key, document_key()), facts.toDF(*names.values()), [key])
     return use(joined, {name: F.col(alias) for name, alias in names.items()}).drop(*names.values())
+
+
+def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """At most ``limit`` rows, those lowest in the hash ``draw``. Only about twice as many ever leave their tasks."""
+    place = F.shiftrightunsigned(draw, 11) / 2**53
+    share = (2 * limit + 50) / max(rows.count(), 1)
+    return rows.where(place < share).orderBy(place).limit(limit)

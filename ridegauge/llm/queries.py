@@ -4,20 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.llm.corpus import read_corpus, text_or_empty
+from ridegauge.llm.decontamination import flag_contamination
+from ridegauge.llm.language_model import score_documents
 from ridegauge.llm.line_chunks import remove_repeated_chunks
+from ridegauge.llm.main_text import extract_main_text, fit_content_model, labelled_by_authors
 from ridegauge.llm.pieces import decode_pieces, encode_pieces
 from ridegauge.llm.quality import fit_quality_model, judge_quality, rule_statistics
+from ridegauge.llm.repeats import remove_repeats
 from ridegauge.llm.sharding import assign_shards
 from ridegauge.llm.simhash import near_duplicate_groups
+from ridegauge.llm.surrogates import replace_personal_data
 from ridegauge.session import checkpointed
 
 N_SHARDS = 8
+N_FOLDS, HELD_OUT_FOLD = 7, 2
+SURROGATE_KEY_OPTION = "spark.ridegauge.surrogate.secret"
+PUBLIC_SURROGATE_KEY = "ridegauge"
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, by a model trained on the pages whose markup names their article."""
+    pages = read_corpus(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_content_model(labelled_by_authors(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "confidence")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the multi-line chunks that occur earlier in the corpus, and how much it lost."""
     return remove_repeated_chunks(_texts(spark, data_dir))
@@ -53,3 +68,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality_model(statistics, read_corpus(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge_quality(statistics, model).select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data.
+
+    The key is the session's ``spark.ridegauge.surrogate.secret``. Without it a public one is used, fit for trials only.
+    """
+    key = spark.conf.get(SURROGATE_KEY_OPTION, PUBLIC_SURROGATE_KEY)
+    return replace_personal_data(_texts(spark, data_dir), key).select("doc_id", "text", "n_entities")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the corpus, chosen by a hash of the id."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS
+    return score_documents(_texts(spark, data_dir), training=~fold.eqNullSafe(HELD_OUT_FOLD))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, which ones, and how closely."""
+    return flag_contamination(_texts(spark, data_dir), read_corpus(spark, data_dir, "benchmark")).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
+    return remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
