@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from ridegauge import plans, streaming
 from ridegauge.errors import JobError
-from ridegauge.plans import flow, releases
+from ridegauge.plans import flow, housekeeping, releases, rollout
 from ridegauge.session import build_session
 from ridegauge.settings import DEFAULTS, Settings, parse_settings
 
@@ -25,19 +25,26 @@ REGISTRY_COMMANDS = {
     "promote": releases.release_best_runs,
 }
 # On the command line, approval is always spelled out with --approve.
-PRE_APPROVED = (releases.promote_to_production, flow.approved_retraining_flow)
+PRE_APPROVED = (releases.promote_to_production, flow.approved_retraining_flow, rollout.approved_tuned_release)
+# Whoever runs a cleanup by hand wants to see what it changes, not every run.
+SHOWN_AS = {housekeeping.cleanup_run_records: housekeeping.list_run_changes}
 
 # Help for the parameters that jobs have beyond their session and settings.
 PARAMETERS = {
     "data_dir": "folder of the input tables (default: paths.data_dir)",
     "out_dir": "folder for the outputs (default: paths.out_dir, else a new one in spark.checkpoint.dir)",
     "model_dir": "folder of a saved model, or of a registry whose Production version to use",
+    "registry_dir": "folder of a registry whose Production version to serve",
+    "drift_reference": "table of scored train rows that training wrote, to test against",
+    "model_name": "registered model to check",
     "source": "file, folder or pattern to import",
     "city_id": "city that the imported data belongs to",
     "station_id": "station that the imported data belongs to",
     "monitor_id": "monitor that wrote the imported reports",
     "run_id": "run to check",
     "apply": "write the changes instead of listing them",
+    "strict": "fail instead of falling back to the local model",
+    "tune": "search the tree settings first",
     "approve": "allow stages in the registry to change",
 }
 
@@ -62,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ridegauge", description="Run one job and show its result.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
-        _add_command(commands, name, job)
+        _add_command(commands, name, SHOWN_AS.get(job, job))
     registry = commands.add_parser("registry", help="Prepare, evaluate or promote model versions.")
     steps = registry.add_subparsers(required=True, metavar="step")
     for name, job in REGISTRY_COMMANDS.items():

@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame
 
 from ridegauge.frames import derive_once
+from ridegauge.functions.literals import named_map
 from ridegauge.functions.variants import member
 
+# Strict JSON, without the parser's default limits on the length of a string or a number.
+_OPTIONS = named_map(
+    {
+        **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "'false'"),
+        **dict.fromkeys(("maxStringLen", "maxNumLen"), f"'{2**31 - 1}'"),
+    }
+)
+
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add the variant ``doc``: the column's text if it is one well-formed JSON object, else null.
@@ -12,9 +21,18 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     Of members with the same name the last counts, which is a session option that this turns on.
     Spark's parser ignores whatever follows the first value, so the text is parsed inside a list,
     followed by its own hash: only if that comes second was there nothing else.
+
+    A well-formed document that exceeds the 128 MB of a variant fails the job instead of passing for unreadable.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
-    parsed = derive_once(rows, _sealed=rf"IF({text} RLIKE r'\A\s*\{{', {sealed}, NULL)")
-    intact = f"{member('_sealed', '$[1]', 'bigint')} = xxhash64({text})"
-    return derive_once(parsed, doc=f"IF({intact}, {member('_sealed', '$[0]')}, NULL)").drop("_sealed")
+    seal = f"string(xxhash64({text}))"
+
+    def sealed(kind: str) -> str:
+        parsed = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<{kind}>', {_OPTIONS})"
+        return rf"IF({text} RLIKE r'\A\s*\{{', {parsed}, NULL)"
+
+    document = (
+        f"CASE WHEN {member('get(_sealed, 1)', data_type='string')} = {seal} THEN _sealed[0] "
+        f"WHEN get({sealed('string')}, 1) = {seal} THEN raise_error('a JSON document is too large to hold') END"
+    )
+    return derive_once(derive_once(rows, _sealed=sealed("variant")), doc=document).drop("_sealed")

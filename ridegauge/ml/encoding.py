@@ -1,20 +1,22 @@
 """Names and formulas of the encoded features."""
 
-from ridegauge.schema import WEATHER
+from collections.abc import Sequence
+
+from ridegauge.schema import NUMERIC
 
 # The angle of each cyclic column on its circle.
 _ANGLES = {"hr": "2 * pi() * hr / 24", "mnth": "2 * pi() * (mnth - 1D) / 12"}
 
 
-def numeric_inputs(cyclic: bool) -> dict[str, str]:
+def numeric_inputs(cyclic: bool, columns: Sequence[str] = NUMERIC) -> dict[str, str]:
     """The numeric inputs before filling and scaling, as SQL over the raw features.
 
     The cyclic encoding puts hour 23 next to hour 0, and December next to January.
     """
-    inputs = {name: name for name in WEATHER}
-    for name, angle in _ANGLES.items():
-        if cyclic:
-            inputs |= {f"{name}_{wave}": f"{wave}({angle})" for wave in ("sin", "cos")}
+    inputs = {}
+    for name in columns:
+        if cyclic and name in _ANGLES:
+            inputs |= {f"{name}_{wave}": f"{wave}({_ANGLES[name]})" for wave in ("sin", "cos")}
         else:
             inputs[name] = f"double({name})"
     return inputs

@@ -20,11 +20,11 @@ def fit_per_group(train: DataFrame, keys: Sequence[str], features: Features, alp
     The rows are summed in the JVM. Python receives only a group's few hundred cells and solves one
     small system for it.
     """
-    numeric = numeric_inputs(features.cyclic)
-    names, k = list(_terms(features.cyclic)), features.k
+    numeric = numeric_inputs(features.cyclic, features.numeric)
+    names, k, categorical = list(_terms(features.cyclic)), features.k, features.categorical
 
     def solve(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        summary = Moments.from_cells(cells, list(numeric))
+        summary = Moments.from_cells(cells, list(numeric), categorical)
         fit = summary.ridge(k, alpha)
         weights = [fit.weights.get(name, 0.0) for name in names]
         return pd.DataFrame([(*key, summary.n, fit.intercept, weights)])

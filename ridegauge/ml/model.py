@@ -1,6 +1,7 @@
 """A demand model: a preprocessor and a regressor that are fitted, saved and loaded together."""
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,14 @@ from ridegauge.ml.trees import (
     ENSEMBLE_TYPES,
     Ensemble,
     fit_ensemble,
+    leaf_values,
     require_model_type,
     training_vectors,
     with_feature_vector,
     with_member_predictions,
 )
+from ridegauge.schema import MODEL_FILE
+from ridegauge.session import output_folder
 from ridegauge.settings import Features, Trees
 from ridegauge.sources.files import exists, read_document, write_document
 
@@ -30,11 +34,12 @@ class DemandModel:
     preprocessor: Preprocessor
     regressor: Ensemble | LinearFit
     version: str = "local"
+    loaded_from: str | None = None
 
     @classmethod
     def fit_trees(cls, train: DataFrame, preprocessor: Preprocessor, trees: Trees) -> "DemandModel":
         """Fit an ensemble on the rows that ``preprocessor`` was fitted on."""
-        vectors = training_vectors(train, preprocessor)
+        vectors = training_vectors(train, preprocessor, trees)
         return cls(trees.model_type, preprocessor, fit_ensemble(vectors, trees))
 
     @classmethod
@@ -70,11 +75,20 @@ class DemandModel:
             scored = derive(self.predict(rows), members="array(prediction)")
         else:
             vectors = with_feature_vector(rows, self.preprocessor)
-            scored = with_member_predictions(vectors, self.regressor).drop("features")
+            scored = with_member_predictions(vectors, self.regressor, self._leaves).drop("features")
         centred = derive(scored, centre=_member_mean("member"))
         spread = derive(centred, spread=f"sqrt({_member_mean('pow(member - centre, 2)')})")
         return derive(spread, confidence="1 / (1 + spread / (abs(prediction) + 1e-9D))").drop("centre")
 
+    @cached_property
+    def _leaves(self) -> list[list[float]]:
+        """MLlib shows leaf values only in a saved ensemble, so an unsaved one goes to the shared folder first."""
+        spark = SparkSession.active()
+        folder = output_folder(spark, self.loaded_from, "model")
+        if not self.loaded_from:
+            self.regressor.save(f"{folder}/ensemble")
+        return leaf_values(spark, self.regressor, f"{folder}/ensemble")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model. Its description goes last, so a half-written model cannot be loaded."""
         self.preprocessor.save(spark, f"{folder}/preprocessor")
@@ -83,26 +97,26 @@ class DemandModel:
             description["fit"] = asdict(self.regressor)
         else:
             self.regressor.write().overwrite().save(f"{folder}/ensemble")
-        write_document(spark, f"{folder}/model.json", description)
+        write_document(spark, f"{folder}/{MODEL_FILE}", description)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether the folder holds a whole model."""
-        return exists(spark, f"{folder}/model.json")
+        return exists(spark, f"{folder}/{MODEL_FILE}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DemandModel":
         """Read what :meth:`save` wrote."""
         if not cls.is_saved(spark, folder):
             raise InputError(f"no saved model in {folder}")
-        description = read_document(spark, f"{folder}/model.json")
+        description = read_document(spark, f"{folder}/{MODEL_FILE}")
         model_type = description["model_type"]
         if model_type in ENSEMBLE_TYPES:
             regressor = ENSEMBLE_TYPES[model_type].load(f"{folder}/ensemble")
         else:
             regressor = LinearFit(**description["fit"])
         preprocessor = Preprocessor.load(spark, f"{folder}/preprocessor")
-        return cls(model_type, preprocessor, regressor, description["version"])
+        return cls(model_type, preprocessor, regressor, description["version"], folder)
 
 
 def _member_mean(term: str) -> str:

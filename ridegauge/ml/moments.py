@@ -76,13 +76,13 @@ class Moments:
     covariance: pd.DataFrame
 
     @classmethod
-    def from_cells(cls, cells: pd.DataFrame, numeric: Sequence[str]) -> "Moments":
-        """Combine rows of :func:`cell_sums`; only the category values among them get indicators."""
+    def from_cells(cls, cells: pd.DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> "Moments":
+        """Combine rows of :func:`cell_sums`; the values of ``categorical`` among them get indicators."""
         cells = cells.sort_values(list(CATEGORICAL))
         counts, sums = cells["n"].to_numpy(float), np.stack(cells["sums"])
         indicators = {
             indicator_name(column, value): cells[column].to_numpy() == value
-            for column in CATEGORICAL
+            for column in categorical
             for value in np.unique(cells[column])
         }
         flags = np.column_stack(list(indicators.values())).astype(float)

@@ -7,48 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.errors import InputError
 from ridegauge.formats.report_documents import FEATURE_SCORES, RANKING
-from ridegauge.frames import derive, project
+from ridegauge.frames import derive, project, small_frame, stacked
 from ridegauge.functions.literals import double, listed
 from ridegauge.functions.numbers import finite
 from ridegauge.ml.encoding import indicator_name, numeric_inputs, numeric_name
 from ridegauge.ml.moments import CONSTANT_BELOW, Moments, cell_sums, collect_cells
 from ridegauge.operators.distributions import count_values, describe
-from ridegauge.schema import CATEGORICAL
+from ridegauge.schema import CATEGORICAL, PREPROCESSOR_FILE
 from ridegauge.settings import Features
 from ridegauge.sources.files import read_document, write_document
 
-# The statistic behind each way of filling numeric gaps.
+# The statistic behind each way of filling gaps.
 NUMERIC_FILLS = {"median": "median", "mean": "mean_value", "most_frequent": "top_value"}
+CATEGORICAL_FILLS = {"median": "double(floor(median))", "most_frequent": "top_value"}
 
 
 def column_statistics(rows: DataFrame, features: Features) -> DataFrame:
     """What the preprocessor learns about each input column, from rows that may have gaps.
 
     A numeric column is filled, by default with its exact median, then centred and divided by its
-    population standard deviation. A categorical one is filled with its most frequent value. Codes must
-    be valid or null, which bounds the lists of categories.
+    population standard deviation. A categorical one is filled, by default with its most frequent value.
+    Codes must be valid or null, which bounds the lists of categories. A column without values has null statistics.
     """
-    if features.numeric_fill not in NUMERIC_FILLS:
-        raise ValueError(f"numeric_fill must be one of {sorted(NUMERIC_FILLS)}")
-    fill = NUMERIC_FILLS[features.numeric_fill]
-    inputs = {**numeric_inputs(features.cyclic), **{name: name for name in CATEGORICAL}}
-    is_code = f"column_name IN ({listed(CATEGORICAL)})"
+    fill, code_fill = NUMERIC_FILLS.get(features.numeric_fill), CATEGORICAL_FILLS.get(features.categorical_fill)
+    if not (fill and code_fill):
+        raise ValueError(f"numeric_fill may be {sorted(NUMERIC_FILLS)}, categorical_fill {sorted(CATEGORICAL_FILLS)}")
+    inputs = {**numeric_inputs(features.cyclic, features.numeric), **{name: name for name in features.categorical}}
+    is_code = f"column_name IN ({listed(features.categorical)})"
+    uncounted = [{"column_name": name, "weight": 0} for name in inputs]
+    padding = small_frame(rows.sparkSession, uncounted, "column_name string, weight bigint")
     described = describe(
-        count_values(rows, [], inputs),
+        stacked(count_values(rows, [], inputs), padding),
         ["column_name"],
         {"median": 0.5},
-        seen=f"sort_array(collect_list(IF({is_code}, int(value), NULL)))",
+        seen=f"collect_list(IF({is_code}, int(value), NULL))",
     )
-    total, shift = "(n + n_missing)", f"({fill} - mean_value)"
+    total, shift = "nullif(n + n_missing, 0)", f"({fill} - mean_value)"
     spread = f"sqrt((squares + pow({shift}, 2) * n * n_missing / {total}) / {total})"
     return project(
         described,
         "column_name",
         "n_missing",
-        fill_value=f"IF({is_code}, top_value, {fill})",
+        fill_value=f"IF({is_code}, {code_fill}, {fill})",
         mean_value=f"IF({is_code}, NULL, mean_value + {shift} * n_missing / {total})",
         scale=f"IF({is_code}, NULL, IF({spread} < {double(CONSTANT_BELOW)}, 1D, {spread}))",
-        categories=f"IF({is_code} AND n > 0, seen, NULL)",
+        categories=f"IF({is_code} AND n > 0, sort_array(array_union(seen, array(int({code_fill})))), NULL)",
     )
 
 
@@ -70,7 +73,7 @@ class Preprocessor:
     def fit_encoding(cls, train: DataFrame, features: Features) -> "Preprocessor":
         """Learn filling, scaling and categories, without ranking the features."""
         statistics = column_statistics(train, features).collect()
-        if not statistics or any(row.fill_value is None for row in statistics):
+        if any(row.fill_value is None for row in statistics):
             raise InputError("cannot fit the preprocessor: a feature has no training values")
         columns = {row.column_name: row.asDict() for row in sorted(statistics)}
         return cls(features.cyclic, features.k, columns)
@@ -82,10 +85,17 @@ class Preprocessor:
         return encoding.ranked_by(encoding.moments(train))
 
     def moments(self, rows: DataFrame) -> Moments:
-        """Means and covariances of the filled, unscaled features and the target."""
-        numeric = self._filled_numeric()
-        coded = derive(rows, **{name: self._filled_code(name) for name in CATEGORICAL})
-        return Moments.from_cells(collect_cells(cell_sums(coded, [], numeric)), list(numeric))
+        """Means and covariances of the filled, unscaled features and the target.
+
+        The numeric ones are centred before they are multiplied, so that a narrow column loses no digits.
+        """
+        filled = self._filled_numeric()
+        centres = {name: self.columns[name]["mean_value"] for name in filled}
+        centred = {name: f"{sql} - {double(centres[name])}" for name, sql in filled.items()}
+        coded = derive(rows, **{name: self._filled_code(name) for name in self._codes()})
+        moments = Moments.from_cells(collect_cells(cell_sums(coded, [], centred)), list(centred), self._codes())
+        shifts = {numeric_name(name): centre for name, centre in centres.items()}
+        return replace(moments, mean=moments.mean + [shifts.get(name, 0) for name in moments.mean.index])
 
     def ranked_by(self, moments: Moments) -> "Preprocessor":
         """This encoding with the feature scores that the training moments give."""
@@ -112,7 +122,7 @@ class Preprocessor:
         """The SQL condition of each indicator. A value unseen in fitting meets none."""
         return {
             indicator_name(name, value): f"{self._filled_code(name)} = {value}"
-            for name in CATEGORICAL
+            for name in self._codes()
             for value in self.columns[name]["categories"]
         }
 
@@ -131,18 +141,22 @@ class Preprocessor:
         """Write the preprocessor, and the ranked scores in the form that monitoring reads."""
         scores = {"k_selected": len(self.selected), RANKING: self.ranking()}
         write_document(spark, f"{folder}/{FEATURE_SCORES}", scores)
-        write_document(spark, f"{folder}/preprocessor.json", asdict(self))
+        write_document(spark, f"{folder}/{PREPROCESSOR_FILE}", asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
         """Read what :meth:`save` wrote."""
-        return cls(**read_document(spark, f"{folder}/preprocessor.json"))
+        return cls(**read_document(spark, f"{folder}/{PREPROCESSOR_FILE}"))
 
     def _filled_numeric(self) -> dict[str, str]:
         return {
             name: f"coalesce({finite(sql)}, {double(self.columns[name]['fill_value'])})"
             for name, sql in numeric_inputs(self.cyclic).items()
+            if name in self.columns
         }
 
+    def _codes(self) -> list[str]:
+        return [name for name in CATEGORICAL if name in self.columns]
+
     def _filled_code(self, name: str) -> str:
         return f"coalesce({name}, {int(self.columns[name]['fill_value'])})"

@@ -2,7 +2,7 @@
 
 import json
 import math
-import re
+from fractions import Fraction
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
@@ -11,10 +11,11 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegauge.frames import derive_once
+from ridegauge.frames import derive_once, project
+from ridegauge.functions.draws import draw, is_below
 from ridegauge.ml.preprocessor import Preprocessor
 from ridegauge.schema import TARGET
 from ridegauge.session import checkpointed
@@ -25,9 +26,10 @@ ENSEMBLE_TYPES = {"boosting": GBTRegressionModel, "forest": RandomForestRegressi
 
 # The deepest tree that MLlib grows.
 DEEPEST = 30
-# Every tree level is a Spark job, so small sets go to few tasks and large ones to bounded tasks.
-MIN_TASK_ROWS = 20_000
+# Beyond this many rows per task, a fit takes more tasks than its settings ask for.
 MAX_TASK_ROWS = 2_000_000
+# The share of its rows on which boosting decides when to stop, instead of learning from them.
+WATCHED_SHARE = Fraction(1, 10)
 # About this many boosting stages, and the last, are sampled for a prediction's confidence.
 SAMPLED_STAGES = 24
 
@@ -38,19 +40,9 @@ def require_model_type(model_type: str) -> None:
         raise ValueError(f"model type must be one of {sorted(ENSEMBLE_TYPES)}, not {model_type!r}")
 
 
-def tree_depth(trees: Trees) -> int:
-    """The greatest depth that respects both ``max_depth`` and ``max_leaf_nodes``.
-
-    MLlib grows whole levels, so a limit on leaves is kept by stopping at the last level that
-    cannot exceed it.
-    """
-    by_leaves = int(math.log2(trees.max_leaf_nodes)) if trees.max_leaf_nodes else DEEPEST
-    return min(trees.max_depth or DEEPEST, by_leaves, DEEPEST)
-
-
 def ignored_settings(trees: Trees) -> list[str]:
-    """The settings that the learner has no counterpart for."""
-    return ["l2_regularization", *(["learning_rate"] if trees.model_type == "forest" else [])]
+    """The settings that the learner has no counterpart for: it grows whole levels and has no penalty."""
+    return ["l2_regularization", *(["learning_rate"] if trees.model_type == "forest" else []), "max_leaf_nodes"]
 
 
 def with_feature_vector(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
@@ -59,16 +51,16 @@ def with_feature_vector(rows: DataFrame, preprocessor: Preprocessor) -> DataFram
     return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
-def training_vectors(train: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+def training_vectors(train: DataFrame, preprocessor: Preprocessor, trees: Trees) -> DataFrame:
     """Features and target of the rows that the preprocessor was fitted on, as a checkpoint.
 
     MLlib pairs rows with their residuals and bootstrap weights by position, so a lost partition must
     come back in the same order. Arranging the rows by instant also makes a fit repeatable.
     """
-    n_rows, cores = preprocessor.n_rows, train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(n_rows / MIN_TASK_ROWS), cores), math.ceil(n_rows / MAX_TASK_ROWS))
+    tasks = max(trees.partitions, math.ceil(preprocessor.n_rows / MAX_TASK_ROWS))
     arranged = train.repartition(tasks, "instant").sortWithinPartitions("instant")
-    return checkpointed(with_feature_vector(arranged, preprocessor).select("features", TARGET))
+    watched = is_below(draw("instant", f"{trees.seed}:watched"), WATCHED_SHARE)
+    return checkpointed(project(with_feature_vector(arranged, preprocessor), "features", TARGET, watched=watched))
 
 
 def fit_ensemble(vectors: DataFrame, trees: Trees) -> Ensemble:
@@ -76,30 +68,28 @@ def fit_ensemble(vectors: DataFrame, trees: Trees) -> Ensemble:
     require_model_type(trees.model_type)
     common = {
         "labelCol": TARGET,
-        "maxDepth": tree_depth(trees),
+        "maxDepth": trees.max_depth or DEEPEST,
         "minInstancesPerNode": trees.min_samples_leaf,
         "seed": trees.seed,
     }
     if trees.model_type == "forest":
         return RandomForestRegressor(numTrees=trees.max_iter, **common).fit(vectors)
     booster = GBTRegressor(maxIter=trees.max_iter, stepSize=trees.learning_rate, **common)
-    if trees.tolerance is None:
-        return booster.fit(vectors)
-    # MLlib watches the loss on flagged rows only, so each row is listed once for each role.
-    watched = vectors.selectExpr("*", "explode(array(false, true)) AS watched")
-    return booster.setParams(validationIndicatorCol="watched", validationTol=trees.tolerance).fit(watched)
+    if trees.tolerance is not None and not vectors.where("watched").isEmpty():
+        booster.setParams(validationIndicatorCol="watched", validationTol=trees.tolerance)
+    return booster.fit(vectors)
 
 
-def with_member_predictions(vectors: DataFrame, ensemble: Ensemble) -> DataFrame:
+def with_member_predictions(vectors: DataFrame, ensemble: Ensemble, leaves: list[list[float]]) -> DataFrame:
     """Add ``prediction`` and the array ``members`` whose spread says how settled it is.
 
     A forest's members are its trees' predictions, a booster's its running prediction after evenly
-    spaced stages.
+    spaced stages. ``leaves`` are the ensemble's :func:`leaf_values`.
     """
     located = ensemble.transform(vectors, {ensemble.leafCol: "leaves", ensemble.predictionCol: ""})
-    table = F.from_json(F.lit(json.dumps(_leaf_values(ensemble))), "array<array<double>>")
-    leaves = vector_to_array("leaves").cast("array<int>")
-    outputs = located.withColumn("outputs", F.zip_with(table, leaves, lambda tree, leaf: tree[leaf]))
+    table = F.from_json(F.lit(json.dumps(leaves)), "array<array<double>>")
+    reached = vector_to_array("leaves").cast("array<int>")
+    outputs = located.withColumn("outputs", F.zip_with(table, reached, lambda tree, leaf: tree[leaf]))
     if isinstance(ensemble, RandomForestRegressionModel):
         members = derive_once(outputs, members="outputs")
         prediction = f"{_total('members')} / size(members)"
@@ -122,13 +112,14 @@ def sampled_stages(n_stages: int) -> list[int]:
     return sorted({*range(0, n_stages, max(n_stages // SAMPLED_STAGES, 1)), n_stages - 1})
 
 
-def _leaf_values(ensemble: Ensemble) -> list[list[float]]:
-    """Each tree's weighted leaf values from left to right, the order that ``leafCol`` counts in."""
-    descriptions = re.split(r"\n  Tree \d+ ", ensemble.toDebugString)[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
-        for weight, description in zip(ensemble.treeWeights, descriptions, strict=True)
-    ]
+def leaf_values(spark: SparkSession, ensemble: Ensemble, saved_at: str) -> list[list[float]]:
+    """Each tree's weighted leaf values in the order that ``leafCol`` counts in, from the saved table of nodes."""
+    nodes = spark.read.parquet(f"{saved_at}/data").where("nodeData.leftChild < 0")
+    weights = ensemble.treeWeights
+    values = [[] for _ in weights]
+    for tree, _, prediction in sorted(nodes.select("treeID", "nodeData.id", "nodeData.prediction").collect()):
+        values[tree].append(weights[tree] * prediction)
+    return values
 
 
 def _total(values: str) -> str:

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ridegauge.frames import derive, join_summary, summarise
+from ridegauge.frames import derive, join_summary, project, summarise
 from ridegauge.functions.times import epoch_hour
 
 WEEK_HOURS = 168
 CALENDAR_GROUP = ("hr", "weekday", "season")
+NAIVE_FORECASTERS = ("persistence", "hourly_mean")
 
 
 def with_hour(rows: DataFrame) -> DataFrame:
@@ -33,3 +34,20 @@ def with_week_ago(rows: DataFrame, history: DataFrame) -> DataFrame:
     """
     shifted = derive(history, hour=f"hour + {WEEK_HOURS}")
     return with_group_mean(rows, shifted, ["station_id", "hour"], "week_ago")
+
+
+def with_naive_forecasts(rows: DataFrame) -> DataFrame:
+    """The test rows among ``rows``, with the forecasts in ``NAIVE_FORECASTERS``.
+
+    'persistence' repeats the station's week before, among train and test rows, and 'hourly_mean' the train mean for
+    the hour, weekday and season. Both fall back to the mean of all train rows.
+    """
+    timed = with_hour(rows).where("split IN ('train', 'test')")
+    train = timed.where("split = 'train'")
+    test = with_group_mean(with_week_ago(timed.where("split = 'test'"), timed), train, CALENDAR_GROUP, "usual")
+    return project(
+        with_overall_mean(test, train),
+        *rows.columns,
+        persistence="coalesce(week_ago, overall_mean)",
+        hourly_mean="coalesce(usual, overall_mean)",
+    )

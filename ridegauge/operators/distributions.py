@@ -113,15 +113,9 @@ def equal_width_histogram(counts: DataFrame, keys: Sequence[str], bins: int) ->
 def correlation(first: str, second: str) -> str:
     """Pearson's correlation of two columns without gaps, as an aggregate; null for a constant.
 
-    ``corr`` fails on a constant, and keeps a state per pair where these plain sums are shared.
+    ``corr`` fails on a constant. These aggregates work on deviations, so a narrow column loses no digits.
     """
-
-    def scatter(a: str, b: str) -> str:
-        return f"(sum(double({a}) * {b}) - sum(double({a})) * sum(double({b})) / count(*))"
-
-    varies = f"min({first}) < max({first}) AND min({second}) < max({second})"
-    spreads = f"sqrt({scatter(first, first)} * {scatter(second, second)})"
-    return f"IF({varies}, try_divide({scatter(first, second)}, {spreads}), NULL)"
+    return f"try_divide(covar_pop({first}, {second}), stddev_pop({first}) * stddev_pop({second}))"
 
 
 def _quantile(share: float) -> str:

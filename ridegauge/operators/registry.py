@@ -174,6 +174,8 @@ def promotions(decided: DataFrame) -> DataFrame:
     audit = {
         "decision_timestamp_utc": iso_seconds(_NOW),
         "approved": "true",
+        "approval_mode": "'explicit_cli_yes'",
+        "should_promote": "should_promote",
         "compare_status": "compare_status",
         "previous_production_version": "coalesce(production_version, '')",
         "candidate.test_r2": "test_r2",
@@ -190,17 +192,27 @@ def promotions(decided: DataFrame) -> DataFrame:
 
 
 def apply_promotions(versions: DataFrame, approved: DataFrame) -> DataFrame:
-    """Stage the ``approved`` promotions, archive what they replace, and add the flag ``promoted``."""
+    """Stage the ``approved`` promotions, archive what they replace, and add the flag ``promoted``.
+
+    A version that only succeeds itself keeps the audit tags of its promotion, which name the version to roll back to.
+    """
+    again = "audit['promotion.previous_production_version'] = version AND tags['promotion.approved'] <=> 'true'"
     marked = derive(join_summary(versions, approved, ["model_name"]), promoted="version <=> promoted_version")
     moves = {PRODUCTION: "promoted", "Archived": f"promoted_version IS NOT NULL AND {IS_PRODUCTION}"}
     staged = derive(
         marked,
         current_stage=f"coalesce({first_label(moves)}, current_stage)",
-        tags=f"IF(promoted, {merged_tags('tags', 'audit')}, tags)",
+        tags=f"IF(promoted AND NOT ({again}), {merged_tags('tags', 'audit')}, tags)",
     )
     return staged.select(*versions.columns, "promoted")
 
 
+def storing_run() -> str:
+    """The run that stores a version's files: the one in its source, or else the first that it names otherwise."""
+    names = (r"regexp_extract(source, r'\Aruns:/([^/]+)/model\z', 1)", "run_id", "tags['run_id']", "tags['source_run_id']")
+    return f"coalesce({', '.join(f'nullif({name}, {quoted('')})' for name in names)})"
+
+
 def _feeding(experiments: DataFrame) -> DataFrame:
     return experiments.where("model_name IS NOT NULL").select("experiment_id", "model_name")
 

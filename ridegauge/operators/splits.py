@@ -1,8 +1,9 @@
 """Seeded assignment of observations to the train, test, reference and production sets."""
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from ridegauge.errors import VerificationError
 from ridegauge.frames import derive, project, summarise
@@ -11,6 +12,10 @@ from ridegauge.functions.text import first_label
 from ridegauge.operators.ordered import accumulate, digest_slice
 from ridegauge.settings import Split
 
+DRAW_DIGITS = 32
+# A search for a cut narrows it down by so many hexadecimal digits in each pass.
+SLICE_DIGITS = 3
+
 
 def _shares(split: Split) -> tuple[Fraction, Fraction]:
     shares = Fraction(str(split.reference_share)), Fraction(str(split.test_share))
@@ -45,18 +50,37 @@ def shuffled(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def exact_split(rows: DataFrame, split: Split) -> DataFrame:
-    """Add ``split`` so that the reference and test sets have exactly their shares, rounded up."""
+    """Add ``split`` so that the reference and test sets have exactly their shares, rounded up.
+
+    The two draws at which the sets end are found from counts, so the rows are neither sorted nor shuffled.
+    That reads them a few times, so cache them.
+    """
     reference, test = _shares(split)
-    n_reference = _share_of("group_size", reference)
-    n_test = _share_of(f"(group_size - {n_reference})", test)
-    cases = {
-        "reference": f"position <= {n_reference}",
-        "test": f"position <= {n_reference} + {n_test}",
-    }
-    first_year = shuffled(rows.where("yr = 0"), split.seed)
-    return project(first_year, *rows.columns, split=first_label(cases, "train")).unionByName(
-        derive(rows.where("yr = 1"), split="'production'")
-    )
+    drawn = draw("instant", split.seed)
+    draws = project(rows.where("yr = 0"), drawn=drawn)
+    slices = _draw_slices(draws, "")
+    n_rows = sum(each.n for each in slices)
+    n_reference = math.ceil(n_rows * reference)
+    ends = {"reference": n_reference, "test": n_reference + math.ceil((n_rows - n_reference) * test)}
+    cases = {name: f"{drawn} <= '{_draw_at(draws, slices, end)}'" for name, end in ends.items()}
+    return derive(rows, split=first_label({"production": "yr = 1", **cases}, "train"))
+
+
+def _draw_slices(draws: DataFrame, prefix: str) -> list[Row]:
+    """The draws with a prefix, counted by their next digits, in order."""
+    sliced = derive(draws.where(f"startswith(drawn, '{prefix}')"), prefix=f"left(drawn, {len(prefix) + SLICE_DIGITS})")
+    return sorted(summarise(sliced, ["prefix"], n="count(*)").collect())
+
+
+def _draw_at(draws: DataFrame, slices: list[Row], position: int) -> str:
+    """A text that sorts after the first ``position`` draws and before all others."""
+    for prefix, n in slices if position else ():
+        if position == n or (position < n and len(prefix) == DRAW_DIGITS):
+            return prefix.ljust(DRAW_DIGITS, "f")
+        if position < n:
+            return _draw_at(draws, _draw_slices(draws, prefix), position)
+        position -= n
+    return ""
 
 
 def verify_partition(rows: DataFrame, sets: DataFrame) -> None:
@@ -66,9 +90,3 @@ def verify_partition(rows: DataFrame, sets: DataFrame) -> None:
     misplaced = tally.where("given != 1 OR placed != 1").count()
     if misplaced:
         raise VerificationError(f"{misplaced} instants are not in exactly one set")
-
-
-def _share_of(size: str, share: Fraction) -> str:
-    """``size * share`` rounded up, in whole numbers so that no rounding error can add a row."""
-    scaled = f"CAST({size} AS decimal(19, 0)) * {share.numerator}"
-    return f"(({scaled} + {share.denominator - 1}) DIV {share.denominator})"

@@ -1,5 +1,7 @@
 """Delivered CSV files: auditing them, and loading them strictly or leniently."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.formats.csv_text import cells, converted_cell, named_cells, with_lines
@@ -13,6 +15,8 @@ from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.sinks import write_table
 from ridegauge.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 _EXPECTED = f"array({listed(sorted(SOURCE_COLUMNS))})"
 _CHECKSUM_OK = "coalesce(md5(content) = lower(expected_md5), false)"
 
@@ -51,6 +55,9 @@ def prepare_rental_files(
     rest. The table ``rejected`` says why: a wrong checksum or header, a ragged line, an invalid cell
     or a repeated instant.
     """
+    unknown = sorted(set(settings.ingest.drop_columns) - {"file_id", "line_no", *SOURCE_COLUMNS})
+    if unknown:
+        log.warning("there is no column %s to drop; if it is misspelt, the real one stays", " or ".join(unknown))
     out_dir = output_folder(spark, out_dir, "prepare_rental_files")
     refusals = {"checksum": f"NOT {_CHECKSUM_OK}", "columns": f"sort_array(header) != {_EXPECTED}"}
     files = derive_once(with_lines(read_table(spark, data_dir, "rental_files")), refusal=first_label(refusals))

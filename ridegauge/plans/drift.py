@@ -91,7 +91,11 @@ def column_drift_by_city(spark: SparkSession, data_dir: str, settings: Settings
     On samples this large a significance test would flag every feature, however small its shift.
     """
     rows = read_clean_rentals(spark, data_dir, "city_id", "yr", *FEATURES)
-    statistics = compare(side_counts(rows, ["city_id"], FEATURES, _IS_PRODUCTION), ["city_id"])
+    measured, coded = (
+        compare(side_counts(rows, ["city_id"], columns, _IS_PRODUCTION), ["city_id"], few_values=columns != WEATHER)
+        for columns in (WEATHER, [name for name in FEATURES if name not in WEATHER])
+    )
+    statistics = measured.unionByName(coded)
     features = project(
         flag_by_distance(statistics, settings.drift),
         "city_id",

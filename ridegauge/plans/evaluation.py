@@ -1,40 +1,85 @@
-"""How well deployed models did, from the archive of scored hours."""
+"""How well models do: deployed ones from the archive of scored hours, and saved ones on the test set."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.frames import derive, small_frame, stacked, summarise
 from ridegauge.functions.literals import double
+from ridegauge.ml.model import DemandModel
+from ridegauge.ml.store import load_model
 from ridegauge.operators.accuracy import SUBGROUP_FIELDS, error_profile, regression_metrics, subgroup_metrics
+from ridegauge.operators.baselines import NAIVE_FORECASTERS, with_naive_forecasts
 from ridegauge.operators.labels import with_label
-from ridegauge.session import output_folder
+from ridegauge.schema import TARGET
+from ridegauge.session import cached, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.sinks import write_json_lines, write_table
-from ridegauge.sources.tables import read_scored_hours, read_table
+from ridegauge.sources.tables import read_learning_rows, read_scored_hours, read_table
+
+_MEASURES = ("n", "rmse", "mae", "r2")
 
 
 def subgroup_metrics_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Measure the error overall and by season, weather and working day, to find where a model is weak.
 
+    The predictions are the archived ones, or those that the model in ``model_dir`` makes for the test set.
     Groups too small to judge are left out. ``report`` holds the same figures as one JSON document.
     """
     out_dir = output_folder(spark, out_dir, "subgroup_metrics_report")
-    scored = read_scored_hours(spark, data_dir, *SUBGROUP_FIELDS)
+    if model_dir:
+        test = read_learning_rows(spark, data_dir, settings).where("yr = 0 AND split = 'test'")
+        scored = derive(load_model(spark, model_dir, settings.model_name).predict(test), target=TARGET)
+    else:
+        scored = read_scored_hours(spark, data_dir, *SUBGROUP_FIELDS)
     # A row without values counts nowhere, but keeps the overall group there when nothing was scored.
     padded = stacked(scored, small_frame(spark, [{}], "target bigint"))
     groups = subgroup_metrics(padded, [], "target", settings.gate.min_subgroup_rows)
     labels = read_table(spark, data_dir, "code_labels")
     labelled = with_label(groups, labels, "field", "try_cast(value AS int)")
-    table = write_table(labelled.select("field", "value", "label", "n", "rmse", "mae", "r2"), f"{out_dir}/subgroups")
-    entry = "struct(try_cast(value AS int) AS value, label, n, rmse, mae, r2)"
-    fields = ", ".join(
-        f"sort_array(collect_list({entry}) FILTER (WHERE field = '{name}')) AS {name}"
-        for name in SUBGROUP_FIELDS
-    )
-    overall = "max(struct(n, rmse, mae, r2)) FILTER (WHERE field = 'overall')"
-    document = summarise(table, [], overall=overall, subgroups=f"struct({fields})")
-    write_json_lines(document, f"{out_dir}/report")
+    table = write_table(labelled.select("field", "value", "label", *_MEASURES), f"{out_dir}/subgroups")
+    _write_report(table, f"{out_dir}/report")
+    return table
+
+
+def saved_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Report the test error of saved models, overall and by subgroup, beside the two naive forecasts.
+
+    The model or registry in ``model_dir`` is reported as 'model' and nothing is fitted. Without one, a 'boosted' and a
+    'ridge' model are fitted, saved and loaded again. ``lift_pct`` is how much lower the RMSE is than that of
+    persistence in the same group. Writes ``comparison``, and each model's figures as JSON in ``reports``.
+    """
+    out_dir, features = output_folder(spark, out_dir, "saved_model_report"), settings.features
+    first_year = read_learning_rows(spark, data_dir, settings, "station_id", "dteday").where("yr = 0")
+    with cached(first_year) as rows:
+        train, folders = rows.where("split = 'train'"), {"model": model_dir}
+        if not model_dir:
+            folders = {name: f"{out_dir}/models/{name}" for name in ("boosted", "ridge")}
+            concurrently(
+                spark,
+                lambda: DemandModel.fit(train, features, settings.trees).save(spark, folders["boosted"]),
+                lambda: DemandModel.fit_ridge(train, features, settings.ridge_alpha).save(spark, folders["ridge"]),
+            )
+        test, names = with_naive_forecasts(rows), [*folders, *NAIVE_FORECASTERS]
+        for name, folder in folders.items():
+            test = load_model(spark, folder, settings.model_name).predict(test, name)
+        forecasts = test.unpivot([*SUBGROUP_FIELDS, TARGET], names, "forecaster", "prediction")
+        padded = stacked(forecasts, small_frame(spark, [{"forecaster": name} for name in names], "forecaster string"))
+        groups = subgroup_metrics(padded, ["forecaster"], TARGET, settings.gate.min_subgroup_rows)
+        to_beat = "max(IF(forecaster = 'persistence', rmse, NULL)) OVER (PARTITION BY field, value)"
+        table = write_table(derive(groups, lift_pct=f"100 * (1 - try_divide(rmse, {to_beat}))"), f"{out_dir}/comparison")
+    for name in folders:
+        _write_report(table.where(f"forecaster = '{name}'").drop("forecaster"), f"{out_dir}/reports/{name}")
     return table
 
 
@@ -56,3 +101,14 @@ def regression_quality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = read_scored_hours(spark, data_dir, "model_version", "yr").where("yr IN (0, 1)")
     sides = derive(scored, side="IF(yr = 0, 'reference', 'current')")
     return error_profile(sides, ["model_version", "side"], "target")
+
+
+def _write_report(groups: DataFrame, path: str) -> None:
+    """Write one JSON document with the overall measures, and each field's groups sorted by value."""
+    details = ", ".join(groups.drop("field", "value").columns)
+    entry = f"struct(try_cast(value AS int) AS value, {details})"
+    fields = ", ".join(
+        f"sort_array(collect_list({entry}) FILTER (WHERE field = '{name}')) AS {name}" for name in SUBGROUP_FIELDS
+    )
+    overall = f"max(struct({', '.join(_MEASURES)})) FILTER (WHERE field = 'overall')"
+    write_json_lines(summarise(groups, [], overall=overall, subgroups=f"struct({fields})"), path)

@@ -21,7 +21,7 @@ def featurize_train_split(
     ``feature_scores.json``, from which monitoring weighs drifted features.
     """
     out_dir = output_folder(spark, out_dir, "featurize_train_split")
-    with cached(read_train_set(spark, data_dir, settings.split)) as train:
+    with cached(read_train_set(spark, data_dir, settings)) as train:
         preprocessor = Preprocessor.fit(train, settings.features)
     preprocessor.save(spark, f"{out_dir}/preprocessor")
     ranking = [

@@ -1,6 +1,5 @@
 """The scheduled retraining flow, from raw observations to a Production version."""
 
-import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
@@ -11,21 +10,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.errors import JobError
-from ridegauge.frames import small_frame
+from ridegauge.frames import project, small_frame
 from ridegauge.ml.evaluation import evaluate
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.preprocessor import Preprocessor
-from ridegauge.ml.store import MODEL_DIR_PARAM
-from ridegauge.ml.tracking import Run, run_rows
+from ridegauge.ml.search import best_trial, refit_settings, run_search
+from ridegauge.ml.tracking import Run, record_run, run_rows
 from ridegauge.operators import registry
 from ridegauge.operators.splits import stable_split
 from ridegauge.plans.validation import quarantine_rental_rows
-from ridegauge.schema import CODES, TARGET, WEATHER
+from ridegauge.resumable import run_once
+from ridegauge.schema import CODES, METRICS_FILE, MODEL_DIR_PARAM, MODEL_FILE, TARGET, WEATHER
 from ridegauge.session import checkpointed, output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources import files
-from ridegauge.sources.sinks import SnapshotTable, write_table
-from ridegauge.sources.tables import SCHEMAS, read_strict_rentals, require_tables, table_path
+from ridegauge.sources.sinks import SnapshotTable, write_json_lines, write_table
+from ridegauge.sources.tables import SCHEMAS, empty_table, read_strict_rentals, require_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -48,29 +48,29 @@ def retraining_flow(
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
     approve: bool = False,
+    tune: bool = False,
 ) -> DataFrame:
     """Validate, preprocess, train, evaluate and register, and report one row per stage.
 
     A stage writes to a folder named after a digest of its inputs and settings, and marks it finished
     last. Run again with the same ``out_dir``, the flow therefore skips what is finished and redoes
-    what has changed. A missed gate skips registration, and only ``approve`` promotes.
+    what has changed. With ``tune``, training first searches its settings.
+
+    A missed gate skips registration. Otherwise that stage writes its ``decision``, and is 'done' only if the new
+    version went to Production: it is 'refused' for a worse model, and 'awaiting_approval' without ``approve``.
     """
     out_dir = output_folder(spark, out_dir, "retraining_flow")
     outcomes = {}
 
     def stage(name: str, work: Callable[[str], _Outcome], *inputs: object) -> _Outcome:
-        folder = f"{out_dir}/{name}/{hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]}"
-        marker = f"{folder}/finished.json"
-        if not files.exists(spark, marker):
-            files.write_document(spark, marker, asdict(work(folder)))
-        outcomes[name] = _Outcome(**files.read_document(spark, marker))
+        outcomes[name] = _Outcome(**run_once(spark, f"{out_dir}/{name}", lambda folder: asdict(work(folder)), *inputs))
         return outcomes[name]
 
     require_tables(spark, data_dir, "hourly_rentals")
     source = files.listing_digest(spark, table_path(data_dir, "hourly_rentals"))
     clean = stage("validate", partial(_validate, spark, data_dir), source)
     sets = stage("preprocess", partial(_preprocess, spark, clean, settings), clean, settings.split, settings.features)
-    model = stage("train", partial(_train, spark, sets, settings), sets, settings.trees)
+    model = stage("train", partial(_train, spark, sets, settings, tune), sets, settings.trees, tune and settings.search)
     test = stage("evaluate", partial(_evaluate, spark, sets, model, settings), model, settings.gate)
     if test.status == "done":
         versions = SnapshotTable(spark, f"{out_dir}/registry")
@@ -108,17 +108,23 @@ def _validate(spark: SparkSession, data_dir: str, folder: str) -> _Outcome:
 
 
 def _preprocess(spark: SparkSession, clean: _Outcome, settings: Settings, folder: str) -> _Outcome:
-    rows = spark.read.parquet(f"{clean.folder}/clean").select("instant", *CODES, *WEATHER, TARGET)
+    rows = spark.read.parquet(f"{clean.folder}/clean")
+    rows = project(rows, "instant", *CODES, *WEATHER, **{TARGET: settings.features.target})
     sets = write_table(stable_split(rows, settings.split), f"{folder}/sets", "split")
     preprocessor = Preprocessor.fit(sets.where("split = 'train'"), settings.features)
     preprocessor.save(spark, f"{folder}/preprocessor")
     return _Outcome(folder, sets.where("split != 'production'").count())
 
 
-def _train(spark: SparkSession, sets: _Outcome, settings: Settings, folder: str) -> _Outcome:
+def _train(spark: SparkSession, sets: _Outcome, settings: Settings, tune: bool, folder: str) -> _Outcome:
     preprocessor = Preprocessor.load(spark, f"{sets.folder}/preprocessor")
-    model = DemandModel.fit_trees(_read_set(spark, sets, "train"), preprocessor, settings.trees)
-    model.save(spark, f"{folder}/model")
+    train, trees = _read_set(spark, sets, "train"), settings.trees
+    if tune:
+        trials = run_search(train, settings.features, trees, settings.search)
+        trees = refit_settings(best_trial(trials), settings.search)
+        record_run(spark, folder, Run("search", asdict(trees)), trials)
+    files.write_document(spark, f"{folder}/params.json", asdict(trees))
+    DemandModel.fit_trees(train, preprocessor, trees).save(spark, f"{folder}/model")
     return _Outcome(folder, preprocessor.n_rows)
 
 
@@ -139,22 +145,27 @@ def _register(
     """The run is named after the trained model, so registering it again reuses its version."""
     spark, min_r2 = table.spark, settings.gate.min_r2
     run_id = trained.folder.rpartition("/")[2]
-    run = Run("retraining_flow", asdict(settings.trees), artifact_uri=trained.folder, run_id=run_id)
+    params = files.read_document(spark, f"{trained.folder}/params.json")
+    run = Run("retraining_flow", params, artifact_uri=trained.folder, run_id=run_id)
     run.params[MODEL_DIR_PARAM] = f"{trained.folder}/model"
-    run.log_test(files.read_document(spark, f"{tested.folder}/metrics.json")["test"], passed=True)
+    run.log_test(files.read_document(spark, f"{tested.folder}/{METRICS_FILE}")["test"], passed=True)
     runs = write_table(run_rows(spark, [run]), table_path(folder, "tracking_runs"))
     experiment = {"experiment_id": run.experiment_id, "model_name": settings.model_name}
-    artifact = {"run_id": run_id, "path": "model/model.json"}
+    artifact = {"run_id": run_id, "path": f"model/{MODEL_FILE}"}
 
-    versions = table.read(small_frame(spark, [], SCHEMAS["model_versions"]))
+    versions = table.read(empty_table(spark, "model_versions"))
     best = registry.best_runs(runs, small_frame(spark, [experiment], SCHEMAS["experiments"]))
     artifacts = small_frame(spark, [artifact], SCHEMAS["run_artifacts"])
     registered = checkpointed(registry.registrations(best, versions, artifacts, min_r2))
-    updated = registry.with_new_versions(versions, registered)
-    if approve:
-        decided = registry.decisions(registered, registry.production_versions(versions, runs), min_r2)
+    decided = registry.decisions(registered, registry.production_versions(versions, runs), min_r2)
+    decided = write_json_lines(registry.with_notes(decided), f"{folder}/decision")
+    decision, updated = decided.first(), registry.with_new_versions(versions, registered)
+    status = "refused" if not decision.should_promote else "done" if approve else "awaiting_approval"
+    if status == "done":
         updated = registry.apply_promotions(updated, registry.promotions(decided))
-    return _Outcome(folder, table.write(updated).count())
+    else:
+        log.warning("version %s is not promoted: %s (%s)", decision.version, status, decision.compare_status)
+    return _Outcome(folder, table.write(updated).count(), status)
 
 
 def _read_set(spark: SparkSession, sets: _Outcome, name: str) -> DataFrame:

@@ -5,22 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ridegauge.frames import derive, project, stacked, summarise
 from ridegauge.functions.text import first_label
 from ridegauge.functions.times import hour_timestamp
+from ridegauge.ml.store import load_model
 from ridegauge.operators.accuracy import regression_metrics
 from ridegauge.operators.baselines import (
     CALENDAR_GROUP,
+    NAIVE_FORECASTERS,
     WEEK_HOURS,
     with_group_mean,
     with_hour,
+    with_naive_forecasts,
     with_overall_mean,
     with_week_ago,
 )
 from ridegauge.operators.ordered import lag_rows
-from ridegauge.operators.splits import stable_split
 from ridegauge.schema import TARGET
 from ridegauge.session import output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.sinks import write_table
-from ridegauge.sources.tables import read_clean_rentals, read_scored_hours
+from ridegauge.sources.tables import read_clean_rentals, read_learning_rows, read_scored_hours
 
 _TIMELINE = ("station_id", "dteday", "hr", "yr", TARGET)
 
@@ -78,25 +80,28 @@ def row_lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Compare the model's held-out error with two naive forecasts and write ``comparison``.
 
     'persistence' repeats the week before and 'hourly_mean' the train mean for the hour, weekday and
-    season. ``lift_pct`` is how much lower a forecaster's RMSE is than that of persistence.
+    season. ``lift_pct`` is how much lower a forecaster's RMSE is than that of persistence. The model's
+    predictions are the archived ones, or those that the model in ``model_dir`` makes for the test set.
     """
     out_dir = output_folder(spark, out_dir, "baseline_report")
-    clean = read_clean_rentals(spark, data_dir, *_TIMELINE, "weekday", "season")
-    rows = stable_split(with_hour(clean), settings.split)
-    train = rows.where("split = 'train'")
-    test = with_week_ago(rows.where("split = 'test'"), rows.where("split IN ('train', 'test')"))
-    test = with_overall_mean(with_group_mean(test, train, CALENDAR_GROUP, "usual"), train)
-    held_out = read_scored_hours(spark, data_dir, "yr").where("yr = 0")
-    forecasters = {
-        "persistence": regression_metrics(test, [], TARGET, "coalesce(week_ago, overall_mean)"),
-        "hourly_mean": regression_metrics(test, [], TARGET, "coalesce(usual, overall_mean)"),
-        "model": regression_metrics(held_out, [], "target"),
-    }
+    rows = read_learning_rows(spark, data_dir, settings, "station_id", "dteday").where("yr = 0")
+    if model_dir:
+        scored = load_model(spark, model_dir, settings.model_name).predict(rows.where("split = 'test'"))
+        held_out = derive(scored, target=TARGET)
+    else:
+        held_out = read_scored_hours(spark, data_dir, "yr").where("yr = 0")
+    test = with_naive_forecasts(rows)
+    forecasters = {name: regression_metrics(test, [], TARGET, name) for name in NAIVE_FORECASTERS}
+    forecasters["model"] = regression_metrics(held_out, [], "target")
     table = summarise(
         stacked(*(derive(row, forecaster=f"'{name}'") for name, row in forecasters.items())),
         [],

@@ -12,11 +12,13 @@ from ridegauge.functions.text import portable_uri
 from ridegauge.operators.runs import REQUIRED_TAGS, metric, with_cleanup, with_stage_and_algo
 from ridegauge.session import output_folder, session_options
 from ridegauge.sources.files import write_document
-from ridegauge.sources.sinks import MAX_CSV_COLUMNS, SnapshotTable, read_csv, write_csv
+from ridegauge.sources.sinks import SnapshotTable, read_csv, write_csv
 from ridegauge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+LOGGED_CHANGES = 100
+
 _RUN_FIELDS = ("run_id", "experiment_id", "run_name", "status", "start_time", "end_time")
 _MAPS = ("metrics", "params", "tags")
 
@@ -32,21 +34,23 @@ def cleanup_run_records(
 ) -> DataFrame:
     """Give automatically named runs a telling name, fill the required tags and add a note.
 
-    Returns every run as it is afterwards. By default this is a dry run that writes nothing and logs how
-    many runs would change; :func:`list_run_changes` shows how. With ``apply`` the changes are merged
-    into a copy of the run table in ``runs``, and ``cleanup.json`` holds their number.
+    Returns every run as it is afterwards. By default this is a dry run that writes nothing and logs the first
+    changes; :func:`list_run_changes`, which the command line runs, returns them all. With ``apply`` the changes
+    are merged into a copy of the run table in ``runs``, and ``cleanup.json`` holds their number.
     """
     proposed = _clean_up(spark, data_dir, out_dir, apply)
+    if log.isEnabledFor(logging.INFO):
+        for change in _changes(proposed).take(LOGGED_CHANGES):
+            log.info("run %s, %s: %r -> %r", *change)
     return proposed.selectExpr("run_id", "new_name AS run_name", "renamed", *REQUIRED_TAGS, "note")
 
 
 def list_run_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None, apply: bool = False) -> DataFrame:
-    """List each name and tag that :func:`cleanup_run_records` changes, with its old and its new value.
+    """List each name and tag that tidying the runs changes, with its old and its new value.
 
-    It writes nothing either, unless ``apply`` is given.
+    It writes nothing unless ``apply`` is given, and then what :func:`cleanup_run_records` does.
     """
-    changes = _clean_up(spark, data_dir, out_dir, apply).selectExpr("run_id", "inline_outer(changes)")
-    return changes.where("field IS NOT NULL")
+    return _changes(_clean_up(spark, data_dir, out_dir, apply))
 
 
 def export_experiment_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,10 +73,10 @@ def export_experiment_log(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     run_id = columns.pop("run_id")
     pairs = f"map_from_arrays(array({listed(columns)}), array({', '.join(columns.values())}))"
-    long = written.selectExpr(f"{run_id} AS run_id", f"explode({pairs}) AS (column_name, cell)")
+    filled = f"explode(map_filter({pairs}, (name, cell) -> cell != '')) AS (column_name, cell)"
     is_metric = "startswith(column_name, 'metrics.')"
     return project(
-        long.where("cell != ''"),
+        written.selectExpr(f"{run_id} AS run_id", filled),
         "run_id",
         "column_name",
         text_value=f"IF({is_metric}, NULL, cell)",
@@ -93,12 +97,14 @@ def _clean_up(spark: SparkSession, data_dir: str, out_dir: str | None, apply: bo
     return proposed
 
 
+def _changes(proposed: DataFrame) -> DataFrame:
+    return proposed.selectExpr("run_id", "inline_outer(changes)").where("field IS NOT NULL")
+
+
 def _map_cells(runs: DataFrame) -> dict[str, str]:
     """The header and the value of a column for each map key that occurs in any run."""
     names = ", ".join(f"transform(map_keys(coalesce({name}, map())), key -> concat('{name}.', key))" for name in _MAPS)
-    keys = runs.selectExpr(f"explode(concat({names}))").distinct().take(MAX_CSV_COLUMNS)
-    if len(keys) + len(_RUN_FIELDS) >= MAX_CSV_COLUMNS:
-        raise InputError(f"the runs have too many keys for a log of {MAX_CSV_COLUMNS} columns")
+    keys = runs.selectExpr(f"explode(concat({names}))").distinct().collect()
     cells = {}
     for (header,) in sorted(keys):
         source, _, key = header.partition(".")

@@ -5,7 +5,6 @@ exact repeats, which the other jobs count once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ridegauge.formats.csv_text import converted_cell
 from ridegauge.frames import derive, project
@@ -14,7 +13,7 @@ from ridegauge.functions.numbers import number, whole_number
 from ridegauge.operators.constraints import require_columns
 from ridegauge.schema import SOURCE_COLUMNS
 from ridegauge.sources.sinks import read_csv
-from ridegauge.sources.tables import SCHEMAS, missing_tables, read_table, table_path
+from ridegauge.sources.tables import append_rows
 
 # Senders number their own rows, so each station's instants get a block of this many numbers.
 INSTANTS_PER_STATION = 10**9
@@ -26,7 +25,8 @@ def import_rentals(spark: SparkSession, data_dir: str, source: str, city_id: int
     """Append one station's CSV history, of any size, to ``hourly_rentals``.
 
     The header must name exactly the source columns. A cell that does not convert becomes a null, so
-    validation will set its row aside; an unusable instant or a ragged line fails the import.
+    validation will set its row aside; a ragged line, or an instant that is no whole number from 0 to
+    999,999,999, fails the import.
     """
     cells = spark.read.csv(source, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     require_columns(cells.columns, SOURCE_COLUMNS, closed=True)
@@ -38,7 +38,7 @@ def import_rentals(spark: SparkSession, data_dir: str, source: str, city_id: int
         city_id=f"{city_id}L",
         station_id=f"{station_id}L",
     )
-    return _append(rows, data_dir, "hourly_rentals")
+    return append_rows(rows, data_dir, "hourly_rentals")
 
 
 def import_deliveries(spark: SparkSession, data_dir: str, source: str, city_id: int = 0) -> DataFrame:
@@ -55,7 +55,7 @@ def import_deliveries(spark: SparkSession, data_dir: str, source: str, city_id:
         file_name=_FILE_NAME,
         delivered_at="modified",
     )
-    return _append(deliveries, data_dir, "rental_files", unique="file_id")
+    return append_rows(deliveries, data_dir, "rental_files", unique="file_id")
 
 
 def import_reports(spark: SparkSession, data_dir: str, source: str, monitor_id: int = 0) -> DataFrame:
@@ -72,7 +72,7 @@ def import_reports(spark: SparkSession, data_dir: str, source: str, monitor_id:
         written_at="modified",
         file_name=_FILE_NAME,
     )
-    return _append(reports.where("NOT startswith(file_name, 'part-')"), data_dir, "report_files")
+    return append_rows(reports.where("NOT startswith(file_name, 'part-')"), data_dir, "report_files")
 
 
 def import_experiment_log(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -88,7 +88,7 @@ def import_experiment_log(spark: SparkSession, data_dir: str, source: str) -> Da
             for header, cell in cells.items()
             if header.startswith(prefix)
         )
-        return f"map_filter(map({entries}), (key, value) -> value IS NOT NULL)" if entries else "NULL"
+        return f"map_filter(map({entries}), (key, value) -> value IS NOT NULL)" if entries else "map()"
 
     def millis(cell: str) -> str:
         return f"coalesce(try_cast({cell} AS bigint), unix_millis(try_cast({cell} AS timestamp)))"
@@ -103,20 +103,9 @@ def import_experiment_log(spark: SparkSession, data_dir: str, source: str) -> Da
         params=folded("params."),
         tags=folded("tags."),
     )
-    return _append(runs, data_dir, "tracking_runs", unique="run_id")
+    return append_rows(runs, data_dir, "tracking_runs", unique="run_id")
 
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     return project(listing, "path", modified="modificationTime", content="string(content)")
-
-
-def _append(rows: DataFrame, data_dir: str, name: str, unique: str | None = None) -> DataFrame:
-    """Append under the table's declared schema, leaving out ``unique`` keys that it already has."""
-    spark = rows.sparkSession
-    fields = StructType.fromDDL(SCHEMAS[name])
-    typed = rows.select(*(rows[field.name].cast(field.dataType) for field in fields))
-    if unique and not missing_tables(spark, data_dir, name):
-        typed = typed.join(read_table(spark, data_dir, name), unique, "left_anti")
-    typed.write.parquet(table_path(data_dir, name), mode="append")
-    return read_table(spark, data_dir, name)

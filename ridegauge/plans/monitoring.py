@@ -3,6 +3,7 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ridegauge.errors import InputError
 from ridegauge.formats.report_documents import DRIFT_SUMMARY
@@ -13,20 +14,39 @@ from ridegauge.functions.text import first_label
 from ridegauge.functions.times import iso_seconds
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.store import load_model
-from ridegauge.ml.tracking import append_runs, now_millis
+from ridegauge.ml.tracking import now_millis, record_experiment
 from ridegauge.operators.accuracy import error_profile
 from ridegauge.operators.alerts import NOT_INPUTS, dataset_verdict, drift_alerts, input_weights
 from ridegauge.operators.distributions import count_values, profile
 from ridegauge.operators.splits import is_reference
 from ridegauge.operators.telemetry import NEWEST_FIRST
-from ridegauge.operators.two_sample import both_sides, compare, flag_by_distance, flag_by_test, side_counts
+from ridegauge.operators.two_sample import (
+    both_sides,
+    compare,
+    compare_windows,
+    flag_by_distance,
+    flag_by_test,
+    side_counts,
+)
 from ridegauge.schema import CODES, CONTINUOUS, FEATURES, TARGET, WEATHER
 from ridegauge.session import cached, checkpointed, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Drift, Settings
 from ridegauge.sources.files import exists, write_document
 from ridegauge.sources.reports import read_scores
 from ridegauge.sources.sinks import write_json_lines, write_table
-from ridegauge.sources.tables import missing_tables, read_distinct, read_learning_rows, require_tables
+from ridegauge.sources.tables import (
+    SCHEMAS,
+    append_rows,
+    missing_tables,
+    read_distinct,
+    read_learning_rows,
+    require_tables,
+)
+
+COLUMN_REPORT = (
+    "city_id bigint, column_name string, test string, n_reference bigint, n_current int, "
+    "statistic double, drifted boolean"
+)
 
 _LOGGED = (*CODES, *CONTINUOUS)
 _COMPARED = "side IN ('reference', 'current')"
@@ -48,7 +68,8 @@ def monitor_batch_drift(
     Features weigh by the newest stored feature scores. Beside ``drift_summary.json`` the job writes
     ``drift`` (per feature), ``baseline`` (against the other half, where nothing should drift),
     ``data_quality`` and ``regression_quality``. The last scores both sides with the model in
-    ``model_dir``, or else with a ridge baseline that the job saves first.
+    ``model_dir``, or else with a ridge baseline that the job saves first. The summary names that model as
+    ``scored_with``, which is null if there were no train rows to fit it on and so nothing was scored.
 
     An empty side gives a skipped summary. So does a missing input, and then the job fails.
     """
@@ -63,21 +84,22 @@ def monitor_batch_drift(
 
     halves = {"reference": is_reference(settings.split, Fraction(1, 2)), "other_half": "split = 'reference'"}
     side = first_label({"current": "yr = 1", **halves})
-    with cached(derive(read_learning_rows(spark, data_dir, settings.split), side=side)) as rows:
+    needed = "side IS NOT NULL" if model_dir else "split != 'test'"
+    with cached(derive(read_learning_rows(spark, data_dir, settings), side=side).where(needed)) as rows:
         counts = checkpointed(count_values(rows.where("side IS NOT NULL"), ["side"], (*FEATURES, TARGET)))
         sizes = {f"n_{name}": _weight_of(name) for name in ("reference", "current")}
         summary = summarise(counts.where(f"column_name = '{TARGET}'"), [], **sizes).first().asDict()
         summary["skipped"] = not all(summary.values())
         if not summary["skipped"]:
             newest = read_scores(spark, data_dir).orderBy("report_id", ascending=False).limit(1)
-            verdict, *_ = concurrently(
+            verdict, *_, scored_with = concurrently(
                 spark,
                 lambda: _alert(counts, input_weights(newest), settings.drift, out_dir),
                 lambda: _write_drift(counts, "other_half", settings.drift, f"{out_dir}/baseline"),
                 lambda: write_table(profile(counts.where(_COMPARED), ["side"]), f"{out_dir}/data_quality"),
                 lambda: _write_model_quality(rows, settings, model_dir, out_dir),
             )
-            summary |= verdict
+            summary |= {**verdict, "scored_with": scored_with}
     write_document(spark, summary_path, _summary_document(summary, settings.drift))
     return small_frame(spark, [summary], _SUMMARY_SCHEMA)
 
@@ -101,38 +123,53 @@ def usable_drift_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_drift_check(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    drift_reference: str | None = None,
 ) -> DataFrame:
     """Test each city's latest logged predictions against its reference data.
 
-    ``status`` is 'too_few_rows' or 'no_overlap' where no test is possible. ``column_report`` holds
-    every test as JSON, and each checked city is recorded as a drift run in the experiment that has
-    the city's number.
+    That is the city's own held-out hours in ``scored_hours``, or for all cities the ``drift_reference`` that training
+    wrote. ``status`` is 'too_few_rows' or 'no_overlap' where no test is possible. ``column_report`` holds every test
+    as JSON, and each checked city is recorded as a run of the model's drift experiment.
     """
-    require_tables(spark, data_dir, "prediction_log", "scored_hours")
+    require_tables(spark, data_dir, "prediction_log", *([] if drift_reference else ["scored_hours"]))
+    if drift_reference and not exists(spark, drift_reference):
+        raise InputError(f"missing drift reference: {drift_reference}")
     out_dir, drift = output_folder(spark, out_dir, "online_drift_check"), settings.drift
     log = read_distinct(spark, data_dir, "prediction_log", "city_id", "logged_at", *_LOGGED)
-    latest = top_per_group(log, ["city_id"], NEWEST_FIRST, drift.log_tail, "recency")
-    reference = read_distinct(spark, data_dir, "scored_hours", "city_id", *_LOGGED, where="yr = 0")
-    sides = project(both_sides(reference, latest), "city_id", "is_current", *_LOGGED, scored=is_finite("prediction"))
-    with cached(sides) as rows:
-        cities = summarise(
-            rows,
-            ["city_id"],
-            n_current="int(count_if(is_current))",
-            both_scored="bool_or(scored AND is_current) AND bool_or(scored AND NOT is_current)",
-        ).where("n_current > 0")
-        checked = join_summary(rows, cities.where(f"n_current >= {drift.min_rows}"), ["city_id"], "inner")
-        counts = side_counts(checked.where("scored OR NOT both_scored"), ["city_id"], _LOGGED)
-        tests = flag_by_test(compare(counts, ["city_id"]), CONTINUOUS, drift).select(
-            "city_id", "column_name", "test", "n_reference", "n_current", "statistic", "drifted"
-        )
+    with cached(top_per_group(log, ["city_id"], NEWEST_FIRST, drift.log_tail, "recency")) as latest:
+        cities = summarise(latest, ["city_id"], n_current="int(count(*))")
+        enough = latest.join(cities.where(f"n_current >= {drift.min_rows}"), "city_id", "left_semi")
+        if drift_reference:
+            statistics = _against_shared(spark.read.schema(SCHEMAS["scored_hours"]).parquet(drift_reference), enough)
+        else:
+            archive = read_distinct(spark, data_dir, "scored_hours", "city_id", *_LOGGED, where="yr = 0")
+            statistics = _against_own(archive, enough)
+        tests = flag_by_test(statistics, CONTINUOUS, drift).select(*StructType.fromDDL(COLUMN_REPORT).names)
         report = write_json_lines(tests, f"{out_dir}/column_report")
         verdicts = write_table(_city_verdicts(cities, report, drift), f"{out_dir}/cities")
-    append_runs(_drift_runs(verdicts.where("status = 'ok'"), out_dir), out_dir)
+    experiment = record_experiment(spark, out_dir, "drift", settings.model_name)
+    append_rows(_drift_runs(verdicts.where("status = 'ok'"), experiment, out_dir), out_dir, "tracking_runs")
     return verdicts
 
 
+def _against_own(archive: DataFrame, latest: DataFrame) -> DataFrame:
+    """Compare city by city. Where both sides have predictions, rows without one are left out."""
+    rows = project(both_sides(archive, latest), "city_id", "is_current", *_LOGGED, scored=is_finite("prediction"))
+    both_scored = "bool_or(scored AND is_current) AND bool_or(scored AND NOT is_current)"
+    marked = join_summary(rows, summarise(rows, ["city_id"], both_scored=both_scored), ["city_id"], "inner")
+    return compare(side_counts(marked.where("scored OR NOT both_scored"), ["city_id"], _LOGGED), ["city_id"])
+
+
+def _against_shared(reference: DataFrame, latest: DataFrame) -> DataFrame:
+    """Compare every city with one reference, which is not repeated for each."""
+    counts = (count_values(reference, [], _LOGGED), count_values(latest, ["city_id"], _LOGGED))
+    return compare_windows(*(side.where("value IS NOT NULL") for side in counts), [], "city_id")
+
+
 def _weight_of(side: str) -> str:
     return f"coalesce(sum(weight) FILTER (WHERE side = '{side}'), 0)"
 
@@ -155,21 +192,24 @@ def _alert(counts: DataFrame, weights: DataFrame, drift: Drift, out_dir: str) ->
     return drift_alerts(flags, [], drift, "weight").first().asDict()
 
 
-def _write_model_quality(rows: DataFrame, settings: Settings, model_dir: str | None, out_dir: str) -> None:
+def _write_model_quality(rows: DataFrame, settings: Settings, model_dir: str | None, out_dir: str) -> str | None:
+    """Write ``regression_quality`` and return the folder of the model used, if there is one."""
     spark = rows.sparkSession
     if model_dir is None:
         model_dir, train = f"{out_dir}/model", rows.where("split = 'train'")
         if train.isEmpty():
-            return
+            return None
         DemandModel.fit_ridge(train, settings.features, settings.ridge_alpha).save(spark, model_dir)
     scored = load_model(spark, model_dir, settings.model_name).predict(rows.where(_COMPARED))
     write_table(error_profile(scored, ["side"], TARGET), f"{out_dir}/regression_quality")
+    return model_dir
 
 
 def _summary_document(summary: dict, drift: Drift) -> dict:
     """The summary under the member names that the jobs over stored reports read."""
     return {
         **summary,
+        "monitoring_mode": "operational",
         "drift_share_weighted_inputs": summary.get("drift_share"),
         "drift_share_inputs_only": summary.get("unweighted_share"),
         "threshold": drift.alert_share,
@@ -198,13 +238,13 @@ def _city_verdicts(cities: DataFrame, tests: DataFrame, drift: Drift) -> DataFra
     )
 
 
-def _drift_runs(verdicts: DataFrame, out_dir: str) -> DataFrame:
+def _drift_runs(verdicts: DataFrame, experiment: int, out_dir: str) -> DataFrame:
     now = f"{now_millis()}L"
     figures = ("share_drifted", "drifted_features", "total_features")
     return project(
         verdicts,
         run_id=f"md5(concat_ws(':', 'drift', string({now}), string(city_id)))",
-        experiment_id="city_id",
+        experiment_id=f"{experiment}L",
         parent_run_id="string(NULL)",
         run_name="concat('drift_city_', string(city_id))",
         status="'FINISHED'",

@@ -3,9 +3,9 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridegauge.frames import derive, small_frame, summarise
+from ridegauge.frames import derive, small_frame, stacked, summarise
+from ridegauge.functions.literals import quoted
 from ridegauge.ml.evaluation import should_replace
 from ridegauge.ml.model import DemandModel
 from ridegauge.operators.accuracy import overall_metrics
@@ -17,9 +17,9 @@ from ridegauge.session import cached, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.files import write_document
 from ridegauge.sources.sinks import write_table
-from ridegauge.sources.tables import read_clean_rentals
+from ridegauge.sources.tables import read_learning_rows
 
-# A window is a stretch of the calendar, so its month and season always differ from the reference.
+# A window is a stretch of the calendar, so its month and season say nothing about drift.
 WATCHED_FEATURES = tuple(name for name in FEATURES if name not in ("mnth", "season"))
 
 # Windows are named by their first month; the whole first year comes before them all.
@@ -35,26 +35,25 @@ def drift_retraining_loop(
 ) -> DataFrame:
     """Replay the production year window by window under the escalation policy.
 
-    Each window is scored by the model in service and compared with that model's training rows of the same
-    seasons. After enough alerts in a row, a new model learns from all data up to then. It takes over, and its
-    training rows become the reference, if it passes the gate and is no worse on the window's held-out hours.
-    No step sees a later window.
+    Each window is scored by the model in service and compared with the same months of the first year. After
+    enough alerts in a row, a new model learns from all data up to then. It takes over if it passes the gate and
+    is no worse on the window's held-out hours. That window then becomes a second reference, and a feature drifts
+    only if it is far from both. No step sees a later window.
 
     Models go to ``models/<version>``, ``production.json`` names the last one in service, and ``history`` has
     one row per window.
     """
     out_dir, drift = output_folder(spark, out_dir, "drift_retraining_loop"), settings.drift
     windowed = derive(
-        read_clean_rentals(spark, data_dir, "yr", *FEATURES, TARGET),
+        read_learning_rows(spark, data_dir, settings),
         held_out=is_held_out(settings.split),
         first_month=f"IF(yr = 0, {_FIRST_YEAR}, mnth - (mnth - 1) % {drift.replay_months})",
     )
     history, open_streaks = [], {}
     with cached(windowed) as rows:
         service = _Service(rows, out_dir, settings)
-        calendar = summarise(rows.where("yr = 1"), ["first_month"], seasons="collect_set(season)")
-        for month, seasons in sorted(calendar.collect()):
-            window = {"first_month": month, **service.watch(month, seasons), "retrained": False, "promoted": False}
+        for (month,) in sorted(rows.where("yr = 1").select("first_month").distinct().collect()):
+            window = {"first_month": month, **service.watch(month), "retrained": False, "promoted": False}
             window["streak"] = open_streaks.get(month - drift.replay_months, 0) + 1 if window["alert"] else 0
             if window["streak"] >= drift.retrain_streak:
                 window |= service.retrain(month)
@@ -64,18 +63,23 @@ def drift_retraining_loop(
 
 
 class _Service:
-    """The model in service, together with the rows that it learned from."""
+    """The model in service, together with the last window that it learned from."""
 
     def __init__(self, rows: DataFrame, out_dir: str, settings: Settings):
         self._spark, self._rows, self._out_dir, self._settings = rows.sparkSession, rows, out_dir, settings
         self._version = 0
-        self._promote(*self._learn(_FIRST_YEAR))
+        self._promote(self._learn(_FIRST_YEAR), _FIRST_YEAR)
 
-    def watch(self, month: int, seasons: list[int]) -> dict:
+    def watch(self, month: int) -> dict:
         """A window's error, and its drift weighted by the model's own feature scores."""
         drift, current = self._settings.drift, self._rows.where(f"first_month = {month}")
-        sides = both_sides(self._reference.where(F.col("season").isin(seasons)), current)
-        flags = flag_by_distance(compare(side_counts(sides, [], WATCHED_FEATURES), []), drift)
+        references = [f"yr = 0 AND mnth BETWEEN {month} AND {month + drift.replay_months - 1}"]
+        if self._learnt_until != _FIRST_YEAR:
+            references.append(f"first_month = {self._learnt_until}")
+        pairs = (derive(both_sides(self._rows.where(test), current), against=quoted(test)) for test in references)
+        distances = compare(side_counts(stacked(*pairs), ["against"], WATCHED_FEATURES), ["against"])
+        testable = flag_by_distance(distances.where(f"n_reference >= {drift.min_rows}"), drift)
+        flags = summarise(testable, ["column_name"], drifted="bool_and(drifted)")
         alerts = drift_alerts(flags.join(self._weights(), "column_name", "left"), [], drift, "weight")
         verdict, error = concurrently(self._spark, alerts.first, lambda: _metrics(self._model, current))
         alert = verdict.alert and error["n"] >= drift.min_rows
@@ -83,21 +87,21 @@ class _Service:
 
     def retrain(self, month: int) -> dict:
         """Learn from everything up to this window, and promote the result if it is acceptable."""
-        challenger, known = self._learn(month)
+        challenger = self._learn(month)
         unseen = self._rows.where(f"held_out AND first_month = {month}")
         old_r2, new_r2 = (_metrics(model, unseen)["r2"] for model in (self._model, challenger))
         promoted = should_replace(old_r2, new_r2, self._settings.gate)
         if promoted:
-            self._promote(challenger, known)
+            self._promote(challenger, month)
         return {"retrained": True, "old_r2": old_r2, "new_r2": new_r2, "promoted": promoted}
 
-    def _learn(self, month: int) -> tuple[DemandModel, DataFrame]:
+    def _learn(self, month: int) -> DemandModel:
         known = self._rows.where(f"NOT held_out AND first_month <= {month}")
-        return DemandModel.fit(known, self._settings.features, self._settings.trees), known
+        return DemandModel.fit(known, self._settings.features, self._settings.trees)
 
-    def _promote(self, model: DemandModel, reference: DataFrame) -> None:
+    def _promote(self, model: DemandModel, month: int) -> None:
         self._version += 1
-        self._model, self._reference = replace(model, version=str(self._version)), reference
+        self._model, self._learnt_until = replace(model, version=str(self._version)), month
         folder = f"{self._out_dir}/models/{self._version}"
         self._model.save(self._spark, folder)
         write_document(self._spark, f"{self._out_dir}/production.json", {"version": self._version, "model_dir": folder})

@@ -7,7 +7,7 @@ from ridegauge.functions.literals import listed
 from ridegauge.operators.requests import PREDICT_ENDPOINTS, check_requests, feature_hash
 from ridegauge.session import checkpointed
 from ridegauge.settings import DEFAULTS, Settings
-from ridegauge.sources.tables import read_distinct
+from ridegauge.sources.tables import read_table
 
 
 def validate_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -16,9 +16,8 @@ def validate_requests(spark: SparkSession, data_dir: str, settings: Settings = D
     The first that applies counts: 'too_large', 'unknown_endpoint', 'malformed', 'bad_batch_size',
     'bad_record', 'ok'.
     """
-    requests = read_distinct(spark, data_dir, "predict_requests", "endpoint", "body")
-    checked = check_requests(requests, settings.serving)
-    return checked.select("request_id", "verdict", "n_records", "bad_fields")
+    checked = check_requests(read_table(spark, data_dir, "predict_requests"), settings.serving)
+    return checked.select("request_id", "verdict", "n_records", "bad_fields").distinct()
 
 
 def request_feature_hashes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,9 +26,9 @@ def request_feature_hashes(spark: SparkSession, data_dir: str, settings: Setting
     ``n_same`` counts the requests that share the fingerprint, this one included.
     """
     asked = f"endpoint IN ({listed(PREDICT_ENDPOINTS)})"
-    requests = read_distinct(spark, data_dir, "predict_requests", "endpoint", "body", where=asked)
+    requests = read_table(spark, data_dir, "predict_requests").where(asked)
     legal = check_requests(requests, settings.serving).where("verdict = 'ok'")
     hashed = derive_once(legal, feature_hash=feature_hash("records"))
-    hashes = checkpointed(hashed.select("request_id", "feature_hash"))
+    hashes = checkpointed(hashed.select("request_id", "feature_hash").distinct())
     counts = summarise(hashes, ["feature_hash"], n_same="count(*)")
     return join_summary(hashes, counts, ["feature_hash"]).select(*hashes.columns, "n_same")

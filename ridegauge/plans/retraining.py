@@ -10,11 +10,11 @@ from ridegauge.ml.evaluation import should_replace
 from ridegauge.ml.model import DemandModel
 from ridegauge.operators.accuracy import SUBGROUP_FIELDS, subgroup_metrics
 from ridegauge.operators.splits import is_held_out
-from ridegauge.schema import FEATURES, TARGET
+from ridegauge.schema import TARGET
 from ridegauge.session import cached, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.sinks import write_table
-from ridegauge.sources.tables import read_clean_rentals
+from ridegauge.sources.tables import read_learning_rows
 
 _MODELS = ("old", "new")
 
@@ -28,7 +28,7 @@ def retrain_after_drift(
     saved only if it passes the gate and is no worse than the old one.
     """
     out_dir = output_folder(spark, out_dir, "retrain_after_drift")
-    clean = read_clean_rentals(spark, data_dir, "yr", *FEATURES, TARGET)
+    clean = read_learning_rows(spark, data_dir, settings)
     with cached(derive(clean, held_out=is_held_out(settings.split))) as rows:
         known, unseen = rows.where("NOT held_out"), rows.where("held_out AND yr = 1")
         fit = partial(DemandModel.fit, features=settings.features, trees=settings.trees)

@@ -6,18 +6,18 @@ from ridegauge.frames import derive, project
 from ridegauge.functions.literals import listed, quoted
 from ridegauge.functions.text import first_label
 from ridegauge.ml.model import DemandModel
-from ridegauge.ml.store import load_model, saved_once
+from ridegauge.ml.store import load_model
 from ridegauge.operators.requests import SCENARIO_FIELDS, check_requests, legal_records
 from ridegauge.schema import FEATURES, RANGES, TARGET
 from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.sinks import write_table
-from ridegauge.sources.tables import read_clean_rentals, read_distinct, read_train_set
+from ridegauge.sources.tables import read_learning_rows, read_table
 
 
 def fit_stand_in(spark: SparkSession, data_dir: str, settings: Settings) -> DemandModel:
     """Fit the ensemble that answers requests when no saved model is named, on the whole first year."""
-    with cached(read_clean_rentals(spark, data_dir, "yr", *FEATURES, TARGET).where("yr = 0")) as first_year:
+    with cached(read_learning_rows(spark, data_dir, settings).where("yr = 0")) as first_year:
         return DemandModel.fit(first_year, settings.features, settings.stand_in)
 
 
@@ -30,18 +30,21 @@ def score_production_year(
 ) -> DataFrame:
     """Score every production hour with a saved model and write ``scored`` for monitoring.
 
-    ``model_dir`` is a model or a registry. Without it, a model is fitted on the train set and saved first.
+    ``model_dir`` is a model or a registry. Without it, every run fits a model on the train set and saves it first.
     """
     out_dir = output_folder(spark, out_dir, "score_production_year")
+    rows = read_learning_rows(spark, data_dir, settings, "city_id").where("split IN ('train', 'production')")
 
-    def fit() -> DemandModel:
-        with cached(read_train_set(spark, data_dir, settings.split)) as train:
-            return DemandModel.fit(train, settings.features, settings.trees)
+    def score(folder: str) -> DataFrame:
+        hours = project(rows.where("yr = 1"), "instant", "city_id", *FEATURES, target=TARGET)
+        return write_table(load_model(spark, folder, settings.model_name).predict(hours), f"{out_dir}/scored")
 
-    model = load_model(spark, model_dir or saved_once(spark, f"{out_dir}/model", fit), settings.model_name)
-    production = read_clean_rentals(spark, data_dir, "city_id", "yr", *FEATURES, TARGET).where("yr = 1")
-    hours = project(production, "instant", "city_id", *FEATURES, target=TARGET)
-    return write_table(model.predict(hours), f"{out_dir}/scored")
+    if model_dir:
+        return score(model_dir)
+    with cached(rows):
+        model = DemandModel.fit(rows.where("split = 'train'"), settings.features, settings.trees)
+        model.save(spark, f"{out_dir}/model")
+        return score(f"{out_dir}/model")
 
 
 def scenario_curves(
@@ -56,8 +59,8 @@ def scenario_curves(
     else:
         model = fit_stand_in(spark, data_dir, settings)
     asked = f"endpoint IN ({listed(SCENARIO_FIELDS)})"
-    requests = read_distinct(spark, data_dir, "predict_requests", "endpoint", "body", where=asked)
-    records = legal_records(check_requests(requests, settings.serving), "request_id", "endpoint")
+    requests = read_table(spark, data_dir, "predict_requests").where(asked)
+    records = legal_records(check_requests(requests, settings.serving), "request_id", "endpoint").distinct()
 
     varies = {name: f"endpoint = {quoted(endpoint)}" for endpoint, name in SCENARIO_FIELDS.items()}
     values = " ".join(f"WHEN {test} THEN sequence{RANGES[name]}" for name, test in varies.items())

@@ -1,10 +1,14 @@
 """What the scraped metrics pages say about the serving instances."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.formats.metrics_pages import METRIC_NAME, page_lines, sample_labels, samples, with_labels
 from ridegauge.frames import derive, for_each_of, project, stacked, summarise, top_per_group
+from ridegauge.functions.literals import double
 from ridegauge.functions.times import window_start
+from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.tables import read_distinct, read_table
 
 # What a well-instrumented instance has metrics about.
@@ -14,6 +18,11 @@ NAMES_SHOWN = 6
 INFERENCE_COUNTER = "rental_inference_total"
 INFERENCE_LABELS = ("endpoint", "model_version", "output_class")
 
+LATENCY_HISTOGRAM = "rental_prediction_latency_seconds"
+# The upper edges of its buckets in seconds, as the pages write them.
+LATENCY_EDGES = ("0.001", "0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1.0", "+Inf")
+LATENCY_WINDOW_MINUTES = 5
+
 _RESTARTED = "value < before"
 _STEP = f"IF({_RESTARTED}, value, value - before)"
 
@@ -80,3 +89,60 @@ def scrape_inference_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         per_second=f"{increase} / 60",
         n_restarts=f"sum(inner_restarts) + count_if({_RESTARTED})",
     )
+
+
+def scrape_latency_objective(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate each instance's latency percentiles from its scraped histogram, and check the objective on the 99th.
+
+    Windows last five minutes and start every minute. A page counts only if it has the sum and every bucket, and a
+    value that falls marks a restart. Percentiles are interpolated inside their bucket, and reach at most the last edge.
+    """
+    added = _histogram_steps(read_table(spark, data_dir, "metric_scrapes"))
+    minute = "unix_seconds(minute_start)"
+    starts = f"explode(sequence({minute} - {60 * (LATENCY_WINDOW_MINUTES - 1)}, {minute}, 60))"
+    totals = ", ".join(f"sum(added[{place}])" for place in range(len(LATENCY_EDGES)))
+    windows = summarise(
+        derive(added, start=starts),
+        ["instance", "start"],
+        buckets=f"array({totals})",
+        n=f"sum(added[{len(LATENCY_EDGES) - 1}])",
+        seconds="sum(element_at(added, -1))",
+    )
+    figures = project(
+        windows.where("n > 0"),
+        "instance",
+        window_start="timestamp_seconds(start)",
+        n="n",
+        mean_ms="1000 * seconds / n",
+        **{f"p{percent}_ms": f"1000 * {_bucket_percentile(percent)}" for percent in (50, 95, 99)},
+    )
+    return derive(figures, objective_met=f"round(p99_ms, 6) < {double(settings.serving.latency_objective_ms)}")
+
+
+def _histogram_steps(scrapes: DataFrame) -> DataFrame:
+    """What each complete page ``added`` to its instance's buckets and, last, to their sum.
+
+    Pages are ordered inside their minute, and only one row per minute is ordered across the instance's history.
+    """
+    lines = samples(scrapes, [f"{LATENCY_HISTOGRAM}_{part}" for part in ("bucket", "sum")]).where("value IS NOT NULL")
+    parts = [*(f"endswith(metric, '_bucket') AND le = '{edge}'" for edge in LATENCY_EDGES), "endswith(metric, '_sum')"]
+    last = ", ".join(f"max_by(value, line_no) FILTER (WHERE {part})" for part in parts)
+    pages = summarise(with_labels(lines, ["le"]), ["instance", "scraped_at"], now=f"array({last})")
+    complete = derive(pages.where("forall(now, value -> value IS NOT NULL)"), minute_start=window_start("scraped_at", 60))
+    minutes = summarise(complete, ["instance", "minute_start"], pages="sort_array(collect_list((scraped_at, now))).now")
+    linked = derive(minutes, opening="lag(element_at(pages, -1)) OVER (PARTITION BY instance ORDER BY minute_start)")
+    pairs = "inline(transform(pages, (now, i) -> named_struct('now', now, 'before', IF(i = 0, opening, pages[i - 1]))))"
+    steps = derive(linked.selectExpr("instance", "minute_start", pairs), rise="zip_with(now, before, (a, b) -> a - b)")
+    return derive(steps.where("before IS NOT NULL"), added="IF(array_min(rise) < 0, now, rise)")
+
+
+def _bucket_percentile(percent: int) -> str:
+    """A percentile in seconds from the cumulative ``buckets`` of ``n`` values. Whole counts compare exactly."""
+    edges = [0.0, *map(float, LATENCY_EDGES[:-1])]
+    counts = ["0D", *(f"buckets[{place}]" for place in range(len(edges) - 1))]
+    cases = (
+        f"WHEN 100 * {count} >= {percent} * n "
+        f"THEN {double(low)} + {double(high - low)} * ({percent} * n / 100 - {below}) / ({count} - {below})"
+        for (low, high), (below, count) in zip(pairwise(edges), pairwise(counts))
+    )
+    return f"CASE {' '.join(cases)} ELSE {double(edges[-1])} END"

@@ -40,3 +40,8 @@ SOURCE_TYPES = {
 }
 SOURCE_COLUMNS = tuple(SOURCE_TYPES)
 RENTAL_COLUMNS = ("instant", "city_id", "station_id", *SOURCE_COLUMNS[1:])
+
+# What a run stores for a release. The model and preprocessor files hold JSON.
+METRICS_FILE, MODEL_FILE, PREPROCESSOR_FILE = "metrics.json", "model.bin", "preprocessor.bin"
+# The param of a run that says where its model is saved; registration copies it to the version.
+MODEL_DIR_PARAM = "model_dir"

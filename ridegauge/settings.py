@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
 from typing import Any
 
+from ridegauge.schema import CATEGORICAL, COUNTS, NUMERIC, TARGET
+
 
 @dataclass(frozen=True)
 class Paths:
@@ -36,20 +38,34 @@ class Split:
 
 @dataclass(frozen=True)
 class Features:
-    """How many encoded features stay, whether hour and month become sines and cosines, and whether
-    numeric gaps take the "median", "mean" or "most_frequent" value."""
+    """What models learn from, and what they predict.
+
+    ``numeric`` and ``categorical`` choose among the features, and ``target`` among the counts; results call the
+    chosen count ``cnt``. Of the encoded features ``k`` stay, and with ``cyclic`` hour and month become sines and
+    cosines. Gaps take the "median" or the "most_frequent" value, and numeric ones may take the "mean".
+    """
 
     k: int = 14
     cyclic: bool = True
     numeric_fill: str = "median"
+    categorical_fill: str = "most_frequent"
+    numeric: tuple[str, ...] = NUMERIC
+    categorical: tuple[str, ...] = CATEGORICAL
+    target: str = TARGET
+
+    def __post_init__(self):
+        for chosen, known in ((self.numeric, NUMERIC), (self.categorical, CATEGORICAL), ([self.target], COUNTS)):
+            if not chosen or not set(chosen) <= set(known):
+                raise ValueError(f"choose from {', '.join(known)} instead of {list(chosen)}")
 
 
 @dataclass(frozen=True)
 class Trees:
     """One tree ensemble. ``max_iter`` counts boosting stages, or the trees of a forest.
 
-    With a ``tolerance``, boosting stops at the first stage that lowers the training loss by less
-    than that share.
+    With a ``tolerance``, boosting holds out a tenth of its rows and stops at the first stage that lowers their
+    loss by less than that share. Rows are dealt to at least ``partitions`` tasks. That number shapes the random
+    draws, so it is a setting and does not follow the cluster.
     """
 
     model_type: str = "boosting"
@@ -60,6 +76,7 @@ class Trees:
     min_samples_leaf: int = 10
     l2_regularization: float = 0.0
     tolerance: float | None = None
+    partitions: int = 2
     seed: int = 42
 
 
@@ -77,13 +94,11 @@ class SearchSpace:
 
 @dataclass(frozen=True)
 class Search:
-    """``trials`` is the budget of the full search, ``training_trials`` that of a training run."""
+    """How many ``trials`` a search has, over how many ``folds``, and the ``tolerance`` of their boosting."""
 
     trials: int = 60
-    training_trials: int = 3
-    refinements: int = 1
     folds: int = 3
-    tolerance: float = 0.01
+    tolerance: float | None = 1e-4
     seed: int = 42
     space: SearchSpace = SearchSpace()
 
@@ -147,8 +162,8 @@ class Streams:
     """How streams run.
 
     Without an ``interval`` such as "30 seconds", a stream takes what has arrived and stops.
-    Without a ``horizon`` such as "14 days", rows count however late they are and state is kept for
-    good; with one, older state is released and older rows are ignored.
+    Rows count however late they are. A ``horizon`` such as "14 days" bounds the state: a row's key is
+    forgotten that long after it was read, so a repeat that comes even later counts again.
     """
 
     interval: str | None = None

@@ -33,6 +33,12 @@ def finished_parts(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names)
 
 
+def numbered_parts(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers N, ascending, of the subfolders ``<prefix>N``."""
+    system, pattern = _locate(spark, f"{folder}/{prefix}*")
+    return sorted(int(part.getPath().getName().removeprefix(prefix)) for part in system.globStatus(pattern) or ())
+
+
 def listing_digest(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files at a path; it changes when they do."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -1,8 +1,9 @@
 """Table outputs. All are written by the executors, one file per task."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ridegauge.sources import files
 
@@ -14,7 +15,6 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-MAX_CSV_COLUMNS = 20_480
 JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -40,11 +40,30 @@ def read_csv(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, str]]
 
     The columns are named by position, since headers may hold any character or differ only in case.
     """
-    options = {**CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", "maxColumns": MAX_CSV_COLUMNS}
+    options = {**CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", "maxColumns": _most_columns(spark, path)}
     lines = spark.read.csv(path, **{**options, "header": False})
     return spark.read.csv(path, lines.schema, **options), dict(zip(lines.first() or (), lines.columns))
 
 
+def _most_columns(spark: SparkSession, path: str) -> int:
+    """More columns than a CSV table's header has, from the commas in its lines up to where its quotes close."""
+    commas = quotes = 0
+    counts = spark.read.text(path).selectExpr("regexp_count(value, ',')", """regexp_count(value, '"')""")
+    for line_commas, line_quotes in _first_rows(counts):
+        commas, quotes = commas + line_commas, quotes + line_quotes
+        if quotes % 2 == 0:
+            break
+    return commas + 2
+
+
+def _first_rows(rows: DataFrame) -> Iterator[Row]:
+    """The rows in order, fetched in doubling steps for a reader that stops early."""
+    given = 0
+    while len(fetched := rows.take(2 * given + 1)) > given:
+        yield from fetched[given:]
+        given = len(fetched)
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table that a job both reads and changes.

@@ -1,23 +1,26 @@
 """The input tables. Each is ``<data_dir>/<name>.parquet``, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ridegauge.errors import InputError
+from ridegauge.frames import small_frame
 from ridegauge.functions.numbers import is_finite
 from ridegauge.operators.cleaning import clean_rows
 from ridegauge.operators.constraints import require_columns
 from ridegauge.operators.splits import is_held_out, stable_split
 from ridegauge.schema import CODES, RENTAL_COLUMNS, SOURCE_TYPES, TARGET, WEATHER
-from ridegauge.settings import Split
+from ridegauge.settings import Settings
 from ridegauge.sources import files
+from ridegauge.sources.sinks import write_table
 
 _CONDITIONS = ", ".join(f"{name} {SOURCE_TYPES[name]}" for name in (*CODES, *WEATHER))
+_COUNTS = "casual bigint, registered bigint, cnt bigint"
+_SOURCE_NOTE = "_source.json"
 
 SCHEMAS = {
-    "hourly_rentals": (
-        f"instant bigint, city_id bigint, station_id bigint, dteday string, {_CONDITIONS}, "
-        "casual bigint, registered bigint, cnt bigint"
-    ),
+    "hourly_rentals": f"instant bigint, city_id bigint, station_id bigint, dteday string, {_CONDITIONS}, {_COUNTS}",
+    "clean_rentals": f"instant bigint, city_id bigint, station_id bigint, dteday date, {_CONDITIONS}, {_COUNTS}",
     "rental_files": (
         "file_id bigint, city_id bigint, file_name string, delivered_at timestamp, "
         "expected_md5 string, content string"
@@ -84,6 +87,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table's declared columns without any rows."""
+    return small_frame(spark, [], SCHEMAS[name])
+
+
+def append_rows(rows: DataFrame, data_dir: str, name: str, unique: str | None = None) -> DataFrame:
+    """Append under the table's declared schema, leaving out ``unique`` keys that it already has; return the table."""
+    spark = rows.sparkSession
+    fields = StructType.fromDDL(SCHEMAS[name])
+    typed = rows.select(*(rows[field.name].cast(field.dataType) for field in fields))
+    if unique and not missing_tables(spark, data_dir, name):
+        typed = typed.join(read_table(spark, data_dir, name), unique, "left_anti")
+    typed.write.parquet(table_path(data_dir, name), mode="append")
+    return read_table(spark, data_dir, name)
+
+
 def read_distinct(spark: SparkSession, data_dir: str, name: str, *columns: str, where: str = "true") -> DataFrame:
     """The delivery key and ``columns`` of a table, with every row once.
 
@@ -103,19 +122,38 @@ def read_strict_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_clean_rentals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``instant`` and ``columns`` of the clean observations."""
+    """``instant`` and ``columns`` of the clean observations, from the table ``clean_rentals`` if that is current."""
+    if _has_current_clean_table(spark, data_dir):
+        return read_table(spark, data_dir, "clean_rentals").select(*dict.fromkeys(("instant", *columns)))
     return clean_rows(read_table(spark, data_dir, "hourly_rentals"), columns)
 
 
-def read_learning_rows(spark: SparkSession, data_dir: str, split: Split, *columns: str) -> DataFrame:
-    """The clean rows' instant, year, features, target and ``columns``, with their stable ``split``."""
-    return stable_split(read_clean_rentals(spark, data_dir, *CODES, *WEATHER, TARGET, *columns), split)
+def write_clean_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace ``clean_rentals``, partitioned by year. A note of the raw files that it was made from goes last."""
+    raw, path = read_table(spark, data_dir, "hourly_rentals"), table_path(data_dir, "clean_rentals")
+    source = files.listing_digest(spark, table_path(data_dir, "hourly_rentals"))
+    clean = write_table(clean_rows(raw), path, "yr")
+    files.write_document(spark, f"{path}/{_SOURCE_NOTE}", source)
+    return clean
+
+
+def _has_current_clean_table(spark: SparkSession, data_dir: str) -> bool:
+    note, raw = f"{table_path(data_dir, 'clean_rentals')}/{_SOURCE_NOTE}", table_path(data_dir, "hourly_rentals")
+    if not files.exists(spark, note):
+        return False
+    return not files.exists(spark, raw) or files.read_document(spark, note) == files.listing_digest(spark, raw)
+
+
+def read_learning_rows(spark: SparkSession, data_dir: str, settings: Settings, *columns: str) -> DataFrame:
+    """The clean rows' instant, year, features and ``columns``, the chosen target as ``cnt``, and their ``split``."""
+    target = settings.features.target
+    rows = read_clean_rentals(spark, data_dir, *CODES, *WEATHER, target, *columns)
+    return stable_split(rows.withColumnRenamed(target, TARGET), settings.split)
 
 
-def read_train_set(spark: SparkSession, data_dir: str, split: Split) -> DataFrame:
-    """The train rows alone. Instants that are held out are dropped before the shuffle."""
-    rows = read_clean_rentals(spark, data_dir, *CODES, *WEATHER, TARGET)
-    return rows.where(f"yr = 0 AND NOT {is_held_out(split)}")
+def read_train_set(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The train rows alone. Instants that are held out are dropped before any shuffle."""
+    return read_learning_rows(spark, data_dir, settings).where(f"yr = 0 AND NOT {is_held_out(settings.split)}")
 
 
 def read_scored_hours(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

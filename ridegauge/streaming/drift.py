@@ -23,9 +23,10 @@ from ridegauge.sources.files import exists
 from ridegauge.sources.sinks import write_table
 from ridegauge.sources.tables import read_distinct
 from ridegauge.streaming.runner import distinct_stream, run_stream
-from ridegauge.streaming.tables import TallyTable, UpsertTable
+from ridegauge.streaming.tables import WindowedTable
 
 HOUR = 3600
+SALTS_PER_PARTITION = 8
 
 # A constant column, counted like the others, whose weight is the number of records.
 _RECORDS = "records"
@@ -46,6 +47,16 @@ class _Watch:
     columns: tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class _Retest:
+    """A batch's testable ``windows`` and their ``tests``; none starts before the epoch second ``earliest``."""
+
+    batch: int
+    earliest: int
+    windows: DataFrame
+    tests: DataFrame
+
+
 def stream_window_drift(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -54,10 +65,10 @@ def stream_window_drift(
     The table ``drift`` gains an hour once it has enough records, and late ones revise it.
     """
     out_dir = output_folder(spark, out_dir, "stream_window_drift")
-    table = UpsertTable(f"{out_dir}/drift", StructType.fromDDL(_TESTS), ("window_start", "column_name"))
+    table = WindowedTable(f"{out_dir}/drift", StructType.fromDDL(_TESTS))
     watch = _Watch((), HOUR, (*CODES, *CONTINUOUS))
-    _run(spark, data_dir, out_dir, settings, watch, lambda _, tests, batch: table.write(tests, batch))
-    return table.read(spark)
+    _run(spark, data_dir, out_dir, settings, watch, lambda retest: table.write(retest.tests, retest.batch))
+    return table.newest(spark, ("window_start", "column_name"))
 
 
 def stream_drift_escalation(
@@ -71,21 +82,28 @@ def stream_drift_escalation(
     """
     out_dir, drift = output_folder(spark, out_dir, "stream_drift_escalation"), settings.drift
     watch, keys = _Watch(("city_id",), 6 * HOUR, FEATURES), ("city_id", "window_start")
-    alerts = UpsertTable(f"{out_dir}/alerts", StructType.fromDDL(_ALERTS), keys)
-    escalated = StructType.fromDDL(f"{_ALERTS}, streak int, retrain boolean")
-    history = UpsertTable(f"{out_dir}/history", escalated, keys)
-
-    def escalate(windows: DataFrame, tests: DataFrame, batch: int) -> None:
-        flags = windows.join(tests.drop("n_current"), list(keys), "left")
-        alerts.write(drift_alerts(flags, [*keys, "n_current"], drift), batch)
-        revisions = summarise(windows, ["city_id"], revised_from="min(window_start)")
-        verdicts = alerts.read(tests.sparkSession).join(revisions, "city_id")
-        streaks = with_streaks(verdicts, ["city_id"], f"unix_seconds(window_start) DIV {watch.seconds}")
-        affected = streaks.where("window_start >= revised_from")
-        history.write(derive(affected, retrain=f"streak >= {drift.retrain_streak}"), batch)
+    alerts = WindowedTable(f"{out_dir}/alerts", StructType.fromDDL(_ALERTS))
+    history = WindowedTable(f"{out_dir}/history", StructType.fromDDL(f"{_ALERTS}, streak int, retrain boolean"))
+
+    def escalate(retest: _Retest) -> None:
+        session, since = retest.tests.sparkSession, retest.earliest
+        flags = retest.windows.join(retest.tests.drop("n_current"), list(keys), "left")
+        alerts.write(drift_alerts(flags, [*keys, "n_current"], drift), retest.batch)
+
+        # Streaks are counted again from the earliest reopened window, on top of where they stood just before it.
+        revisions = summarise(retest.windows, ["city_id"], revised_from="min(window_start)")
+        before = project(history.newest(session, keys, [since - watch.seconds]), "city_id", carried="streak")
+        verdicts = alerts.newest(session, keys, [start for start in alerts.windows(session) if start >= since])
+        period = f"(unix_seconds(window_start) - {since}) DIV {watch.seconds}"
+        recounted = with_streaks(verdicts.join(revisions, "city_id"), ["city_id"], period)
+        streaks = derive(
+            recounted.where("window_start >= revised_from").join(before, "city_id", "left"),
+            streak=f"streak + IF(streak > {period}, coalesce(carried, 0), 0)",
+        )
+        history.write(derive(streaks, retrain=f"streak >= {drift.retrain_streak}"), retest.batch)
 
     _run(spark, data_dir, out_dir, settings, watch, escalate)
-    return history.read(spark)
+    return history.newest(spark, keys)
 
 
 def _run(
@@ -94,9 +112,9 @@ def _run(
     out_dir: str,
     settings: Settings,
     watch: _Watch,
-    on_tests: Callable[[DataFrame, DataFrame, int], object],
+    on_retest: Callable[[_Retest], object],
 ) -> None:
-    """Run the stream, passing each batch's testable windows and their tests to ``on_tests``."""
+    """Run the stream, passing each batch's testable windows and their tests to ``on_retest``."""
     window, drift = [*watch.keys, "window_start"], settings.drift
     reference = _fixed_reference(spark, data_dir, f"{out_dir}/reference", watch)
     records = derive(
@@ -104,17 +122,23 @@ def _run(
         window_start=window_start("logged_at", watch.seconds),
     )
     schema = _value_counts(records, window, watch).schema
-    tallies = TallyTable(f"{out_dir}/counts", schema, (*window, "column_name", "value"))
+    tallies = WindowedTable(f"{out_dir}/counts", schema)
 
     def retest(rows: DataFrame, batch: int) -> None:
         with cached(_value_counts(rows, window, watch)) as arrived:
+            touched = arrived.where(_IS_SIZE).select(*window)
+            starts = [start for (start,) in touched.selectExpr("unix_seconds(window_start)").distinct().collect()]
+            if not starts:
+                return
             tallies.write(arrived, batch)
-            with cached(_reopened(tallies, arrived, window)) as totals:
+            reopened = _counts_within(tallies.read(rows.sparkSession, starts), touched)
+            with cached(summarise(reopened, [*window, "column_name", "value"], weight="sum(weight)")) as totals:
+                needed = _counts_within(reference, touched.select(*watch.keys).distinct()) if watch.keys else reference
                 sizes = totals.where(f"{_IS_SIZE} AND weight >= {drift.min_rows}")
                 windows = sizes.join(reference, [*watch.keys, "column_name"], "left_semi")
-                statistics = compare_windows(reference, totals.where(f"NOT {_IS_SIZE}"), watch.keys, "window_start")
+                statistics = compare_windows(needed, totals.where(f"NOT {_IS_SIZE}"), watch.keys, "window_start")
                 tests = flag_by_test(statistics.join(windows, window, "left_semi"), CONTINUOUS, drift)
-                on_tests(project(windows, *window, n_current="weight"), tests, batch)
+                on_retest(_Retest(batch, min(starts), project(windows, *window, n_current="weight"), tests))
 
     run_stream(records, retest, out_dir, settings.streams)
 
@@ -128,12 +152,16 @@ def _fixed_reference(spark: SparkSession, data_dir: str, path: str, watch: _Watc
     return write_table(counts, path)
 
 
-def _reopened(tallies: TallyTable, arrived: DataFrame, window: list[str]) -> DataFrame:
-    """All counts of the windows that a batch touched. The scan skips files that hold only older ones."""
-    touched = arrived.where(_IS_SIZE)
-    earliest = touched.selectExpr("coalesce(min(unix_seconds(window_start)), 0)").first()[0]
-    recent = tallies.read(arrived.sparkSession).where(f"window_start >= timestamp_seconds({earliest})")
-    return recent.join(touched, window, "left_semi")
+def _counts_within(counts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The counts that belong to one of ``groups``.
+
+    One window or city may hold them all, and a stream gets no adaptive execution to split it. So the counts are
+    salted by column and value, and each group is repeated for every salt.
+    """
+    n_salts = SALTS_PER_PARTITION * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = derive(counts, salt=f"pmod(hash(column_name, value), {n_salts})")
+    repeated = derive(groups, salt=f"explode(sequence(0, {n_salts - 1}))")
+    return salted.join(repeated, repeated.columns, "left_semi").select(*counts.columns)
 
 
 def _value_counts(rows: DataFrame, keys: Sequence[str], watch: _Watch) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.frames import summarise
-from ridegauge.session import is_local, session_options
+from ridegauge.session import session_options
 from ridegauge.settings import Streams
 from ridegauge.sources.tables import DELIVERY_KEYS, stream_table
 from ridegauge.streaming.tables import UpsertTable
@@ -24,7 +24,7 @@ STREAM_OPTIONS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Unlike the default type, this one has the statistics by which a reader skips old windows.
+    # Unlike the default type, this one has the statistics by which a reader skips old rows.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -40,14 +40,16 @@ def distinct_stream(
     """A table's rows as they arrive, each once: its key, event time and ``columns``, or all columns.
 
     The state holds only the keys seen. It is spread evenly, whatever the traffic of a single city.
+    A horizon ages keys by the time of reading and not by event time, so no row is ever too late to count.
     """
     identity = list(dict.fromkeys([*DELIVERY_KEYS[name], EVENT_TIMES[name]]))
     rows = stream_table(spark, data_dir, name, streams.files_per_batch).where(where)
     if columns:
         rows = rows.selectExpr(*identity, *columns)
-    if streams.horizon:
-        rows = rows.withWatermark(EVENT_TIMES[name], streams.horizon)
-    return rows.dropDuplicates(identity)
+    if not streams.horizon:
+        return rows.dropDuplicates(identity)
+    stamped = rows.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", streams.horizon)
+    return stamped.dropDuplicatesWithinWatermark(identity).drop("_read_at")
 
 
 def per_window(
@@ -72,7 +74,7 @@ def run_stream(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], ou
     """
     trigger = {"processingTime": streams.interval} if streams.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with session_options(stream.sparkSession, _start_options(stream.sparkSession)):
+    with session_options(stream.sparkSession, STREAM_OPTIONS):
         query = writer.start(checkpointLocation=f"{out_dir}/checkpoint")
     try:
         query.awaitTermination()
@@ -85,11 +87,3 @@ def maintain_table(updates: DataFrame, keys: Sequence[str], out_dir: str, stream
     table = UpsertTable(f"{out_dir}/table", updates.schema, tuple(keys))
     run_stream(updates, table.write, out_dir, streams)
     return table.read(updates.sparkSession)
-
-
-def _start_options(spark: SparkSession) -> dict[str, str]:
-    """Every shuffle partition opens a state store, and one machine gains nothing from more of them than cores."""
-    if not is_local(spark):
-        return STREAM_OPTIONS
-    key = "spark.sql.shuffle.partitions"
-    return {**STREAM_OPTIONS, key: str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))}

@@ -1,22 +1,32 @@
 """Serving prediction requests as they arrive."""
 
+import logging
+import time
+from dataclasses import replace
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.frames import project
+from ridegauge.errors import InputError
+from ridegauge.frames import derive, derive_once, project, summarise
 from ridegauge.functions.bands import demand_class
-from ridegauge.functions.literals import listed, quoted
+from ridegauge.functions.literals import double, listed, quoted
 from ridegauge.ml.model import DemandModel
-from ridegauge.ml.store import load_model, saved_once
-from ridegauge.operators.requests import PREDICT_ENDPOINTS, check_requests, legal_records
+from ridegauge.ml.store import load_model, load_production_model, saved_once, seed_registry
+from ridegauge.operators.registry import PRODUCTION
+from ridegauge.operators.requests import PREDICT_ENDPOINTS, check_requests, feature_hash, legal_records
 from ridegauge.plans.scoring import fit_stand_in
 from ridegauge.schema import FEATURES
 from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
+from ridegauge.sources.files import write_document
 from ridegauge.sources.tables import table_path
 from ridegauge.streaming.runner import distinct_stream, run_stream
-from ridegauge.streaming.tables import AppendTable
+from ridegauge.streaming.tables import AppendTable, JsonLinesTable
+
+log = logging.getLogger(__name__)
 
 
 def serve_request_stream(
@@ -28,34 +38,87 @@ def serve_request_stream(
 ) -> DataFrame:
     """Score the records of each legal request with the saved model, exactly once.
 
-    Predictions are appended with their time, features and model version to a ``prediction_log`` table that
-    the monitoring jobs can read. Illegal requests go to ``quarantine`` with their verdict; one bad record
-    rejects a whole request.
+    Predictions are appended with their time, features, model version, latency and feature hash to a
+    ``prediction_log`` table that the monitoring jobs can read, and ``events`` gets one JSON line per request.
+    Illegal requests go to ``quarantine`` with their verdict; one bad record rejects a whole request.
 
     ``model_dir`` is a model or a registry. Without it, the first run fits and saves a small forest.
     """
     out_dir = output_folder(spark, out_dir, "serve_request_stream")
-    fit = partial(fit_stand_in, spark, data_dir, settings)
-    model = load_model(spark, model_dir or saved_once(spark, f"{out_dir}/model", fit), settings.model_name)
-    requests = distinct_stream(spark, data_dir, "predict_requests", settings.streams)
-    checked = check_requests(requests, settings.serving)
-    predictions = AppendTable(table_path(out_dir, "prediction_log"), _served(checked, model).schema)
+    model = load_model(spark, model_dir or _stand_in(spark, data_dir, out_dir, settings), settings.model_name)
+    predictions, _ = _serve(spark, data_dir, out_dir, settings, model)
+    shown = ("request_id", "record_no", "received_at", *FEATURES, "prediction", "confidence", "output_class")
+    return predictions.select(*shown)
+
+
+def serve_from_registry(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    registry_dir: str | None = None,
+    model_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Serve like :func:`serve_request_stream` with a registry's Production version, and return the events.
+
+    If that version cannot be loaded, the local model in ``model_dir`` serves instead and ``serving.json`` says why;
+    with ``strict`` the job fails. Without a ``model_dir`` a small forest is fitted when one is needed, and without a
+    ``registry_dir`` the local model becomes the first Production version of a registry in ``out_dir``.
+    """
+    out_dir = output_folder(spark, out_dir, "serve_from_registry")
+
+    def local() -> str:
+        return model_dir or _stand_in(spark, data_dir, out_dir, settings)
+
+    if registry_dir is None:
+        registry_dir = f"{out_dir}/registry"
+        seed_registry(spark, registry_dir, settings.model_name, local(), metrics={})
+    try:
+        model, reason = load_production_model(spark, registry_dir, settings.model_name), None
+        version = f"{PRODUCTION}:v{model.version}"
+    except (InputError, ValueError, PySparkException, Py4JJavaError) as error:
+        reason = str(error).partition("\n")[0]
+        if strict:
+            raise InputError(f"the Production version cannot be loaded: {reason}") from error
+        log.warning("serving the local model: %s", reason)
+        model, version = DemandModel.load(spark, local()), "local"
+    write_document(spark, f"{out_dir}/serving.json", {"model_version": version, "fallback_reason": reason})
+    _, events = _serve(spark, data_dir, out_dir, settings, replace(model, version=version))
+    return events.drop("logged_at")
+
+
+def _stand_in(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> str:
+    return saved_once(spark, f"{out_dir}/model", partial(fit_stand_in, spark, data_dir, settings))
+
+
+def _serve(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: Settings, model: DemandModel
+) -> tuple[DataFrame, DataFrame]:
+    """Run the stream and return its log and its events. A batch's scoring time is shared evenly among its records."""
+    checked = check_requests(distinct_stream(spark, data_dir, "predict_requests", settings.streams), settings.serving)
+    logged = derive(_served(checked, model), latency_ms="0D")
+    predictions = AppendTable(table_path(out_dir, "prediction_log"), logged.schema)
+    events = JsonLinesTable(f"{out_dir}/events", _events(logged).schema)
     quarantine = AppendTable(f"{out_dir}/quarantine", checked.drop("records").schema)
 
     def serve(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            predictions.write(_served(rows, model), batch)
+        with cached(rows), cached(_served(rows, model)) as scored:
             quarantine.write(rows.where("verdict != 'ok'"), batch)
+            started = time.perf_counter()
+            n_records = scored.count()
+            timed = derive(scored, latency_ms=double(1000 * (time.perf_counter() - started) / max(n_records, 1)))
+            predictions.write(timed, batch)
+            events.write(_events(timed), batch)
 
     run_stream(checked, serve, out_dir, settings.streams)
-    return predictions.read(spark).select(
-        "request_id", "record_no", "received_at", *FEATURES, "prediction", "confidence", "output_class"
-    )
+    return predictions.read(spark), events.read(spark)
 
 
 def _served(checked: DataFrame, model: DemandModel) -> DataFrame:
     asked = checked.where(f"endpoint IN ({listed(PREDICT_ENDPOINTS)})")
-    records = legal_records(asked, "request_id", "city_id", "received_at", "endpoint")
+    hashed = derive_once(asked, feature_hash=feature_hash("records"))
+    records = legal_records(hashed, "request_id", "city_id", "received_at", "endpoint", "feature_hash")
     return project(
         model.predict_with_confidence(records),
         *records.columns,
@@ -66,3 +129,14 @@ def _served(checked: DataFrame, model: DemandModel) -> DataFrame:
         logged_at="received_at",
         arrived_at="current_timestamp()",
     )
+
+
+def _events(logged: DataFrame) -> DataFrame:
+    context = ("model_version", "feature_hash", "logged_at")
+    figures = {
+        "prediction": "round(avg(prediction), 6)",
+        "confidence": "round(avg(confidence), 6)",
+        "latency_ms": "round(sum(latency_ms), 3)",
+    }
+    requests = summarise(logged, ["request_id", "endpoint", *context], n_records="int(count(*))", **figures)
+    return requests.select("request_id", "endpoint", "n_records", *context, *figures)

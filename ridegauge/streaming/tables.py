@@ -1,17 +1,18 @@
-"""Parquet tables that a stream can write exactly once.
+"""Tables that a stream can write exactly once.
 
 Each micro-batch owns the folder ``batch=<number>``. A batch that is repeated after a stop replaces
 its own folder, so nothing is lost or doubled, and readers see committed folders only.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ridegauge.frames import first_per_group, small_frame, summarise
-from ridegauge.sources.files import finished_parts
-from ridegauge.sources.sinks import write_table
+from ridegauge.frames import first_per_group, project, small_frame
+from ridegauge.sources.files import exists, finished_parts, numbered_parts
+from ridegauge.sources.sinks import JSON_TIMES, write_json_lines, write_table
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,11 @@ class AppendTable:
         schema = StructType([*self.schema, StructField("batch", LongType())])
         if not batches:
             return small_frame(spark, [], schema.toDDL())
-        paths = (f"{self.folder}/batch={batch}" for batch in batches)
-        return spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        paths = [f"{self.folder}/batch={batch}" for batch in batches]
+        return self._load(spark.read.schema(schema).option("basePath", self.folder), paths)
+
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -72,8 +76,47 @@ class UpsertTable(AppendTable):
         return first_per_group(rows, self.keys, "batch DESC")
 
 
-class TallyTable(UpsertTable):
-    """A table in which a batch's ``weight`` adds to the earlier one with the same ``keys``."""
+class JsonLinesTable(AppendTable):
+    """An append table whose rows are compact JSON lines."""
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return summarise(rows, self.keys, weight="sum(weight)")
+    def write(self, rows: DataFrame, batch: int) -> None:
+        write_json_lines(rows.select(*self.schema.names), f"{self.folder}/batch={batch}")
+
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        return reader.options(**JSON_TIMES).json(paths, mode="FAILFAST")
+
+
+@dataclass(frozen=True)
+class WindowedTable:
+    """A table laid out as ``window=<start in epoch seconds>/batch=<number>``.
+
+    A batch writes into its own windows only, and a reader opens only those that it names. The cost of either thus
+    does not grow with the table's history, and nothing ever needs merging.
+    """
+
+    folder: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Add one batch's rows. Ranges give each task few windows, and a large window many tasks."""
+        names = self.schema.names
+        placed = project(rows, *names, window="unix_seconds(window_start)", batch=f"{batch}L")
+        writer = placed.repartitionByRange("window", *names).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder, mode="overwrite", partitionBy=["window", "batch"])
+
+    def read(self, spark: SparkSession, windows: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all batches, with their ``batch``, in the given windows or in all."""
+        schema = f"{self.schema.toDDL()}, window bigint, batch bigint"
+        named = (f"{self.folder}/window={start}" for start in (self.windows(spark) if windows is None else windows))
+        paths = [path for path in named if exists(spark, path)]
+        if not paths:
+            return small_frame(spark, [], schema).drop("window")
+        return spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).drop("window")
+
+    def newest(self, spark: SparkSession, keys: Sequence[str], windows: Iterable[int] | None = None) -> DataFrame:
+        """The row of the last batch for each of ``keys``."""
+        return first_per_group(self.read(spark, windows), keys, "batch DESC").drop("batch")
+
+    def windows(self, spark: SparkSession) -> list[int]:
+        """The starts of the windows that have rows."""
+        return numbered_parts(spark, self.folder, "window=")

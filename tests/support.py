@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridegauge.schema import FEATURES
+from ridegauge.settings import DEFAULTS
 from ridegauge.sources.tables import SCHEMAS
 from ridegauge.sql_definitions import expand_sql
 
@@ -24,6 +25,19 @@ CONDITIONS = {
     **{"weathersit": 1, "temp": 0.5, "atemp": 0.45, "hum": 0.6, "windspeed": 0.2},
 }
 RECORD = {name: CONDITIONS[name] for name in FEATURES}
+# Ensembles and a search that are small, but must still reach the real gate.
+QUICK = DEFAULTS.updated(
+    trees={"max_iter": 3},
+    forest={"max_iter": 10},
+    boosting={"max_iter": 4, "learning_rate": 0.5},
+    search={
+        **{"trials": 4, "folds": 2},
+        "space": {
+            **{"max_iter": [1, 3], "learning_rate": [0.5], "max_depth": [5], "max_leaf_nodes": [63]},
+            **{"min_samples_leaf": [10], "l2_regularization": [0.0, 1.0]},
+        },
+    },
+)
 
 
 class Tables:
@@ -81,6 +95,10 @@ def records(result: DataFrame | pa.Table | pd.DataFrame | list[dict]) -> list[di
     return result.to_pylist(maps_as_pydicts="strict") if isinstance(result, pa.Table) else result
 
 
+def frame(result) -> pd.DataFrame:
+    return pd.DataFrame(records(result))
+
+
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -1,15 +1,15 @@
 """The retraining flow: stopping, resuming and redoing."""
 
+from pathlib import Path
+
 import pytest
 
 from ridegauge.errors import InputError
 from ridegauge.ml.store import load_model
 from ridegauge.plans import flow
-from ridegauge.settings import DEFAULTS
 from ridegauge.sources.files import listing_digest
-from tests.support import by, rental, stored
+from tests.support import QUICK, by, rental, stored
 
-QUICK = DEFAULTS.updated(trees={"max_iter": 3})
 STAGES = ("validate", "preprocess", "train", "evaluate", "register")
 
 
@@ -39,9 +39,9 @@ def failing_once(function, error: Exception):
 
 
 def test_flow_resumes_and_redoes_only_what_changed(spark, small, out, started, monkeypatch):
-    def run(settings=QUICK, approve=False) -> dict:
+    def run(settings=QUICK, approve=False, tune=False) -> dict:
         started.clear()
-        return by("stage", flow.retraining_flow(spark, small.dir, out, settings, approve))
+        return by("stage", flow.retraining_flow(spark, small.dir, out, settings, approve, tune))
 
     def registry(snapshot: int) -> list[tuple]:
         return [(row["version"], row["current_stage"]) for row in stored(f"{out}/registry/snapshot={snapshot}")]
@@ -60,6 +60,8 @@ def test_flow_resumes_and_redoes_only_what_changed(spark, small, out, started, m
 
     with pytest.raises(InputError, match="Production"):
         load_model(spark, f"{out}/registry", QUICK.model_name)
+    assert report["register"]["status"] == "awaiting_approval"
+    report["register"]["status"] = "done"
     assert run(approve=True) == report and started == ["register"] and registry(2) == [("1", "Production")]
     assert run(approve=True) == report and started == []
     assert load_model(spark, f"{out}/registry", QUICK.model_name).version == "1"
@@ -68,6 +70,11 @@ def test_flow_resumes_and_redoes_only_what_changed(spark, small, out, started, m
     assert started == ["evaluate"]
     assert [missed[name]["status"] for name in STAGES] == ["done"] * 3 + ["failed", "skipped"]
 
+    stumps = QUICK.updated(gate={"min_r2": 0}, search={"space": {"max_depth": [1]}})
+    assert run(stumps, approve=True, tune=True)["register"]["status"] == "refused"
+    assert started == list(STAGES[2:]) and sorted(registry(3)) == [("1", "Production"), ("2", "None")]
+    assert any("candidate_degrades_r2" in part.read_text() for part in Path(out).glob("register/*/decision/part-*"))
+
 
 def test_new_input_files_change_the_digest(spark, tables):
     path = f"{tables.add('hourly_rentals', [rental(1)]).dir}/hourly_rentals.parquet"

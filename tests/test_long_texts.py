@@ -1,7 +1,7 @@
 """Very long texts are read to their end. The padding is made up for the tests."""
 
 from ridegauge.plans.deliveries import coerce_rental_files
-from ridegauge.plans.reports import summarize_html_reports, weighted_drift_alerts
+from ridegauge.plans.reports import report_dataset_summary, summarize_html_reports, weighted_drift_alerts
 from ridegauge.plans.scrapes import parse_scrape_samples
 from tests.odd_rows import HEADER, csv_line, delivery, page
 from tests.support import drift_document, records, report, scrape
@@ -25,6 +25,14 @@ def test_reports(spark, tables):
     assert (alert.n_inputs, alert.drifted_features) == (20_001, ["column_20000", "column_10000", "column_0"])
 
 
+def test_reports_with_a_huge_string(spark, tables):
+    content = {"plot": "x" * 25_000_000, "widgets": [{"params": {"counters": [{"label": "Columns", "value": 12}]}}]}
+    content["metrics"] = [{"metric": "DatasetDriftMetric", "result": {"number_of_columns": 12}}]
+    tables.add("report_files", [report(1, "drift.html", page(content)), report(2, "drift_report.json", content)])
+    assert summarize_html_reports(spark, tables.dir).first().n_columns == "12"
+    assert report_dataset_summary(spark, tables.dir).first().total_features == 12
+
+
 def test_metrics_page(spark, tables):
     labels = ",".join(f'label_{n:05}="x"' for n in range(20_000)) + ',note="' + 'a\\"' * 100_000 + '"'
     tables.add("metric_scrapes", [scrape("host:1", 0, "# comment\n" * 50_000 + f"wide{{{labels}}} 7")])

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from ridegauge.errors import InputError, VerificationError
+from ridegauge.errors import GateError, InputError, VerificationError
 from ridegauge.plans.housekeeping import cleanup_run_records, export_experiment_log
-from ridegauge.plans.releases import promotion_decisions, register_best_runs, release_best_runs
+from ridegauge.plans.releases import promotion_decisions, register_best_runs, release_best_runs, require_loadable
 from ridegauge.plans.runs import runs_per_author, tuning_curves
+from ridegauge.sources.sinks import read_csv
 from tests.support import assert_same_rows, by, document, experiment, records, run, stored, version, written_lines
 
 
@@ -122,7 +123,31 @@ def test_promotion_needs_approval_and_survives_a_stop(spark, challenged, out):
     Path(f"{out}/registry/snapshot=2/part-0.parquet").write_text("cut")
     assert stages(approve=True) == stages(approve=True) == {"9": "Archived", "10": "Production"}
 
-    tags = by("version", stored(f"{out}/registry/snapshot=2"))["10"]["tags"]
+    tags = by("version", stored(f"{out}/registry/snapshot=3"))["10"]["tags"]
+    assert (tags["promotion.approval_mode"], tags["promotion.should_promote"]) == ("explicit_cli_yes", "true")
     assert tags["promotion.previous_production_version"] == "9" and tags["promotion.approved"] == "true"
     assert (tags["promotion.candidate.test_r2"], tags["promotion.production.test_r2"]) == ("0.85", "0.75")
     assert tags["promotion.decision_timestamp_utc"].endswith("Z")
+
+
+def test_a_rerun_takes_in_new_input_versions_but_never_overwrites_one(spark, challenged, out):
+    release_best_runs(spark, challenged.dir, out, approve=True)
+    challenged.add("model_versions", [version("demand", "11", "other", "Staging")])
+    stages = dict(release_best_runs(spark, challenged.dir, out).select("version", "current_stage").collect())
+    assert stages == {"9": "Archived", "10": "Production", "11": "Staging"}
+    challenged.add("model_versions", [version("demand", "10", "rival")])
+    with pytest.raises(InputError, match="version 10"):
+        register_best_runs(spark, challenged.dir, out)
+
+
+@pytest.mark.parametrize("name, reason", [("demand", "model_missing"), ("supply", "unknown model")])
+def test_a_model_that_cannot_be_served_fails_with_the_reason(spark, challenged, name, reason):
+    with pytest.raises(GateError, match=reason):
+        require_loadable(spark, challenged.dir, name)
+
+
+def test_a_log_may_have_any_number_of_columns(spark, tmp_path):
+    headers = ['"tags.two\nlines"', *(f"tags.{number}" for number in range(21_000))]
+    (tmp_path / "log.csv").write_text(f"{','.join(headers)}\n{',' * 21_000}last\n")
+    log, columns = read_csv(spark, str(tmp_path / "log.csv"))
+    assert len(columns) == 21_001 and log.select(columns["tags.20999"]).first()[0] == "last"

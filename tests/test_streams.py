@@ -6,16 +6,20 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridegauge.cli import all_jobs
 from ridegauge.frames import small_frame
 from ridegauge.plans.telemetry import recent_predictions
+from ridegauge.session import session_options
 from ridegauge.settings import DEFAULTS
 from ridegauge.sql_definitions import sql_definitions
+from ridegauge.streaming import drift
 from ridegauge.streaming.drift import stream_drift_escalation
+from ridegauge.streaming.ingest import stream_log_ingest
 from ridegauge.streaming.serving import serve_request_stream
-from ridegauge.streaming.tables import AppendTable, UpsertTable
+from ridegauge.streaming.tables import AppendTable, UpsertTable, WindowedTable
 from ridegauge.streaming.telemetry import stream_inference_counts, stream_window_averages
 from tests.support import RECORD, assert_same_rows, logged, records, request, scored_hour, stored
 
@@ -32,14 +36,17 @@ SOURCES = {
 
 def stop_midway(monkeypatch, run) -> None:
     """Run a stream that stops after its next write, before it can commit that batch."""
-    write = AppendTable.write
 
-    def write_and_stop(*arguments):
-        write(*arguments)
-        raise InterruptedError
+    def and_stop(write):
+        def write_and_stop(*arguments):
+            write(*arguments)
+            raise InterruptedError
+
+        return write_and_stop
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(AppendTable, "write", write_and_stop)
+        for table in (AppendTable, WindowedTable):
+            patch.setattr(table, "write", and_stop(table.write))
         run()
 
 
@@ -110,12 +117,43 @@ def test_requests_are_served_exactly_once(spark, small, tables, out, monkeypatch
     assert recent_predictions(spark, out).count() == 3
 
 
-def test_a_horizon_ignores_only_rows_beyond_it(spark, tables, out):
+def test_a_horizon_loses_no_late_row(spark, tables, out):
     settings = DEFAULTS.updated(streams={"horizon": "1 hour"})
-    stream_inference_counts(spark, tables.add("prediction_log", [logged("now")]).dir, out, settings)
-    tables.add("prediction_log", [logged("now"), logged("late", -30), logged("too late", -90)])
-    counts = records(stream_inference_counts(spark, tables.dir, out, settings))
-    assert sorted((row["window_start"].minute, row["n"]) for row in counts) == [(0, 1), (30, 1)]
+    for rows in ([logged("now")], [logged("now"), logged("late", -30, 30), logged("beyond", -100, 100)]):
+        tables.add("prediction_log", rows)
+        counts = records(stream_inference_counts(spark, tables.dir, f"{out}/counts", settings))
+        routed = records(stream_log_ingest(spark, tables.dir, f"{out}/log", settings))
+    assert sorted((row["window_start"].minute, row["n"]) for row in counts) == [(0, 1), (20, 1), (30, 1)]
+    destinations = sorted((row["request_id"], row["destination"]) for row in routed)
+    assert destinations == [("beyond", "late"), ("late", "late"), ("now", "accepted")]
+
+
+def test_counts_of_one_city_and_window_are_spread_over_all_tasks(spark, tables, out, monkeypatch):
+    within, tasks = drift._counts_within, []
+
+    def measured(counts, groups):
+        tasks.append([row[1] for row in within(counts, groups).groupBy(F.spark_partition_id()).count().collect()])
+        return within(counts, groups)
+
+    monkeypatch.setattr(drift, "_counts_within", measured)
+    tables.add("scored_hours", [scored_hour(n, temp=n / 2000) for n in range(2000)])
+    tables.add("prediction_log", [logged(str(n), temp=n / 2000) for n in range(2000)])
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert stream_drift_escalation(spark, tables.dir, out).first().n_current == 2000
+    assert len(tasks) == 2 and all(len(sizes) == 4 and max(sizes) < 0.4 * sum(sizes) for sizes in tasks)
+
+
+def test_a_windowed_table_opens_only_the_named_windows(spark, out):
+    def rows(value: int, *starts: int):
+        listed = spark.range(1).select(F.explode(F.lit(list(starts))).alias("start"))
+        return listed.selectExpr("timestamp_seconds(start) AS window_start", f"{value} AS value")
+
+    table = WindowedTable(out, StructType.fromDDL("window_start timestamp, value int"))
+    assert table.read(spark).isEmpty()
+    for batch, starts in ((0, (-60, 0)), (1, (0, 60)), (1, (0, 60))):
+        table.write(rows(batch, *starts), batch)
+    assert [row.value for row in table.newest(spark, ["window_start"]).orderBy("window_start").collect()] == [0, 1, 1]
+    assert len(table.read(spark, [60, 120]).inputFiles()) == 1 and table.read(spark).count() == 4
 
 
 def test_upserts_survive_merges_and_repeated_batches(spark, out):

@@ -1,6 +1,8 @@
 """Jobs that fit tree ensembles. The ensembles are small, but must still reach the real gate."""
 
-from dataclasses import replace
+import json
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -10,37 +12,38 @@ import pytest
 from ridegauge.errors import GateError
 from ridegauge.ml import search
 from ridegauge.ml.model import DemandModel
-from ridegauge.ml.trees import sampled_stages, tree_depth, with_feature_vector
+from ridegauge.ml.preprocessor import Preprocessor
+from ridegauge.ml.trees import fit_ensemble, ignored_settings, sampled_stages, training_vectors, with_feature_vector
 from ridegauge.plans import replay, retraining, scoring, training
 from ridegauge.plans.runs import tuning_curves
 from ridegauge.settings import DEFAULTS, Trees
-from ridegauge.sources.tables import read_learning_rows
+from ridegauge.sources.tables import read_learning_rows, read_train_set
 from tests.brute_force import r2
-from tests.support import RECORD, document, records, request, stored, written_lines
+from tests.support import QUICK, RECORD, assert_same_rows, document, frame, records, request, stored, written_lines
 
-QUICK = DEFAULTS.updated(
-    trees={"max_iter": 3},
-    forest={"max_iter": 10},
-    boosting={"max_iter": 4, "learning_rate": 0.5},
-    search={"trials": 4, "training_trials": 1, "folds": 2},
-).updated(
-    search={
-        "space": {
-            **{"max_iter": [1, 3], "learning_rate": [0.5], "max_depth": [None], "max_leaf_nodes": [63]},
-            **{"min_samples_leaf": [10], "l2_regularization": [0.0, 1.0]},
-        }
-    }
-)
 
+def test_sampled_stages():
+    assert sampled_stages(200) == [*range(0, 200, 8), 199] and sampled_stages(3) == [0, 1, 2]
 
-def frame(result) -> pd.DataFrame:
-    return pd.DataFrame(records(result))
 
+def test_depth_is_honoured_and_boosting_stops_on_held_out_rows(spark, small):
+    train = read_train_set(spark, small.dir, QUICK)
+    trees = Trees(max_iter=700, learning_rate=0.5, max_depth=8, max_leaf_nodes=31, tolerance=1e-4)
+    vectors = training_vectors(train, Preprocessor.fit(train, QUICK.features), trees)
+    booster, n_watched = fit_ensemble(vectors, trees), vectors.where("watched").count()
+    assert booster.trees[0].depth == 8 and "max_leaf_nodes" in ignored_settings(trees)
+    assert booster.getNumTrees < 20 and n_watched == pytest.approx(vectors.count() / 10, rel=0.3)
 
-def test_sampled_stages_and_depths():
-    assert sampled_stages(200) == [*range(0, 200, 8), 199] and sampled_stages(3) == [0, 1, 2]
-    limits = [(4, 127), (8, 31), (None, 64), (None, None)]
-    assert [tree_depth(Trees(max_depth=depth, max_leaf_nodes=leaves)) for depth, leaves in limits] == [4, 4, 6, 30]
+
+def test_a_model_does_not_depend_on_the_number_of_cores(spark, small, out, monkeypatch):
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", "--conf spark.sql.shuffle.partitions=1 pyspark-shell")
+    forest = {"model_type": "forest", "max_iter": 4}
+    command = [sys.executable, "-m", "ridegauge", "score_production_year", "--master", "local[1]", "--save", out]
+    settings = (f"--set=trees.{name}={json.dumps(value)}" for name, value in forest.items())
+    with subprocess.Popen([*command, "--data-dir", small.dir, *settings], cwd=Path(__file__).parents[1]) as on_one_core:
+        on_all_cores = records(scoring.score_production_year(spark, small.dir, settings=DEFAULTS.updated(trees=forest)))
+        assert on_one_core.wait(600) == 0
+    assert_same_rows(stored(out), on_all_cores)
 
 
 def test_an_unknown_model_type_is_an_error(spark, small, out):
@@ -50,7 +53,7 @@ def test_an_unknown_model_type_is_an_error(spark, small, out):
 
 @pytest.mark.parametrize("trees", [QUICK.forest, QUICK.boosting], ids=lambda trees: trees.model_type)
 def test_members_are_what_the_trees_predict(spark, small, out, trees):
-    rows = read_learning_rows(spark, small.dir, QUICK.split)
+    rows = read_learning_rows(spark, small.dir, QUICK)
     fitted, test = DemandModel.fit(rows.where("yr = 0"), QUICK.features, trees), rows.where("yr = 1")
     fitted.save(spark, out)
     scored = DemandModel.load(spark, out).predict_with_confidence(fitted.predict(test, "direct"))
@@ -88,19 +91,20 @@ def test_search_shares_fits_and_records_its_trials(spark, small, out, monkeypatc
     assert recorded.cv_rmse.tolist() == trials.cv_rmse.tolist()
 
 
-def test_search_opens_wide_then_stays_near_the_best(spark, monkeypatch):
+def test_search_covers_the_space_and_reports_what_it_fitted(spark, monkeypatch):
     def loss(trees: Trees) -> float:
-        return 10 + trees.min_samples_leaf / 100 - trees.learning_rate - tree_depth(trees)
+        return 10 + trees.min_samples_leaf / 100 - trees.learning_rate - (trees.max_depth or 0)
 
     monkeypatch.setattr(search, "_encode", lambda *_: (None, None))
-    monkeypatch.setattr(search, "_error_curve", lambda train, held_out, trees: [loss(trees)])
-    rows, deeper = spark.range(9).toDF("instant"), replace(DEFAULTS.search, refinements=4)
-    first, second = (search.run_search(rows, DEFAULTS.features, DEFAULTS.trees, deeper, 60) for _ in range(2))
+    monkeypatch.setattr(search, "_error_curve", lambda train, held_out, trees: [loss(trees)] * 30)
+    rows = spark.range(9).toDF("instant")
+    first, second = (search.run_search(rows, DEFAULTS.features, DEFAULTS.trees, DEFAULTS.search) for _ in range(2))
 
     assert first == second and len({trial.trees for trial in first}) == 60
-    assert {trial.trees.learning_rate for trial in first[:3]} == {0.03, 0.05, 0.1}
-    best = search.best_trial(first).trees
-    assert (best.learning_rate, tree_depth(best), best.min_samples_leaf) == (0.1, 6, 10)
+    assert all(trial.cv_rmse**2 == pytest.approx(loss(trial.trees)) for trial in first)
+    assert len({trial.cv_rmse for trial in first}) > 20
+    refit = search.refit_settings(search.best_trial(first), DEFAULTS.search)
+    assert (refit.max_depth, refit.max_iter, refit.tolerance) == (8, 50, None)
 
 
 def test_gated_training_keeps_a_model_only_after_a_pass(spark, small, out):
@@ -118,7 +122,8 @@ def test_gated_training_keeps_a_model_only_after_a_pass(spark, small, out):
     assert sorted(run["params"]["validation_passed"] for run in runs) == ["false", "true"]
 
 
-def test_saved_model_scores_production_and_scenarios(spark, small, tables, out):
+def test_refitted_model_scores_production_and_scenarios(spark, small, tables, out):
+    scoring.score_production_year(spark, small.dir, out, QUICK.updated(trees={"max_iter": 1, "max_depth": 1}))
     scored, clean = frame(scoring.score_production_year(spark, small.dir, out, QUICK)), small.clean()
     assert len(scored) == (clean.yr == 1).sum() and r2(scored.target, scored.prediction) >= 0.6
 
@@ -149,7 +154,7 @@ def test_retrained_model_is_saved_only_if_it_should_be_promoted(spark, small, ou
 
 def test_replay_retrains_after_two_alerts_in_a_row(spark, small, tables, out):
     first_year = small.clean().query("yr == 0")
-    changed = first_year.mnth > 3
+    changed = first_year.mnth > 4
     second_year = first_year.assign(
         yr=1,
         instant=first_year.instant + 10**6,
@@ -159,10 +164,19 @@ def test_replay_retrains_after_two_alerts_in_a_row(spark, small, tables, out):
         atemp=first_year.atemp.mask(changed, first_year.atemp * 0.8),
     )
     tables.add("hourly_rentals", records(pd.concat([first_year, second_year])))
-    settings = QUICK.updated(drift={"replay_months": 3, "distance": 0.8})
-    history = frame(replay.drift_retraining_loop(spark, tables.dir, out, settings)).sort_values("first_month")
+    history = frame(replay.drift_retraining_loop(spark, tables.dir, out, QUICK)).sort_values("first_month")
+
+    assert history.alert.tolist()[:4] == [False, False, True, True]
+    assert history.retrained.tolist()[:5] == history.promoted.tolist()[:5] == [False, False, False, True, False]
+    assert history.model_version.tolist() == [1, 1, 1, 1, 2, 2]
+    in_service = DemandModel.load(spark, document(f"{out}/production.json")["model_dir"])
+    assert in_service.version == str(1 + history.promoted.sum())
 
-    assert history.alert.tolist()[:3] == [False, True, True]
-    assert history.retrained.tolist() == history.promoted.tolist() == [False, False, True, False]
-    assert history.model_version.tolist() == [1, 1, 1, 2]
-    assert DemandModel.load(spark, document(f"{out}/production.json")["model_dir"]).version == "2"
+
+def test_replay_of_an_unchanged_year_never_alerts(spark, small, tables, out):
+    first_year = small.clean().query("yr == 0")
+    second_year = first_year.assign(yr=1, instant=first_year.instant + 10**6)
+    second_year.loc[second_year.query("mnth == 3").index[0], "season"] = 3
+    tables.add("hourly_rentals", records(pd.concat([first_year, second_year])))
+    history = frame(replay.drift_retraining_loop(spark, tables.dir, out, QUICK))
+    assert history.drift_share.tolist() == [0] * 6 and not history.retrained.any()
