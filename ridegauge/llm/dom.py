@@ -35,8 +35,12 @@ CHROME_WORDS = COMMENT_WORDS | frozenset(
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Letters between digits belong to a generated name and are no word.
+NAME_WORD = re.compile(r"(?:[A-Z][a-z]++|(?<![^\W_])(?:[a-z]++|[A-Z]++))(?!\d++[A-Za-z])")
+ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# How much a paragraph's prose counts for its three nearest containers, without and with a headline.
+PROSE_SHARES = ((1, 3), (0.5, 0.8), (0.25, 0.4))
 
 FEATURES = (
     "chrome_markup",
@@ -49,6 +53,7 @@ FEATURES = (
     "article_name",
     "densest",
     "above_densest",
+    "beside_densest",
     "headed",
     "link_list",
     "link_share",
@@ -110,7 +115,8 @@ class _TreeBuilder(HTMLParser):
         hidden = "hidden" in attributes or bool(INVISIBLE_STYLE.search(attributes.get("style", "")))
         chrome = tag in CHROME_TAGS or role in CHROME_ROLES or hidden
         # Classes inside code name syntax, such as comments, and not parts of the page.
-        label = "" if self.open["pre"] or self.open["code"] else f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        in_code = self.open["pre"] or self.open["code"]
+        label = "" if in_code else f"{attributes.get('class', '')} {attributes.get('id', '')}"
         names = frozenset(word.lower() for word in NAME_WORD.findall(label))
         if tag in BLOCKS or chrome or names & CHROME_WORDS:
             node = Node(node, role if role in ("main", "article") else tag, chrome, names)
@@ -143,8 +149,8 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> Page:
     """The tree of a page's elements that hold visible text. It always has a root."""
     builder = _TreeBuilder()
-    # Browsers read a marked section as a comment, where the standard parser may refuse it.
-    builder.feed(html.replace("<![", "<!-["))
+    # The standard parser may refuse a marked section or an endless number; browsers see a comment and a bad character.
+    builder.feed(ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
     builder.close()
     root, *others = builder.page.nodes
     others = [node for node in reversed(others) if _add_to_parent(node)]
@@ -171,7 +177,8 @@ def _is_chrome(node: Node, page_prose: int) -> bool:
     """Whether a node is marked as chrome and is not a wrapper, like a form around the whole page."""
     if "main" in node.holds or not (node.chrome_markup or node.tag == "form" or node.names & CHROME_WORDS):
         return False
-    leads = "h1" in node.holds or ("article" in node.holds and not node.names & COMMENT_WORDS)
+    article_like = "article" in node.holds or node.names & ARTICLE_WORDS
+    leads = "h1" in node.holds or (article_like and not node.names & COMMENT_WORDS)
     dominates = 2 * node.prose > page_prose or (node.tag == "article" and "h1" in node.holds)
     return node.chrome_markup or not (leads and dominates)
 
@@ -202,13 +209,18 @@ def _marked_articles(free: list[Node]) -> set[Node]:
 
 
 def _densest(free: list[Node]) -> Node | None:
-    """The container with the most prose close below it; a headline doubles the weight."""
+    """The container with the most prose close below it. The one that a headline opens counts for more."""
+    headed = set()
+    for headline in (node for node in free if node.tag == "h1"):
+        nearest = headline.parent if headline.parent.prose > headline.prose else headline.parent.parent
+        if nearest and nearest.parent:
+            headed.add(nearest)
     weights = Counter()
     for node in free:
         holder = node.parent if node.tag in PARAGRAPHS else node
-        for distance in (1, 2, 4):
+        for plain_share, headed_share in PROSE_SHARES:
             if holder and node.own_prose:
-                weights[holder] += node.own_prose / distance * (2 if "h1" in holder.holds else 1)
+                weights[holder] += node.own_prose * (headed_share if holder in headed else plain_share)
                 holder = holder.parent
     return max(weights, key=weights.get, default=None)
 
@@ -224,7 +236,8 @@ def node_features(page: Page, use_markup: bool = True) -> np.ndarray:
     articles = _marked_articles(free) if use_markup else set()
     in_article, above_article = _descendants(nodes, articles), _ancestors(articles)
     densest = _densest([node for node in free if node in in_article or not articles])
-    above_densest = _ancestors([densest] if densest else [])
+    cores = [densest] if densest else []
+    in_densest, above_densest = _descendants(nodes, cores), _ancestors(cores)
 
     def describe(node: Node) -> tuple:
         on_path, link_share = node is densest or node in above_densest, 1 - node.prose / max(node.chars, 1)
@@ -239,6 +252,7 @@ def node_features(page: Page, use_markup: bool = True) -> np.ndarray:
             use_markup and on_path and bool(node.names & ARTICLE_WORDS),
             node is densest,
             node in above_densest and node not in in_article,
+            not articles and node not in in_densest and node not in above_densest,
             node.tag == "h1" and node not in in_chrome,
             node in in_link_list,
             link_share if node not in in_article else 0,

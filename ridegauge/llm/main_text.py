@@ -30,7 +30,8 @@ _PRIOR_BY_FEATURE = {
     "beside_article": (0, 0, 2),
     "article_name": (0, 1, 0),
     "densest": (0, 7, 0),
-    "above_densest": (4, 0, -2),
+    "above_densest": (6, 0, -2),
+    "beside_densest": (0, 0, 1.5),
     "headed": (0, 1.5, 0),
     "link_list": (0, 0, 7),
     "link_share": (0, 0, 1),

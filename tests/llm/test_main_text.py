@@ -20,6 +20,8 @@ LAYOUTS = {
     f"<header><h1>Site</h1>{LINKS}</header><main>{BODY}</main><aside><p>{OTHER}</aside><footer>{OTHER}": MAIN,
     f"<div id=topMenu>{LINKS}</div><div class='post-body'>{BODY}</div><div class=sidebar><p>{OTHER}</div>": MAIN,
     f"<div>{LINKS}</div><div><div>{BODY}</div><div><p>Buy now</p></div></div><div>All rights reserved</div>": MAIN,
+    f"<div class=b7>{LINKS}</div><div class=c4ad1f>{BODY}</div><div class=e0><p>{ONE}<p>{ONE}<p>{OTHER}</div>": MAIN,
+    f"<div><h1>Site</h1></div><div><p>{ONE}<p>{TWO}</div><div><p>{OTHER}</div>": f"{ONE} {TWO}",
     f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved</table>": MAIN,
     f"<article>{BODY}<div class=ad>{OTHER}</div><form><label>Mail</label></form>{LINKS}</article>": MAIN,
     f"<article>{BODY}<section id=comments><h2>Remarks</h2>{REMARKS}</section></article>": MAIN,
@@ -32,6 +34,7 @@ LAYOUTS = {
     "<ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p><a href=y>only a link</a>"
     "<pre><span class=comment># code</span></pre></article>": "A&B éA bold, link next one two 3 4 only a link # code",
     "plain text, 1 < 2": "plain text, 1 < 2",
+    f"<p>bad &#{'9' * 5000}; &#xD800;": "bad \ufffd \ufffd",
     "<div>" * 3000 + ONE: ONE,
     f"<article>{f'<p>{ONE}</p>' * 4000}</article>": " ".join([ONE] * 4000),
     f"<nav>{LINKS}</nav><footer>{OTHER}</footer>": "",
