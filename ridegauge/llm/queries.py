@@ -39,9 +39,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of eight shards of near-equal bytes: each document's size, checksum, shard and slot."""
+    """The manifest of eight shards of near-equal bytes: each document's size, checksum, shard and slot.
+
+    The order is that of a hash of the text, which mixes the sources and keeps copies together where balance allows.
+    """
     docs = _texts(spark, data_dir).withColumn("text_crc32", F.crc32(text_or_empty().cast("binary")))
-    return assign_shards(docs, N_SHARDS).selectExpr(
+    return assign_shards(docs, N_SHARDS, order_by=F.xxhash64("text")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
 

@@ -18,6 +18,9 @@ KEY_DIGITS = 32
 PROBES_PER_SPLITTER = 32
 # Splitters inside a shard only even out the tasks, so they may be off by this share of a range.
 INNER_TOLERANCE = 0.2
+# To keep rows with one key together, a splitter may be off by this share of a shard, or by half the largest row.
+TIE_TOLERANCE = 0.01
+TIE_BITS = 64
 _SMALLEST_LONG = -(2**63)
 
 
@@ -43,8 +46,9 @@ def assign_shards(
     only keys and sizes, and the rows themselves are exchanged once. Every shard is cut further into
     ``ranges_per_shard`` ranges (by default enough to fill the shuffle partitions), so no task sorts a whole shard.
 
-    A null text has size 1. Null keys come first. Ties are ordered by a hash of id and text, so a frequent key is
-    spread over shards; only rows with equal key, id and text stay together. Shards may be empty when rows are few.
+    A null text has size 1, and null keys come first. Rows with one key share a shard if ``TIE_TOLERANCE`` allows;
+    a more frequent key is cut in the order of a hash of id and text, so only repeated rows always stay together.
+    Shards may be empty when rows are few.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -76,6 +80,7 @@ def find_splitters(sizes: DataFrame, n_shards: int, ranges_per_shard: int, toler
     One pass brings back at most ``PROBES_PER_SPLITTER + 2`` counts per splitter, however many rows there are.
     """
     n_ranges = n_shards * ranges_per_shard
+    largest_row = sizes.agg(F.max("size")).first()[0]
     probes: set[int] = set()
     while True:
         edges, last_keys = _histogram(sizes, sorted(probes))
@@ -84,19 +89,34 @@ def find_splitters(sizes: DataFrame, n_shards: int, ranges_per_shard: int, toler
         total = edges[-1].size
         splitters, unsettled, probes = [], Counter(), set()
         for number in range(1, n_ranges):
-            target = total * number / n_ranges
-            slack = total * (INNER_TOLERANCE / n_ranges if number % ranges_per_shard else tolerance / n_shards)
+            target, is_inner = total * number / n_ranges, number % ranges_per_shard > 0
+            slack = total * (INNER_TOLERANCE / n_ranges if is_inner else tolerance / n_shards)
             bucket = bisect_right(edges, target, key=lambda edge: edge.size) - 1
             below, above = edges[bucket : bucket + 2]
             splitters.append(below if target - below.size <= above.size - target else above)
             probes.update((below.key, above.key))
+            if _is_one_whole_key(edges, last_keys, bucket):
+                slack = max(slack, largest_row / 2, 0 if is_inner else TIE_TOLERANCE * total / n_shards)
             if abs(splitters[-1].size - target) > slack and below.key < last_keys[bucket]:
                 unsettled[bucket] += PROBES_PER_SPLITTER
         if not unsettled:
             return splitters
         for bucket, count in unsettled.items():
-            first, last = edges[bucket].key, last_keys[bucket]
-            probes.update(first + (last - first) * step // count for step in range(1, count + 1))
+            probes.update(_probes_between(edges[bucket].key, last_keys[bucket], count))
+
+
+def _is_one_whole_key(edges: list[Boundary], last_keys: list[int], bucket: int) -> bool:
+    """Whether a bucket holds all rows of one key and no others."""
+    keys = [key >> TIE_BITS for key in (edges[bucket].key, last_keys[bucket])]
+    opens = bucket == 0 or last_keys[bucket - 1] >> TIE_BITS < keys[0]
+    closes = bucket == len(last_keys) - 1 or edges[bucket + 1].key >> TIE_BITS > keys[1]
+    return opens and closes and keys[0] == keys[1]
+
+
+def _probes_between(first: int, last: int, count: int) -> list[int]:
+    """Evenly spaced probes that cut an interval between keys, or inside the key if there is only one."""
+    shift = TIE_BITS if first >> TIE_BITS < last >> TIE_BITS else 0
+    return [(first + (last - first) * step // count) >> shift << shift for step in range(1, count + 1)]
 
 
 def _histogram(sizes: DataFrame, probes: Sequence[int]) -> tuple[list[Boundary], list[int]]:

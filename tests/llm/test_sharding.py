@@ -50,4 +50,5 @@ def test_manifest(spark, small):
     result = balanced_shards(spark, small.dir).collect()
     assert {row.doc_id: row.text_crc32 for row in result} == {key: zlib.crc32(text) for key, text in texts.items()}
     assert len(by_shard(result)) == 8
+    assert len({(texts[row.doc_id], row.shard) for row in result}) == len(set(texts.values()))
     assert_balanced(result, 8)
