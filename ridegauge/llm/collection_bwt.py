@@ -43,7 +43,8 @@ class _RangeMinima:
         some = np.flatnonzero((end > first) & (bound > 0))
         first, end, result = first[some], end[some], bound.copy()
         level = np.frexp(end - first)[1] - 1
-        result[some] = np.minimum(bound[some], np.minimum(self.table[level, first], self.table[level, end - (1 << level)]))
+        least = np.minimum(self.table[level, first], self.table[level, end - (1 << level)])
+        result[some] = np.minimum(bound[some], least)
         return result
 
 

@@ -31,7 +31,8 @@ class Matching:
     blocks: int = 6
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or self.radius < 0 or not 2 <= self.blocks <= BITS:
+        indexable = self.radius >= 0 and 2 <= self.blocks <= BITS
+        if not (indexable and self.shingle_words >= 1 and 0 < self.min_similarity <= 1):
             raise ValueError(f"cannot match with {self}")
 
 
@@ -151,8 +152,8 @@ def _block_keys(rows: DataFrame, matching: Matching, flipped_bits: int) -> DataF
         value = F.shiftrightunsigned("fingerprint", first).bitwiseAND((1 << (end - first)) - 1)
         return F.transform(F.lit(flips), lambda flip: value.bitwiseXOR(flip))
 
-    blocks = rows.select("*", F.posexplode(F.array(*(block(*pair) for pair in pairwise(edges)))).alias("block", "value"))
-    return blocks.withColumn("value", F.explode("value"))
+    blocks = F.array(*(block(*pair) for pair in pairwise(edges)))
+    return rows.select("*", F.posexplode(blocks).alias("block", "value")).withColumn("value", F.explode("value"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, broadcast_limit: int) -> DataFrame:
@@ -184,7 +185,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, broadcas
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), broadcast_limit: int = MAX_BROADCAST_SHINGLES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    broadcast_limit: int = MAX_BROADCAST_SHINGLES,
 ) -> DataFrame:
     """Every window of a document that matches an item of ``benchmark`` (``item_id``, ``text``).
 
@@ -208,8 +212,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     summary = found.agg(F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("similarity").alias("best"))
 
     def flag(rows: DataFrame, facts) -> DataFrame:
-        ids = F.coalesce(facts["ids"], F.array())
-        return rows.withColumns({"contaminated": facts["best"].isNotNull(), "item_ids": ids, "similarity": facts["best"]})
+        ids, best = F.coalesce(facts["ids"], F.array()), facts["best"]
+        return rows.withColumns({"contaminated": best.isNotNull(), "item_ids": ids, "similarity": best})
 
     return with_facts(docs, summary, flag)
 

@@ -34,6 +34,7 @@ _TITLE, _GIVEN = "|".join(TITLES), "|".join(ALL_GIVEN_NAMES)
 _PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:{_TITLE})\.?|{_GIVEN})(?: {_NAME}){{1,2}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY = r"\+(?:[17]|\d{3}(?=[ .-])|\d{2})[ .-]?"
+_CREDENTIAL = r"(?i:password|passwd|secret|token|(?:api|access)[_-]?key)"
 _ASSIGNED = r"""["']? {0,3}(?:=|:(?= {0,3}[^\s\d]{0,64}+\d)) {0,3}["']?"""
 
 
@@ -47,7 +48,7 @@ class Form(NamedTuple):
 
 FORMS = (
     Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
-    Form("secret", r"(?i:password|passwd|secret|token|(?:api|access)[_-]?key)" + _ASSIGNED, r"""[^\s"',;]{6,}+"""),
+    Form("secret", _CREDENTIAL + _ASSIGNED, r"""(?=[^\s\w]{0,8}+\w)[^\s"',;]{6,}+"""),
     Form("secret", "A[KS]IA", "[A-Z0-9]{16}" + _END),
     Form("secret", "gh[opsu]_|sk-|xox[abp]-|Bearer ", r"[\w-]{20,}+(?:\.[\w-]++){0,2}"),
     Form("card", r"(?<!\d\.)", r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _END),

@@ -33,7 +33,11 @@ _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_scor
 
 
 def score_documents(
-    docs: DataFrame, training: Column, order: int = 2, smoothing: Smoothing = Smoothing(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    training: Column,
+    order: int = 2,
+    smoothing: Smoothing = Smoothing(),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Learn from all rows where ``training`` is true, and return one row of scores per input row.
 
@@ -48,9 +52,8 @@ def score_documents(
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    rows = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)).alias("training"), text_or_empty().alias("text")
-    )
+    learnt = F.coalesce(training, F.lit(False)).alias("training")
+    rows = docs.select(F.col("doc_id").cast("long"), learnt, text_or_empty().alias("text"))
     packed = rows.mapInArrow(lambda batches: _blocks(batches, block_bytes), _BLOCK)
     blocks = checkpointed(packed.withColumn("block", F.monotonically_increasing_id()))
     n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0

@@ -1,9 +1,9 @@
 """Remove every byte that lies in a long string which the corpus holds more than once.
 
-A *window* is a string of the minimum length, and its *anchor* the least hash of the shorter strings in it. Equal windows
-have equal anchors. So texts are cut into overlapping *fragments*, each a run of windows with one anchor, and the
-fragments of an anchor are suffix-sorted together, wherever they come from. Only hashes and positions are shuffled to
-find which fragments need that.
+A *window* is a string of the minimum length, and its *anchor* the least hash of the shorter strings in it. Equal
+windows have equal anchors. So texts are cut into overlapping *fragments*, each a run of windows with one anchor, and
+the fragments of an anchor are suffix-sorted together, wherever they come from. Only hashes and positions are shuffled
+to find which fragments need that.
 """
 
 from collections.abc import Iterator
@@ -99,7 +99,8 @@ def _fragments_of(text: bytes, min_length: int) -> Iterator[tuple[int, int, int,
             for start in range(offset + first, offset + last, min_length):
                 end = min(start + min_length, offset + last) + min_length - 1
                 fragment, core = text[start:end], text[end - min_length : start + min_length]
-                yield start, end, anchor, xxh3_64_intdigest(fragment) - 2**63, fragment.find(core) < fragment.rfind(core)
+                loops = fragment.find(core) < fragment.rfind(core)
+                yield start, end, anchor, xxh3_64_intdigest(fragment) - 2**63, loops
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
@@ -189,7 +190,8 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     first_span = np.searchsorted(owner, np.arange(len(offsets)))
+    runs = record_array(start=starts - offsets[owner], end=ends - offsets[owner])
     return record_array(
-        spans=pa.ListArray.from_arrays(first_span, record_array(start=starts - offsets[owner], end=ends - offsets[owner])),
+        spans=pa.ListArray.from_arrays(first_span, runs),
         kept=binary_array(data[stays], offsets - offsets_of(ends - starts)[first_span]),
     )

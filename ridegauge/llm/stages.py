@@ -28,7 +28,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     row, changed = F.col("row").withField("text", F.col("text")), F.col("n_chunks_removed") > 0
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(F.col("row.n_chars")))
-    return cut.where(~changed | (F.col("n_chunks_removed") < F.col("n_chunks"))).select(row.alias("row")).select("row.*")
+    emptied = changed & (F.col("n_chunks_removed") == F.col("n_chunks"))
+    return cut.where(~emptied).select(row.alias("row")).select("row.*")
 
 
 def deduplicate_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -169,9 +169,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         gaps = gaps.otherwise(F.split("text", candidate_pattern(False)))
         text = F.when(facts["edits"].isNull(), F.col("text")).otherwise(_interleaved(gaps, facts["edits"]["text"]))
         made = F.filter(F.coalesce(facts["edits"], F.array()), lambda each: each["kind"].isNotNull())
-        listed = F.transform(made, lambda each: each.dropFields("number"))
-        n_entities = F.size(made).cast("long")
-        return with_fields(rows, F.struct(text.alias("text"), n_entities.alias("n_entities"), listed.alias("surrogates")))
+        listed = F.transform(made, lambda each: each.dropFields("number")).alias("surrogates")
+        return with_fields(rows, F.struct(text.alias("text"), F.size(made).cast("long").alias("n_entities"), listed))
 
     return with_facts(docs, edits, rewrite)
 

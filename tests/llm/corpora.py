@@ -3,10 +3,13 @@
 import random
 
 import pyarrow as pa
+from hypothesis import strategies as st
 
 DOCUMENT = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
 # Names that operators use inside or give to their results.
 CLASHING = ("document", "_document", "_record", "row", "number", "size", "kept", "fingerprint", "count", "a.b")
+_PIECES = st.sampled_from(["a ", "a ", "a a b ", "B", "É", "#", " ", "\n", "\r", "\x0b", "\x1c", "\xa0", "\u2028"])
+SMALL_BATCHES = st.lists(st.lists(_PIECES, max_size=25).map("".join), min_size=1, max_size=5)
 
 
 def prose(seed, n_words: int) -> str:

@@ -2,13 +2,17 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
 from pyspark.sql import functions as F
 
+from ridegauge.llm import quality
 from ridegauge.llm.corpus import read_corpus
 from ridegauge.llm.isolation import grow_forest
 from ridegauge.llm.quality import calibrated_threshold, drop_junk, fit_quality_model, judge_quality, rule_statistics
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, SMALL_BATCHES, bag, documents, prose, with_clashing_columns
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 ROWS = [
     (1, "a b c d e x a b c d e y z"),
     (2, "a a a a a a"),
@@ -32,8 +36,15 @@ def counted(doc_id, text) -> tuple:
     return doc_id, len(words), n_chars, n_symbols, len(filled) - len(set(filled)), repeats, failed
 
 
+@settings(database=None, deadline=None)
+@given(SMALL_BATCHES)
+def test_texts_in_one_batch_do_not_affect_each_other(texts):
+    found = quality._statistics_of(pa.array(["cut off", *texts])[1:]).to_pylist()
+    assert [tuple(row[name] for name in COUNTS) for row in found] == [counted(0, text)[1:-1] for text in texts]
+
+
 def test_statistics_match_brute_force(spark):
-    names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    names = ("doc_id", *COUNTS, "base_failed")
     assert bag(rule_statistics(documents(spark, ROWS)).select(*names).collect()) == bag(counted(*row) for row in ROWS)
 
 

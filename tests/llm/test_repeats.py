@@ -56,7 +56,8 @@ def test_transform_and_common_prefixes_match_a_plain_sort(tmp_path, width, block
     )
     shared = [min(len(commonprefix([a[0], b[0]])) // width, 6) for a, b in zip(suffixes, suffixes[1:])]
     layout = (np.frombuffer(data, np.uint8), offsets[:-1], np.diff(offsets) // width, width)
-    bwt, lcp, start = (np.concatenate(part).tolist() for part in zip(*sorted_suffixes(*layout, 6, str(tmp_path), block_rows)))
+    blocks = sorted_suffixes(*layout, 6, str(tmp_path), block_rows)
+    bwt, lcp, start = (np.concatenate(column).tolist() for column in zip(*blocks))
     assert (start, bwt, lcp) == ([each[2] for each in suffixes], [each[3] for each in suffixes], [0, *shared])
     assert not list(tmp_path.iterdir())
 

@@ -4,12 +4,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
 from xxhash import xxh64_intdigest
 
 from ridegauge.llm.components import component_roots
 from ridegauge.llm.golay import error_table, nearby_codewords
-from ridegauge.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
-from tests.llm.corpora import ODD_ROWS, ascii_words, bag, documents, prose, with_clashing_columns
+from ridegauge.llm.simhash import drop_near_duplicates, fingerprint_links, fingerprints_of, near_duplicate_groups
+from tests.llm.corpora import ODD_ROWS, SMALL_BATCHES, ascii_words, bag, documents, prose, with_clashing_columns
 
 ORIGINAL = prose("original", 400)
 ROWS = [
@@ -41,6 +42,12 @@ def near_pairs(values, distance):
     return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
+@settings(database=None, deadline=None)
+@given(SMALL_BATCHES)
+def test_fingerprints_match_brute_force(texts):
+    assert fingerprints_of(pa.array(["cut off", *texts])[1:], 3).tolist() == list(map(simhash, texts))
+
+
 def test_a_words_codewords_include_the_home_of_each_neighbour():
     words, table = np.random.default_rng(1).integers(1 << 23, size=20_000), error_table()
     nearby = nearby_codewords(words, table)
