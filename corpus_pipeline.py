@@ -1,8 +1,11 @@
 """Prepare a training corpus: filter, deduplicate, decontaminate and tokenise the table ``documents``."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.llm import stages
+from ridegauge.session import build_session
 
 STAGES = [
     ("quality_rules", stages.filter_quality),
@@ -16,3 +19,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The documents of ``sf_dir`` that pass all stages, with their token ids."""
     return stages.run_stages(spark, sf_dir, STAGES, out_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="folder for one new table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.out_dir).selectExpr("count(*)", "sum(n_tokens)").show()
