@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ridegauge.frames import derive, first_per_group, join_summary, project, summarise, top_per_group
 from ridegauge.functions.literals import double, listed, named_map, quoted
 from ridegauge.functions.numbers import number
-from ridegauge.functions.text import all_labels, first_label, matches, trimmed
+from ridegauge.functions.text import all_labels, first_label, first_non_empty, matches, trimmed
 from ridegauge.functions.times import iso_seconds
 from ridegauge.operators.runs import BEST_FIRST, merged_tags, metric, with_eligibility
 
@@ -209,8 +209,8 @@ def apply_promotions(versions: DataFrame, approved: DataFrame) -> DataFrame:
 
 def storing_run() -> str:
     """The run that stores a version's files: the one in its source, or else the first that it names otherwise."""
-    names = (r"regexp_extract(source, r'\Aruns:/([^/]+)/model\z', 1)", "run_id", "tags['run_id']", "tags['source_run_id']")
-    return f"coalesce({', '.join(f'nullif({name}, {quoted('')})' for name in names)})"
+    from_source = r"regexp_extract(source, r'\Aruns:/([^/]+)/model\z', 1)"
+    return first_non_empty(from_source, "run_id", "tags['run_id']", "tags['source_run_id']")
 
 
 def _feeding(experiments: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def saved_model_report(
         padded = stacked(forecasts, small_frame(spark, [{"forecaster": name} for name in names], "forecaster string"))
         groups = subgroup_metrics(padded, ["forecaster"], TARGET, settings.gate.min_subgroup_rows)
         to_beat = "max(IF(forecaster = 'persistence', rmse, NULL)) OVER (PARTITION BY field, value)"
-        table = write_table(derive(groups, lift_pct=f"100 * (1 - try_divide(rmse, {to_beat}))"), f"{out_dir}/comparison")
+        lifted = derive(groups, lift_pct=f"100 * (1 - try_divide(rmse, {to_beat}))")
+        table = write_table(lifted, f"{out_dir}/comparison")
     for name in folders:
         _write_report(table.where(f"forecaster = '{name}'").drop("forecaster"), f"{out_dir}/reports/{name}")
     return table

@@ -128,7 +128,7 @@ def _histogram_steps(scrapes: DataFrame) -> DataFrame:
     parts = [*(f"endswith(metric, '_bucket') AND le = '{edge}'" for edge in LATENCY_EDGES), "endswith(metric, '_sum')"]
     last = ", ".join(f"max_by(value, line_no) FILTER (WHERE {part})" for part in parts)
     pages = summarise(with_labels(lines, ["le"]), ["instance", "scraped_at"], now=f"array({last})")
-    complete = derive(pages.where("forall(now, value -> value IS NOT NULL)"), minute_start=window_start("scraped_at", 60))
+    complete = derive(pages.where("forall(now, n -> n IS NOT NULL)"), minute_start=window_start("scraped_at", 60))
     minutes = summarise(complete, ["instance", "minute_start"], pages="sort_array(collect_list((scraped_at, now))).now")
     linked = derive(minutes, opening="lag(element_at(pages, -1)) OVER (PARTITION BY instance ORDER BY minute_start)")
     pairs = "inline(transform(pages, (now, i) -> named_struct('now', now, 'before', IF(i = 0, opening, pages[i - 1]))))"

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegauge.frames import summarise
@@ -46,12 +48,27 @@ def distinct_stream(
     rows = stream_table(spark, data_dir, name, streams.files_per_batch).where(where)
     if columns:
         rows = rows.selectExpr(*identity, *columns)
+    rows = rows.where(_first_in_batch(identity))
     if not streams.horizon:
         return rows.dropDuplicates(identity)
     stamped = rows.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", streams.horizon)
     return stamped.dropDuplicatesWithinWatermark(identity).drop("_read_at")
 
 
+def _first_in_batch(identity: Sequence[str]) -> Column:
+    """Whether a row is the first of its copies in its Arrow batch.
+
+    A stream's own deduplication has no step before its shuffle, so a flood of retries would all meet in one task.
+    """
+
+    def first(*keys: pa.Array) -> pa.Array:
+        numbers = np.arange(len(keys[0]))
+        groups = pa.table([*keys, numbers], [*identity, "row"]).group_by(identity, use_threads=False)
+        return pa.array(np.isin(numbers, groups.aggregate([("row", "min")])["row_min"]))
+
+    return F.arrow_udf(first, "boolean")(*identity)
+
+
 def per_window(
     stream: DataFrame,
     time: str,

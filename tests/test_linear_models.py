@@ -65,7 +65,7 @@ def test_baseline(spark, small, out):
     (run,) = stored(f"{out}/tracking_runs.parquet")
     assert run["metrics"] == pytest.approx(metrics)
     assert (run["params"]["alpha"], run["params"]["validation_passed"]) == ("1.0", str(passed).lower())
-    rows = read_learning_rows(spark, small.dir, DEFAULTS.split).where("split = 'test'")
+    rows = read_learning_rows(spark, small.dir, DEFAULTS).where("split = 'test'")
     reloaded = DemandModel.load(spark, f"{out}/model").predict_with_confidence(rows)
     certain = expected[["instant", "prediction"]].assign(confidence=1.0)
     assert_same_rows(reloaded.select(*certain.columns), certain, tolerance=1e-7)

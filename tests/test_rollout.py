@@ -80,7 +80,8 @@ def test_reports_describe_the_released_model(spark, small, released, out):
     for path in ("report", "reports/model"):
         (report,) = map(json.loads, written_lines(f"{out}/{path}"))
         assert report["overall"]["r2"] == test_r2
-        assert [(group["value"], group["n"]) for group in report["subgroups"]["season"]] == [*sizes[sizes >= 30].items()]
+        seasons = [(group["value"], group["n"]) for group in report["subgroups"]["season"]]
+        assert seasons == [*sizes[sizes >= 30].items()]
 
 
 def test_served_log_is_tested_against_the_training_reference(spark, small, out):

@@ -138,7 +138,7 @@ def test_counts_of_one_city_and_window_are_spread_over_all_tasks(spark, tables,
     monkeypatch.setattr(drift, "_counts_within", measured)
     tables.add("scored_hours", [scored_hour(n, temp=n / 2000) for n in range(2000)])
     tables.add("prediction_log", [logged(str(n), temp=n / 2000) for n in range(2000)])
-    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         assert stream_drift_escalation(spark, tables.dir, out).first().n_current == 2000
     assert len(tasks) == 2 and all(len(sizes) == 4 and max(sizes) < 0.4 * sum(sizes) for sizes in tasks)
 
