@@ -18,7 +18,11 @@ LAG_BLOCK_ROWS = 10_000
 # Slices are hashed to partitions, so it takes several for each to fill them evenly.
 SLICES_PER_PARTITION = 4
 
-_CARRY = {"sum": "coalesce({before}, 0) + {within}", "min": "least({before}, {within})"}
+_CARRY = {
+    "sum": "coalesce({before}, 0) + {within}",
+    "min": "least({before}, {within})",
+    "max": "greatest({before}, {within})",
+}
 
 
 def magnitude_slice(rows: DataFrame, value: str) -> str:
@@ -53,7 +57,7 @@ def accumulate(
 ) -> DataFrame:
     """Add running and whole-group aggregates.
 
-    Each ``name=(function, expression)``, with function "sum" or "min", adds ``name_so_far`` (up to and
+    Each ``name=(function, expression)``, with function "sum", "min" or "max", adds ``name_so_far`` (up to and
     including the row) and ``name_overall``. ``keys`` and ``slices`` must not be null, and sorting by
     ``slices`` must agree with ``order``. Pass no slices only where groups are known to be small.
     """

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from ridegauge.frames import derive, join_summary, long_form, project, summarise
+from ridegauge.frames import derive, long_form, project, stacked, summarise
 from ridegauge.functions.feature_names import feature_group
 from ridegauge.functions.literals import double, listed
 from ridegauge.functions.p_values import chi_square_tail
@@ -87,25 +87,27 @@ def compare(counts: DataFrame, keys: Sequence[str], few_values: bool = False) ->
     )
 
 
-def compare_windows(reference: DataFrame, windows: DataFrame, keys: Sequence[str], window: str) -> DataFrame:
-    """Kolmogorov-Smirnov and chi-square statistics of many windows against one reference.
+def reference_curve(reference: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cumulative distribution of a ``weight`` per keys, column_name and value, for :func:`compare_windows`."""
+    return accumulate(
+        reference,
+        [*keys, "column_name"],
+        "value",
+        magnitude_slice(reference, "value"),
+        reference=("sum", "weight"),
+        categories=("sum", "1L"),
+    ).drop("categories_so_far")
+
+
+def compare_windows(curve: DataFrame, windows: DataFrame, keys: Sequence[str], window: str) -> DataFrame:
+    """Kolmogorov-Smirnov and chi-square statistics of many windows against one :func:`reference_curve`.
 
-    Both inputs hold a ``weight`` per keys, column_name and value; ``windows`` also per ``window``.
-    The reference is never repeated for each window. The largest gap between the two curves lies at
-    or just below one of the window's own values, so the reference's curve is only looked up there,
-    and the values that a window lacks add to chi-square in closed form.
+    ``windows`` holds a ``weight`` per keys, ``window``, column_name and value. The reference is never
+    repeated for each window. The largest gap between the two curves lies at or just below one of the
+    window's own values, so the reference's curve is only looked up there, and the values that a window
+    lacks add to chi-square in closed form.
     """
-    column, point = [*keys, "column_name"], [*keys, "column_name", "value"]
-    slices = magnitude_slice(windows, "value")
-    points = project(reference, *point, "weight").unionByName(project(windows, *point, weight="0L"))
-    curve = accumulate(
-        summarise(points, point, in_reference="sum(weight)"),
-        column,
-        "value",
-        slices,
-        reference=("sum", "in_reference"),
-        categories=("sum", "bigint(in_reference > 0)"),
-    ).where("reference_overall > 0")
+    column, slices = [*keys, "column_name"], magnitude_slice(windows, "value")
     ranked = accumulate(
         windows.withColumnRenamed("weight", "in_current"),
         [*column, window],
@@ -113,9 +115,18 @@ def compare_windows(reference: DataFrame, windows: DataFrame, keys: Sequence[str
         slices,
         current=("sum", "in_current"),
     )
+    step = "struct(value, weight, reference_so_far, reference_overall, categories_overall)"
+    merged = stacked(ranked, project(curve, *column, "value", step=step))
+    looked_up = accumulate(merged, column, "value, step IS NULL", slices, last=("max", "step"))
+    paired = derive(
+        looked_up.where("step IS NULL AND last_overall IS NOT NULL"),
+        in_reference="IF(last_so_far.value <=> value, last_so_far.weight, 0L)",
+        reference_so_far="coalesce(last_so_far.reference_so_far, 0L)",
+        **{name: f"last_overall.{name}" for name in ("reference_overall", "categories_overall")},
+    )
     unmatched = f"(max({_N}) - sum(in_reference)) * max({_M}) / max({_N})"
     return summarise(
-        join_summary(ranked, curve, point, "inner"),
+        paired,
         [*keys, window, "column_name"],
         n_reference="max(reference_overall)",
         n_current="max(current_overall)",

@@ -26,6 +26,7 @@ from ridegauge.operators.two_sample import (
     compare_windows,
     flag_by_distance,
     flag_by_test,
+    reference_curve,
     side_counts,
 )
 from ridegauge.schema import CODES, CONTINUOUS, FEATURES, TARGET, WEATHER
@@ -166,8 +167,9 @@ def _against_own(archive: DataFrame, latest: DataFrame) -> DataFrame:
 
 def _against_shared(reference: DataFrame, latest: DataFrame) -> DataFrame:
     """Compare every city with one reference, which is not repeated for each."""
-    counts = (count_values(reference, [], _LOGGED), count_values(latest, ["city_id"], _LOGGED))
-    return compare_windows(*(side.where("value IS NOT NULL") for side in counts), [], "city_id")
+    curve = reference_curve(count_values(reference, [], _LOGGED).where("value IS NOT NULL"), [])
+    cities = count_values(latest, ["city_id"], _LOGGED).where("value IS NOT NULL")
+    return compare_windows(checkpointed(curve), cities, [], "city_id")
 
 
 def _weight_of(side: str) -> str:

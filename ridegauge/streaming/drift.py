@@ -15,7 +15,7 @@ from ridegauge.frames import derive, project, summarise
 from ridegauge.functions.times import window_start
 from ridegauge.operators.alerts import drift_alerts, with_streaks
 from ridegauge.operators.distributions import count_values
-from ridegauge.operators.two_sample import compare_windows, flag_by_test
+from ridegauge.operators.two_sample import compare_windows, flag_by_test, reference_curve
 from ridegauge.schema import CODES, CONTINUOUS, FEATURES
 from ridegauge.session import cached, output_folder
 from ridegauge.settings import DEFAULTS, Settings
@@ -116,7 +116,7 @@ def _run(
 ) -> None:
     """Run the stream, passing each batch's testable windows and their tests to ``on_retest``."""
     window, drift = [*watch.keys, "window_start"], settings.drift
-    reference = _fixed_reference(spark, data_dir, f"{out_dir}/reference", watch)
+    reference = _fixed_reference(spark, data_dir, f"{out_dir}/reference_curve", watch)
     records = derive(
         distinct_stream(spark, data_dir, "prediction_log", settings.streams, (*watch.keys, *watch.columns)),
         window_start=window_start("logged_at", watch.seconds),
@@ -144,12 +144,12 @@ def _run(
 
 
 def _fixed_reference(spark: SparkSession, data_dir: str, path: str, watch: _Watch) -> DataFrame:
-    """The reference's counts as of the stream's first start, so that all its windows are comparable."""
+    """The reference's curve, built once at the stream's first start, so that all its windows are comparable."""
     archive = read_distinct(spark, data_dir, "scored_hours", *watch.keys, *watch.columns, where="yr = 0")
-    counts = _value_counts(archive, watch.keys, watch)
+    curve = reference_curve(_value_counts(archive, watch.keys, watch), watch.keys)
     if exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.schema(counts.schema).parquet(path)
-    return write_table(counts, path)
+        return spark.read.schema(curve.schema).parquet(path)
+    return write_table(curve, path)
 
 
 def _counts_within(counts: DataFrame, groups: DataFrame) -> DataFrame:

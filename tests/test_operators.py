@@ -11,7 +11,7 @@ from ridegauge.frames import join_summary, repeat_rows, small_frame, summarise,
 from ridegauge.operators.alerts import drift_alerts
 from ridegauge.operators.distributions import count_values, describe
 from ridegauge.operators.ordered import accumulate, lag_rows, magnitude_slice
-from ridegauge.operators.two_sample import compare, compare_windows, side_counts
+from ridegauge.operators.two_sample import compare, compare_windows, reference_curve, side_counts
 from ridegauge.session import session_options
 from ridegauge.settings import Drift
 from tests.brute_force import ks_gap, wasserstein
@@ -77,7 +77,7 @@ def test_two_sample_statistics_are_exact(rows, sample):
 def test_windows_are_compared_with_the_whole_reference(rows, sample):
     reference = count_values(rows.where("NOT is_current"), [], {"x": "value"})
     windows = count_values(rows.where("is_current"), ["key"], {"x": "value"})
-    compared = by("key", compare_windows(reference, windows, [], "key"))
+    compared = by("key", compare_windows(reference_curve(reference, []), windows, [], "key"))
     for key, values in sample[sample.is_current].groupby("key").value:
         assert compared[key]["ks"] == pytest.approx(ks_gap(sample.value[~sample.is_current], values), abs=1e-12)
 
