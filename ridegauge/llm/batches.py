@@ -22,8 +22,9 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
 
 
 def block_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of at most ``limit`` bytes; a longer text is a run of its own."""
-    ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
+    """Cut a batch of texts, or of id lists, into runs of at most ``limit`` bytes; a longer one is a run of its own."""
+    sizes = pc.multiply(pc.list_value_length(texts), 4) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    ends = offsets_of(sizes.fill_null(0).to_numpy() + 1)
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, side="right")) - 1)

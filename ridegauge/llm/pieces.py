@@ -3,7 +3,7 @@
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ridegauge.llm.batches import binary_array, block_slices, bytes_of, offsets_of
-from ridegauge.llm.corpus import text_or_empty
+from ridegauge.llm.batches import BLOCK_BYTES, binary_array, block_slices, bytes_of, offsets_of, record_array
+from ridegauge.llm.corpus import text_or_empty, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_MARK = "▁"
-BLOCK_BYTES = 2 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 750_000
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -136,31 +135,29 @@ def _as_text(data: bytes) -> str:
         return ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
 
 
-def _read_model(model_path: str | None) -> bytes:
-    return Path(model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+def _with_codec(work: Callable[[PieceCodec, pa.Array], pa.Array], returns: str, model_path: str | None) -> Callable:
+    """A column function that applies ``work`` block by block, with one codec per task."""
+    model = Path(model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = PieceCodec(model)
+        for values in batches:
+            for block in block_slices(values, BLOCK_BYTES):
+                yield work(codec, values[block])
+
+    return F.arrow_udf(apply, returns)
 
 
-def encode_pieces(docs: DataFrame, model_path: str | None = None, check_texts: bool = False) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``ids``, the pieces of the whole ``text`` without begin or end ids. Needs no shuffle.
 
     The model file is read where the job is submitted, by default from the folder ``TOKENIZER_DIR``. In every batch,
-    each newly merged word is compared with the sentencepiece library, and a difference fails the job. With
-    ``check_texts`` the library also encodes every whole text, which takes several times as long.
+    each newly merged word is compared with the sentencepiece library, and a difference fails the job.
 
     Null and empty texts have no ids, and bytes that are not UTF-8 are read as U+FFFD. Rows do not affect each other.
     """
-    model = _read_model(model_path)
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(model)
-        for texts in batches:
-            for block in block_slices(texts, BLOCK_BYTES):
-                ids = codec.encode(texts[block])
-                if check_texts and ids.to_pylist() != codec.library.encode(texts[block].to_pylist(), num_threads=1):
-                    raise ValueError("a text's ids differ from the sentencepiece library's")
-                yield ids
-
-    return docs.withColumn("ids", F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(text_or_empty())))
+    encode = _with_codec(PieceCodec.encode, "array<int>", model_path)
+    return docs.withColumn("ids", encode(F.make_valid_utf8(text_or_empty())))
 
 
 def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -169,9 +166,23 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     A null or empty list gives an empty text, and control ids give nothing. A null id or one outside the vocabulary
     reads as the unknown piece, and each byte piece that is no part of a UTF-8 character as U+FFFD.
     """
-    model = _read_model(model_path)
+    return rows.withColumn("decoded", _with_codec(PieceCodec.decode, "string", model_path)("ids"))
+
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(PieceCodec(model).decode, batches)
+def round_trip_pieces(docs: DataFrame, model_path: str | None = None, check_texts: bool = False) -> DataFrame:
+    """:func:`encode_pieces` and then :func:`decode_pieces`, in one Python process per task instead of two.
+
+    With ``check_texts`` the library also encodes and decodes every whole text, and a difference fails the job.
+    """
 
-    return rows.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
+    def round_trip(codec: PieceCodec, texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        decoded = codec.decode(ids)
+        if check_texts:
+            expected = codec.library.encode(texts.to_pylist(), num_threads=1)
+            if ids.to_pylist() != expected or decoded.to_pylist() != list(map(codec.library.decode, expected)):
+                raise ValueError("a text's round trip differs from the sentencepiece library's")
+        return record_array(ids=ids, decoded=decoded)
+
+    both = _with_codec(round_trip, "ids array<int>, decoded string", model_path)
+    return with_fields(docs, both(F.make_valid_utf8(text_or_empty())))

@@ -8,7 +8,7 @@ from ridegauge.llm.decontamination import flag_contamination
 from ridegauge.llm.language_model import score_documents
 from ridegauge.llm.line_chunks import remove_repeated_chunks
 from ridegauge.llm.main_text import extract_main_text, fit_content_model, labelled_by_authors
-from ridegauge.llm.pieces import decode_pieces, encode_pieces
+from ridegauge.llm.pieces import round_trip_pieces
 from ridegauge.llm.quality import fit_quality_model, judge_quality, rule_statistics
 from ridegauge.llm.repeats import remove_repeats
 from ridegauge.llm.sharding import assign_shards
@@ -51,7 +51,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces, with digests of its ids and of the text that they decode to."""
-    return decode_pieces(encode_pieces(_texts(spark, data_dir))).select(
+    return round_trip_pieces(_texts(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ridegauge.llm.pieces import DEFAULT_MODEL, PieceCodec, decode_pieces, encode_pieces
+from ridegauge.llm.pieces import DEFAULT_MODEL, PieceCodec, decode_pieces, encode_pieces, round_trip_pieces
 from tests.llm.corpora import ODD_ROWS, bag, documents, with_clashing_columns
 
 TRICKY = st.text(st.sampled_from(" ▁\n\raelnth<s>é😀"), max_size=50)
@@ -34,9 +34,10 @@ def test_decodes_like_the_library(codec, sequences):
 def test_round_trip_on_odd_rows(spark, codec):
     rows = [*ODD_ROWS, (1, " " * 100), (2, "ab" * 20_000), (3, "<s> </s> <unk> <0x0A>")]
     docs = with_clashing_columns(documents(spark, rows))
-    result = decode_pieces(encode_pieces(docs, check_texts=True)).select("doc_id", "ids", "decoded", "size").collect()
     encoded = [(doc_id, codec.library.encode(text or "")) for doc_id, text in rows]
-    assert bag(result) == bag((doc_id, ids, codec.library.decode(ids), "size") for doc_id, ids in encoded)
+    expected = bag((doc_id, ids, codec.library.decode(ids), "size") for doc_id, ids in encoded)
+    for result in (decode_pieces(encode_pieces(docs)), round_trip_pieces(docs, check_texts=True)):
+        assert bag(result.select("doc_id", "ids", "decoded", "size").collect()) == expected
 
 
 def test_bad_ids_and_empty_table(spark, codec):
