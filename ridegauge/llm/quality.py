@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridegauge.frames import join_summary
 from ridegauge.llm.batches import bytes_of, dense_ids, owners_of, per_block, record_array, words_of
-from ridegauge.llm.corpus import text_or_empty, with_fields
+from ridegauge.llm.corpus import bounded_sample, text_or_empty, with_fields
 from ridegauge.llm.isolation import IsolationForest, grow_forest
 from ridegauge.session import checkpointed
 
@@ -28,12 +28,12 @@ COUNTED_CHARACTERS = {
     "n_capitals": string.ascii_uppercase,
     "n_digits": string.digits,
 }
-STATISTICS = ("n_words", "word_chars", "n_dup_lines", "n_repeat_words", "n_stutters", "n_letterless", *COUNTED_CHARACTERS)
+WORD_STATISTICS = ("n_dup_lines", "n_repeat_words", "n_stutters", "n_letterless")
+STATISTICS = ("n_words", "word_chars", *WORD_STATISTICS, *COUNTED_CHARACTERS)
 # The forest's features, each a statistic as a share of another.
 SHARES = (
     *((name, "word_chars") for name in (*COUNTED_CHARACTERS, "n_words")),
-    *((name, "n_words") for name in ("n_symbols", "n_exclamations", "n_dup_lines", "n_repeat_words")),
-    *((name, "n_words") for name in ("n_stutters", "n_letterless")),
+    *((name, "n_words") for name in ("n_symbols", "n_exclamations", *WORD_STATISTICS)),
 )
 
 
@@ -133,8 +133,8 @@ def fit_quality_model(
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     passing = statistics.where("NOT base_failed").select("doc_id", *STATISTICS)
     labelled = checkpointed(join_summary(passing, verdicts, ["doc_id"], "inner"))
-    drawn = labelled.where("good").select(F.xxhash64("doc_id", F.lit(seed)).alias("draw"), _features().alias("point"))
-    points = np.array([row.point for row in drawn.orderBy("draw", "point").limit(max_training_rows).collect()])
+    drawn = bounded_sample(labelled.where("good"), F.xxhash64(F.lit(seed), "doc_id", *STATISTICS), max_training_rows)
+    points = np.array([features for (features,) in drawn.select(_features()).collect()])
     forest = grow_forest(points, n_trees, rows_per_tree, seed)
 
     counts = np.zeros((2, SCORE_STEPS + 1))
