@@ -145,12 +145,12 @@ def fit_quality_model(
 
 
 def calibrated_threshold(junk: np.ndarray, good: np.ndarray) -> float:
-    """The score with the best balanced accuracy, given counts per score step; the middle one if several tie."""
+    """The score that misjudges the fewest documents, given counts per score step; the middle one if several tie."""
     if not (junk.any() and good.any()):
         return math.inf
-    gain = np.cumsum(good) / good.sum() - np.cumsum(junk) / junk.sum()
+    gain = np.cumsum(good - junk)
     best = np.flatnonzero(gain == gain.max())
-    return float(best[len(best) // 2] + 1) / SCORE_STEPS if gain.max() > 0 else math.inf
+    return float(best[len(best) // 2] + 1) / SCORE_STEPS if gain.max() > max(gain[-1], 0) else math.inf
 
 
 def judge_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
