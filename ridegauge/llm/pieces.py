@@ -5,6 +5,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,8 @@ from ridegauge.llm.corpus import text_or_empty, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_MARK = "▁"
+# A private-use character, in no piece. Set around a word, it keeps the library from treating it as a whole text.
+FENCE = "\U000f0000"
 CACHED_WORDS = 750_000
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -28,7 +31,6 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self.library = library = SentencePieceProcessor(model_proto=model)
-        self.marks_start = library.normalize("a").startswith(WORD_MARK)
         self.ids, self.costs, self.byte_ids, self.cache = {}, {}, {}, {}
         surfaces = []
         for number in range(library.get_piece_size()):
@@ -41,12 +43,18 @@ class PieceCodec:
             else:
                 self.ids[piece], self.costs[piece] = number, -library.get_score(number)
                 surfaces.append(piece.replace(WORD_MARK, " ").encode())
-        if not (self.marks_start and self.byte_ids) or any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self.ids):
-            raise ValueError("the vocabulary must mark word starts, keep pieces inside words and fall back to bytes")
+        if not self.byte_ids or any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self.ids):
+            raise ValueError("the vocabulary must keep pieces inside words and fall back to bytes")
         self.surfaces = pa.array(surfaces, pa.binary())
         self.visible = np.array([bool(surface) for surface in surfaces])
         self.opens_word = np.zeros(len(surfaces), bool)
-        self.opens_word[[number for piece, number in self.ids.items() if piece.startswith(WORD_MARK)]] = True
+        if library.normalize(FENCE).startswith(WORD_MARK):
+            self.opens_word[[number for piece, number in self.ids.items() if piece.startswith(WORD_MARK)]] = True
+        # Which byte may follow which inside a piece or a character.
+        self.joins = np.zeros((256, 256), bool)
+        self.joins[:, 0x80:0xC0] = True
+        self.joins[tuple(zip(*{pair for piece in self.ids for pair in pairwise(piece.encode())}))] = True
+        self.inside_fences = slice(len(library.encode(FENCE)), -len(FENCE.encode()))
 
     def merge(self, word: str) -> list[int]:
         """The ids of one normalised word.
@@ -79,25 +87,34 @@ class PieceCodec:
         return ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. No piece crosses the start of a word, so each distinct word is merged once."""
+        """The ids of each text. Each distinct word is merged once."""
         normalised = pa.array([self.library.normalize(text) for text in texts.to_pylist()], pa.string())
         data, text_offsets = bytes_of(normalised)
-        word_offsets = _word_offsets(data, text_offsets)
+        word_offsets = self._word_offsets(data, text_offsets)
         words = pc.dictionary_encode(binary_array(data, word_offsets))
         by_word = self._ids_of(words.dictionary.cast(pa.string()).to_pylist()).take(words.indices)
         packed, offsets = bytes_of(by_word)
         ids = packed.view(np.int32)
         return pa.ListArray.from_arrays(offsets[np.searchsorted(word_offsets, text_offsets)] // ids.itemsize, ids)
 
+    def _word_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Cut normalised bytes where no piece can span: before a run of word marks, and between bytes never joined."""
+        first, second, third = WORD_MARK.encode()
+        marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+        opens = np.zeros(len(data) + 1, bool)
+        opens[1:-1] = ~self.joins[data[:-1], data[1:]]
+        opens[marks[np.diff(marks, prepend=-4) > 3]] = opens[text_offsets] = True
+        return np.flatnonzero(opens)
+
     def _ids_of(self, words: list[str]) -> pa.Array:
         """The packed ids of distinct words. Those not met before are merged and checked as one batch."""
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
         fresh = [word for word in words if word not in self.cache]
-        # The library puts the first mark back, except before an empty text.
-        for word, expected in zip(fresh, self.library.encode([word[1:] for word in fresh], num_threads=1)):
+        fenced = self.library.encode([FENCE + word + FENCE for word in fresh], num_threads=1)
+        for word, expected in zip(fresh, fenced):
             ids = self.merge(word)
-            if ids != expected and word != WORD_MARK:
+            if ids != expected[self.inside_fences]:
                 raise ValueError("the merges differ from the sentencepiece library's; is this a plain BPE model?")
             self.cache[word] = array("i", ids).tobytes()
         return pa.array([self.cache[word] for word in words], pa.binary())
@@ -117,16 +134,6 @@ class PieceCodec:
         return pa.array(texts, pa.string())
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where words start in normalised bytes: at each text, and at each run of word marks."""
-    first, second, third = WORD_MARK.encode()
-    marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-    opens = np.zeros(len(data) + 1, bool)
-    opens[marks[np.diff(marks, prepend=-4) > 3]] = True
-    opens[text_offsets] = True
-    return np.flatnonzero(opens)
-
-
 def _as_text(data: bytes) -> str:
     """UTF-8 bytes as text, with one replacement character for each byte that is out of place."""
     try:
