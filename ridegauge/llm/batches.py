@@ -60,6 +60,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def sliding_words(data: np.ndarray, width: int) -> np.ndarray:
+    """Every run of ``width`` bytes, at most eight, as an unsigned number that sorts as the bytes do."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    return np.ndarray(max(len(data) - width + 1, 0), ">u8", padded, strides=1) >> (64 - 8 * width)
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of all texts in order, and how many each text has. ASCII white space separates words."""
     parts = pc.ascii_split_whitespace(texts)

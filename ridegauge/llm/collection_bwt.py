@@ -1,8 +1,8 @@
 """Build the Burrows-Wheeler transform and common prefixes of a collection of strings, column by column.
 
 This is the method of Bauer, Cox, Rosone and Sciortino (2012). Each round puts one more symbol before every string's
-longest suffix so far, by one sequential pass from one file into another. Memory holds a few numbers per string and one
-block of rows. A symbol may span several bytes, which divides the number of rounds.
+longest suffix so far, by one sequential pass from one file into another. Besides the text, memory holds a few
+numbers per string and one block of rows. A symbol may span several bytes, which divides the number of rounds.
 """
 
 import uuid
@@ -13,11 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-MAX_SYMBOL_BYTES = 5
+from ridegauge.llm.batches import sliding_words
+
+MAX_SYMBOL_BYTES = 8
 ROW_BITS = 21
 BLOCK_ROWS = 1 << 20
 # Stands before a suffix that has not been extended, and sorts after every symbol.
-NO_SYMBOL = 1 << (8 * MAX_SYMBOL_BYTES)
+NO_SYMBOL = 2**31 - 1
 
 
 class Rows(NamedTuple):
@@ -69,7 +71,10 @@ class _Round:
             before, through = np.clip(row, 0, size), np.clip(row + 1, 0, size)
             inside = before < through
             block.bwt[row[inside]] = self.symbols[inside]
-            keys = np.append(np.sort(block.bwt << ROW_BITS | np.arange(size)), -1)
+            keys = np.arange(size + 1)
+            keys[:-1] |= np.left_shift(block.bwt, ROW_BITS, dtype=np.int64)
+            keys[:-1].sort()
+            keys[-1] = -1
             rank = np.searchsorted(keys[:-1], self.symbols << ROW_BITS | before)
             self.new_rows += rank
 
@@ -108,24 +113,22 @@ def _cut(rows: Rows, block_rows: int) -> Iterator[Rows]:
 
 
 def sorted_suffixes(
-    data: np.ndarray,
+    symbols: np.ndarray,
     starts: np.ndarray,
     lengths: np.ndarray,
-    symbol_bytes: int,
+    stride: int,
     limit: int,
     folder: str,
     block_rows: int = BLOCK_ROWS,
 ) -> Iterator[Rows]:
-    """All suffixes of the strings of ``lengths`` symbols at ``starts`` in ``data``, in blocks.
+    """All suffixes, in blocks, of the strings that take ``lengths`` of every ``stride``-th symbol from ``starts``.
 
-    The empty suffixes come first, and common prefixes are counted up to ``limit`` symbols. The two files lie in a
+    The empty suffixes come first, and common prefixes are counted up to ``limit`` symbols. The files lie in a
     subfolder of ``folder`` that this call makes and removes, so a repeated task never meets another's files.
     """
-    padded = np.append(data, np.zeros(8, np.uint8))
-    eight_bytes_at = np.ndarray(len(data) + 1, ">u8", padded, strides=1)
     rows = np.arange(len(starts))
-    ends = (starts + lengths * symbol_bytes).astype(np.min_scalar_type(len(data)))
-    empty = Rows(np.full(len(rows), NO_SYMBOL), np.zeros(len(rows), np.min_scalar_type(limit)), ends)
+    ends = (starts + lengths * stride).astype(np.uint32)
+    empty = Rows(np.full(len(rows), NO_SYMBOL, np.int32), np.zeros(len(rows), np.min_scalar_type(limit)), ends)
     schema, blocks = pa.record_batch(empty._asdict()).schema, _cut(empty, block_rows)
 
     files, shared = FileSystem.from_uri(folder)
@@ -134,25 +137,27 @@ def sorted_suffixes(
     try:
         for column in reversed(range(lengths.max(initial=0))):
             strings = np.flatnonzero(lengths > column)
-            at = starts[strings] + column * symbol_bytes
-            symbols = (eight_bytes_at[at] >> (64 - 8 * symbol_bytes)).astype(np.int64)
-            order = np.lexsort((rows[strings], symbols))
-            step = _Round(symbols[order], rows[strings[order]], at[order], len(rows), limit)
-            path = f"{own}/{column % 2}.arrow"
+            at = starts[strings] + column * stride
+            inserted = symbols[at].astype(np.int64)
+            order = np.argsort(inserted << 32 | rows[strings])
+            step = _Round(inserted[order], rows[strings[order]], at[order], len(rows), limit)
+            path = f"{own}/{column}.arrow"
             with files.open_output_stream(path) as sink, pa.ipc.new_stream(sink, schema) as writer:
                 for block in step.scan(blocks):
                     writer.write_batch(pa.record_batch(list(block), schema=schema))
             rows[strings[order]] = step.new_rows
-            blocks = step.insert(_read(files, path), block_rows)
+            blocks = step.insert(_consume(files, path), block_rows)
         yield from blocks
     finally:
         files.delete_dir(own)
 
 
-def _read(files: FileSystem, path: str) -> Iterator[Rows]:
+def _consume(files: FileSystem, path: str) -> Iterator[Rows]:
+    """Read one round's file from start to end, and then remove it."""
     with files.open_input_stream(path) as source:
         for batch in pa.ipc.open_stream(source):
             yield Rows(*(column.to_numpy() for column in batch.columns))
+    files.delete_file(path)
 
 
 def repeated_starts(data: np.ndarray, offsets: np.ndarray, min_length: int, folder: str) -> np.ndarray:
@@ -164,7 +169,8 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, min_length: int, fold
     starts = (offsets[:-1, None] + np.arange(width)).ravel()
     lengths = (np.repeat(offsets[1:], width) - starts) // width
     repeated, last = np.zeros(len(data), bool), 0
-    for block in sorted_suffixes(data, starts, lengths, width, min_length // width, folder):
+    _, symbols = np.unique(sliding_words(data, width), return_inverse=True)
+    for block in sorted_suffixes(symbols, starts, lengths, width, min_length // width, folder):
         long_enough = block.lcp == min_length // width
         repeated[block.start[long_enough]] = repeated[np.append(last, block.start[:-1])[long_enough]] = True
         last = block.start[-1]

@@ -7,6 +7,7 @@ to find which fragments need that.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ridegauge.frames import join_summary
+from ridegauge.frames import join_summary, summarise
 from ridegauge.llm.batches import BLOCK_BYTES, binary_array, block_slices, bytes_of, offsets_of, owners_of, record_array
 from ridegauge.llm.collection_bwt import repeated_starts
 from ridegauge.llm.corpus import document_key, text_or_empty
+from ridegauge.llm.fragments import cut_fragments
 from ridegauge.session import checkpointed, shared_folder
 
 COLLECTION_BYTES = 1 << 19
-WINDOWS_AT_ONCE = 1 << 20
-BYTE_HASHES = np.array([xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPAN = "document struct<doc_id: long, text_hash: long>, start int, end int"
-_FRAGMENT = f"{_SPAN}, anchor long, digest long, loops boolean"
-_FRAGMENT_FIELDS = np.dtype([("start", "i4"), ("end", "i4"), ("anchor", "i8"), ("digest", "i8"), ("loops", "?")])
+_ANCHORED = "anchor long, loops boolean"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200, max_variants: int = 20_000) -> DataFrame:
@@ -46,18 +44,18 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_variants: int = 2
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
     texts = docs.select(document_key().alias("document"), text_or_empty().cast("binary").alias("bytes"))
-    fragments = texts.mapInArrow(lambda batches: _fragments(batches, min_length), _FRAGMENT)
-    met_again = fragments.groupBy("anchor").agg(F.expr("sum(1 + int(loops)) AS times")).where("times > 1")
+    cut_up = partial(_fragments, min_length=min_length)
+    anchored = texts.mapInArrow(lambda batches: cut_up(batches, described=False), _ANCHORED)
+    fragments = texts.mapInArrow(lambda batches: cut_up(batches, described=True), f"{_ANCHORED}, digest long, {_SPAN}")
+    met_again = anchored.groupBy("anchor").agg(F.expr("sum(1 + int(loops)) AS times")).where("times > 1")
     shared = checkpointed(join_summary(fragments, met_again, ["anchor"], "left_semi"))
 
     first = F.min(F.struct("document", "start", "end")).alias("first")
     variants = checkpointed(shared.groupBy("anchor", "digest", "loops").agg(F.count("*").alias("copies"), first))
-    anchors = variants.groupBy("anchor").agg(F.count("*").alias("n_variants"), F.max("loops").alias("any_loops"))
-    contested = checkpointed(
-        join_summary(variants, anchors.where("n_variants > 1 OR any_loops"), ["anchor"], "inner").select(
-            "first.*", "anchor", (F.col("n_variants") > max_variants).alias("crowded")
-        )
-    )
+    anchors = summarise(variants, ["anchor"], n_variants="count(*)", any_loops="max(loops)", fewest="min(copies)")
+    undecided = anchors.where("fewest = 1 AND (n_variants > 1 OR any_loops)")
+    rivals = join_summary(variants, undecided, ["anchor"], "inner")
+    contested = checkpointed(rivals.select("first.*", "anchor", (F.col("n_variants") > max_variants).alias("crowded")))
     pieces = _with_bytes(contested, texts)
     copied = join_summary(shared, variants.where("copies > 1"), ["anchor", "digest"], "left_semi")
     spans = copied.select("document", "start", "end").union(_sorted_repeats(pieces.where("NOT crowded"), min_length))
@@ -73,41 +71,18 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_variants: int = 2
     )
 
 
-def _anchors(data: np.ndarray, min_length: int) -> np.ndarray:
-    """The anchor of each window, from strings of up to a third of its length. Hashes and minima grow by doubling."""
-    values, covered = BYTE_HASHES[data], 1
-    while 6 * covered <= min_length:
-        left = values[:-covered] * _ODD_MULTIPLIER
-        values, covered = (left ^ (left >> 29)) + values[covered:], 2 * covered
-    values, reach = values.view(np.int64), 1
-    while covered < min_length:
-        step = min(reach, min_length - covered)
-        values, covered, reach = np.minimum(values[:-step], values[step:]), covered + step, reach + step
-    return values
-
-
-def _fragments_of(text: bytes, min_length: int) -> Iterator[tuple[int, int, int, int, bool]]:
-    """Each fragment's start, end, anchor and digest, and whether it loops, so that its own windows may be equal.
-
-    A fragment has no more windows than a window has bytes. They thus share a core, which equal ones would show twice.
-    """
-    data = np.frombuffer(text, np.uint8)
-    for offset in range(0, len(text) - min_length + 1, WINDOWS_AT_ONCE):
-        anchors = _anchors(data[offset : offset + WINDOWS_AT_ONCE + min_length - 1], min_length)
-        runs = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
-        for first, last, anchor in zip(runs, [*runs[1:], len(anchors)], anchors[runs].tolist()):
-            for start in range(offset + first, offset + last, min_length):
-                end = min(start + min_length, offset + last) + min_length - 1
-                fragment, core = text[start:end], text[end - min_length : start + min_length]
-                loops = fragment.find(core) < fragment.rfind(core)
-                yield start, end, anchor, xxh3_64_intdigest(fragment) - 2**63, loops
-
-
-def _fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
+def _fragments(batches: Iterator[pa.RecordBatch], min_length: int, described: bool) -> Iterator[pa.RecordBatch]:
+    """Each fragment's anchor and whether it loops; if ``described``, also its place and digest."""
     for rows in (batch[part] for batch in batches for part in block_slices(batch["bytes"], BLOCK_BYTES)):
-        found = [np.fromiter(_fragments_of(text, min_length), _FRAGMENT_FIELDS) for text in rows["bytes"].to_pylist()]
-        fields, document = np.concatenate(found), rows["document"].take(owners_of([len(each) for each in found]))
-        yield pa.record_batch({"document": document, **{name: fields[name].copy() for name in fields.dtype.names}})
+        data, offsets = bytes_of(rows["bytes"])
+        found = cut_fragments(data, offsets, min_length)
+        columns = {"anchor": found.anchor, "loops": found.loops}
+        if described:
+            pieces = map(data.tobytes().__getitem__, map(slice, found.start.tolist(), found.end.tolist()))
+            columns["digest"] = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64).view(np.int64)
+            columns["document"] = rows["document"].take(found.text)
+            columns["start"], columns["end"] = (np.int32(at - offsets[found.text]) for at in (found.start, found.end))
+        yield pa.record_batch(columns)
 
 
 def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@ import random
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from ridegauge.llm.batches import offsets_of
+from ridegauge.llm import fragments
+from ridegauge.llm.batches import offsets_of, sliding_words
 from ridegauge.llm.collection_bwt import NO_SYMBOL, sorted_suffixes
 from ridegauge.llm.repeats import remove_repeats
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
@@ -55,13 +59,29 @@ def test_transform_and_common_prefixes_match_a_plain_sort(tmp_path, width, block
         for at in range(0, len(string) + 1, width)
     )
     shared = [min(len(commonprefix([a[0], b[0]])) // width, 6) for a, b in zip(suffixes, suffixes[1:])]
-    layout = (np.frombuffer(data, np.uint8), offsets[:-1], np.diff(offsets) // width, width)
+    layout = (sliding_words(np.frombuffer(data, np.uint8), width), offsets[:-1], np.diff(offsets) // width, width)
     blocks = sorted_suffixes(*layout, 6, str(tmp_path), block_rows)
     bwt, lcp, start = (np.concatenate(column).tolist() for column in zip(*blocks))
     assert (start, bwt, lcp) == ([each[2] for each in suffixes], [each[3] for each in suffixes], [0, *shared])
     assert not list(tmp_path.iterdir())
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([b"a", b"b", b"abc" * 9]), max_size=30), min_size=1), st.integers(1, 60))
+def test_fragments_hold_every_window_once_and_depend_on_its_bytes_alone(parts, length):
+    texts = [b"".join(pieces) for pieces in parts]
+    data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
+    with patch.object(fragments, "WINDOWS_AT_ONCE", 50):
+        found = fragments.cut_fragments(np.frombuffer(data, np.uint8), offsets, length)
+    held, anchors, flags = [], {}, {}
+    for text, start, end, anchor, loops in zip(*found):
+        windows = [data[at : at + length] for at in range(start, end - length + 1)]
+        held += [(text, window) for window in windows]
+        assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
+        assert flags.setdefault(data[start:end], loops) == loops and (loops or len(set(windows)) == len(windows))
+    assert held == [(n, text[at : at + length]) for n, text in enumerate(texts) for at in range(len(text) - length + 1)]
+
+
 @pytest.mark.parametrize("max_variants", [1000, 2])
 def test_removal_matches_brute_force(spark, max_variants):
     assert result_of(with_clashing_columns(documents(spark, ROWS)), 200, max_variants) == bag(brute_force(ROWS, 200))
