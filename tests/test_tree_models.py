@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from ridegauge.errors import GateError
+from ridegauge.frames import small_frame
 from ridegauge.ml import search
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.preprocessor import Preprocessor
@@ -17,9 +18,20 @@ from ridegauge.ml.trees import fit_ensemble, ignored_settings, sampled_stages, t
 from ridegauge.plans import replay, retraining, scoring, training
 from ridegauge.plans.runs import tuning_curves
 from ridegauge.settings import DEFAULTS, Trees
-from ridegauge.sources.tables import read_learning_rows, read_train_set
+from ridegauge.sources.tables import SCHEMAS, read_learning_rows, read_train_set
 from tests.brute_force import r2
-from tests.support import QUICK, RECORD, assert_same_rows, document, frame, records, request, stored, written_lines
+from tests.support import (
+    QUICK,
+    RECORD,
+    assert_same_rows,
+    document,
+    frame,
+    records,
+    rental,
+    request,
+    stored,
+    written_lines,
+)
 
 
 def test_sampled_stages():
@@ -78,7 +90,8 @@ def test_confidence_studies(spark, small):
 def test_search_shares_fits_and_records_its_trials(spark, small, out, monkeypatch):
     fits, fit = [], search.fit_ensemble
     monkeypatch.setattr(search, "fit_ensemble", lambda rows, trees: fits.append(rows.count()) or fit(rows, trees))
-    trials = frame(training.hyperparameter_search(spark, small.dir, out, QUICK))
+    unseen_folds = QUICK.updated(search={"seed": 7})
+    trials = frame(training.hyperparameter_search(spark, small.dir, out, unseen_folds))
 
     train = small.clean().query("split == 'train'")
     assert len(fits) == 2 and sum(fits) == len(train)
@@ -96,11 +109,16 @@ def test_search_covers_the_space_and_reports_what_it_fitted(spark, monkeypatch):
         return 10 + trees.min_samples_leaf / 100 - trees.learning_rate - (trees.max_depth or 0)
 
     monkeypatch.setattr(search, "_encode", lambda *_: (None, None))
-    monkeypatch.setattr(search, "_error_curve", lambda train, held_out, trees: [loss(trees)] * 30)
-    rows = spark.range(9).toDF("instant")
-    first, second = (search.run_search(rows, DEFAULTS.features, DEFAULTS.trees, DEFAULTS.search) for _ in range(2))
+    monkeypatch.setattr(search, "_error_curve", lambda train, held_out, trees: fits.append(trees) or [loss(trees)] * 30)
 
-    assert first == second and len({trial.trees for trial in first}) == 60
+    def searched(temp: float) -> tuple[list, int]:
+        rows = small_frame(spark, [rental(1, temp=temp)], SCHEMAS["hourly_rentals"])
+        return search.run_search(rows, DEFAULTS.features, DEFAULTS.trees, DEFAULTS.search), len(fits)
+
+    fits = []
+    first, n_fits = searched(0.5)
+    assert searched(0.5) == (first, n_fits) and searched(0.6) == (first, 2 * n_fits)
+    assert len({trial.trees for trial in first}) == 60
     assert all(trial.cv_rmse**2 == pytest.approx(loss(trial.trees)) for trial in first)
     assert len({trial.cv_rmse for trial in first}) > 20
     refit = search.refit_settings(search.best_trial(first), DEFAULTS.search)
