@@ -2,6 +2,7 @@
 
 import math
 import string
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,7 @@ SHARES = (
     *((name, "word_chars") for name in (*COUNTED_CHARACTERS, "n_words")),
     *((name, "n_words") for name in ("n_symbols", "n_exclamations", *WORD_STATISTICS)),
 )
+_STATISTICS_SCHEMA = ", ".join(f"{name} long" for name in STATISTICS)
 
 
 def _statistics_of(texts: pa.Array) -> pa.StructArray:
@@ -93,20 +95,24 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     ``n_stutters`` those equal to the word before and ``n_letterless`` those without a letter. A text fails with fewer
     than ten words or over 20% repeated ones. A null or empty text counts zero throughout, and fails.
     """
-    measure = per_block(_statistics_of, ", ".join(f"{name} long" for name in STATISTICS))
+    return _measured(docs, per_block(_statistics_of, _STATISTICS_SCHEMA))
+
+
+def _measured(docs: DataFrame, measure: Callable[[Column], Column]) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return with_fields(docs, measure(F.make_valid_utf8(text_or_empty()))).withColumn("base_failed", failed)
 
 
-def _features() -> Column:
-    return F.array(*(F.least(F.col(part) / F.greatest(whole, F.lit(1)), F.lit(1.0)) for part, whole in SHARES))
+def _features(statistics: pa.StructArray) -> np.ndarray:
+    counts = {name: statistics.field(name).to_numpy() for name in STATISTICS}
+    return np.column_stack([np.minimum(counts[part] / np.maximum(counts[whole], 1), 1) for part, whole in SHARES])
 
 
 def _anomaly_score(forest: IsolationForest) -> Column:
-    def score(features: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(features.flatten().to_numpy().reshape(-1, len(SHARES))))
+    def score(statistics: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(_features(statistics)))
 
-    return F.arrow_udf(score, "double")(_features())
+    return F.arrow_udf(score, "double")(F.struct(*STATISTICS))
 
 
 class QualityModel(NamedTuple):
@@ -134,7 +140,7 @@ def fit_quality_model(
     passing = statistics.where("NOT base_failed").select("doc_id", *STATISTICS)
     labelled = checkpointed(join_summary(passing, verdicts, ["doc_id"], "inner"))
     drawn = bounded_sample(labelled.where("good"), F.xxhash64(F.lit(seed), "doc_id", *STATISTICS), max_training_rows)
-    points = np.array([features for (features,) in drawn.select(_features()).collect()])
+    points = _features(drawn.select(F.struct(*STATISTICS)).toArrow()[0].combine_chunks())
     forest = grow_forest(points, n_trees, rows_per_tree, seed)
 
     counts = np.zeros((2, SCORE_STEPS + 1))
@@ -155,11 +161,20 @@ def calibrated_threshold(junk: np.ndarray, good: np.ndarray) -> float:
 
 def judge_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``anomaly_score`` and ``kept`` to :func:`rule_statistics`. Each row is judged by its own text alone."""
-    scored = statistics.withColumn("anomaly_score", _anomaly_score(model.forest))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < model.threshold))
+    return statistics.withColumn("anomaly_score", _anomaly_score(model.forest)).withColumn("kept", _is_kept(model))
 
 
 def drop_junk(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The unchanged rows that :func:`judge_quality` keeps. Needs no shuffle."""
-    statistics = rule_statistics(docs.select("text", F.struct("*").alias("row")))
-    return judge_quality(statistics, model).where("kept").select("row.*")
+    """The unchanged rows that :func:`judge_quality` keeps. Needs no shuffle, and one Python process per task."""
+
+    def scored(texts: pa.Array) -> pa.Array:
+        statistics = _statistics_of(texts)
+        counts = {name: statistics.field(name) for name in STATISTICS}
+        return record_array(**counts, anomaly_score=model.forest.scores(_features(statistics)))
+
+    measure = per_block(scored, f"{_STATISTICS_SCHEMA}, anomaly_score double")
+    return _measured(docs.select("text", F.struct("*").alias("row")), measure).where(_is_kept(model)).select("row.*")
+
+
+def _is_kept(model: QualityModel) -> Column:
+    return ~F.col("base_failed") & (F.col("anomaly_score") < model.threshold)
