@@ -1,11 +1,12 @@
 """Detect personal data in text with SQL expressions."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridegauge.llm.corpus import document_key, let, with_fields
+from ridegauge.llm.corpus import document_key, let
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -25,13 +26,28 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-# Forms of address that announce a name.
-TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# Forms of address that announce a name, by the gender that they imply.
+TITLES = {
+    "female": "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra".split(),
+    "male": "Herr Monsieur Mr Señor Sr".split(),
+    "either": "Dr Prof".split(),
+}
+ALL_TITLES = [title for titles in TITLES.values() for title in titles]
+# Phrases that a name follows, in any case.
+INTRODUCTIONS = ("ich heiße", "je m['’]appelle", "me llamo", "mein name ist", "my name is", "ονομάζομαι", "меня зовут")
+# The last letters by which a given name without a telling title is taken to be a woman's.
+FEMININE_ENDING = "[aeаяαη]$"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?" + _END
-_TITLE, _GIVEN = "|".join(TITLES), "|".join(ALL_GIVEN_NAMES)
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:{_TITLE})\.?|{_GIVEN})(?: {_NAME}){{1,2}}"
+_TITLE = rf"(?:{'|'.join(ALL_TITLES)})\.? "
+_OPENING = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}|(?:{'|'.join(ALL_GIVEN_NAMES)}) )"
+_INTRODUCED = rf"(?<=\p{{L}} )(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )"
+_PERSON = rf"(?=\p{{Lu}})(?:{_OPENING}|{_INTRODUCED}){_NAME}(?: {_NAME})?"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_IPV6_PREFIX = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+_IPV6_REST = rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
+_IBAN = r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){1,6}(?: ?\d[A-Z\d]{0,2})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY = r"\+(?:[17]|\d{3}(?=[ .-])|\d{2})[ .-]?"
 _CREDENTIAL = r"(?i:password|passwd|secret|token|(?:api|access)[_-]?key)"
@@ -51,19 +67,49 @@ FORMS = (
     Form("secret", _CREDENTIAL + _ASSIGNED, r"""(?=[^\s\w]{0,8}+\w)[^\s"',;]{6,}+"""),
     Form("secret", "A[KS]IA", "[A-Z0-9]{16}" + _END),
     Form("secret", "gh[opsu]_|sk-|xox[abp]-|Bearer ", r"[\w-]{20,}+(?:\.[\w-]++){0,2}"),
+    Form("iban", "", _IBAN + _END),
     Form("card", r"(?<!\d\.)", r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _END),
     Form("national_id", "", r"\d{3}-\d{2}-\d{4}" + _END),
     Form("ip_address", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
+    Form("ipv6_address", _IPV6_PREFIX, _IPV6_REST + _END),
     Form("phone", f"(?:{_COUNTRY})?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}" + _END),
     Form("phone", _COUNTRY, r"\d(?:[ -]?\d){6,11}(?!\.?\d)"),
 )
 _ANY_FORM = "|".join(f"(?:{form.cue}){form.value}" for form in FORMS)
-NUMBER_KINDS = ("card", "national_id", "phone")
+# Kinds that are the same entity whatever stands between their characters.
+NUMBER_KINDS = ("card", "iban", "national_id", "phone")
+NUMBER_CHARACTER = r"[A-Z\d]"
+
+
+def _matches(text: Column, pattern: str | Column, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
+def _people(text: Column) -> Column:
+    """The ``names`` of a text's people, the ``given`` ones among them, and those titled ``female`` or ``male``."""
+
+    def read(lines: Column) -> Column:
+        def first_after(title: str) -> Column:
+            return F.array_distinct(_matches(lines, rf"(?m)^{title}(?:{_TITLE})*+({_NAME}) ", 1))
+
+        titled = (first_after(rf"(?:{'|'.join(TITLES[gender])})\.? ").alias(gender) for gender in ("female", "male"))
+        names = F.array_except(_matches(lines, _NAME), F.lit(ALL_TITLES))
+        return F.struct(names.alias("names"), first_after("").alias("given"), *titled)
+
+    return let(F.array_join(_matches(text, _PERSON), "\n"), read)
+
 
+def _scan(text: Column, names: Column, search: Callable[[Column, Column], Column]) -> Column:
+    """Search a text for the fixed forms and its own ``names``, longest first. Only a text with names compiles anew."""
+    listed = F.array_join(F.sort_array(names, asc=False), "|")
+    with_names = F.concat(F.lit(rf"{_START}(?:{_ANY_FORM}|(?=\p{{Lu}})(?:"), listed, F.lit(f"){_END})"))
+    without_names = F.lit(f"{_START}(?:{_ANY_FORM})")
+    return F.when(F.size(names) > 0, search(text, with_names)).otherwise(search(text, without_names))
 
-def candidate_pattern(with_names: bool) -> str:
-    """What may be an entity. In a text that names a person, so may every capitalised word."""
-    return f"{_START}(?:{_ANY_FORM}|{_NAME})" if with_names else f"{_START}(?:{_ANY_FORM})"
+
+def between_mentions(text: Column) -> Column:
+    """The stretches of a text before, between and after the matches that :func:`find_mentions` lists."""
+    return let(_people(text), lambda people: _scan(text, people["names"], F.split))
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -75,45 +121,59 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term.try_cast("int"))
 
 
-def _describe(candidate: Column, names: Column) -> Column:
-    """A candidate's ``kind``, ``cue`` and ``value``; the kind is null for a word that is not among ``names``."""
+def iban_remainder(number: Column) -> Column:
+    """The checksum of an account number without spaces, which is 1 for a real one."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).try_cast("int")
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    return F.aggregate(F.split(F.concat(F.substr(number, F.lit(5)), F.substring(number, 1, 4)), ""), F.lit(0), append)
+
 
-    def described(kind: Column, cue: Column) -> Column:
-        return F.struct(kind.alias("kind"), cue.alias("cue"), F.substr(candidate, F.length(cue) + 1).alias("value"))
+def _describe(match: Column, people: Column) -> Column:
+    """A match's ``kind``, ``cue`` and ``value``, and the ``role`` that a name plays in its text."""
+
+    def described(kind: Column, cue: Column, role: Column) -> Column:
+        value = F.substr(match, F.length(cue) + 1)
+        return F.struct(kind.alias("kind"), cue.alias("cue"), value.alias("value"), role.alias("role"))
 
     def as_form(form: Form) -> Column:
         whole = f"^({form.cue}){form.value}$"
-        return F.when(candidate.rlike(whole), described(F.lit(form.kind), F.regexp_extract(candidate, whole, 1)))
-
-    name_kind = F.when(candidate.isin(ALL_GIVEN_NAMES), "given_name").otherwise("surname")
-    return F.coalesce(*map(as_form, FORMS), described(F.when(F.array_contains(names, candidate), name_kind), F.lit("")))
+        cue = F.regexp_extract(match, whole, 1)
+        return F.when(match.rlike(whole), described(F.lit(form.kind), cue, F.lit(None).cast("string")))
+
+    role = (
+        F.when(~F.array_contains(people["given"], match), "family")
+        .when(F.array_contains(people["male"], match), "male")
+        .when(F.array_contains(people["female"], match) | match.rlike(FEMININE_ENDING), "female")
+        .otherwise("male")
+    )
+    name_kind = F.when(match.isin(ALL_GIVEN_NAMES), "common_name").otherwise("name")
+    as_name = described(F.when(F.array_contains(people["names"], match), name_kind), F.lit(""), role)
+    return F.coalesce(*map(as_form, FORMS), as_name)
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """Every match of :func:`candidate_pattern` in every text, in order of ``number`` within its ``document``.
+    """Every match of ``FORMS`` and every name in every text, in order of ``number`` within its ``document``.
 
-    ``kind`` is null for a match that is no entity, such as a long number with a wrong checksum. ``entity`` is the
-    value in a standard form, equal for all spellings. A person is a known given name or a title followed by
-    capitalised words; each of those words is then a mention wherever it stands in that text.
+    ``kind`` is null for a number with a wrong checksum, and ``entity`` is the value in a standard form. A person is
+    one or two capitalised words after a common given name, a title or an introduction; each of those words is then a
+    mention wherever it stands in that text. The first of two is a given name, whose ``role`` is the gender that its
+    title or else its last letter suggests. Any other has the role 'family'.
     """
+    text, kind, value, entity = F.col("text"), F.col("kind"), F.col("value"), F.col("entity")
 
-    def matches(text: Column, pattern: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-    def mentions(names: Column) -> Column:
-        with_names = F.size(names) > 0
-        found = F.when(with_names, matches(text, candidate_pattern(True))).otherwise(
-            matches(text, candidate_pattern(False))
-        )
-        return F.transform(found, lambda candidate: _describe(candidate, names).withField("with_names", with_names))
+    def mentions(people: Column) -> Column:
+        return F.transform(_scan(text, people["names"], _matches), lambda match: _describe(match, people))
 
-    text, kind, value = F.col("text"), F.col("kind"), F.col("value")
-    names = F.array_except(matches(F.array_join(matches(text, _PERSON), " "), _NAME), F.lit(TITLES))
     rows = docs.select(document_key().alias("document"), "text")
-    rows = rows.select("document", F.posexplode(let(names, mentions)).alias("number", "mention"))
-    digits = F.regexp_replace(value, r"\D", "")
-    standard = F.struct(
-        F.when((kind != "card") | (luhn_sum(digits) % 10 == 0), kind).alias("kind"),
-        F.when(kind.isin(*NUMBER_KINDS), digits).when(kind == "email", F.lower(value)).otherwise(value).alias("entity"),
+    rows = rows.select("document", F.posexplode(let(_people(text), mentions)).alias("number", "mention"))
+    standard = (
+        F.when(kind.isin(*NUMBER_KINDS), F.array_join(_matches(value, NUMBER_CHARACTER), ""))
+        .when(kind.isin("email", "ipv6_address"), F.lower(value))
+        .otherwise(value)
     )
-    return with_fields(rows.select("document", "number", "mention.*"), standard)
+    real = F.when(kind == "card", luhn_sum(entity) % 10 == 0).when(kind == "iban", iban_remainder(entity) == 1)
+    described = rows.select("document", "number", "mention.*").withColumn("entity", standard)
+    return described.withColumn("kind", F.when(real.otherwise(True), kind))

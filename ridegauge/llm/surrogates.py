@@ -3,6 +3,7 @@
 import hashlib
 import hmac
 import string
+from collections.abc import Mapping
 from functools import reduce
 from itertools import count
 
@@ -11,7 +12,15 @@ from pyspark.sql import functions as F
 
 from ridegauge.frames import join_summary
 from ridegauge.llm.corpus import with_facts, with_fields
-from ridegauge.llm.entities import GIVEN_NAMES, NUMBER_KINDS, candidate_pattern, find_mentions, luhn_sum
+from ridegauge.llm.entities import (
+    GIVEN_NAMES,
+    NUMBER_CHARACTER,
+    NUMBER_KINDS,
+    between_mentions,
+    find_mentions,
+    iban_remainder,
+    luhn_sum,
+)
 from ridegauge.session import checkpointed
 
 # After so many collisions a format counts as used up, and each further attempt is one character longer.
@@ -35,17 +44,30 @@ ALPHABETS = {
     r"\p{Lu}": string.ascii_uppercase,
     r"\p{L}": string.ascii_lowercase,
 }
-# Surnames by a pattern for their script and gender: consonants, vowels and endings to build a like one from.
-SURNAME_PARTS = {
-    r"^\p{IsCyrillic}.*[ая]$": ("бвгдзклмнпрст", "аеиоу", ("нова", "лева", "рина")),
-    r"^\p{IsCyrillic}": ("бвгдзклмнпрст", "аеиоу", ("нов", "лев", "рин")),
-    r"^\p{IsGreek}.*ς$": ("βγδκλμνπρστ", "αειο", ("πουλος", "δάκης", "νίδης")),
-    r"^\p{IsGreek}": ("βγδκλμνπρστ", "αειο", ("πούλου", "δάκη", "νίδου")),
-    r"^": ("bdfghklmnprstv", "aeiou", ("son", "ley", "ner", "ton", "rez", "mann")),
+# The consonants and vowels from which names are invented in each script.
+SOUNDS = {
+    "Cyrillic": ("бвгдзклмнпрст", "аеиоу"),
+    "Greek": ("βγδκλμνπρστ", "αειο"),
+    "Latin": ("bdfghklmnprstv", "aeiou"),
 }
+# The endings of invented names by script and role. Family names in FEMININE_FAMILY have feminine ones.
+ENDINGS = {
+    "Cyrillic female": "лина мира ния",
+    "Cyrillic male": "дим мир слав",
+    "Cyrillic family": "нов лев рин",
+    "Cyrillic feminine family": "нова лева рина",
+    "Greek female": "νίκη ρίνα σία",
+    "Greek male": "κλής νίδας φανος",
+    "Greek family": "πουλος δάκης νίδης",
+    "Greek feminine family": "πούλου δάκη νίδου",
+    "Latin female": "bella lina nette",
+    "Latin male": "bert mund ric",
+    "Latin family": "son ley ner ton rez mann",
+}
+FEMININE_FAMILY = r"^(?:\p{IsCyrillic}.*[ая]|\p{IsGreek}.*[^ς])$"
 
 
-def _draw(seed: Column, place: Column | int, size: int) -> Column:
+def _draw(seed: Column, place: Column | int, size: Column | int) -> Column:
     """A number below ``size`` that depends only on a keyed seed and a place."""
     return F.pmod(F.xxhash64(seed, F.lit(place)), F.lit(size)).cast("int")
 
@@ -61,18 +83,40 @@ def _lookalike(value: Column, seed: Column) -> Column:
         swaps = (F.when(character.rlike(kind), _pick(letters, seed, place)) for kind, letters in ALPHABETS.items())
         return F.coalesce(*swaps, character)
 
-    characters = F.split(value, "")
-    hex_digits = F.transform(characters, lambda _, place: _pick(string.hexdigits[:16], seed, place))
-    is_hex = value.rlike(r"^(?=.*\d)(?=.*[a-f])[0-9a-f]{12,}$")
-    return F.array_join(F.when(is_hex, hex_digits).otherwise(F.transform(characters, swap)), "")
+    swapped = F.array_join(F.transform(F.split(value, ""), swap), "")
+    return F.when(value.rlike(r"^(?=.*\d)(?=.*[a-f])[0-9a-f]{12,}$"), _other_hex(value, seed)).otherwise(swapped)
+
+
+def _other_hex(value: Column, seed: Column) -> Column:
+    """Other hex digits between the same colons."""
+
+    def swap(character: Column, place: Column) -> Column:
+        return F.when(character == ":", character).otherwise(_pick(string.hexdigits[:16], seed, place))
+
+    return F.array_join(F.transform(F.split(value, ""), swap), "")
 
 
-def _surname(name: Column, seed: Column, syllables: int) -> Column:
-    def built(consonants: str, vowels: str, endings: tuple[str, ...]) -> Column:
+def _looked_up(table: Mapping[str, str], key: Column) -> Column:
+    return F.create_map(*(F.lit(text) for pair in table.items() for text in pair))[key]
+
+
+def _invented_name(name: Column, role: Column, seed: Column, syllables: int) -> Column:
+    """A pronounceable name of the same script, role and gender."""
+
+    def stem(consonants: str, vowels: str) -> Column:
         letters = [_pick(vowels if place % 2 else consonants, seed, place) for place in range(2 * syllables)]
-        return F.concat(F.upper(letters[0]), *letters[1:], F.lit(list(endings))[_draw(seed, -1, len(endings))])
+        return F.concat(F.upper(letters[0]), *letters[1:])
+
+    script = F.coalesce(*(F.when(name.rlike(rf"^\p{{Is{each}}}"), each) for each in SOUNDS), F.lit("Latin"))
+    form = F.when((role == "family") & name.rlike(FEMININE_FAMILY), "feminine family").otherwise(role)
+    endings = F.split(_looked_up(ENDINGS, F.concat_ws(" ", script, form)), " ")
+    stems = (F.when(script == each, stem(*sounds)) for each, sounds in SOUNDS.items())
+    return F.concat(F.coalesce(*stems), F.get(endings, _draw(seed, -1, F.size(endings))))
+
 
-    return F.coalesce(*(F.when(name.rlike(pattern), built(*parts)) for pattern, parts in SURNAME_PARTS.items()))
+def _with_check_digits(country: Column, account: Column) -> Column:
+    check = 98 - iban_remainder(F.concat(country, F.lit("00"), account))
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
 
 
 def _given_name_swaps(key: str) -> dict[str, str]:
@@ -95,29 +139,31 @@ def _keyed(key: str, *parts: Column) -> Column:
 def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     """One ``surrogate`` for each ``kind`` and ``entity``."""
     kind, entity, seed, like = F.col("kind"), F.col("entity"), F.col("seed"), F.col("like")
-    extra = max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
+    padding = F.lit("0" * max(0, attempt + 1 - ATTEMPTS_IN_FORMAT))
     host = F.regexp_extract(entity, r"@(.*)\.", 1)
-    # A card keeps the digit of its network, and an address its top-level domain.
+    # A card keeps the digit of its network, an account its country, and an address its top-level domain.
     varied = (
         F.when(kind == "email", F.substring_index(entity, "@", 1))
         .when(kind == "card", F.regexp_extract(entity, "^.(.*).$", 1))
+        .when(kind == "iban", F.substr(entity, F.lit(5)))
         .when(kind == "ip_address", "")
         .otherwise(entity)
     )
     card = F.concat(F.substring(entity, 1, 1), like)
     octets = [_draw(seed, -1, 223) + 1, *(_draw(seed, place, 256) for place in (-2, -3, -4))]
     top_level = F.regexp_extract(entity, r"\.[^.]*$", 0)
-    given_names = F.create_map(*(F.lit(name) for pair in _given_name_swaps(key).items() for name in pair))
     surrogate = (
-        F.when(kind == "given_name", given_names[entity])
-        .when(kind == "surname", _surname(entity, seed, syllables=2 + attempt // 2))
+        F.when(kind == "common_name", _looked_up(_given_name_swaps(key), entity))
+        .when(kind == "name", _invented_name(entity, F.col("role"), seed, syllables=2 + attempt // 2))
         .when(kind == "email", F.concat(like, F.lit("@"), _lookalike(host, F.col("host_seed")), top_level))
         .when(kind == "card", F.concat(card, F.pmod(-luhn_sum(F.concat(card, F.lit("0"))), F.lit(10)).cast("string")))
+        .when(kind == "iban", _with_check_digits(F.substring(entity, 1, 2), like))
         .when(kind == "ip_address", F.concat(F.concat_ws(".", *octets), like))
+        .when(kind == "ipv6_address", _other_hex(F.concat(entity, padding), seed))
         .otherwise(like)
     )
     seeds = F.struct(_keyed(key, kind, entity, F.lit(attempt)).alias("seed"), _keyed(key, host).alias("host_seed"))
-    alike = F.struct(_lookalike(F.concat(varied, F.lit("0" * extra)), seed).alias("like"))
+    alike = F.struct(_lookalike(F.concat(varied, padding), seed).alias("like"))
     return with_fields(with_fields(entities, seeds), alike).select("kind", "entity", surrogate.alias("surrogate"))
 
 
@@ -125,10 +171,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``entity``, different for different entities of a kind.
 
     In each round the open entities propose a value. A proposal fails if it is a real value of the corpus or already
-    given out; of equal proposals the smallest entity's wins. Given names are permuted and so never collide.
+    given out; of equal proposals the smallest entity's wins. Common given names are permuted and so never collide.
+    Any other name is invented for the ``role`` that most of its mentions have.
     """
-    waiting = entities.select("kind", "entity").distinct()
-    taken = waiting.where("kind != 'given_name'").select("kind", F.col("entity").alias("surrogate"))
+    waiting = entities.groupBy("kind", "entity").agg(F.mode("role", deterministic=True).alias("role"))
+    taken = waiting.where("kind != 'common_name'").select("kind", F.col("entity").alias("surrogate"))
     rounds = []
     for attempt in count():
         claims = _proposals(waiting, key, attempt).unionByName(taken, allowMissingColumns=True)
@@ -143,10 +190,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``n_entities`` and ``surrogates`` (kind and text of each, in order).
 
-    Covers names, e-mail addresses, phone, card and national id numbers, IPv4 addresses and secrets. Throughout the
-    corpus an entity gets one surrogate however it is spelt, and no two entities share one. Names keep script and
-    gender, numbers their layout, cards a valid checksum, and addresses on one host stay on one host. Whoever knows
-    ``key`` can test guesses, and the shared folder holds the real values while the job runs: protect both.
+    Covers names, e-mail and IP addresses, phone, card, bank account and national id numbers, and secrets. Throughout
+    the corpus an entity gets one surrogate, whatever a number's layout or an address's case, and no two entities share
+    one. Names keep script and gender, numbers their layout and a valid checksum, and addresses on one host stay on one
+    host. Whoever knows ``key`` can test guesses, and the shared folder holds the real values: protect both.
 
     Null and empty texts, and texts without entities, stay as they are. Ids play no part, and repeated rows get equal
     results. If a format has too few free values, the last surrogates come out longer instead of colliding.
@@ -155,18 +202,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         raise ValueError("surrogates need a key")
     mentions = checkpointed(find_mentions(docs))
     table = assign_surrogates(mentions.where("kind IS NOT NULL"), key)
-    laid_out = _interleaved(F.split("value", r"\d"), F.split("surrogate", ""))
+    laid_out = _interleaved(F.split("value", NUMBER_CHARACTER), F.split("surrogate", ""))
     written = F.when(F.col("kind").isin(*NUMBER_KINDS), laid_out).otherwise(F.coalesce("surrogate", "value"))
     edit = F.struct("number", "kind", F.concat("cue", written).alias("text"))
     edits = (
         join_summary(mentions, table, ["kind", "entity"])
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set(edit)).alias("edits"), F.max("with_names").alias("with_names"))
+        .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
     )
 
     def rewrite(rows: DataFrame, facts) -> DataFrame:
-        gaps = F.when(facts["with_names"], F.split("text", candidate_pattern(True)))
-        gaps = gaps.otherwise(F.split("text", candidate_pattern(False)))
+        gaps = between_mentions(F.col("text"))
         text = F.when(facts["edits"].isNull(), F.col("text")).otherwise(_interleaved(gaps, facts["edits"]["text"]))
         made = F.filter(F.coalesce(facts["edits"], F.array()), lambda each: each["kind"].isNotNull())
         listed = F.transform(made, lambda each: each.dropFields("number")).alias("surrogates")
