@@ -3,9 +3,8 @@
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ridegauge.llm.batches import BLOCK_BYTES, binary_array, block_slices, bytes_of, offsets_of, record_array
+from ridegauge.llm.agenda import FIRST_PIECE, MERGED, Merger, code_points
+from ridegauge.llm.batches import binary_array, block_slices, bytes_of, offsets_of, record_array
 from ridegauge.llm.corpus import text_or_empty, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_MARK = "▁"
 # A private-use character, in no piece. Set around a word, it keeps the library from treating it as a whole text.
 FENCE = "\U000f0000"
-CACHED_WORDS = 750_000
+BLOCK_BYTES = 2 << 20
+REMEMBERED_WORDS = 750_000
+# The library checks so many words as one text, since it is slow both on tiny texts and on long ones.
+WORDS_PER_CHECK = 16
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -31,8 +34,7 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self.library = library = SentencePieceProcessor(model_proto=model)
-        self.ids, self.costs, self.byte_ids, self.cache = {}, {}, {}, {}
-        surfaces = []
+        self.ids, self.byte_ids, scores, surfaces = {}, {}, {}, []
         for number in range(library.get_piece_size()):
             piece = library.id_to_piece(number)
             if library.is_byte(number):
@@ -41,7 +43,7 @@ class PieceCodec:
             elif library.is_control(number) or library.is_unknown(number):
                 surfaces.append(library.decode([number]).encode())
             else:
-                self.ids[piece], self.costs[piece] = number, -library.get_score(number)
+                self.ids[piece], scores[piece] = number, library.get_score(number)
                 surfaces.append(piece.replace(WORD_MARK, " ").encode())
         if not self.byte_ids or any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self.ids):
             raise ValueError("the vocabulary must keep pieces inside words and fall back to bytes")
@@ -54,46 +56,15 @@ class PieceCodec:
         self.joins = np.zeros((256, 256), bool)
         self.joins[:, 0x80:0xC0] = True
         self.joins[tuple(zip(*{pair for piece in self.ids for pair in pairwise(piece.encode())}))] = True
-        self.inside_fences = slice(len(library.encode(FENCE)), -len(FENCE.encode()))
-
-    def merge(self, word: str) -> list[int]:
-        """The ids of one normalised word.
-
-        The agenda holds every pair of adjacent symbols that spells a piece, best score first and leftmost on ties.
-        Merging the top pair makes at most two new pairs; entries whose symbols have since changed are skipped.
-        """
-        cost_of, size = self.costs.get, len(word)
-        end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-        agenda = [
-            (cost, at, at + 1, at + 2) for at in range(size - 1) if (cost := cost_of(word[at : at + 2])) is not None
-        ]
-        heapify(agenda)
-        while agenda:
-            _, left, middle, right = heappop(agenda)
-            if end_of[left] != middle or end_of[middle] != right:
-                continue
-            end_of[left], end_of[middle], start_before[right] = right, 0, left
-            if left and (cost := cost_of(word[start_before[left] : right])) is not None:
-                heappush(agenda, (cost, start_before[left], left, right))
-            if right < size and (cost := cost_of(word[left : end_of[right]])) is not None:
-                heappush(agenda, (cost, left, right, end_of[right]))
-        ids, at = [], 0
-        while at < size:
-            symbol, at = word[at : end_of[at]], end_of[at]
-            if symbol in self.ids:
-                ids.append(self.ids[symbol])
-            else:
-                ids.extend(self.byte_ids[byte] for byte in symbol.encode())
-        return ids
+        self.merger = Merger(self.ids, scores)
+        self.known_words = self.known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each distinct word is merged once."""
         normalised = pa.array([self.library.normalize(text) for text in texts.to_pylist()], pa.string())
         data, text_offsets = bytes_of(normalised)
         word_offsets = self._word_offsets(data, text_offsets)
-        words = pc.dictionary_encode(binary_array(data, word_offsets))
-        by_word = self._ids_of(words.dictionary.cast(pa.string()).to_pylist()).take(words.indices)
-        packed, offsets = bytes_of(by_word)
+        packed, offsets = bytes_of(self._ids_of(binary_array(data, word_offsets)))
         ids = packed.view(np.int32)
         return pa.ListArray.from_arrays(offsets[np.searchsorted(word_offsets, text_offsets)] // ids.itemsize, ids)
 
@@ -106,18 +77,35 @@ class PieceCodec:
         opens[marks[np.diff(marks, prepend=-4) > 3]] = opens[text_offsets] = True
         return np.flatnonzero(opens)
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        """The packed ids of distinct words. Those not met before are merged and checked as one batch."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        fresh = [word for word in words if word not in self.cache]
-        fenced = self.library.encode([FENCE + word + FENCE for word in fresh], num_threads=1)
-        for word, expected in zip(fresh, fenced):
-            ids = self.merge(word)
-            if ids != expected[self.inside_fences]:
-                raise ValueError("the merges differ from the sentencepiece library's; is this a plain BPE model?")
-            self.cache[word] = array("i", ids).tobytes()
-        return pa.array([self.cache[word] for word in words], pa.binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Those not met before are merged as one batch, and remembered."""
+        n_known = len(self.known_words) if len(self.known_words) <= REMEMBERED_WORDS else REMEMBERED_WORDS // 2
+        numbered = pc.dictionary_encode(pa.concat_arrays([self.known_words[:n_known], words]))
+        fresh = numbered.dictionary[n_known:].cast(pa.string()).to_numpy(zero_copy_only=False)
+        self.known_words = numbered.dictionary
+        self.known_ids = pa.concat_arrays([self.known_ids[:n_known], self._merged(fresh)])
+        return self.known_ids.take(numbered.indices[n_known:])
+
+    def _merged(self, words: Sequence[str]) -> pa.Array:
+        """The packed ids that the agenda gives each normalised word, once the library has confirmed them."""
+        parts = [part for word in words for part in (word, FENCE)]
+        offsets = offsets_of(list(map(len, parts)))
+        symbols = self.merger.merge(code_points("".join(parts)), offsets)
+        remaining = pc.dictionary_encode(symbols[symbols != MERGED])
+        spellings = pa.array(map(self._packed, remaining.dictionary.to_pylist()), pa.binary())
+        packed, ends = bytes_of(spellings.take(remaining.indices))
+
+        texts = [FENCE + "".join(some) for some in batched(parts, 2 * WORDS_PER_CHECK)]
+        opening = len(self.library.encode(FENCE))
+        expected = chain.from_iterable(ids[opening:] for ids in self.library.encode(texts, num_threads=1))
+        if not np.array_equal(packed.view(np.int32), np.fromiter(expected, np.int32)):
+            raise ValueError("the merges differ from the sentencepiece library's; is this a plain BPE model?")
+        return binary_array(packed, ends[offsets_of(symbols != MERGED)[offsets]])[::2]
+
+    def _packed(self, symbol: int) -> bytes:
+        """A symbol's id, or the ids of its bytes if it is a character without a piece."""
+        number = symbol - FIRST_PIECE if symbol >= FIRST_PIECE else self.ids.get(chr(symbol))
+        return array("i", map(self.byte_ids.get, chr(symbol).encode()) if number is None else [number]).tobytes()
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

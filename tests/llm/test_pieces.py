@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ridegauge.llm import agenda, pieces
 from ridegauge.llm.pieces import DEFAULT_MODEL, PieceCodec, decode_pieces, encode_pieces, round_trip_pieces
-from tests.llm.corpora import ODD_ROWS, bag, documents, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
 
 TRICKY = st.text(st.sampled_from(" ▁\n\raelnth<s>é😀"), max_size=50)
 
@@ -31,6 +32,21 @@ def test_decodes_like_the_library(codec, sequences):
     assert decoded.to_pylist() == [codec.library.decode(ids) for ids in sequences]
 
 
+@pytest.mark.parametrize("row_length", [1, 5, 200])
+def test_both_kinds_of_agenda_agree_with_the_library(codec, monkeypatch, row_length):
+    monkeypatch.setattr(agenda, "ROW_LENGTH", row_length)
+    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 20)
+    for n in range(70):
+        texts = [" " * n, "e" * n, prose(n, n), prose(n, n).replace(" ", ""), f"the{pieces.FENCE * n}end"]
+        assert codec.encode(pa.array(texts)).to_pylist() == codec.library.encode(texts)
+
+
+def test_a_wrong_merge_fails_the_batch(codec, monkeypatch):
+    monkeypatch.setattr(codec.merger, "merge", lambda characters, offsets: characters)
+    with pytest.raises(ValueError, match="differ"):
+        codec.encode(pa.array(["unremembered"]))
+
+
 def test_round_trip_on_odd_rows(spark, codec):
     rows = [*ODD_ROWS, (1, " " * 100), (2, "ab" * 20_000), (3, "<s> </s> <unk> <0x0A>")]
     docs = with_clashing_columns(documents(spark, rows))
