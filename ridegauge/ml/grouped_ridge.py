@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ridegauge.frames import derive, join_summary
 from ridegauge.ml import encoding, moments
 from ridegauge.ml.encoding import indicator_name, numeric_inputs, numeric_name
-from ridegauge.ml.moments import Moments, cell_sums
+from ridegauge.ml.moments import Moments, cell_moments
 from ridegauge.schema import CATEGORICAL, RANGES
 from ridegauge.settings import Features
 
@@ -17,7 +17,7 @@ from ridegauge.settings import Features
 def fit_per_group(train: DataFrame, keys: Sequence[str], features: Features, alpha: float) -> DataFrame:
     """Each group's ``n_train``, ``intercept`` and ``weights``, from rows that are all valid.
 
-    The rows are summed in the JVM. Python receives only a group's few hundred cells and solves one
+    The rows are reduced in the JVM. Python receives only a group's few hundred cells and solves one
     small system for it.
     """
     numeric = numeric_inputs(features.cyclic, features.numeric)
@@ -33,7 +33,7 @@ def fit_per_group(train: DataFrame, keys: Sequence[str], features: Features, alp
     for module in (encoding, moments):
         cloudpickle.register_pickle_by_value(module)
     schema = train.select(*keys).schema.toDDL()
-    cells = cell_sums(train, keys, numeric).groupBy(*keys)
+    cells = cell_moments(train, keys, numeric).groupBy(*keys)
     return cells.applyInPandas(solve, f"{schema}, n_train bigint, intercept double, weights array<double>")
 
 

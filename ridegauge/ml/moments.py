@@ -1,9 +1,10 @@
 """Means and covariances of the encoded features, and what follows from them alone: feature scores,
 feature selection and the ridge fit.
 
-Spark reduces any number of rows to sums per combination of category values (a cell; valid codes
-make at most 448). Indicators are constant inside a cell, so these sums determine the whole
-covariance matrix, whose size does not depend on the data.
+Spark reduces any number of rows to moments per combination of category values (a cell; valid codes
+make at most 448). Indicators are constant inside a cell, so these moments determine the whole
+covariance matrix, whose size does not depend on the data. Only deviations from means are ever
+multiplied, so a column that varies little around a large value loses no digits.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,8 +25,8 @@ CONSTANT_BELOW = 1e-9
 TIE_WITHIN = 1e-9
 
 
-def cell_sums(rows: DataFrame, keys: Sequence[str], numeric: Mapping[str, str]) -> DataFrame:
-    """Per keys and cell: the row count, and the sums, extremes and pairwise products of the
+def cell_moments(rows: DataFrame, keys: Sequence[str], numeric: Mapping[str, str]) -> DataFrame:
+    """Per keys and cell: the row count, and the means, extremes and pairwise covariances of the
     ``numeric`` inputs followed by the target. No input may be null."""
     columns = [*numeric, TARGET]
     pairs = combinations_with_replacement(columns, 2)
@@ -37,10 +38,10 @@ def cell_sums(rows: DataFrame, keys: Sequence[str], numeric: Mapping[str, str])
         project(rows, *keys, *CATEGORICAL, **numeric, **{TARGET: f"double({TARGET})"}),
         [*keys, *CATEGORICAL],
         n="count(*)",
-        sums=each("sum"),
+        means=each("avg"),
         lows=each("min"),
         highs=each("max"),
-        products=f"array({', '.join(f'sum({a} * {b})' for a, b in pairs)})",
+        covariances=f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})",
     )
 
 
@@ -77,25 +78,25 @@ class Moments:
 
     @classmethod
     def from_cells(cls, cells: pd.DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> "Moments":
-        """Combine rows of :func:`cell_sums`; the values of ``categorical`` among them get indicators."""
+        """Combine rows of :func:`cell_moments`; the values of ``categorical`` among them get indicators."""
         cells = cells.sort_values(list(CATEGORICAL))
-        counts, sums = cells["n"].to_numpy(float), np.stack(cells["sums"])
+        counts, means = cells["n"].to_numpy(float), np.stack(cells["means"])
         indicators = {
             indicator_name(column, value): cells[column].to_numpy() == value
             for column in categorical
             for value in np.unique(cells[column])
         }
         flags = np.column_stack(list(indicators.values())).astype(float)
-        products = np.zeros((sums.shape[1],) * 2)
-        products[np.triu_indices_from(products)] = np.stack(cells["products"]).sum(axis=0)
-        products += np.triu(products, 1).T
+        n, centres = counts.sum(), np.hstack([flags, means])
+        mean = counts @ centres / n
+        between = ((centres - mean).T * counts) @ (centres - mean)
+        within = np.zeros((means.shape[1],) * 2)
+        within[np.triu_indices_from(within)] = counts @ np.stack(cells["covariances"])
+        within = np.pad(within + np.triu(within, 1).T, (flags.shape[1], 0))
 
-        n = counts.sum()
-        mean = np.concatenate([counts @ flags, sums.sum(axis=0)]) / n
-        second = np.block([[(flags.T * counts) @ flags, flags.T @ sums], [sums.T @ flags, products]])
         spans = np.stack(cells["highs"]).max(axis=0) - np.stack(cells["lows"]).min(axis=0)
         varies = np.concatenate([np.ptp(flags, axis=0), spans]) >= CONSTANT_BELOW
-        covariance = (second / n - np.outer(mean, mean)) * np.outer(varies, varies)
+        covariance = (between + within) / n * np.outer(varies, varies)
         names = [*indicators, *map(numeric_name, numeric), TARGET]
         return cls(int(n), pd.Series(mean, names), pd.DataFrame(covariance, names, names))
 

@@ -11,7 +11,7 @@ from ridegauge.frames import derive, project, small_frame, stacked
 from ridegauge.functions.literals import double, listed
 from ridegauge.functions.numbers import finite
 from ridegauge.ml.encoding import indicator_name, numeric_inputs, numeric_name
-from ridegauge.ml.moments import CONSTANT_BELOW, Moments, cell_sums, collect_cells
+from ridegauge.ml.moments import CONSTANT_BELOW, Moments, cell_moments, collect_cells
 from ridegauge.operators.distributions import count_values, describe
 from ridegauge.schema import CATEGORICAL, PREPROCESSOR_FILE
 from ridegauge.settings import Features
@@ -85,17 +85,10 @@ class Preprocessor:
         return encoding.ranked_by(encoding.moments(train))
 
     def moments(self, rows: DataFrame) -> Moments:
-        """Means and covariances of the filled, unscaled features and the target.
-
-        The numeric ones are centred before they are multiplied, so that a narrow column loses no digits.
-        """
+        """Means and covariances of the filled, unscaled features and the target."""
         filled = self._filled_numeric()
-        centres = {name: self.columns[name]["mean_value"] for name in filled}
-        centred = {name: f"{sql} - {double(centres[name])}" for name, sql in filled.items()}
         coded = derive(rows, **{name: self._filled_code(name) for name in self._codes()})
-        moments = Moments.from_cells(collect_cells(cell_sums(coded, [], centred)), list(centred), self._codes())
-        shifts = {numeric_name(name): centre for name, centre in centres.items()}
-        return replace(moments, mean=moments.mean + [shifts.get(name, 0) for name in moments.mean.index])
+        return Moments.from_cells(collect_cells(cell_moments(coded, [], filled)), list(filled), self._codes())
 
     def ranked_by(self, moments: Moments) -> "Preprocessor":
         """This encoding with the feature scores that the training moments give."""

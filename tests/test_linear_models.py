@@ -6,7 +6,7 @@ import pytest
 
 from ridegauge.errors import InputError
 from ridegauge.ml.model import DemandModel
-from ridegauge.ml.moments import rank_features
+from ridegauge.ml.moments import Moments, cell_moments, collect_cells, rank_features
 from ridegauge.ml.preprocessor import Preprocessor
 from ridegauge.plans.features import featurize_train_split, fit_preprocessor_statistics
 from ridegauge.plans.linear_models import cross_validate_time_encoding, ridge_per_city, train_ridge_baseline
@@ -25,6 +25,16 @@ def test_scores_that_differ_by_rounding_go_by_name():
     assert rank_features({"b": 5.0 + 1e-12, "a": 5.0, "z": 6.0, "d": 0.0, "c": 0.0}) == ["z", "a", "b", "c", "d"]
 
 
+def test_a_narrow_column_loses_no_digits(spark, tables):
+    hours = [rental(n, temp=0.5 + n % 7 * 1e-8, weekday=n % 3, cnt=10**9 + n % 7 + n % 2) for n in range(60)]
+    rows = read_table(spark, tables.add("hourly_rentals", hours).dir, "hourly_rentals")
+    moments = Moments.from_cells(collect_cells(cell_moments(rows, [], {"temp": "temp"})), ["temp"], ["weekday"])
+    direct = pd.DataFrame(hours).assign(sunday=lambda frame: frame.weekday == 0)[["sunday", "temp", "cnt"]]
+    names = ["cat__weekday_0", "num__temp", "cnt"]
+    expected = np.cov(direct.to_numpy(float).T, ddof=0)
+    assert moments.covariance.loc[names, names].to_numpy() == pytest.approx(expected, rel=1e-5, abs=0)
+
+
 def test_saved_preprocessor_fills_gaps_and_ignores_unseen_categories(spark, small, tables, out):
     featurize_train_split(spark, small.dir, out, DEFAULTS.updated(features={"k": 99, "cyclic": False}))
     preprocessor = Preprocessor.load(spark, f"{out}/preprocessor")
