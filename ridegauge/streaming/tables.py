@@ -48,29 +48,45 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table in which a batch's rows replace the earlier rows with the same ``keys``.
 
-    A batch writes only its own rows, and the reader keeps each key's newest. Every ``merge_every``
-    batches the whole table is written instead, so a reader never opens more folders than that.
+    A batch writes only its own rows, and the reader keeps each key's newest. Every 10th batch also takes in the
+    nine before it, every 100th the 99 before it, and so on by powers of ``merge_every``. How often a row is
+    rewritten and how many folders a reader opens thus both grow only with the logarithm of the table's age.
     """
 
     keys: tuple[str, ...]
-    merge_every: int = 50
+    merge_every: int = 10
+
+    def __post_init__(self):
+        if self.merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        if batch and batch % self.merge_every == 0:
-            spark = rows.sparkSession
-            earlier = self._since_merge([done for done in self._batches(spark) if done < batch])
+        spark, first = rows.sparkSession, self._first_held(batch)
+        if first < batch:
+            earlier = self._covering([done for done in self._batches(spark) if first <= done < batch])
             numbered = rows.selectExpr(*self.schema.names, f"{batch}L AS batch")
             rows = self._merged(self._scan(spark, earlier).unionByName(numbered))
         super().write(rows, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        batches = self._since_merge(self._batches(spark))
+        batches = self._covering(self._batches(spark))
         rows = self._scan(spark, batches)
         return (self._merged(rows) if len(batches) > 1 else rows).select(*self.schema.names)
 
-    def _since_merge(self, batches: list[int]) -> list[int]:
-        merged = max((batch for batch in batches if batch % self.merge_every == 0), default=0)
-        return [batch for batch in batches if batch >= merged]
+    def _first_held(self, batch: int) -> int:
+        """The earliest batch whose rows the folder of ``batch`` stands for."""
+        span = 1
+        while batch and batch % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return batch - span + 1
+
+    def _covering(self, batches: list[int]) -> list[int]:
+        """Those of ``batches`` that no later one has taken in."""
+        needed = []
+        for batch in sorted(batches, reverse=True):
+            if not needed or batch < self._first_held(needed[-1]):
+                needed.append(batch)
+        return needed
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, "batch DESC")

@@ -165,3 +165,14 @@ def test_upserts_survive_merges_and_repeated_batches(spark, out):
         table.write(small_frame(spark, [{"key": k, "value": v} for k, v in changes.items()], schema), batch)
         expected |= changes
         assert sorted(map(tuple, table.read(spark).collect())) == sorted(expected.items())
+
+
+def test_a_merge_rewrites_only_the_batches_of_its_tier(spark, out):
+    schema = "key int, value int"
+    table = UpsertTable(out, StructType.fromDDL(schema), ("key",), merge_every=3)
+    for batch in range(14):
+        table.write(small_frame(spark, [{"key": key, "value": batch} for key in (-1, batch)], schema), batch)
+    held = {batch: sorted(row["key"] for row in stored(f"{out}/batch={batch}")) for batch in (6, 9, 12)}
+    assert held == {6: [-1, 4, 5, 6], 9: [-1, *range(1, 10)], 12: [-1, 10, 11, 12]}
+    assert dict(table.read(spark).collect()) == {-1: 13, **{batch: batch for batch in range(14)}}
+    assert {path.split("/")[-2] for path in table.read(spark).inputFiles()} == {f"batch={n}" for n in (0, 9, 12, 13)}
