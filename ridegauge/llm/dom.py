@@ -34,7 +34,8 @@ CHROME_WORDS = COMMENT_WORDS | frozenset(
     "footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
+STORY_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = STORY_WORDS | {"content", "main"}
 # Letters between digits belong to a generated name and are no word.
 NAME_WORD = re.compile(r"(?:[A-Z][a-z]++|(?<![^\W_])(?:[a-z]++|[A-Z]++))(?!\d++[A-Za-z])")
 ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
@@ -63,12 +64,16 @@ FEATURES = (
 
 @dataclass(eq=False)
 class Node:
-    """An element. ``own_prose`` counts its own characters outside links; the other totals cover its subtree."""
+    """An element. ``own_prose`` counts its own characters outside links; the other totals cover its subtree.
+
+    ``holds`` lists the signs of an article in the subtree: the tags h1, main and article, and 'article name'.
+    """
 
     parent: "Node | None"
     tag: str
     chrome_markup: bool = False
     names: frozenset = frozenset()
+    article_header: bool = False
     number: int = 0
     own_prose: int = 0
     prose: int = 0
@@ -113,13 +118,16 @@ class _TreeBuilder(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         role = attributes.get("role", "").lower()
         hidden = "hidden" in attributes or bool(INVISIBLE_STYLE.search(attributes.get("style", "")))
-        chrome = tag in CHROME_TAGS or role in CHROME_ROLES or hidden
+        set_aside = hidden or role in CHROME_ROLES or attributes.get("aria-hidden") == "true"
+        chrome = tag in CHROME_TAGS or set_aside
         # Classes inside code name syntax, such as comments, and not parts of the page.
         in_code = self.open["pre"] or self.open["code"]
         label = "" if in_code else f"{attributes.get('class', '')} {attributes.get('id', '')}"
         names = frozenset(word.lower() for word in NAME_WORD.findall(label))
         if tag in BLOCKS or chrome or names & CHROME_WORDS:
-            node = Node(node, role if role in ("main", "article") else tag, chrome, names)
+            only_header = ({tag} | names) & CHROME_WORDS == {"header"} and not set_aside
+            article_header = only_header and bool(self.open["article"] or names & STORY_WORDS)
+            node = Node(node, role if role in ("main", "article") else tag, chrome, names, article_header)
             self.page.nodes.append(node)
         node.links += tag == "a"
         self.stack.append((tag, node, len(self.stack) if tag in BLOCKS else block))
@@ -166,6 +174,8 @@ def _add_to_parent(node: Node) -> bool:
     if node.chars:
         node.prose += node.own_prose
         node.holds |= {node.tag} & {"h1", "main", "article"}
+        if node.names & ARTICLE_WORDS and not node.names & CHROME_WORDS:
+            node.holds |= {"article name"}
         node.parent.prose += node.prose
         node.parent.chars += node.chars
         node.parent.links += node.links
@@ -173,13 +183,15 @@ def _add_to_parent(node: Node) -> bool:
     return node.chars > 0
 
 
-def _is_chrome(node: Node, page_prose: int) -> bool:
-    """Whether a node is marked as chrome and is not a wrapper, like a form around the whole page."""
+def _is_chrome(node: Node, page_prose: int, lone_h1: bool) -> bool:
+    """Whether a node is marked as chrome and is no wrapper, like a form around the page or a headline's header."""
     if "main" in node.holds or not (node.chrome_markup or node.tag == "form" or node.names & CHROME_WORDS):
         return False
-    article_like = "article" in node.holds or node.names & ARTICLE_WORDS
-    leads = "h1" in node.holds or (article_like and not node.names & COMMENT_WORDS)
-    dominates = 2 * node.prose > page_prose or (node.tag == "article" and "h1" in node.holds)
+    if node.article_header and "h1" in node.holds:
+        return False
+    named = node.names & ARTICLE_WORDS or (node.tag == "form" and "article name" in node.holds)
+    leads = "h1" in node.holds or (("article" in node.holds or named) and not node.names & COMMENT_WORDS)
+    dominates = 2 * node.prose > page_prose or ({"article", "h1"} <= node.holds and (node.tag == "article" or lone_h1))
     return node.chrome_markup or not (leads and dominates)
 
 
@@ -228,7 +240,8 @@ def _densest(free: list[Node]) -> Node | None:
 def node_features(page: Page, use_markup: bool = True) -> np.ndarray:
     """One row of ``FEATURES`` per node. Without ``use_markup``, the page reads as if nothing were marked or named."""
     nodes = page.nodes
-    chrome = {node for node in nodes if use_markup and _is_chrome(node, nodes[0].prose)}
+    lone_h1 = sum(node.tag == "h1" for node in nodes) == 1
+    chrome = {node for node in nodes if use_markup and _is_chrome(node, nodes[0].prose, lone_h1)}
     in_chrome = _descendants(nodes, chrome)
     in_link_list = _descendants(nodes, filter(_is_link_list, nodes))
     free = [node for node in nodes if node not in in_chrome and node not in in_link_list]
@@ -236,6 +249,8 @@ def node_features(page: Page, use_markup: bool = True) -> np.ndarray:
     articles = _marked_articles(free) if use_markup else set()
     in_article, above_article = _descendants(nodes, articles), _ancestors(articles)
     densest = _densest([node for node in free if node in in_article or not articles])
+    if use_markup and densest and any(node.article_header and node.parent is densest.parent for node in free):
+        densest = densest.parent
     cores = [densest] if densest else []
     in_densest, above_densest = _descendants(nodes, cores), _ancestors(cores)
 

@@ -33,6 +33,11 @@ LAYOUTS = {
     "<article><p>A&amp;B &#233;&#x41; <b>bo</b>ld,\n  <a href=x>link</a><br>next<span class=ad>no</span></p>"
     "<ul><li>one<li>two</ul><table><tr><td>3<td>4</table><p><a href=y>only a link</a>"
     "<pre><span class=comment># code</span></pre></article>": "A&B éA bold, link next one two 3 4 only a link # code",
+    f"<header><h1>Site</h1></header><article><header><h1>The title</h1></header><p>{ONE}<p>{TWO}</article>": MAIN,
+    f"<div>{LINKS}</div><div><div class=entry-header><h1>The title</h1></div><div><p>{ONE}<p>{TWO}</div></div>": MAIN,
+    f"<article><header>Posted in news</header>{BODY}<p aria-hidden=true>{OTHER}</article>": MAIN,
+    f"<div class=has-sidebar><article>{BODY}</article></div><div id=comments>{REMARKS}</div>": MAIN,
+    f"<form><div id=menu>{LINKS}</div><div id=content><p>{ONE}<p>{TWO}</div></form>": f"{ONE} {TWO}",
     "plain text, 1 < 2": "plain text, 1 < 2",
     f"<p>bad &#{'9' * 5000}; &#xD800;": "bad \ufffd \ufffd",
     "<div>" * 3000 + ONE: ONE,
