@@ -21,6 +21,8 @@ INNER_TOLERANCE = 0.2
 # To keep rows with one key together, a splitter may be off by this share of a shard, or by half the largest row.
 TIE_TOLERANCE = 0.01
 TIE_BITS = 64
+# The last digits of a sort key, which tell the repeats of a row apart where a boundary must cut through them.
+REPEAT_DIGITS = 6
 _SMALLEST_LONG = -(2**63)
 
 
@@ -47,8 +49,8 @@ def assign_shards(
     ``ranges_per_shard`` ranges (by default enough to fill the shuffle partitions), so no task sorts a whole shard.
 
     A null text has size 1, and null keys come first. Rows with one key share a shard if ``TIE_TOLERANCE`` allows;
-    a more frequent key is cut in the order of a hash of id and text, so only repeated rows always stay together.
-    Shards may be empty when rows are few.
+    a more frequent key is cut in the order of a hash of id and text. Rows with equal id and text are cut too if
+    they are that frequent, in an order that depends on the input's partitions. Shards may be empty when rows are few.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -57,7 +59,13 @@ def assign_shards(
     key, part = unused_name(docs, "_sort_key"), unused_name(docs, "_range")
     keyed = docs.withColumns({key: _sort_key(order_by), "size": F.octet_length(text_or_empty()).cast("long") + 1})
     sizes = checkpointed(keyed.select(F.col(key).alias("key"), "size"))
-    splitters = find_splitters(sizes, n_shards, ranges_per_shard, tolerance)
+    splitters, crowded = find_splitters(sizes, n_shards, ranges_per_shard, tolerance)
+    if crowded:
+        # Only their positions tell repeats apart, so they are stored: a task that runs again must see the same keys.
+        repeats = checkpointed(keyed.where(F.col(key).isin(crowded)).withColumn(key, _repeat_key(F.col(key))))
+        keyed = keyed.where(~F.col(key).isin(crowded)).union(repeats)
+        sizes = sizes.where(~F.col("key").isin(crowded)).union(repeats.select(key, "size"))
+        splitters, _ = find_splitters(sizes, n_shards, ranges_per_shard, tolerance)
 
     rows_below = np.array([0, *(splitter.rows for splitter in splitters)])
     first_slots = rows_below - np.repeat(rows_below[::ranges_per_shard], ranges_per_shard)
@@ -74,9 +82,12 @@ def write_shards(sharded: DataFrame, out_dir: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(out_dir)
 
 
-def find_splitters(sizes: DataFrame, n_shards: int, ranges_per_shard: int, tolerance: float) -> list[Boundary]:
+def find_splitters(
+    sizes: DataFrame, n_shards: int, ranges_per_shard: int, tolerance: float
+) -> tuple[list[Boundary], list[str]]:
     """The boundaries between all ranges, found by probing ever narrower key intervals around each.
 
+    Also returns the sort keys, at most one per boundary, whose many rows keep a boundary far from its place.
     One pass brings back at most ``PROBES_PER_SPLITTER + 2`` counts per splitter, however many rows there are.
     """
     n_ranges = n_shards * ranges_per_shard
@@ -85,9 +96,9 @@ def find_splitters(sizes: DataFrame, n_shards: int, ranges_per_shard: int, toler
     while True:
         edges, last_keys = _histogram(sizes, sorted(probes))
         if not last_keys:
-            return edges * (n_ranges - 1)
+            return edges * (n_ranges - 1), []
         total = edges[-1].size
-        splitters, unsettled, probes = [], Counter(), set()
+        splitters, crowded, unsettled, probes = [], set(), Counter(), set()
         for number in range(1, n_ranges):
             target, is_inner = total * number / n_ranges, number % ranges_per_shard > 0
             slack = total * (INNER_TOLERANCE / n_ranges if is_inner else tolerance / n_shards)
@@ -95,12 +106,15 @@ def find_splitters(sizes: DataFrame, n_shards: int, ranges_per_shard: int, toler
             below, above = edges[bucket : bucket + 2]
             splitters.append(below if target - below.size <= above.size - target else above)
             probes.update((below.key, above.key))
-            if _is_one_whole_key(edges, last_keys, bucket):
-                slack = max(slack, largest_row / 2, 0 if is_inner else TIE_TOLERANCE * total / n_shards)
-            if abs(splitters[-1].size - target) > slack and below.key < last_keys[bucket]:
+            miss = abs(splitters[-1].size - target)
+            tie_slack = max(slack, largest_row / 2, 0 if is_inner else TIE_TOLERANCE * total / n_shards)
+            if below.key == last_keys[bucket]:
+                if miss > tie_slack:
+                    crowded.add(_key_text(below.key))
+            elif miss > (tie_slack if _is_one_whole_key(edges, last_keys, bucket) else slack):
                 unsettled[bucket] += PROBES_PER_SPLITTER
         if not unsettled:
-            return splitters
+            return splitters, sorted(crowded)
         for bucket, count in unsettled.items():
             probes.update(_probes_between(edges[bucket].key, last_keys[bucket], count))
 
@@ -142,9 +156,19 @@ def _sort_key(order_by: str | Column) -> Column:
     return F.concat(*(F.lpad(F.hex(half), KEY_DIGITS // 2, "0") for half in (unsigned, tie_breaker)))
 
 
+def _repeat_key(key: Column) -> Column:
+    """A sort key right beside ``key`` that ends in a hash of the row's position."""
+    position = F.lpad(F.hex(F.xxhash64(F.monotonically_increasing_id())), KEY_DIGITS // 2, "0")
+    return F.concat(F.substring(key, 1, KEY_DIGITS - REPEAT_DIGITS), F.substring(position, 1, REPEAT_DIGITS))
+
+
+def _key_text(key: int) -> str:
+    return f"{key:0{KEY_DIGITS}X}"
+
+
 def _bucket(key: Column, boundaries: Sequence[int]) -> Column:
     """How many of the sorted ``boundaries`` are at or below the key."""
-    table = np.array([f"{boundary:0{KEY_DIGITS}X}" for boundary in boundaries], f"S{KEY_DIGITS}")
+    table = np.array([_key_text(boundary) for boundary in boundaries], f"S{KEY_DIGITS}")
 
     def search(keys: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(table, bytes_of(keys)[0].view(table.dtype), side="right"), pa.int32())

@@ -39,6 +39,16 @@ def test_one_key_for_all_rows_is_still_spread_and_written(spark, out):
     assert [len(shard) for shard in by_shard(spark.read.parquet(out).collect())] == [100] * 4
 
 
+def test_frequent_repeats_of_a_row_are_cut_between_shards(spark):
+    rows = [(number, prose(number, 5)) for number in range(200)] + [(77, "the same row")] * 900 + [(None, None)] * 5000
+    result = assign_shards(with_clashing_columns(documents(spark, rows)), 8, ranges_per_shard=2).collect()
+    assert bag((row.doc_id, row.text) for row in result) == bag(rows)
+    assert all(row.number == "number" for row in result)
+    ids = [-1 if row.doc_id is None else row.doc_id for shard in by_shard(result) for row in shard]
+    assert ids == sorted(ids)
+    assert_balanced(result, 8)
+
+
 def test_fewer_rows_than_shards(spark):
     assert assign_shards(documents(spark, []), 8).collect() == []
     result = assign_shards(documents(spark, [(1, "a"), (1, "a"), (2**63 - 1, "b" * 500)]), 8).collect()
