@@ -3,10 +3,11 @@
 Texts are tokenised once, into blocks. Each block sends its distinct n-grams, with their training counts, to the shards
 that own them; the shards add the counts up and answer in the order asked. A block then holds all of the model that its
 texts can reach, and traverses it as an automaton. A frequent n-gram thus travels once per block, and nothing is
-broadcast.
+broadcast. Where blocks are very many, relays merge their questions on the way, so that no task hears from them all.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from ridegauge.session import checkpointed
 
 BLOCK_BYTES = 8 << 20
 TOKENS_PER_SHARD = 1_000_000
+# About so many blocks or relays, at most, send their question for a shard to one task.
+FAN_IN = 250_000
 # Within its shard, a word is known by eight bytes of its hash and a longer n-gram by five.
 WORD_KEY_BYTES, GRAM_KEY_BYTES = 8, 5
 
@@ -38,6 +41,7 @@ def score_documents(
     order: int = 2,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Learn from all rows where ``training`` is true, and return one row of scores per input row.
 
@@ -45,18 +49,18 @@ def score_documents(
     probability of the whole text under the model of the given ``order``, and ``base_score`` that under add-one
     unigrams. Also returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training) and
     ``train_tokens``. No n-gram is pruned, but about one in a million of two or more words shares its key, and so its
-    count, with another.
+    count, with another. ``block_bytes`` and ``fan_in`` bound the memory of a task.
 
     A null or empty text is its end token alone. Rows where ``training`` is null are held out; without training rows
     every score is 0. Repeated rows count as often as they occur, and ids play no part.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if order < 1 or fan_in < 2:
+        raise ValueError("order must be at least 1 and fan_in at least 2")
     learnt = F.coalesce(training, F.lit(False)).alias("training")
     rows = docs.select(F.col("doc_id").cast("long"), learnt, text_or_empty().alias("text"))
     packed = rows.mapInArrow(lambda batches: _blocks(batches, block_bytes), _BLOCK)
     blocks = checkpointed(packed.withColumn("block", F.monotonically_increasing_id()))
-    n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
+    n_blocks, n_tokens = (total or 0 for total in blocks.agg(F.count("*"), F.sum("n_tokens")).first())
     n_shards = max(n_tokens // TOKENS_PER_SHARD + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +68,7 @@ def score_documents(
             for row in range(len(batch)):
                 yield from _questions(batch.slice(row, 1).to_pylist()[0], order, n_shards)
 
-    answers = checkpointed(blocks.mapInArrow(ask, _QUESTION).groupBy("length", "shard").applyInArrow(_answers, _ANSWER))
+    answers = _answered(blocks.mapInArrow(ask, _QUESTION), n_blocks, fan_in)
     totals = answers.where("length = 1").agg(F.sum("n_seen"), F.sum("n_distinct")).first()
     train_tokens, vocabulary = (total or 0 for total in totals)
 
@@ -120,6 +124,10 @@ def _routed_grams(
         yield grams, hashes, ((hashes >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
 
 
+def _key_bytes(hashes: np.ndarray, width: int) -> np.ndarray:
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :width].ravel()
+
+
 def _questions(block: dict, order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     """One row per length and shard, with the keys of the block's n-grams and their counts in its training texts."""
     tokens, n_tokens = _tokens_of(block)
@@ -128,38 +136,94 @@ def _questions(block: dict, order: int, n_shards: int) -> Iterator[pa.RecordBatc
         by_shard, width = np.argsort(shards, kind="stable"), WORD_KEY_BYTES if length == 1 else GRAM_KEY_BYTES
         counts = np.bincount(grams.ending_at[learnt] + 1, minlength=len(hashes) + 1)[1:]
         asked, sizes = np.unique(shards[by_shard], return_counts=True)
-        keys = hashes[by_shard].view(np.uint8).reshape(-1, 8)[:, :width].ravel()
         packed, count_offsets = pack_varints(counts[by_shard])
         questions = {
             "block": np.full(len(asked), block["block"]),
             "length": np.full(len(asked), length),
             "shard": asked.astype(np.int64),
-            "keys": binary_array(keys, offsets_of(sizes) * width),
+            "keys": binary_array(_key_bytes(hashes[by_shard], width), offsets_of(sizes) * width),
             "counts": binary_array(packed, count_offsets[offsets_of(sizes)]),
         }
         yield pa.record_batch(questions)
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """One shard's corpus counts for every question. The first row also carries the shard's totals."""
+def _answered(questions: DataFrame, n_askers: int, fan_in: int) -> DataFrame:
+    """The corpus counts for every question, as a checkpoint.
+
+    The shard of a frequent word is asked by every block. So more than ``fan_in`` askers are dealt to relays, each of
+    which asks for them all as if it were one block, and passes the reply on. The counts are the same either way.
+    """
+    if n_askers <= fan_in:
+        return checkpointed(questions.groupBy("length", "shard").applyInArrow(_shard_answers, _ANSWER))
+    n_relays = -(-n_askers // fan_in)
+    dealt = checkpointed(questions.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(n_relays))))
+    relays = dealt.groupBy("length", "shard", "relay")
+    replies = _answered(relays.applyInArrow(_relay_question, _QUESTION), n_relays, fan_in)
+    paired = relays.cogroup(replies.groupBy("length", "shard", "block"))
+    return checkpointed(paired.applyInArrow(_relay_answers, _ANSWER))
+
+
+class _Tally(NamedTuple):
+    """The distinct ``keys`` of some questions to one shard, of ``width`` bytes each, and their summed ``counts``.
+
+    ``asked`` lists the keys of all questions by their number in ``keys``, and ``offsets`` cuts it into the questions.
+    """
+
+    width: int
+    keys: np.ndarray
+    counts: np.ndarray
+    asked: np.ndarray
+    offsets: np.ndarray
+
+
+def _tally(questions: pa.Table) -> _Tally:
     width = WORD_KEY_BYTES if questions["length"][0].as_py() == 1 else GRAM_KEY_BYTES
     data, key_offsets = bytes_of(questions["keys"].combine_chunks())
-    keys = np.pad(data.reshape(-1, width), [(0, 0), (0, 8 - width)]).view("<u8").ravel()
-    numbers = pc.dictionary_encode(keys).indices.to_numpy()
-    totals = np.zeros(numbers.max() + 1, np.int64)
-    np.add.at(totals, numbers, unpack_varints(bytes_of(questions["counts"].combine_chunks())[0]))
-    packed, offsets = pack_varints(totals[numbers])
+    encoded = pc.dictionary_encode(np.pad(data.reshape(-1, width), [(0, 0), (0, 8 - width)]).view("<u8").ravel())
+    asked, counts = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
+    np.add.at(counts, asked, unpack_varints(bytes_of(questions["counts"].combine_chunks())[0]))
+    return _Tally(width, encoded.dictionary.to_numpy(), counts, asked, key_offsets // width)
+
+
+def _answers(questions: pa.Table, tally: _Tally, n_seen: int, n_distinct: int) -> pa.Table:
+    """The tally's counts for every question. The first row also carries the shard's totals."""
+    packed, offsets = pack_varints(tally.counts[tally.asked])
     is_first = np.arange(len(questions)) == 0
     return pa.table(
         {
             **{name: questions[name] for name in ("block", "length", "shard")},
-            "counts": binary_array(packed, offsets[key_offsets // width]),
-            "n_seen": is_first * totals.sum(),
-            "n_distinct": is_first * np.count_nonzero(totals),
+            "counts": binary_array(packed, offsets[tally.offsets]),
+            "n_seen": is_first * n_seen,
+            "n_distinct": is_first * n_distinct,
         }
     )
 
 
+def _shard_answers(questions: pa.Table) -> pa.Table:
+    tally = _tally(questions)
+    return _answers(questions, tally, tally.counts.sum(), np.count_nonzero(tally.counts))
+
+
+def _relay_question(questions: pa.Table) -> pa.Table:
+    """One question that stands for all. Its keys are sorted, so the reply fits however the questions arrive."""
+    tally, first = _tally(questions), questions.slice(0, 1)
+    by_key = np.argsort(tally.keys)
+    return pa.table(
+        {
+            "block": first["relay"],
+            **{name: first[name] for name in ("length", "shard")},
+            "keys": [_key_bytes(tally.keys[by_key], tally.width).tobytes()],
+            "counts": [pack_varints(tally.counts[by_key])[0].tobytes()],
+        }
+    )
+
+
+def _relay_answers(questions: pa.Table, replies: pa.Table) -> pa.Table:
+    tally, (reply,) = _tally(questions), replies.to_pylist()
+    tally.counts[np.argsort(tally.keys)] = unpack_varints(np.frombuffer(reply["counts"], np.uint8))
+    return _answers(questions, tally, reply["n_seen"], reply["n_distinct"])
+
+
 def _scores(block: dict, answers: pa.Table, order: int, n_shards: int, total: int, smoothing: Smoothing) -> pa.Table:
     tokens, n_tokens = _tokens_of(block)
     in_order = answers.sort_by([("length", "ascending"), ("shard", "ascending")])

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridegauge.llm.backoff import END, BackoffAutomaton, Smoothing, grams_of
-from ridegauge.llm.language_model import score_documents
+from ridegauge.llm.language_model import FAN_IN, score_documents
 from ridegauge.llm.queries import language_model_scores
 from ridegauge.llm.varints import pack_varints, unpack_varints
 from tests.llm.corpora import ODD_ROWS, ascii_words, documents, prose, with_clashing_columns
@@ -44,10 +44,13 @@ def brute_force(order: int) -> list[tuple]:
     return [scored(doc_id, events(text)) for doc_id, text in ROWS]
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 1 << 20), (2, 1 << 20), (4, 3000)])
-def test_scores_match_the_recursive_definition(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, block_bytes, fan_in",
+    [(1, 1 << 20, FAN_IN), (2, 1 << 20, FAN_IN), (4, 3000, FAN_IN), pytest.param(3, 1000, 3, id="tiers of relays")],
+)
+def test_scores_match_the_recursive_definition(spark, order, block_bytes, fan_in):
     docs = with_clashing_columns(documents(spark, ROWS))
-    result = score_documents(docs, F.col("doc_id") % 3 != 0, order, block_bytes=block_bytes).collect()
+    result = score_documents(docs, F.col("doc_id") % 3 != 0, order, block_bytes=block_bytes, fan_in=fan_in).collect()
     in_order = (sorted(rows, key=lambda row: (repr(row[0]), row[-1])) for rows in (result, brute_force(order)))
     for found, expected in zip(*in_order, strict=True):
         assert found[:-2] == expected[:-2] and found[-2:] == pytest.approx(expected[-2:], rel=1e-10)
