@@ -37,13 +37,35 @@ ALL_TITLES = [title for titles in TITLES.values() for title in titles]
 INTRODUCTIONS = ("ich heiße", "je m['’]appelle", "me llamo", "mein name ist", "my name is", "ονομάζομαι", "меня зовут")
 # The last letters by which a given name without a telling title is taken to be a woman's.
 FEMININE_ENDING = "[aeаяαη]$"
+# Common Chinese family names, and the forms of address that follow a name, by gender.
+HAN_FAMILY_NAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑梁谢宋唐许韩冯邓曹彭曾肖董袁潘蒋蔡"
+HAN_TITLES = {"female": "女士 小姐".split(), "male": ["先生"]}
+# Words for a street by language, and those that link one to the street's name. German ones end a compound.
+STREET_WORDS = {
+    "English": "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split(),
+    "French": "avenue boulevard chemin impasse rue Rue".split(),
+    "German": "allee gasse platz strasse straße str weg".split(),
+    "Spanish": "Avenida avenida Calle calle Paseo Plaza".split(),
+}
+STREET_LINKS = ("de la ", "de las ", "de los ", "de l['’]", "del ", "des ", "du ", "de ", "d['’]")
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Thai, kana, Han and Hangul, which need no space before or after a number or a foreign word.
+_UNSPACED = r"฀-๿぀-ヿ㐀-鿿가-힯"
+_HAN = r"[一-鿿]"
+_IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_START, _END = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?" + _END
 _TITLE = rf"(?:{'|'.join(ALL_TITLES)})\.? "
 _OPENING = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}|(?:{'|'.join(ALL_GIVEN_NAMES)}) )"
 _INTRODUCED = rf"(?<=\p{{L}} )(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )"
 _PERSON = rf"(?=\p{{Lu}})(?:{_OPENING}|{_INTRODUCED}){_NAME}(?: {_NAME})?"
+# The particles and pronouns left out here often precede a title, and are no part of a name.
+_HAN_NAME = f"[{HAN_FAMILY_NAMES}][{_HAN}&&[^的了和与是位个这那我你他她]]{{1,2}}"
+_HAN_PERSON = f"{_HAN_NAME}(?:{'|'.join(title for titles in HAN_TITLES.values() for title in titles)})"
+_STREET = {language: f"(?:{'|'.join(words)})" for language, words in STREET_WORDS.items()}
+_STREET_NAME = f"(?:{'|'.join(STREET_LINKS)})?{_NAME}(?: {_NAME})?"
+_HOUSE = rf"[1-9]\d{{0,4}}+[A-Za-z]?{_END}(?![.-]\d{{2,}}[.-]\d|\.\d| \d{{4}} \d)"
+_HOST = rf"@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|[{_UNSPACED}]{{2,3}})"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _IPV6_PREFIX = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
 _IPV6_REST = rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})"
@@ -63,7 +85,8 @@ class Form(NamedTuple):
 
 
 FORMS = (
-    Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    Form("email", "", f"{_IN_WORD}[{_IN_WORD}._%+-]{{0,63}}+{_HOST}"),
+    Form("email", "", f"(?<![{_UNSPACED}])[{_UNSPACED}]{{1,64}}+{_HOST}"),
     Form("secret", _CREDENTIAL + _ASSIGNED, r"""(?=[^\s\w]{0,8}+\w)[^\s"',;]{6,}+"""),
     Form("secret", "A[KS]IA", "[A-Z0-9]{16}" + _END),
     Form("secret", "gh[opsu]_|sk-|xox[abp]-|Bearer ", r"[\w-]{20,}+(?:\.[\w-]++){0,2}"),
@@ -74,6 +97,10 @@ FORMS = (
     Form("ipv6_address", _IPV6_PREFIX, _IPV6_REST + _END),
     Form("phone", f"(?:{_COUNTRY})?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}" + _END),
     Form("phone", _COUNTRY, r"\d(?:[ -]?\d){6,11}(?!\.?\d)"),
+    Form("street_address", "", f"{_HOUSE} (?:{_NAME} ){{1,3}}{_STREET['English']}{_END}"),
+    Form("street_address", "", f"{_HOUSE},? {_STREET['French']} {_STREET_NAME}"),
+    Form("street_address", "", rf"\p{{Lu}}(?=\p{{Ll}}++\.? \d)\p{{Ll}}{{2,30}}{_STREET['German']}\.? {_HOUSE}"),
+    Form("street_address", "", f"{_STREET['Spanish']} {_STREET_NAME},? {_HOUSE}"),
 )
 _ANY_FORM = "|".join(f"(?:{form.cue}){form.value}" for form in FORMS)
 # Kinds that are the same entity whatever stands between their characters.
@@ -92,17 +119,25 @@ def _people(text: Column) -> Column:
         def first_after(title: str) -> Column:
             return F.array_distinct(_matches(lines, rf"(?m)^{title}(?:{_TITLE})*+({_NAME}) ", 1))
 
-        titled = (first_after(rf"(?:{'|'.join(TITLES[gender])})\.? ").alias(gender) for gender in ("female", "male"))
-        names = F.array_except(_matches(lines, _NAME), F.lit(ALL_TITLES))
-        return F.struct(names.alias("names"), first_after("").alias("given"), *titled)
+        def han(gender: str) -> Column:
+            return _matches(lines, f"(?m)^({_HAN_NAME})(?:{'|'.join(HAN_TITLES[gender])})$", 1)
+
+        def titled(gender: str) -> Column:
+            return F.array_union(first_after(rf"(?:{'|'.join(TITLES[gender])})\.? "), han(gender)).alias(gender)
+
+        whole = F.concat(*map(han, HAN_TITLES))
+        names = F.array_except(F.concat(_matches(lines, _NAME), whole), F.lit(ALL_TITLES))
+        given = F.array_union(first_after(""), whole)
+        return F.struct(names.alias("names"), given.alias("given"), titled("female"), titled("male"))
 
-    return let(F.array_join(_matches(text, _PERSON), "\n"), read)
+    return let(F.array_join(_matches(text, rf"(?=[\p{{Lu}}{_HAN}])(?:{_PERSON}|{_HAN_PERSON})"), "\n"), read)
 
 
 def _scan(text: Column, names: Column, search: Callable[[Column, Column], Column]) -> Column:
     """Search a text for the fixed forms and its own ``names``, longest first. Only a text with names compiles anew."""
     listed = F.array_join(F.sort_array(names, asc=False), "|")
-    with_names = F.concat(F.lit(rf"{_START}(?:{_ANY_FORM}|(?=\p{{Lu}})(?:"), listed, F.lit(f"){_END})"))
+    spaced = F.concat(F.lit(rf"{_START}(?:{_ANY_FORM}|(?=\p{{Lu}})(?:"), listed, F.lit(f"){_END})"))
+    with_names = F.concat(spaced, F.lit(f"|(?={_HAN})(?:"), listed, F.lit(")"))
     without_names = F.lit(f"{_START}(?:{_ANY_FORM})")
     return F.when(F.size(names) > 0, search(text, with_names)).otherwise(search(text, without_names))
 
@@ -160,7 +195,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     ``kind`` is null for a number with a wrong checksum, and ``entity`` is the value in a standard form. A person is
     one or two capitalised words after a common given name, a title or an introduction; each of those words is then a
     mention wherever it stands in that text. The first of two is a given name, whose ``role`` is the gender that its
-    title or else its last letter suggests. Any other has the role 'family'.
+    title or else its last letter suggests. Any other has the role 'family'. A Chinese name is a common family name
+    and a given name before a title; it counts as one given name.
     """
     text, kind, value, entity = F.col("text"), F.col("kind"), F.col("value"), F.col("entity")
 

@@ -14,8 +14,10 @@ from ridegauge.frames import join_summary
 from ridegauge.llm.corpus import with_facts, with_fields
 from ridegauge.llm.entities import (
     GIVEN_NAMES,
+    HAN_FAMILY_NAMES,
     NUMBER_CHARACTER,
     NUMBER_KINDS,
+    STREET_WORDS,
     between_mentions,
     find_mentions,
     iban_remainder,
@@ -65,6 +67,8 @@ ENDINGS = {
     "Latin family": "son ley ner ton rez mann",
 }
 FEMININE_FAMILY = r"^(?:\p{IsCyrillic}.*[ая]|\p{IsGreek}.*[^ς])$"
+# Characters that are common in Chinese given names, by gender.
+HAN_GIVEN = {"female": "芳娜敏静丽艳娟霞秀英玲婷雪梅琳洁慧莹", "male": "伟强磊军勇杰涛超刚辉鹏斌浩凯健俊峰龙"}
 
 
 def _draw(seed: Column, place: Column | int, size: Column | int) -> Column:
@@ -114,6 +118,29 @@ def _invented_name(name: Column, role: Column, seed: Column, syllables: int) ->
     return F.concat(F.coalesce(*stems), F.get(endings, _draw(seed, -1, F.size(endings))))
 
 
+def _han_name(name: Column, role: Column, seed: Column) -> Column:
+    """A Chinese name of the same length and gender."""
+
+    def character(_: Column, place: Column) -> Column:
+        given = (F.when(role == gender, _pick(choices, seed, place)) for gender, choices in HAN_GIVEN.items())
+        return F.coalesce(F.when(place == 0, _pick(HAN_FAMILY_NAMES, seed, place)), *given)
+
+    return F.array_join(F.transform(F.split(name, ""), character), "")
+
+
+def _other_street(address: Column, seed: Column, syllables: int) -> Column:
+    """Another house number of as many digits in an invented street of the same kind."""
+    compound_end = f"(?:{'|'.join(STREET_WORDS['German'])})[. ]+\\d"
+    kept = [word for words in STREET_WORDS.values() for word in words]
+
+    def swap(part: Column, place: Column) -> Column:
+        invented = _invented_name(part, F.lit("family"), F.concat_ws("/", seed, place), syllables)
+        is_name = part.rlike(r"^\p{Lu}\p{Ll}") & ~part.isin(kept)
+        return F.when(part.rlike(r"\d"), _pick(string.digits[1:], seed, place)).when(is_name, invented).otherwise(part)
+
+    return F.array_join(F.transform(F.split(address, rf"(?<=\P{{L}})|(?=\P{{L}}|{compound_end})"), swap), "")
+
+
 def _with_check_digits(country: Column, account: Column) -> Column:
     check = 98 - iban_remainder(F.concat(country, F.lit("00"), account))
     return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
@@ -139,7 +166,7 @@ def _keyed(key: str, *parts: Column) -> Column:
 def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     """One ``surrogate`` for each ``kind`` and ``entity``."""
     kind, entity, seed, like = F.col("kind"), F.col("entity"), F.col("seed"), F.col("like")
-    padding = F.lit("0" * max(0, attempt + 1 - ATTEMPTS_IN_FORMAT))
+    padding, syllables = F.lit("0" * max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)), 2 + attempt // 2
     host = F.regexp_extract(entity, r"@(.*)\.", 1)
     # A card keeps the digit of its network, an account its country, and an address its top-level domain.
     varied = (
@@ -154,7 +181,9 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     top_level = F.regexp_extract(entity, r"\.[^.]*$", 0)
     surrogate = (
         F.when(kind == "common_name", _looked_up(_given_name_swaps(key), entity))
-        .when(kind == "name", _invented_name(entity, F.col("role"), seed, syllables=2 + attempt // 2))
+        .when((kind == "name") & entity.rlike(r"^\p{IsHan}"), _han_name(F.concat(entity, padding), F.col("role"), seed))
+        .when(kind == "name", _invented_name(entity, F.col("role"), seed, syllables))
+        .when(kind == "street_address", _other_street(entity, seed, syllables))
         .when(kind == "email", F.concat(like, F.lit("@"), _lookalike(host, F.col("host_seed")), top_level))
         .when(kind == "card", F.concat(card, F.pmod(-luhn_sum(F.concat(card, F.lit("0"))), F.lit(10)).cast("string")))
         .when(kind == "iban", _with_check_digits(F.substring(entity, 1, 2), like))
@@ -190,10 +219,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``n_entities`` and ``surrogates`` (kind and text of each, in order).
 
-    Covers names, e-mail and IP addresses, phone, card, bank account and national id numbers, and secrets. Throughout
-    the corpus an entity gets one surrogate, whatever a number's layout or an address's case, and no two entities share
-    one. Names keep script and gender, numbers their layout and a valid checksum, and addresses on one host stay on one
-    host. Whoever knows ``key`` can test guesses, and the shared folder holds the real values: protect both.
+    Covers names, street, e-mail and IP addresses, phone, card, bank account and national id numbers, and secrets.
+    Throughout the corpus an entity gets one surrogate, whatever a number's layout or an e-mail address's case, and no
+    two entities share one. Names keep script and gender, streets their kind, numbers their layout and a valid checksum,
+    and addresses on one host stay on one host. Whoever knows ``key`` can test guesses, and the shared folder holds the
+    real values: protect both.
 
     Null and empty texts, and texts without entities, stay as they are. Ids play no part, and repeated rows get equal
     results. If a format has too few free values, the last surrogates come out longer instead of colliding.
