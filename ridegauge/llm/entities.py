@@ -62,6 +62,7 @@ _PERSON = rf"(?=\p{{Lu}})(?:{_OPENING}|{_INTRODUCED}){_NAME}(?: {_NAME})?"
 # The particles and pronouns left out here often precede a title, and are no part of a name.
 _HAN_NAME = f"[{HAN_FAMILY_NAMES}][{_HAN}&&[^的了和与是位个这那我你他她]]{{1,2}}"
 _HAN_PERSON = f"{_HAN_NAME}(?:{'|'.join(title for titles in HAN_TITLES.values() for title in titles)})"
+_ANY_PERSON = rf"(?=[\p{{Lu}}{_HAN}])(?:{_PERSON}|{_HAN_PERSON})"
 _STREET = {language: f"(?:{'|'.join(words)})" for language, words in STREET_WORDS.items()}
 _STREET_NAME = f"(?:{'|'.join(STREET_LINKS)})?{_NAME}(?: {_NAME})?"
 _HOUSE = rf"[1-9]\d{{0,4}}+[A-Za-z]?{_END}(?![.-]\d{{2,}}[.-]\d|\.\d| \d{{4}} \d)"
@@ -103,6 +104,8 @@ FORMS = (
     Form("street_address", "", f"{_STREET['Spanish']} {_STREET_NAME},? {_HOUSE}"),
 )
 _ANY_FORM = "|".join(f"(?:{form.cue}){form.value}" for form in FORMS)
+# Cheap tests rule out most places first: no mention starts inside a word, or with a lower-case word before another.
+_MENTION_START = rf"(?<![a-z])(?!\p{{Ll}}++[.,]? \p{{L}}){_START}"
 # Kinds that are the same entity whatever stands between their characters.
 NUMBER_KINDS = ("card", "iban", "national_id", "phone")
 NUMBER_CHARACTER = r"[A-Z\d]"
@@ -130,15 +133,15 @@ def _people(text: Column) -> Column:
         given = F.array_union(first_after(""), whole)
         return F.struct(names.alias("names"), given.alias("given"), titled("female"), titled("male"))
 
-    return let(F.array_join(_matches(text, rf"(?=[\p{{Lu}}{_HAN}])(?:{_PERSON}|{_HAN_PERSON})"), "\n"), read)
+    return let(F.array_join(_matches(text, _ANY_PERSON), "\n"), read)
 
 
 def _scan(text: Column, names: Column, search: Callable[[Column, Column], Column]) -> Column:
     """Search a text for the fixed forms and its own ``names``, longest first. Only a text with names compiles anew."""
     listed = F.array_join(F.sort_array(names, asc=False), "|")
-    spaced = F.concat(F.lit(rf"{_START}(?:{_ANY_FORM}|(?=\p{{Lu}})(?:"), listed, F.lit(f"){_END})"))
+    spaced = F.concat(F.lit(rf"{_MENTION_START}(?:{_ANY_FORM}|(?=\p{{Lu}})(?:"), listed, F.lit(f"){_END})"))
     with_names = F.concat(spaced, F.lit(f"|(?={_HAN})(?:"), listed, F.lit(")"))
-    without_names = F.lit(f"{_START}(?:{_ANY_FORM})")
+    without_names = F.lit(f"{_MENTION_START}(?:{_ANY_FORM})")
     return F.when(F.size(names) > 0, search(text, with_names)).otherwise(search(text, without_names))
 
 
