@@ -50,8 +50,8 @@ STREET_WORDS = {
 STREET_LINKS = ("de la ", "de las ", "de los ", "de l['’]", "del ", "des ", "du ", "de ", "d['’]")
 
 # Thai, kana, Han and Hangul, which need no space before or after a number or a foreign word.
-_UNSPACED = r"฀-๿぀-ヿ㐀-鿿가-힯"
-_HAN = r"[一-鿿]"
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\uAC00-\uD7AF"
+_HAN = r"[\u4E00-\u9FFF]"
 _IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
 _START, _END = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?" + _END
