@@ -104,8 +104,9 @@ FORMS = (
     Form("street_address", "", f"{_STREET['Spanish']} {_STREET_NAME},? {_HOUSE}"),
 )
 _ANY_FORM = "|".join(f"(?:{form.cue}){form.value}" for form in FORMS)
-# Cheap tests rule out most places first: no mention starts inside a word, or with a lower-case word before another.
-_MENTION_START = rf"(?<![a-z])(?!\p{{Ll}}++[.,]? \p{{L}}){_START}"
+# Cheap tests rule out most places first: no mention starts inside a word, and only a Spanish street, as in
+# "calle Mayor 12", starts with a lower-case word before another.
+_MENTION_START = rf"(?<![a-z])(?!(?=\p{{Ll}}++[.,]? \p{{L}})(?!{_STREET['Spanish']} )){_START}"
 # Kinds that are the same entity whatever stands between their characters.
 NUMBER_KINDS = ("card", "iban", "national_id", "phone")
 NUMBER_CHARACTER = r"[A-Z\d]"
