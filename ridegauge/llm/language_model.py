@@ -38,7 +38,7 @@ _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_scor
 def score_documents(
     docs: DataFrame,
     training: Column,
-    order: int = 2,
+    order: int = 3,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
     fan_in: int = FAN_IN,

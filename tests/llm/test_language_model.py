@@ -70,6 +70,13 @@ def test_model_beats_unigrams_on_held_out_documents(spark, data_root):
     assert sum(row.score > row.base_score for row in held_out) > 0.8 * len(held_out) > 0
 
 
+def test_corpus_scores_reflect_the_word_before_the_previous_one(spark, tmp_path):
+    rows = [(2, "a x b"), (3, "c x d"), (1, "a x b"), (6, "a x d")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    seen, crossed = language_model_scores(spark, str(tmp_path)).where("held_out").orderBy("doc_id").collect()
+    assert seen.base_score == pytest.approx(crossed.base_score) and seen.score > crossed.score + 0.01
+
+
 def test_no_training_rows_and_no_rows(spark):
     scores = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(False)).collect()
     assert sorted(map(tuple, scores)) == [(1, True, 3, 0, 0, 0.0, 0.0), (2, True, 1, 0, 0, 0.0, 0.0)]
