@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridegauge.llm.corpus import read_corpus
 from ridegauge.llm.decontamination import drop_contaminated
 from ridegauge.llm.line_chunks import remove_repeated_chunks
-from ridegauge.llm.pieces import encode_pieces
+from ridegauge.llm.pieces import round_trip_pieces
 from ridegauge.llm.quality import drop_junk, fit_quality_model, rule_statistics
 from ridegauge.llm.simhash import drop_near_duplicates
 from ridegauge.session import output_folder
@@ -43,8 +43,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each document's piece ``ids`` and their number ``n_tokens``, which is 0 for a null or empty text."""
-    return encode_pieces(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add each document's piece ``ids``, the text ``decoded`` from them, and their number ``n_tokens``.
+
+    A null or empty text has no ids and decodes to an empty text.
+    """
+    return round_trip_pieces(docs).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def run_stages(

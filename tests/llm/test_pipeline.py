@@ -1,8 +1,12 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING, ODD_ROWS, documents, lines, prose, with_clashing_columns
+from ridegauge.llm.pieces import DEFAULT_MODEL
+from tests.llm.corpora import CLASHING, ODD_ROWS, bag, documents, lines, prose, with_clashing_columns
 
 ITEM, ESSAY = prose("item", 30), prose("essay", 3000)
 CLEAN = [(number, lines(number, 12)) for number in range(60)]
@@ -48,3 +52,14 @@ def test_stages_keep_all_columns_of_odd_rows(spark, folder, name, stage):
     rows = result.collect()
     assert result.dtypes == docs.dtypes and -3 in {row.doc_id for row in rows}
     assert all(row[column] == column for row in rows for column in CLASHING)
+
+
+def test_last_stage_encodes_and_decodes_like_the_library(spark, folder):
+    library = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    _, stage = corpus_pipeline.STAGES[-1]
+    rows = stage(spark, with_clashing_columns(documents(spark, ODD_ROWS)), folder).collect()
+    assert bag((row.doc_id, row.text) for row in rows) == bag(ODD_ROWS)
+    for row in rows:
+        ids = library.encode(row.text or "")
+        assert (row.ids, row.n_tokens, row.decoded) == (ids, len(ids), library.decode(ids))
+        assert all(row[column] == column for column in CLASHING)
