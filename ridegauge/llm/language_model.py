@@ -4,6 +4,7 @@ Texts are tokenised once, into blocks. Each block sends its distinct n-grams, wi
 that own them; the shards add the counts up and answer in the order asked. A block then holds all of the model that its
 texts can reach, and traverses it as an automaton. A frequent n-gram thus travels once per block, and nothing is
 broadcast. Where blocks are very many, relays merge their questions on the way, so that no task hears from them all.
+Questions are the bulk of the shuffled data, so they go one length at a time and leave the disk once they are answered.
 """
 
 from collections.abc import Iterator
@@ -16,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from ridegauge.frames import stacked
 from ridegauge.llm.backoff import END, BackoffAutomaton, Grams, Smoothing, grams_of
 from ridegauge.llm.batches import binary_array, block_slices, bytes_of, offsets_of, words_of
 from ridegauge.llm.corpus import text_or_empty
 from ridegauge.llm.varints import pack_varints, unpack_varints
-from ridegauge.session import checkpointed
+from ridegauge.session import checkpointed, checkpointed_without_shuffles
 
 BLOCK_BYTES = 8 << 20
 TOKENS_PER_SHARD = 1_000_000
@@ -63,13 +65,18 @@ def score_documents(
     n_blocks, n_tokens = (total or 0 for total in blocks.agg(F.count("*"), F.sum("n_tokens")).first())
     n_shards = max(n_tokens // TOKENS_PER_SHARD + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield from _questions(batch.slice(row, 1).to_pylist()[0], order, n_shards)
+    def answered(length: int) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield _questions(batch.slice(row, 1).to_pylist()[0], length, n_shards)
 
-    answers = _answered(blocks.mapInArrow(ask, _QUESTION), n_blocks, fan_in)
-    totals = answers.where("length = 1").agg(F.sum("n_seen"), F.sum("n_distinct")).first()
+        return _answered(blocks.mapInArrow(ask, _QUESTION), n_blocks, fan_in)
+
+    # The longest n-grams ask the most, so they go while the fewest answers are stored.
+    by_length = {length: answered(length) for length in range(order, 0, -1)}
+    answers = stacked(*by_length.values())
+    totals = by_length[1].agg(F.sum("n_seen"), F.sum("n_distinct")).first()
     train_tokens, vocabulary = (total or 0 for total in totals)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -128,23 +135,23 @@ def _key_bytes(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes.view(np.uint8).reshape(-1, 8)[:, :width].ravel()
 
 
-def _questions(block: dict, order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """One row per length and shard, with the keys of the block's n-grams and their counts in its training texts."""
+def _questions(block: dict, length: int, n_shards: int) -> pa.RecordBatch:
+    """One row per shard, with the keys of the block's n-grams of one length and their counts in its training texts."""
     tokens, n_tokens = _tokens_of(block)
     learnt = 1 + np.flatnonzero(np.repeat(block["training"], n_tokens))
-    for length, (grams, hashes, shards) in enumerate(_routed_grams(block, tokens, order, n_shards), start=1):
-        by_shard, width = np.argsort(shards, kind="stable"), WORD_KEY_BYTES if length == 1 else GRAM_KEY_BYTES
-        counts = np.bincount(grams.ending_at[learnt] + 1, minlength=len(hashes) + 1)[1:]
-        asked, sizes = np.unique(shards[by_shard], return_counts=True)
-        packed, count_offsets = pack_varints(counts[by_shard])
-        questions = {
-            "block": np.full(len(asked), block["block"]),
-            "length": np.full(len(asked), length),
-            "shard": asked.astype(np.int64),
-            "keys": binary_array(_key_bytes(hashes[by_shard], width), offsets_of(sizes) * width),
-            "counts": binary_array(packed, count_offsets[offsets_of(sizes)]),
-        }
-        yield pa.record_batch(questions)
+    *_, (grams, hashes, shards) = _routed_grams(block, tokens, length, n_shards)
+    by_shard, width = np.argsort(shards, kind="stable"), WORD_KEY_BYTES if length == 1 else GRAM_KEY_BYTES
+    counts = np.bincount(grams.ending_at[learnt] + 1, minlength=len(hashes) + 1)[1:]
+    asked, sizes = np.unique(shards[by_shard], return_counts=True)
+    packed, count_offsets = pack_varints(counts[by_shard])
+    questions = {
+        "block": np.full(len(asked), block["block"]),
+        "length": np.full(len(asked), length),
+        "shard": asked.astype(np.int64),
+        "keys": binary_array(_key_bytes(hashes[by_shard], width), offsets_of(sizes) * width),
+        "counts": binary_array(packed, count_offsets[offsets_of(sizes)]),
+    }
+    return pa.record_batch(questions)
 
 
 def _answered(questions: DataFrame, n_askers: int, fan_in: int) -> DataFrame:
@@ -154,13 +161,13 @@ def _answered(questions: DataFrame, n_askers: int, fan_in: int) -> DataFrame:
     which asks for them all as if it were one block, and passes the reply on. The counts are the same either way.
     """
     if n_askers <= fan_in:
-        return checkpointed(questions.groupBy("length", "shard").applyInArrow(_shard_answers, _ANSWER))
+        return checkpointed_without_shuffles(questions.groupBy("length", "shard").applyInArrow(_shard_answers, _ANSWER))
     n_relays = -(-n_askers // fan_in)
     dealt = checkpointed(questions.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(n_relays))))
     relays = dealt.groupBy("length", "shard", "relay")
     replies = _answered(relays.applyInArrow(_relay_question, _QUESTION), n_relays, fan_in)
     paired = relays.cogroup(replies.groupBy("length", "shard", "block"))
-    return checkpointed(paired.applyInArrow(_relay_answers, _ANSWER))
+    return checkpointed_without_shuffles(paired.applyInArrow(_relay_answers, _ANSWER))
 
 
 class _Tally(NamedTuple):

@@ -1,5 +1,6 @@
 from collections import Counter
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -87,3 +88,16 @@ def test_no_training_rows_and_no_rows(spark):
 @given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300)))
 def test_varints_round_trip(values):
     assert unpack_varints(pack_varints(np.array(values, np.int64))[0]).tolist() == values
+
+
+def test_questions_leave_the_disk_once_they_are_answered(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    # Made-up words that never repeat, so the questions are larger than the text.
+    text = " ".join(f"w{number}" for number in range(20_000))
+    docs, before = spark.createDataFrame([(1, text)], "doc_id long, text string"), shuffle_files()
+    scores = score_documents(docs, F.lit(True))
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < len(text) / 10
+    assert scores.first().n_known == 20_001
