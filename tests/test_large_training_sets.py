@@ -10,6 +10,7 @@ from ridegauge.ml.preprocessor import Preprocessor
 from ridegauge.ml.trees import BINS, fit_ensemble, for_trees, training_vectors, with_feature_vector
 from ridegauge.session import cached
 from ridegauge.settings import DEFAULTS, Trees
+from tests.brute_force import r2
 from tests.support import RECORD
 
 N_ROWS = 260_000
@@ -45,6 +46,13 @@ def test_boosting_learns_from_cells_what_it_learns_from_their_rows(train, binned
     assert both.selectExpr("max(abs(merged - prediction))").first()[0] < 1e-8
 
 
+def test_a_forest_on_cells_predicts_rows_with_a_spread(train, binned):
+    model = DemandModel.fit_trees(train, replace(binned, edges=None), replace(DEFAULTS.forest, max_iter=10))
+    scored = model.predict_with_confidence(train.where("instant < 500")).toArrow().to_pandas()
+    assert {name: len(edges) for name, edges in model.preprocessor.edges.items()} == {"num__hr": 23, "num__temp": 31}
+    assert r2(scored.cnt, scored.prediction) > 0.7 and (scored.spread > 0).all()
+
+
 def test_a_reloaded_model_bins_rows_as_the_fitted_one(spark, train, binned, out):
     fitted = DemandModel.fit_trees(train, binned, Trees(max_iter=1))
     fitted.save(spark, out)
