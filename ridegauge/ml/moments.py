@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ridegauge.frames import project, summarise
+from ridegauge.functions.literals import double
 from ridegauge.ml.encoding import indicator_name, numeric_name
 from ridegauge.schema import CATEGORICAL, TARGET
 
@@ -45,6 +46,36 @@ def cell_moments(rows: DataFrame, keys: Sequence[str], numeric: Mapping[str, str
     )
 
 
+def centred_cell_moments(rows: DataFrame, numeric: Mapping[str, str], means: Mapping[str, float]) -> DataFrame:
+    """:func:`cell_moments` without keys, for inputs whose overall ``means`` are known.
+
+    Deviations from those can simply be multiplied and summed. That takes a third of the running values that
+    covariances keep, few enough for Spark to compile the whole stage.
+    """
+    centres = {name: double(means[name]) for name in numeric} | {TARGET: "0D"}
+    deviations = {name: f"({sql}) - ({centres[name]})" for name, sql in {**numeric, TARGET: TARGET}.items()}
+
+    def mean(value: str) -> str:
+        return f"(sum({value}) / count(*))"
+
+    def each(figure: str) -> str:
+        return f"array({', '.join(f'{centre} + {figure.format(name)}' for name, centre in centres.items())})"
+
+    covariances = (
+        f"var_pop({TARGET})" if a == TARGET else f"{mean(f'{a} * {b}')} - {mean(a)} * {mean(b)}"
+        for a, b in combinations_with_replacement(centres, 2)
+    )
+    return summarise(
+        project(rows, *CATEGORICAL, **deviations),
+        CATEGORICAL,
+        n="count(*)",
+        means=each(mean("{}")),
+        lows=each("min({})"),
+        highs=each("max({})"),
+        covariances=f"array({', '.join(covariances)})",
+    )
+
+
 def collect_cells(cells: DataFrame) -> pd.DataFrame:
     """Fetch the cells of a fixed number of groups."""
     return pd.DataFrame(cells.collect(), columns=cells.columns)

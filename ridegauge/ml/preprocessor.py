@@ -12,7 +12,7 @@ from ridegauge.frames import derive, project, small_frame, stacked
 from ridegauge.functions.literals import double, listed
 from ridegauge.functions.numbers import finite
 from ridegauge.ml.encoding import indicator_name, numeric_inputs, numeric_name
-from ridegauge.ml.moments import CONSTANT_BELOW, Moments, cell_moments, collect_cells
+from ridegauge.ml.moments import CONSTANT_BELOW, Moments, centred_cell_moments, collect_cells
 from ridegauge.operators.distributions import count_values, describe, equal_weight_bins
 from ridegauge.schema import CATEGORICAL, PREPROCESSOR_FILE
 from ridegauge.settings import Features
@@ -91,7 +91,8 @@ class Preprocessor:
         """Means and covariances of the filled, unscaled features and the target."""
         filled = self._filled_numeric()
         coded = derive(rows, **{name: self._filled_code(name) for name in self._codes()})
-        return Moments.from_cells(collect_cells(cell_moments(coded, [], filled)), list(filled), self._codes())
+        cells = centred_cell_moments(coded, filled, {name: self.columns[name]["mean_value"] for name in filled})
+        return Moments.from_cells(collect_cells(cells), list(filled), self._codes())
 
     def ranked_by(self, moments: Moments) -> "Preprocessor":
         """This encoding with the feature scores that the training moments give."""

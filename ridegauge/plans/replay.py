@@ -13,7 +13,7 @@ from ridegauge.operators.alerts import drift_alerts, input_weights
 from ridegauge.operators.splits import is_held_out
 from ridegauge.operators.two_sample import both_sides, compare, flag_by_distance, side_counts
 from ridegauge.schema import FEATURES, TARGET
-from ridegauge.session import cached, concurrently, output_folder
+from ridegauge.session import cached, checkpointed, concurrently, output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.files import write_document
 from ridegauge.sources.sinks import write_table
@@ -77,7 +77,7 @@ class _Service:
         if self._learnt_until != _FIRST_YEAR:
             references.append(f"first_month = {self._learnt_until}")
         pairs = (derive(both_sides(self._rows.where(test), current), against=quoted(test)) for test in references)
-        distances = compare(side_counts(stacked(*pairs), ["against"], WATCHED_FEATURES), ["against"])
+        distances = compare(checkpointed(side_counts(stacked(*pairs), ["against"], WATCHED_FEATURES)), ["against"])
         testable = flag_by_distance(distances.where(f"n_reference >= {drift.min_rows}"), drift)
         flags = summarise(testable, ["column_name"], drifted="bool_and(drifted)")
         alerts = drift_alerts(flags.join(self._weights(), "column_name", "left"), [], drift, "weight")

@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from ridegauge.frames import project
+from ridegauge.ml import preprocessor as preprocessing
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.preprocessor import Preprocessor
 from ridegauge.ml.trees import BINS, fit_ensemble, for_trees, training_vectors, with_feature_vector
@@ -53,6 +55,15 @@ def test_a_forest_on_cells_predicts_rows_with_a_spread(train, binned):
     assert r2(scored.cnt, scored.prediction) > 0.7 and (scored.spread > 0).all()
 
 
+def test_feature_scores_come_from_plain_sums_of_deviations(train, binned, monkeypatch, capsys):
+    collect = preprocessing.collect_cells
+    monkeypatch.setattr(preprocessing, "collect_cells", lambda cells: cells.explain() or collect(cells))
+    names = ["num__hr", "num__temp", "cnt"]
+    expected = train.select("hr", "temp", "cnt").toArrow().to_pandas().cov(ddof=0)
+    assert np.allclose(binned.moments(train).covariance.loc[names, names], expected, rtol=1e-9, atol=0)
+    assert "covar_pop" not in capsys.readouterr().out
+
+
 def test_a_reloaded_model_bins_rows_as_the_fitted_one(spark, train, binned, out):
     fitted = DemandModel.fit_trees(train, binned, Trees(max_iter=1))
     fitted.save(spark, out)
