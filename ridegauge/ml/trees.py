@@ -32,7 +32,7 @@ BINS = 32
 # Fewer rows than this seldom agree in every bin, so merging them would cost more than it saves.
 MERGE_ABOVE_ROWS = 250_000
 # Beyond this many rows or cells per task, a fit takes more tasks than its settings ask for.
-MAX_TASK_ROWS = 2_000_000
+MAX_TASK_ROWS = 125_000
 # The share of its rows on which boosting decides when to stop, instead of learning from them.
 WATCHED_SHARE = Fraction(1, 10)
 # About this many boosting stages, and the last, are sampled for a prediction's confidence.

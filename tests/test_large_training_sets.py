@@ -64,6 +64,11 @@ def test_feature_scores_come_from_plain_sums_of_deviations(train, binned, monkey
     assert "covar_pop" not in capsys.readouterr().out
 
 
+def test_a_fit_takes_more_tasks_as_its_rows_grow(train, binned):
+    vectors = training_vectors(train, replace(binned, edges=None), Trees())
+    assert vectors.rdd.getNumPartitions() == 3 and vectors.count() == N_ROWS
+
+
 def test_a_reloaded_model_bins_rows_as_the_fitted_one(spark, train, binned, out):
     fitted = DemandModel.fit_trees(train, binned, Trees(max_iter=1))
     fitted.save(spark, out)
