@@ -1,9 +1,11 @@
-"""Cumulative histograms with fixed edges, for batch jobs and streams alike."""
+"""Cumulative histograms with fixed edges, for batch jobs and streams alike, and the latest records of the log."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ridegauge.frames import derive, project, summarise, top_per_group
 from ridegauge.functions.literals import double, listed
 from ridegauge.functions.numbers import finite
 
@@ -44,3 +46,17 @@ def histogram_rows(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unfold the aggregate ``histograms`` into one row per metric with a value and edge ``le``."""
     metrics = groups.selectExpr(*keys, "inline(histograms)").where("value_sum IS NOT NULL")
     return metrics.selectExpr(*keys, "metric", "inline(arrays_zip(le, n))", "value_sum")
+
+
+def latest_records(log: DataFrame, limit: int) -> DataFrame:
+    """Each city's last ``limit`` different records, numbered from 1 in ``recency``, from a log that may hold copies.
+
+    Hashing deals a city's records to lots, and copies to the same one. Once ``limit`` lots reach a certain time, no
+    earlier record can be among the last. That one time per city is broadcast, so older records are never shuffled.
+    """
+    dealt = derive(log, lot=f"pmod(xxhash64(request_id, record_no), {2 * limit + 1})")
+    lots = summarise(dealt, ["city_id", "lot"], reached="max(logged_at)")
+    last_lots = top_per_group(lots, ["city_id"], "reached DESC", limit, "place").where(f"place = {limit}")
+    cuts = F.broadcast(project(last_lots, cut_city="city_id", cut_at="reached"))
+    recent = log.join(cuts, F.expr("city_id = cut_city AND logged_at < cut_at"), "left_anti")
+    return top_per_group(recent.distinct(), ["city_id"], NEWEST_FIRST, limit, "recency")

@@ -51,6 +51,19 @@ def side_counts(
     return count_values(rows, keys, columns, **sides).where("value IS NOT NULL")
 
 
+def as_places(cells: DataFrame, most_points: int) -> DataFrame:
+    """Replace each ``value`` by its place among the sorted array ``points``, where the row has one.
+
+    Odd places are the points themselves and even ones the stretches between them. If the points are one side's
+    values, places give the same Kolmogorov-Smirnov gap as values, and stay few however large the other side is.
+    """
+    searched = derive(cells, passed="0")
+    for step in (1 << bit for bit in reversed(range(most_points.bit_length()))):
+        searched = derive(searched, passed=f"passed | IF(get(points, passed | {step - 1}) <= value, {step}, 0)")
+    place = "2 * passed - int(get(points, passed - 1) <=> value)"
+    return derive(searched, value=f"IF(points IS NULL, value, {place})").drop("passed", "points")
+
+
 def compare(counts: DataFrame, keys: Sequence[str], few_values: bool = False) -> DataFrame:
     """All statistics for each group and column of :func:`side_counts` with values on both sides.
 

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 
 from ridegauge.errors import InputError
 from ridegauge.formats.report_documents import DRIFT_SUMMARY
-from ridegauge.frames import derive, join_summary, long_form, project, small_frame, summarise, top_per_group
-from ridegauge.functions.literals import named_map, quoted
-from ridegauge.functions.numbers import is_finite
+from ridegauge.frames import derive, join_summary, long_form, project, small_frame, summarise
+from ridegauge.functions.literals import listed, named_map, quoted
+from ridegauge.functions.numbers import finite, is_finite
 from ridegauge.functions.text import first_label
 from ridegauge.functions.times import iso_seconds
 from ridegauge.ml.model import DemandModel
@@ -19,8 +19,9 @@ from ridegauge.operators.accuracy import error_profile
 from ridegauge.operators.alerts import NOT_INPUTS, dataset_verdict, drift_alerts, input_weights
 from ridegauge.operators.distributions import count_values, profile
 from ridegauge.operators.splits import is_reference
-from ridegauge.operators.telemetry import NEWEST_FIRST
+from ridegauge.operators.telemetry import latest_records
 from ridegauge.operators.two_sample import (
+    as_places,
     both_sides,
     compare,
     compare_windows,
@@ -39,6 +40,7 @@ from ridegauge.sources.tables import (
     SCHEMAS,
     append_rows,
     missing_tables,
+    read_delivered,
     read_distinct,
     read_learning_rows,
     require_tables,
@@ -140,15 +142,15 @@ def online_drift_check(
     if drift_reference and not exists(spark, drift_reference):
         raise InputError(f"missing drift reference: {drift_reference}")
     out_dir, drift = output_folder(spark, out_dir, "online_drift_check"), settings.drift
-    log = read_distinct(spark, data_dir, "prediction_log", "city_id", "logged_at", *_LOGGED)
-    with cached(top_per_group(log, ["city_id"], NEWEST_FIRST, drift.log_tail, "recency")) as latest:
+    log = read_delivered(spark, data_dir, "prediction_log", "city_id", "logged_at", *_LOGGED)
+    with cached(latest_records(log, drift.log_tail)) as latest:
         cities = summarise(latest, ["city_id"], n_current="int(count(*))")
         enough = latest.join(cities.where(f"n_current >= {drift.min_rows}"), "city_id", "left_semi")
         if drift_reference:
             statistics = _against_shared(spark.read.schema(SCHEMAS["scored_hours"]).parquet(drift_reference), enough)
         else:
             archive = read_distinct(spark, data_dir, "scored_hours", "city_id", *_LOGGED, where="yr = 0")
-            statistics = _against_own(archive, enough)
+            statistics = _against_own(archive, enough, drift.log_tail)
         tests = flag_by_test(statistics, CONTINUOUS, drift).select(*StructType.fromDDL(COLUMN_REPORT).names)
         report = write_json_lines(tests, f"{out_dir}/column_report")
         verdicts = write_table(_city_verdicts(cities, report, drift), f"{out_dir}/cities")
@@ -157,12 +159,30 @@ def online_drift_check(
     return verdicts
 
 
-def _against_own(archive: DataFrame, latest: DataFrame) -> DataFrame:
-    """Compare city by city. Where both sides have predictions, rows without one are left out."""
-    rows = project(both_sides(archive, latest), "city_id", "is_current", *_LOGGED, scored=is_finite("prediction"))
-    both_scored = "bool_or(scored AND is_current) AND bool_or(scored AND NOT is_current)"
-    marked = join_summary(rows, summarise(rows, ["city_id"], both_scored=both_scored), ["city_id"], "inner")
-    return compare(side_counts(marked.where("scored OR NOT both_scored"), ["city_id"], _LOGGED), ["city_id"])
+def _against_own(archive: DataFrame, latest: DataFrame, log_tail: int) -> DataFrame:
+    """Compare city by city. Where both sides have predictions, rows without one are left out.
+
+    Measured values are counted by their place among the city's latest, so the counts do not grow with the archive.
+    """
+    scored = is_finite("prediction")
+    points = ", ".join(f"sort_array(collect_set({finite(name)}))" if name in CONTINUOUS else "NULL" for name in _LOGGED)
+    cities = summarise(latest, ["city_id"], latest_scored=f"bool_or({scored})", points=f"array({points})")
+    cities = cities.join(summarise(archive, ["city_id"], archive_scored=f"bool_or({scored})"), "city_id")
+
+    def placed(joined: DataFrame) -> DataFrame:
+        kept = joined.where(f"{scored} OR NOT (latest_scored AND archive_scored)")
+        cells = kept.selectExpr("*", f"posexplode(array({', '.join(_LOGGED)})) AS (number, value)")
+        sides = project(cells, "city_id", "is_current", "number", "value", points="points[number]")
+        return as_places(sides.where(is_finite("value")), log_tail)
+
+    rows = both_sides(archive, latest).select("city_id", "is_current", *_LOGGED)
+    counts = summarise(
+        join_summary(rows, cities, ["city_id"], "inner", placed),
+        ["city_id", "number", "value"],
+        in_reference="count_if(NOT is_current)",
+        in_current="count_if(is_current)",
+    )
+    return compare(derive(counts, column_name=f"array({listed(_LOGGED)})[number]"), ["city_id"], few_values=True)
 
 
 def _against_shared(reference: DataFrame, latest: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridegauge.frames import derive, project, summarise, top_per_group
+from ridegauge.frames import derive, project, summarise
 from ridegauge.functions.bands import confidence_band
 from ridegauge.functions.literals import double
 from ridegauge.functions.numbers import finite, is_finite
@@ -10,15 +10,15 @@ from ridegauge.functions.times import window_start
 from ridegauge.operators.telemetry import (
     EDGES,
     MODEL_VERSION,
-    NEWEST_FIRST,
     finite_metrics,
     histogram_aggregate,
     histogram_rows,
+    latest_records,
 )
 from ridegauge.session import output_folder
 from ridegauge.settings import DEFAULTS, Settings
 from ridegauge.sources.sinks import write_json_lines
-from ridegauge.sources.tables import read_distinct
+from ridegauge.sources.tables import read_delivered, read_distinct
 
 # Approximate latency percentiles are within 1 / LATENCY_ACCURACY of their rank.
 LATENCY_ACCURACY = 5000
@@ -57,8 +57,8 @@ def recent_predictions(spark: SparkSession, data_dir: str, settings: Settings =
     """Show each city's last predictions with a confidence band, and their 95th-percentile latency."""
     shown = ("request_id", "record_no", "logged_at", "season", "mnth", "hr", "weathersit", "prediction")
     columns = ("city_id", *shown, "confidence", "latency_ms")
-    records = read_distinct(spark, data_dir, "prediction_log", *columns, where=is_finite("prediction"))
-    recent = top_per_group(records, ["city_id"], NEWEST_FIRST, settings.serving.recent, "recency")
+    records = read_delivered(spark, data_dir, "prediction_log", *columns, where=is_finite("prediction"))
+    recent = latest_records(records, settings.serving.recent)
     latencies = f"collect_list(coalesce({finite('latency_ms')}, 0D)) OVER (PARTITION BY city_id)"
     return project(
         derive(recent, latencies=f"sort_array({latencies})"),

@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from ridegauge.errors import InputError
+from ridegauge.plans import monitoring
 from ridegauge.plans.drift import inject_synthetic_drift, synthetic_drift_drill
 from ridegauge.plans.monitoring import monitor_batch_drift, online_drift_check
 from ridegauge.schema import FEATURES
-from tests.brute_force import drift_distance, ridge_predictions
+from ridegauge.settings import DEFAULTS
+from tests.brute_force import drift_distance, ks_gap, ridge_predictions
 from tests.support import (
     by,
     document,
@@ -89,6 +91,25 @@ def test_online_check_records_a_run_for_each_checked_city(spark, tables, out):
     assert run["tags"]["dataset_drift"] == "false"
 
 
+def test_online_check_is_exact_from_counts_that_do_not_grow_with_the_archive(spark, tables, out, monkeypatch):
+    archived, served = [key / 4 for key in range(2000)], [float(n * 7 % 400) for n in range(300)]
+    tables.add("scored_hours", [scored_hour(key, prediction=value) for key, value in enumerate([*archived, None])])
+    tables.add("prediction_log", [logged(f"{n:03}", n // 3, prediction=value) for n, value in enumerate(served)] * 2)
+    sizes, compare = [], monitoring.compare
+
+    def counting(counts, *arguments, **options):
+        sizes.append(counts.count())
+        return compare(counts, *arguments, **options)
+
+    monkeypatch.setattr(monitoring, "compare", counting)
+    online_drift_check(spark, tables.dir, out, DEFAULTS.updated(drift={"log_tail": 32}))
+    tests = {test["column_name"]: test for test in map(json.loads, written_lines(f"{out}/column_report"))}
+    assert {(test["n_reference"], test["n_current"]) for test in tests.values()} == {(2000, 32)}
+    assert tests["prediction"]["statistic"] == pytest.approx(ks_gap(archived, served[-32:]), abs=1e-12)
+    # The 32 predictions, the 33 stretches around them, and one value for the year and for each feature.
+    assert sizes == [32 + 33 + 1 + len(FEATURES)]
+
+
 def test_injected_drift_is_normal_clipped_and_independent_of_row_order(spark, rough, tables):
     hours = {row["score_id"]: row for row in rough.rows("scored_hours") if row["yr"] == 1}
     copy = by("score_id", inject_synthetic_drift(spark, rough.dir))
