@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegauge.errors import InputError
-from ridegauge.frames import derive
+from ridegauge.frames import derive, derive_once
 from ridegauge.functions.literals import double
 from ridegauge.ml.moments import LinearFit
 from ridegauge.ml.preprocessor import Preprocessor
@@ -78,7 +78,8 @@ class DemandModel:
         else:
             vectors = with_feature_vector(rows, self.preprocessor)
             scored = with_member_predictions(vectors, self.regressor, self._leaves).drop("features")
-        centred = derive(scored, centre=_member_mean("member"))
+        # As an ordinary column, the mean would be worked out again for each member.
+        centred = derive_once(scored, centre=_member_mean("member"))
         spread = derive(centred, spread=f"sqrt({_member_mean('pow(member - centre, 2)')})")
         return derive(spread, confidence="1 / (1 + spread / (abs(prediction) + 1e-9D))").drop("centre")
 
