@@ -15,6 +15,7 @@ from ridegauge.ml.encoding import indicator_name, numeric_inputs, numeric_name
 from ridegauge.ml.moments import CONSTANT_BELOW, Moments, centred_cell_moments, collect_cells
 from ridegauge.operators.distributions import count_values, describe, equal_weight_bins
 from ridegauge.schema import CATEGORICAL, PREPROCESSOR_FILE
+from ridegauge.session import checkpointed
 from ridegauge.settings import Features
 from ridegauge.sources.files import read_document, write_document
 
@@ -38,7 +39,7 @@ def column_statistics(rows: DataFrame, features: Features) -> DataFrame:
     uncounted = [{"column_name": name, "weight": 0} for name in inputs]
     padding = small_frame(rows.sparkSession, uncounted, "column_name string, weight bigint")
     described = describe(
-        stacked(count_values(rows, [], inputs), padding),
+        stacked(_stored_counts(rows, inputs), padding),
         ["column_name"],
         {"median": 0.5},
         seen=f"collect_list(IF({is_code}, int(value), NULL))",
@@ -56,6 +57,11 @@ def column_statistics(rows: DataFrame, features: Features) -> DataFrame:
     )
 
 
+def _stored_counts(rows: DataFrame, inputs: dict[str, str]) -> DataFrame:
+    """The counts of the inputs' values. Quantiles read them twice, which unstored would be two passes over the rows."""
+    return checkpointed(count_values(rows, [], inputs))
+
+
 @dataclass(frozen=True)
 class Preprocessor:
     """A fitted preprocessor: a few dozen numbers that turn into one projection.
@@ -103,7 +109,7 @@ class Preprocessor:
         numeric = [name for name in self.selected if name not in self.indicators()]
         edges = {}
         if numeric:
-            counts = count_values(train, [], dict(zip(numeric, self.expressions(numeric))))
+            counts = _stored_counts(train, dict(zip(numeric, self.expressions(numeric))))
             for below, above in pairwise(sorted(equal_weight_bins(counts, ["column_name"], bins).collect())):
                 if below.column_name == above.column_name:
                     edges.setdefault(below.column_name, set()).add((below.high + above.low) / 2)

@@ -1,9 +1,12 @@
 """Steps that must not do their work more often than needed. All rows are made up for these tests."""
 
+from pyspark.sql import functions as F
+
 from ridegauge.frames import small_frame
 from ridegauge.ml.model import DemandModel
+from ridegauge.ml.preprocessor import Preprocessor
 from ridegauge.settings import DEFAULTS, Trees
-from ridegauge.sources.tables import SCHEMAS
+from ridegauge.sources.tables import SCHEMAS, read_table
 from tests.support import executed_plan, rental
 
 HOURS = [rental(number, hr=number % 24, temp=number / 100, cnt=number + 1) for number in range(48)]
@@ -15,3 +18,13 @@ def test_the_mean_of_the_members_is_taken_once_for_each_row(spark):
     plan = executed_plan(model.predict_with_confidence(rows).select("spread"))
     (spread,) = (step for step in plan.splitlines() if "AS spread" in step)
     assert spread.count("aggregate(") == 1
+
+
+def test_statistics_and_bins_each_read_the_rows_once(spark, tables):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean").asNondeterministic()
+    rows = read_table(spark, tables.add("hourly_rentals", HOURS).dir, "hourly_rentals").where(counted("instant"))
+    encoding = Preprocessor.fit_encoding(rows, DEFAULTS.features)
+    assert reads.value == len(HOURS)
+    binned = Preprocessor(True, 1, encoding.columns, {"num__temp": 1.0}).binned(rows, 4)
+    assert reads.value == 2 * len(HOURS) and len(binned.edges["num__temp"]) == 3
