@@ -57,10 +57,18 @@ def feature_hash(records: str) -> str:
     """The SHA-256 of legal records as canonical JSON: fixed member order, no white space, and
     weather at eight decimals without trailing zeros."""
     order = (*NUMERIC, *CATEGORICAL)
-    layout = ",".join(f'"{name}":{"%.8f" if name in WEATHER else "%d"}' for name in order)
-    values = ", ".join(f"record.{name}" for name in order)
-    padded = f"array_join(transform({records}, record -> format_string('{{{layout}}}', {values})), ',')"
-    return rf"sha2(concat('[', regexp_replace({padded}, r'(\.\d+?)0+,', '$1,'), ']'), 256)"
+    values = {name: f"string(record.{name})" for name in order}
+    values |= {name: _eight_decimals(f"record.{name}") for name in WEATHER}
+    members = ", ',', ".join(f"""'"{name}":', {value}""" for name, value in values.items())
+    objects = f"transform({records}, record -> concat('{{', {members}, '}}'))"
+    return f"sha2(concat('[', array_join({objects}, ','), ']'), 256)"
+
+
+def _eight_decimals(value: str) -> str:
+    """A value from 0 to 1 as text. Formatting is slow, so a value that prints that way by itself is only cast."""
+    is_short = f"{value} = 0 OR {value} >= 0.001D AND rint({value} * 1e8D) / 1e8D = {value}"
+    formatted = rf"regexp_replace(format_string('%.8f', {value}), r'(\.\d+?)0+\z', '$1')"
+    return f"IF({is_short}, string({value}), {formatted})"
 
 
 def _with_sent_records(requests: DataFrame) -> DataFrame:
@@ -82,14 +90,15 @@ def _with_sent_records(requests: DataFrame) -> DataFrame:
 
 def _with_faults(requests: DataFrame) -> DataFrame:
     """Add ``n_records``, the records' features as ``numbers``, and the names at fault in any record."""
-    numbers = {
-        name: decimal_value(f"get(item.texts, int(array_position(item.names, '{name}')) - 1)")
-        for name in FEATURES
-    }
+    texts = {name: f"get(item.texts, int(array_position(item.names, '{name}')) - 1)" for name in FEATURES}
+    # A cast misreads no text of digits and points, so one look at such a record saves a pattern for each member.
+    is_plain = r"concat_ws('', item.texts) RLIKE r'\A[.0-9]*+\z'"
+    cast = named_struct({name: f"try_cast({text} AS double)" for name, text in texts.items()})
+    matched = named_struct({name: decimal_value(text) for name, text in texts.items()})
     converted = derive_once(
         requests,
         n_records="IF(forall(sent, item -> item.names IS NOT NULL), size(sent), NULL)",
-        numbers=f"transform(sent, item -> {named_struct(numbers)})",
+        numbers=f"transform(sent, item -> IF({is_plain}, {cast}, {matched}))",
         unknown=f"array_except(flatten(sent.names), array({listed(FEATURES)}))",
     )
     illegal = all_labels({name: f"({_is_legal(name)}) IS NOT TRUE" for name in FEATURES})

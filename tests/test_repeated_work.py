@@ -1,13 +1,17 @@
 """Steps that must not do their work more often than needed. All rows are made up for these tests."""
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from ridegauge.frames import small_frame
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.preprocessor import Preprocessor
+from ridegauge.operators import requests
+from ridegauge.schema import CATEGORICAL, NUMERIC
 from ridegauge.settings import DEFAULTS, Trees
 from ridegauge.sources.tables import SCHEMAS, read_table
-from tests.support import executed_plan, rental
+from tests.support import RECORD, executed_plan, rental, request
 
 HOURS = [rental(number, hr=number % 24, temp=number / 100, cnt=number + 1) for number in range(48)]
 
@@ -28,3 +32,20 @@ def test_statistics_and_bins_each_read_the_rows_once(spark, tables):
     assert reads.value == len(HOURS)
     binned = Preprocessor(True, 1, encoding.columns, {"num__temp": 1.0}).binned(rows, 4)
     assert reads.value == 2 * len(HOURS) and len(binned.edges["num__temp"]) == 3
+
+
+def test_plain_numbers_are_read_without_a_pattern(spark, tables, monkeypatch):
+    monkeypatch.setattr(requests, "decimal_value", lambda text: f"double(raise_error({text}))")
+    tables.add("predict_requests", [request("plain", RECORD), request("points", RECORD | {"temp": "0.1.2"})])
+    checked = requests.check_requests(read_table(spark, tables.dir, "predict_requests"), DEFAULTS.serving)
+    assert dict(checked.select("request_id", "verdict").collect()) == {"plain": "ok", "points": "bad_record"}
+
+
+def test_short_and_long_readings_are_hashed_in_one_form(spark, tables):
+    forms = {0: "0.0", 1: "1.0", 0.001: "0.001", 0.0005: "0.0005", 0.123456785: "0.12345679", 1e-12: "0.0"}
+    tables.add("predict_requests", [request(str(temp), RECORD | {"temp": temp}) for temp in forms])
+    checked = requests.check_requests(read_table(spark, tables.dir, "predict_requests"), DEFAULTS.serving)
+    hashes = dict(checked.selectExpr("request_id", requests.feature_hash("records")).collect())
+    for temp, form in forms.items():
+        members = ",".join(f'"{name}":{form if name == "temp" else RECORD[name]}' for name in (*NUMERIC, *CATEGORICAL))
+        assert hashes[str(temp)] == hashlib.sha256(f"[{{{members}}}]".encode()).hexdigest()
