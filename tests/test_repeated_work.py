@@ -8,6 +8,7 @@ from ridegauge.frames import small_frame
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.preprocessor import Preprocessor
 from ridegauge.operators import requests
+from ridegauge.operators.cleaning import kept_rows, ledger, quarantined_rows, triage
 from ridegauge.schema import CATEGORICAL, NUMERIC
 from ridegauge.settings import DEFAULTS, Trees
 from ridegauge.sources.tables import SCHEMAS, read_table
@@ -49,3 +50,13 @@ def test_short_and_long_readings_are_hashed_in_one_form(spark, tables):
     for temp, form in forms.items():
         members = ",".join(f'"{name}":{form if name == "temp" else RECORD[name]}' for name in (*NUMERIC, *CATEGORICAL))
         assert hashes[str(temp)] == hashlib.sha256(f"[{{{members}}}]".encode()).hexdigest()
+
+
+def test_ledger_and_quarantine_do_not_read_the_sound_rows(spark, tables):
+    tables.add("hourly_rentals", [*HOURS, HOURS[0], rental(None), rental(50, cnt=0), rental(51, hum=-0.0)])
+    triaged = triage(read_table(spark, tables.dir, "hourly_rentals"))
+    for set_aside in (ledger(triaged), quarantined_rows(triaged)):
+        assert "FileScan" not in executed_plan(set_aside)
+        assert {row.instant for row in set_aside.collect()} == {0, None, 50}
+    kept = dict(kept_rows(triaged).select("instant", "hum").collect())
+    assert sorted(kept) == [*range(48), 51] and str(kept[51]) == "0.0"
