@@ -4,6 +4,7 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark import RDD
 
 from ridegauge.frames import project
 from ridegauge.ml import joint_boosting
@@ -62,6 +63,32 @@ def test_more_settings_take_no_more_passes(spark, rows):
     assert stages * depth < n_jobs < len(trials) * search.folds * stages * depth
 
 
+def test_shallow_trees_grow_in_the_passes_of_the_deepest(rows, monkeypatch):
+    passes, add_up = [], RDD.reduceByKeyLocally
+    monkeypatch.setattr(RDD, "reduceByKeyLocally", lambda sums, add: passes.append(add) or add_up(sums, add))
+    stages, depths = 3, (1, 2, 4)
+    search = Search(folds=2, tolerance=None, space=SearchSpace((stages,), (0.1,), depths, (31,), (10,), (0.0,)))
+    assert [trial.stages for trial in run_search(rows, FEATURES, Trees(), search)] == [stages] * len(depths)
+    assert len(passes) == search.folds * stages * max(depths)
+
+
+def test_narrow_and_wide_levels_of_mixed_depths_have_the_errors_of_single_fits(spark, rows, monkeypatch):
+    monkeypatch.setattr(joint_boosting, "MAX_KEPT_FORKS", 4)
+    monkeypatch.setattr(joint_boosting, "MAX_COLLECTED_SUMS", 60)
+    first = Trees(max_iter=9, learning_rate=0.3, max_depth=2, tolerance=0.05)
+    settings = (first, replace(first, max_depth=5, max_iter=2), replace(first, max_depth=None, max_iter=1))
+    train = rows.where("instant % 4 > 0")
+    binned = Preprocessor.fit(train, FEATURES).binned(train, BINS)
+    vectors = training_vectors(train, binned, first)
+    held_out = project(with_feature_vector(rows.where("instant % 4 = 0"), binned), "features", "cnt", weight="1D")
+
+    curves = joint_boosting.JointBoosting(vectors, held_out, FEATURES.k, partitions=3).curves(settings)
+    boosters = concurrently(spark, *(partial(fit_ensemble, vectors, trees) for trees in settings))
+    assert boosters[0].getNumTrees < first.max_iter and boosters[2].trees[0].depth > 8
+    for trees, booster in zip(settings, boosters):
+        assert curves[trees] == pytest.approx(list(booster.evaluateEachIteration(held_out, "squared")), rel=1e-9)
+
+
 def test_a_search_on_merged_rows_stops_early(rows, monkeypatch):
     monkeypatch.setattr(learner, "MERGE_ABOVE_ROWS", 1000)
     search = Search(folds=2, tolerance=0.3, space=SearchSpace((12,), (0.4,), (2,), (31,), (10,), (0.0,)))
