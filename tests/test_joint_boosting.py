@@ -9,6 +9,7 @@ from pyspark import RDD
 from ridegauge.frames import project
 from ridegauge.ml import joint_boosting
 from ridegauge.ml import trees as learner
+from ridegauge.ml.model import DemandModel
 from ridegauge.ml.preprocessor import Preprocessor
 from ridegauge.ml.search import run_search
 from ridegauge.ml.trees import BINS, fit_ensemble, training_vectors, with_feature_vector
@@ -63,7 +64,8 @@ def test_more_settings_take_no_more_passes(spark, rows):
     assert stages * depth < n_jobs < len(trials) * search.folds * stages * depth
 
 
-def test_shallow_trees_grow_in_the_passes_of_the_deepest(rows, monkeypatch):
+def test_shallow_trees_grow_in_the_passes_of_the_deepest(rows, out, monkeypatch):
+    monkeypatch.setattr("ridegauge.ml.search.shared_folder", lambda _: out)
     passes, add_up = [], RDD.reduceByKeyLocally
     monkeypatch.setattr(RDD, "reduceByKeyLocally", lambda sums, add: passes.append(add) or add_up(sums, add))
     stages, depths = 3, (1, 2, 4)
@@ -94,3 +96,19 @@ def test_a_search_on_merged_rows_stops_early(rows, monkeypatch):
     search = Search(folds=2, tolerance=0.3, space=SearchSpace((12,), (0.4,), (2,), (31,), (10,), (0.0,)))
     (trial,) = run_search(rows, FEATURES, Trees(), search)
     assert trial.stages < 12
+
+
+def test_a_long_booster_is_grown_over_blocks_and_is_the_model_that_mllib_fits(spark, rows, out, monkeypatch):
+    trees = Trees(max_iter=6, learning_rate=0.2, max_depth=3, min_samples_leaf=900)
+    train = rows.where("instant % 4 > 0")
+    binned = Preprocessor.fit(train, FEATURES).binned(train, BINS)
+    expected = DemandModel.fit_trees(train, binned, trees)
+
+    monkeypatch.setattr("ridegauge.ml.long_boosting.MAX_SHORT_LEVELS", 17)
+    monkeypatch.setattr("ridegauge.ml.model.fit_ensemble", lambda *_: pytest.fail("went through all cells by level"))
+    DemandModel.fit_trees(train, binned, trees).save(spark, out)
+    loaded = DemandModel.load(spark, out)
+    scored = loaded.predict_with_confidence(loaded.predict(expected.predict(rows, "expected"), "direct"))
+    assert scored.where("abs(direct - expected) < 1e-7 AND abs(prediction - expected) < 1e-7").count() == 20_000
+    booster, alike = loaded.regressor, expected.regressor
+    assert (booster.treeWeights, booster.totalNumNodes) == (alike.treeWeights, alike.totalNumNodes)
