@@ -1,6 +1,7 @@
 """Seeded assignment of observations to the train, test, reference and production sets."""
 
 import math
+from collections.abc import Collection
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from ridegauge.errors import VerificationError
 from ridegauge.frames import derive, project, summarise
 from ridegauge.functions.draws import draw, is_below
+from ridegauge.functions.literals import listed
 from ridegauge.functions.text import first_label
 from ridegauge.operators.ordered import accumulate, digest_slice
 from ridegauge.settings import Split
@@ -52,33 +54,54 @@ def shuffled(rows: DataFrame, seed: int) -> DataFrame:
 def exact_split(rows: DataFrame, split: Split) -> DataFrame:
     """Add ``split`` so that the reference and test sets have exactly their shares, rounded up.
 
-    The two draws at which the sets end are found from counts, so the rows are neither sorted nor shuffled.
-    That reads them a few times, so cache them.
+    The two draws at which the sets end are found together from counts, so the rows are neither sorted nor shuffled.
+    That reads them twice, and once more for each factor of 4,096 beyond 16 million first-year rows, so cache them.
     """
     reference, test = _shares(split)
     drawn = draw("instant", split.seed)
-    draws = project(rows.where("yr = 0"), drawn=drawn)
-    slices = _draw_slices(draws, "")
+    draws = project(rows.where("yr = 0 AND instant IS NOT NULL"), drawn=drawn)
+    slices = _draw_slices(draws, SLICE_DIGITS)
     n_rows = sum(each.n for each in slices)
     n_reference = math.ceil(n_rows * reference)
     ends = {"reference": n_reference, "test": n_reference + math.ceil((n_rows - n_reference) * test)}
-    cases = {name: f"{drawn} <= '{_draw_at(draws, slices, end)}'" for name, end in ends.items()}
-    return derive(rows, split=first_label({"production": "yr = 1", **cases}, "train"))
+    slices = _divided_at(draws, slices, ends.values())
+    cases = {name: f"_draw <= '{_draw_at(slices, end)}'" for name, end in ends.items()}
+    hashed = derive(rows, _draw=f"IF(yr = 1, NULL, {drawn})")
+    return derive(hashed, split=first_label({"production": "yr = 1", **cases}, "train")).drop("_draw")
 
 
-def _draw_slices(draws: DataFrame, prefix: str) -> list[Row]:
-    """The draws with a prefix, counted by their next digits, in order."""
-    sliced = derive(draws.where(f"startswith(drawn, '{prefix}')"), prefix=f"left(drawn, {len(prefix) + SLICE_DIGITS})")
-    return sorted(summarise(sliced, ["prefix"], n="count(*)").collect())
+def _draw_slices(draws: DataFrame, digits: int) -> list[Row]:
+    """The draws counted by their first ``digits`` digits, in order."""
+    return sorted(summarise(derive(draws, prefix=f"left(drawn, {digits})"), ["prefix"], n="count(*)").collect())
 
 
-def _draw_at(draws: DataFrame, slices: list[Row], position: int) -> str:
-    """A text that sorts after the first ``position`` draws and before all others."""
+def _divided_at(draws: DataFrame, slices: list[Row], positions: Collection[int]) -> list[Row]:
+    """The slices, divided until each position ends one or lies among equal draws. A pass serves all positions."""
+    digits = SLICE_DIGITS
+    while digits < DRAW_DIGITS and (coarse := _slices_across(slices, positions)):
+        inside = draws.where(f"left(drawn, {digits}) IN ({listed(each.prefix for each in coarse)})")
+        # Once a slice has no more draws than a pass may give it parts, its whole draws are as cheap to fetch.
+        are_small = all(each.n <= 16**SLICE_DIGITS for each in coarse)
+        digits = DRAW_DIGITS if are_small else digits + SLICE_DIGITS
+        slices = sorted([each for each in slices if each not in coarse] + _draw_slices(inside, digits))
+    return slices
+
+
+def _slices_across(slices: list[Row], positions: Collection[int]) -> list[Row]:
+    """The slices that have draws on both sides of one of the positions."""
+    across, before = [], 0
+    for each in slices:
+        if any(before < position < before + each.n for position in positions):
+            across.append(each)
+        before += each.n
+    return across
+
+
+def _draw_at(slices: list[Row], position: int) -> str:
+    """A text that sorts after the first ``position`` draws and before all others, from slices divided there."""
     for prefix, n in slices if position else ():
-        if position == n or (position < n and len(prefix) == DRAW_DIGITS):
+        if position <= n:
             return prefix.ljust(DRAW_DIGITS, "f")
-        if position < n:
-            return _draw_at(draws, _draw_slices(draws, prefix), position)
         position -= n
     return ""
 

@@ -1,18 +1,24 @@
 """What validation and splitting write, and when they fail."""
 
+import hashlib
+import math
 from collections import Counter
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ridegauge.errors import InputError, VerificationError
-from ridegauge.operators.splits import verify_partition
+from ridegauge.frames import small_frame
+from ridegauge.operators import splits
+from ridegauge.operators.splits import exact_split, verify_partition
 from ridegauge.plans.splitting import split_four_way
 from ridegauge.plans.validation import quarantine_rental_rows, rental_constraint_report
 from ridegauge.schema import RENTAL_COLUMNS
 from ridegauge.settings import DEFAULTS
 from tests.odd_rows import odd_rows
-from tests.support import by, rental, stored
+from tests.support import by, executed_plan, rental, stored
 
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, tables, out):
@@ -51,6 +57,41 @@ def test_sets_have_exact_sizes_and_can_be_read_alone(spark, tables, out):
     assert any(first[key]["split"] == "train" and second[key]["split"] == "reference" for key in first)
 
 
+def test_both_cuts_are_found_in_two_passes_and_labelling_draws_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean").asNondeterministic()
+    rows = spark.range(40_000).where(counted("id")).selectExpr("id AS instant", "0 AS yr")
+    labelled = exact_split(rows, DEFAULTS.split)
+    assert reads.value == 2 * 40_000
+    assert executed_plan(labelled).count("md5(") == 1
+    assert dict(labelled.groupBy("split").count().collect()) == {"reference": 4000, "test": 7200, "train": 28_800}
+
+
+@pytest.mark.parametrize("shares", [("0.1", "0.2"), ("0", "0.5"), ("0.5", "0"), ("0.3", "0.001"), ("1", "1")])
+def test_cuts_keep_repeats_together_and_count_no_null_instant(spark, monkeypatch, shares):
+    # With one digit for each pass, these few rows take as many passes as a huge table.
+    monkeypatch.setattr(splits, "SLICE_DIGITS", 1)
+    first_year = [*range(900), *range(300), *[7] * 300]
+    given = [*((instant, 0) for instant in first_year), *[(None, 0)] * 50, (None, 1), (7, 1), (7, None)]
+    rows = small_frame(spark, [{"instant": instant, "yr": yr} for instant, yr in given], "instant bigint, yr int")
+
+    reference, test = map(Fraction, shares)
+    order = sorted(first_year, key=lambda instant: hashlib.md5(f"42:{instant}".encode()).hexdigest())
+    n_reference = math.ceil(len(order) * reference)
+    n_held_out = n_reference + math.ceil((len(order) - n_reference) * test)
+    names = dict.fromkeys(order[:n_held_out], "test") | dict.fromkeys(order[:n_reference], "reference")
+    expected = [(instant, yr, "production" if yr == 1 else names.get(instant, "train")) for instant, yr in given]
+
+    settings = DEFAULTS.updated(split={"reference_share": float(reference), "test_share": float(test)})
+    assert Counter(map(tuple, exact_split(rows, settings.split).collect())) == Counter(expected)
+
+
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_without_a_first_year_all_rows_are_production(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id AS instant", "1 AS yr")
+    assert [row.split for row in exact_split(rows, DEFAULTS.split).collect()] == ["production"] * n_rows
+
+
 @pytest.mark.parametrize("placed", ["id DIV 2", "id + 1"])
 def test_overlapping_or_incomplete_sets_fail_the_check(spark, placed):
     with pytest.raises(VerificationError):
