@@ -7,6 +7,7 @@ Every statistic is then an aggregate over those counts, and Spark drops the ones
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridegauge.frames import derive, long_form, project, stacked, summarise
 from ridegauge.functions.feature_names import feature_group
@@ -64,6 +65,15 @@ def as_places(cells: DataFrame, most_points: int) -> DataFrame:
     return derive(searched, value=f"IF(points IS NULL, value, {place})").drop("passed", "points")
 
 
+def partitioned_by_slice(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The counts, partitioned by the slices in which :func:`compare` orders them.
+
+    The slices' totals and the running totals then share this shuffle. Otherwise each merges the map tasks' counts
+    anew, and with many groups those are several times as large.
+    """
+    return counts.repartition(*keys, "column_name", F.expr(magnitude_slice(counts, "value")))
+
+
 def compare(counts: DataFrame, keys: Sequence[str], few_values: bool = False) -> DataFrame:
     """All statistics for each group and column of :func:`side_counts` with values on both sides.
 

@@ -15,6 +15,7 @@ from ridegauge.operators.two_sample import (
     flag_by_distance,
     flag_by_test,
     ks_critical_value,
+    partitioned_by_slice,
     side_counts,
     sketched_ks,
 )
@@ -91,7 +92,8 @@ def column_drift_by_city(spark: SparkSession, data_dir: str, settings: Settings
     On samples this large a significance test would flag every feature, however small its shift.
     """
     rows = read_clean_rentals(spark, data_dir, "city_id", "yr", *FEATURES)
-    statistics = compare(side_counts(rows, ["city_id"], FEATURES, _IS_PRODUCTION), ["city_id"])
+    counts = side_counts(rows, ["city_id"], FEATURES, _IS_PRODUCTION)
+    statistics = compare(partitioned_by_slice(counts, ["city_id"]), ["city_id"])
     features = project(
         flag_by_distance(statistics, settings.drift),
         "city_id",

@@ -27,6 +27,10 @@ def test_the_clean_rows_are_read_once_for_all_features(spark, tables):
     assert shuffle_reads(column_drift_by_city(spark, tables.add("hourly_rentals", HOURS).dir), "instant") == 1
 
 
+def test_the_counts_of_the_map_tasks_are_merged_once(spark, tables):
+    assert shuffle_reads(column_drift_by_city(spark, tables.add("hourly_rentals", HOURS).dir), "value") == 1
+
+
 def test_odd_rows_and_cities_with_one_year_add_nothing(spark, tables):
     assert not records(column_drift_by_city(spark, tables.add("hourly_rentals", []).dir))
 
