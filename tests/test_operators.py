@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from ridegauge.frames import join_summary, repeat_rows, small_frame, summarise, top_per_group
+from ridegauge.operators.accuracy import ERROR_QUANTILES, error_profile
 from ridegauge.operators.alerts import drift_alerts
 from ridegauge.operators.distributions import count_values, describe
 from ridegauge.operators.ordered import accumulate, lag_rows, magnitude_slice
@@ -66,6 +67,28 @@ def test_description_is_exact(rows, sample):
         assert found == pytest.approx([*values.quantile([0, 0.37, 1]), values.std(), values.skew(), 2.5])
 
 
+def test_error_profile_with_shared_errors_zero_targets_and_nulls(spark):
+    pairs = [*[(12.0, 10)] * 3, (22.0, 20), (2.0, 0), (-2.0, -4), (5.0, 5), (1.0, 4), (9.5, 2), (None, 3), (1.0, None)]
+    given = [*(("mixed", *pair) for pair in pairs), (None, 9.0, 1), ("zero", 1.0, 0), ("unscored", None, 1)]
+    scored = spark.createDataFrame(given, "key string, prediction double, target bigint")
+    found = by("key", error_profile(scored, ["key"], "target"))
+
+    predictions, targets = np.array(pairs[:-2]).T
+    errors = predictions - targets
+    expected = {
+        "key": "mixed",
+        "n": len(errors),
+        "mean_error": errors.mean(),
+        "mae": abs(errors).sum() / len(pairs),
+        "rmse": np.sqrt((errors**2).sum() / len(pairs)),
+        "mape": 100 * abs(errors[targets != 0] / targets[targets != 0]).mean(),
+        **{name: np.quantile(errors, share) for name, share in ERROR_QUANTILES.items()},
+    }
+    assert found.pop("mixed") == pytest.approx(expected)
+    assert {key: (row["n"], row["mape"]) for key, row in found.items()} == {"zero": (1, None), "unscored": (0, None)}
+    assert not records(error_profile(scored.where("key = 'absent'"), ["key"], "target"))
+
+
 def test_two_sample_statistics_are_exact(rows, sample):
     compared = by("key", compare(side_counts(rows, ["key"], {"x": "value"}), ["key"]))
     for key, group in sample.groupby("key"):

@@ -8,8 +8,10 @@ from ridegauge.frames import small_frame
 from ridegauge.ml.model import DemandModel
 from ridegauge.ml.preprocessor import Preprocessor
 from ridegauge.operators import requests
+from ridegauge.operators.accuracy import error_profile
 from ridegauge.operators.cleaning import kept_rows, ledger, quarantined_rows, triage
 from ridegauge.schema import CATEGORICAL, NUMERIC
+from ridegauge.session import cached
 from ridegauge.settings import DEFAULTS, Trees
 from ridegauge.sources.tables import SCHEMAS, read_table
 from tests.support import RECORD, executed_plan, rental, request
@@ -35,6 +37,14 @@ def test_statistics_and_bins_each_read_the_rows_once(spark, tables):
     assert reads.value == 2 * len(HOURS) and len(binned.edges["num__temp"]) == 3
 
 
+def test_the_error_profile_scores_each_row_once(spark, tables):
+    scorings = spark.sparkContext.accumulator(0)
+    predict = F.udf(lambda hour: scorings.add(1) or hour / 2, "double")
+    with cached(read_table(spark, tables.add("hourly_rentals", HOURS).dir, "hourly_rentals")) as rows:
+        (errors,) = error_profile(rows.withColumn("prediction", predict("hr")), ["yr"], "cnt").collect()
+    assert scorings.value == errors.n == len(HOURS)
+
+
 def test_plain_numbers_are_read_without_a_pattern(spark, tables, monkeypatch):
     monkeypatch.setattr(requests, "decimal_value", lambda text: f"double(raise_error({text}))")
     tables.add("predict_requests", [request("plain", RECORD), request("points", RECORD | {"temp": "0.1.2"})])
