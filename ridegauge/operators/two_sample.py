monitor_batch_drift: count the three sides as columns

Symptom: The drift and baseline tables each regrouped the stored value counts before comparing them, and the profile read them twice.
Evidence: On 3.0 million rows the plan had 35 exchanges and 46 hash aggregations, and the counting stage sent 374,571 rows, one for each task, side, column and value.
Fix: The counts hold one column for each side, so all three tables pick their sides from them and shuffle them once, by slice.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 762 -> 602 s, shuffle 2.71 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 5.49 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 2976 -> 2388 s, shuffle 15.50 -> 14.44 GB, spill 10.62 -> 9.82 GB, read 47.85 -> 32.81 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 723 -> 595 s, shuffle 2.71 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 5.50 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -66,10 +66,10 @@ def as_places(cells: DataFrame, most_points: int) -> DataFrame:
 
 
 def partitioned_by_slice(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The counts, partitioned by the slices in which :func:`compare` orders them.
+    """The counts, partitioned by the slices in which :func:`compare` and ``profile`` order them.
 
-    The slices' totals and the running totals then share this shuffle. Otherwise each merges the map tasks' counts
-    anew, and with many groups those are several times as large.
+    The slices' totals and the running totals then share this shuffle. Otherwise each reads the counts anew, and
+    unless they are stored merges those of the map tasks, which with many groups are several times as large.
     """
     return counts.repartition(*keys, "column_name", F.expr(magnitude_slice(counts, "value")))
 

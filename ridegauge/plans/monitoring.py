@@ -27,6 +27,7 @@ from ridegauge.operators.two_sample import (
     compare_windows,
     flag_by_distance,
     flag_by_test,
+    partitioned_by_slice,
     reference_curve,
     side_counts,
 )
@@ -89,7 +90,8 @@ def monitor_batch_drift(
     side = first_label({"current": "yr = 1", **halves})
     needed = "side IS NOT NULL" if model_dir else "split != 'test'"
     with cached(derive(read_learning_rows(spark, data_dir, settings), side=side).where(needed)) as rows:
-        counts = checkpointed(count_values(rows.where("side IS NOT NULL"), ["side"], (*FEATURES, TARGET)))
+        tallies = {f"in_{name}": f"count_if(side = '{name}')" for name in ("current", *halves)}
+        counts = checkpointed(count_values(rows.where("side IS NOT NULL"), [], (*FEATURES, TARGET), **tallies))
         sizes = {f"n_{name}": _weight_of(name) for name in ("reference", "current")}
         summary = summarise(counts.where(f"column_name = '{TARGET}'"), [], **sizes).first().asDict()
         summary["skipped"] = not all(summary.values())
@@ -99,7 +101,7 @@ def monitor_batch_drift(
                 spark,
                 lambda: _alert(counts, input_weights(newest), settings.drift, out_dir),
                 lambda: _write_drift(counts, "other_half", settings.drift, f"{out_dir}/baseline"),
-                lambda: write_table(profile(counts.where(_COMPARED), ["side"]), f"{out_dir}/data_quality"),
+                lambda: _write_data_quality(counts, f"{out_dir}/data_quality"),
                 lambda: _write_model_quality(rows, settings, model_dir, out_dir),
             )
             summary |= {**verdict, "scored_with": scored_with}
@@ -193,22 +195,25 @@ def _against_shared(reference: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def _weight_of(side: str) -> str:
-    return f"coalesce(sum(weight) FILTER (WHERE side = '{side}'), 0)"
+    return f"coalesce(sum(in_{side}), 0)"
 
 
 def _write_drift(counts: DataFrame, side: str, drift: Drift, path: str) -> DataFrame:
     """Write each feature's distance from the reference window to another side."""
-    paired = summarise(
-        counts.where(f"side IN ('reference', '{side}') AND column_name != '{TARGET}'"),
-        ["column_name", "value"],
-        in_reference=_weight_of("reference"),
-        in_current=_weight_of(side),
-    )
-    flags = flag_by_distance(compare(paired, []), drift)
+    seen = counts.where(f"column_name != '{TARGET}' AND in_reference + in_{side} > 0")
+    paired = project(seen, "column_name", "value", "in_reference", in_current=f"in_{side}")
+    flags = flag_by_distance(compare(partitioned_by_slice(paired, []), []), drift)
     columns = ("column_name", "kind", "n_reference", "n_current", "distance", "drifted")
     return write_table(project(flags, *columns, flag="int(drifted)"), path)
 
 
+def _write_data_quality(counts: DataFrame, path: str) -> None:
+    """Write the profile of each column in the reference window and in production."""
+    each_side = "stack(2, 'reference', in_reference, 'current', in_current) AS (side, weight)"
+    seen = project(counts, "column_name", "value", each_side).where("weight > 0")
+    write_table(profile(partitioned_by_slice(seen, ["side"]), ["side"]), path)
+
+
 def _alert(counts: DataFrame, weights: DataFrame, drift: Drift, out_dir: str) -> dict:
     flags = _write_drift(counts, "current", drift, f"{out_dir}/drift").join(weights, "column_name", "left")
     return drift_alerts(flags, [], drift, "weight").first().asDict()

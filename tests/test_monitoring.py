@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from tests.brute_force import drift_distance, ks_gap, ridge_predictions
 from tests.support import (
     by,
     document,
+    executed_plan,
     logged,
     records,
     rental,
@@ -75,6 +77,42 @@ def test_batch_monitor_skips_without_inputs_or_rows(spark, tables, out):
     assert (summary["skipped"], summary["n_current"], summary["alert"]) == (True, 0, None)
 
 
+def test_batch_monitor_does_not_regroup_or_reread_its_counts(spark, tables, out, monkeypatch):
+    plans, write_table = {}, monitoring.write_table
+
+    def write_and_keep_plan(rows, path):
+        rows.collect()
+        plans[path.rpartition("/")[2]] = executed_plan(rows).partition("== Initial Plan ==")[0]
+        return write_table(rows, path)
+
+    monkeypatch.setattr(monitoring, "write_table", write_and_keep_plan)
+    hours = [rental(instant, yr=instant // 200, temp=instant / 300) for instant in range(300)]
+    monitor_batch_drift(spark, tables.add("hourly_rentals", hours).add("report_files", []).dir, out)
+    for table in ("drift", "baseline", "data_quality"):
+        assert plans[table].count("Scan ExistingRDD") == 1
+        assert not re.search(r"Aggregate\(keys?=\[[^\]]*value#", plans[table])
+
+
+def test_batch_monitor_keeps_each_side_to_its_own_clean_values(spark, tables, out):
+    hours = [rental(instant, yr=instant // 200, temp=instant / 300, hr=instant % 24) for instant in range(300)]
+    # Made up for this test: repeats, a recount, null keys and unusable readings.
+    odd = [*hours[:50], rental(0, cnt=11), rental(None), rental(300, yr=None), rental(301, yr=1, temp=math.nan)]
+    monitor_batch_drift(spark, tables.add("hourly_rentals", hours + odd).add("report_files", []).dir, out)
+
+    clean = tables.clean()
+    sides = {"reference": clean.query("yr == 0 and u < 0.05"), "current": clean.query("yr == 1")}
+    profiles = stored(f"{out}/data_quality")
+    assert len(profiles) == 2 * 12
+    for row in profiles:
+        values = sides[row["side"]][row["column_name"]]
+        found = [row[name] for name in ("n", "n_missing", "n_distinct", "min_value", "p50", "max_value")]
+        assert found == pytest.approx([len(values), 0, values.nunique(), values.min(), values.median(), values.max()])
+    for table, other in (("drift", sides["current"]), ("baseline", clean.query("yr == 0 and 0.05 <= u < 0.1"))):
+        temp = by("column_name", stored(f"{out}/{table}"))["temp"]
+        distance = drift_distance("temp", sides["reference"].temp, other.temp)
+        assert (temp["n_current"], temp["distance"]) == (len(other), pytest.approx(distance))
+
+
 def test_online_check_records_a_run_for_each_checked_city(spark, tables, out):
     with pytest.raises(InputError, match="prediction_log, scored_hours"):
         online_drift_check(spark, tables.dir, out)
