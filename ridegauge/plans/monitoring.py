monitor_batch_drift: skip the probe for train rows

Symptom: Before fitting its baseline model, every run started a job over all cached partitions only to see whether a train row exists.
Evidence: On 3.0 million rows that probe was one of the plan's 5 cache scans, although the fit's own first pass already refuses an empty set.
Fix: The job fits straight away and looks for rows only if the fit refuses; without train rows it still writes the other tables and scores nothing.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 762 -> 602 s, shuffle 2.71 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 5.49 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 2976 -> 2388 s, shuffle 15.50 -> 14.44 GB, spill 10.62 -> 9.82 GB, read 47.85 -> 32.81 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 723 -> 595 s, shuffle 2.71 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 5.50 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -224,9 +224,13 @@ def _write_model_quality(rows: DataFrame, settings: Settings, model_dir: str | N
     spark = rows.sparkSession
     if model_dir is None:
         model_dir, train = f"{out_dir}/model", rows.where("split = 'train'")
-        if train.isEmpty():
-            return None
-        DemandModel.fit_ridge(train, settings.features, settings.ridge_alpha).save(spark, model_dir)
+        try:
+            DemandModel.fit_ridge(train, settings.features, settings.ridge_alpha).save(spark, model_dir)
+        except InputError:
+            # The fit's first pass refuses an empty set, which spares every other run a scan to look for rows.
+            if train.isEmpty():
+                return None
+            raise
     scored = load_model(spark, model_dir, settings.model_name).predict(rows.where(_COMPARED))
     write_table(error_profile(scored, ["side"], TARGET), f"{out_dir}/regression_quality")
     return model_dir

@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -113,6 +114,21 @@ def test_batch_monitor_keeps_each_side_to_its_own_clean_values(spark, tables, ou
         assert (temp["n_current"], temp["distance"]) == (len(other), pytest.approx(distance))
 
 
+@pytest.mark.parametrize("has_train_rows", [True, False])
+def test_batch_monitor_looks_for_train_rows_only_if_the_fit_finds_none(spark, tables, out, monkeypatch, has_train_rows):
+    frame_type, looks = type(spark.range(0)), []
+    is_empty = frame_type.isEmpty
+    monkeypatch.setattr(frame_type, "isEmpty", lambda rows: looks.append(rows) or is_empty(rows))
+    tables.add("hourly_rentals", [rental(instant, yr=instant // 200, temp=instant / 300) for instant in range(300)])
+    settings = DEFAULTS if has_train_rows else DEFAULTS.updated(split={"test_share": 1.0})
+    (summary,) = records(monitor_batch_drift(spark, tables.add("report_files", []).dir, out, settings))
+
+    assert (summary["skipped"], summary["drifted_features"]) == (False, ["temp"])
+    assert bool(document(f"{out}/drift_summary.json")["scored_with"]) == has_train_rows
+    assert Path(out, "model").exists() == Path(out, "regression_quality").exists() == has_train_rows
+    assert bool(looks) != has_train_rows
+
+
 def test_online_check_records_a_run_for_each_checked_city(spark, tables, out):
     with pytest.raises(InputError, match="prediction_log, scored_hours"):
         online_drift_check(spark, tables.dir, out)
